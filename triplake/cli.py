@@ -1,0 +1,205 @@
+"""The command line: one subcommand per job."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from triplake.lake import Lake, Layer
+from triplake.operators import explore, quality
+from triplake.operators.marts import MARTS, select_month
+from triplake.plans import delivery, ingest_trips, ingest_zones, maintenance, trusted
+from triplake.plans.setup import set_up_lake
+from triplake.rulesets import ANOMALIES, COMPLETENESS, RULESETS
+from triplake.schemas import ALL_MONTHS, GREEN, GREEN_FIELDS, YELLOW, YELLOW_FIELDS, ZONE_LOOKUP
+from triplake.sources import catalog, monthly, storage
+from triplake.sources.tables import APPEND, MODES, Table
+from triplake.sources.web import LiveSite
+from triplake.sources.zone_csv import read_csv_files
+
+_LAYERS = ("raw", "trusted", "analytics")
+# Per trip type that can be trusted: its column mapping, and what a missing column means.
+_MAPPINGS = {YELLOW: (YELLOW_FIELDS, "error"), GREEN: (GREEN_FIELDS, "null")}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if an ingestion left something undone."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("triplake").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"triplake {args.command}").getOrCreate()
+    return 1 if args.run(_lake(spark, args), args) else 0
+
+
+def _setup(lake: Lake, args: argparse.Namespace) -> None:
+    """Create the three databases and the external raw table of yellow trips."""
+    set_up_lake(lake, _source_folder(lake, args, YELLOW))
+
+
+def _ingest_trips(lake: Lake, args: argparse.Namespace) -> bool:
+    """Land the monthly files that a publisher's page lists for a month or a year."""
+    request = (args.page_url, args.prefix or args.name, args.trip_type, args.year, args.month)
+    result = ingest_trips.ingest_period(lake.raw.spark, _site(args), lake.raw.root, *request)
+    _report(result.outcomes, args)
+    return not (result.failures.isEmpty() and result.refused.isEmpty())
+
+
+def _ingest_zones(lake: Lake, args: argparse.Namespace) -> bool:
+    """Land the zone lookup file and unpack the zone shape archive."""
+    request = (args.lookup_url, args.archive_url, args.prefix or args.name, args.shape_prefix)
+    result = ingest_zones.ingest_zone_files(lake.raw.spark, _site(args), lake.raw.root, *request)
+    _report(result.landed, args)
+    return not result.problems.isEmpty()
+
+
+def _load_zones(lake: Lake, args: argparse.Namespace) -> None:
+    """Parse the landed zone lookup into the zone table."""
+    ingest_zones.load_zone_table(read_csv_files(lake.raw.spark, _source_folder(lake, args, ZONE_LOOKUP)), lake.trusted)
+
+
+def _trusted(lake: Lake, args: argparse.Namespace) -> None:
+    """Conform one raw month, add its zones and store it in the trusted table."""
+    source, zone_table = _source_folder(lake, args, args.trip_type), lake.resolve(args.zone_table)
+    trusted.load_month(source, zone_table, _table(lake, args), args.month, args.mode, *_MAPPINGS[args.trip_type])
+
+
+def _backfill(lake: Lake, args: argparse.Namespace) -> None:
+    """Load every raw month that isn't finished yet. Safe to stop and run again."""
+    source, zones = _source_folder(lake, args, args.trip_type), lake.raw.spark.table(lake.resolve(args.zone_table))
+    trusted.backfill(source, zones, _table(lake, args), args.through, args.months_per_commit, *_MAPPINGS[args.trip_type])
+
+
+def _deliver(lake: Lake, args: argparse.Namespace) -> None:
+    """Publish the monthly marts from the trusted table."""
+    delivery.deliver(_table(lake, args), lake.analytics, args.month, args.marts, args.mode)
+
+
+def _quality(lake: Lake, args: argparse.Namespace) -> None:
+    """Evaluate rule sets on a table. Failed rules are reported and block nothing."""
+    rows = select_month(lake.raw.spark.table(lake.resolve(args.table or args.trip_type)), args.month)
+    _report(reduce(DataFrame.union, (quality.evaluate(rows, RULESETS[name]) for name in args.rulesets)), args)
+
+
+def _quarantine(lake: Lake, args: argparse.Namespace) -> None:
+    """Split the trusted table by the anomaly rules into <table>_clean and <table>_quarantine."""
+    table = _table(lake, args)
+    clean, rejected = (lake.trusted.table(f"{table.name}_{part}") for part in ("clean", "quarantine"))
+    months = {*clean.partitions(), *rejected.partitions()} if args.month == ALL_MONTHS else [args.month]
+    maintenance.quarantine(select_month(table.read(), args.month), ANOMALIES, clean, rejected, months)
+
+
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Remove repeated rows from the trusted table and merge its small files."""
+    _report(maintenance.deduplicate(_table(lake, args), None if args.month == ALL_MONTHS else [args.month]), args)
+
+
+def _profile(lake: Lake, args: argparse.Namespace) -> None:
+    """Profile the columns of any landed dataset."""
+    trips = monthly.read_dataset(lake.raw.spark, _source_folder(lake, args, args.trip_type), args.months)
+    _report(explore.profile(trips), args)
+
+
+def _sql(lake: Lake, args: argparse.Namespace) -> None:
+    """Run a query that writes IDENTIFIER(:name) for each input and :name for each argument."""
+    inputs = {name: lake.resolve(table) for name, table in args.input}
+    _report(catalog.run_sql(lake.raw.spark, args.text, inputs, dict(args.argument)), args)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    usual, given = Lake.under(spark, args.lake, args.name), vars(args)
+
+    def layer(name: str) -> Layer:
+        folder = given[f"{name}_folder"] or getattr(usual, name).root
+        return Layer(spark, storage.qualified(spark, folder), given[f"{name}_database"] or getattr(usual, name).database)
+
+    return Lake(*map(layer, _LAYERS))
+
+
+def _source_folder(lake: Lake, args: argparse.Namespace, dataset: str) -> str:
+    return args.source_folder or lake.raw.folder(f"{args.prefix or args.name}/{dataset}")
+
+
+def _table(lake: Lake, args: argparse.Namespace) -> Table:
+    return lake.trusted.table(args.table or args.trip_type)
+
+
+def _site(args: argparse.Namespace) -> LiveSite:
+    return LiveSite(dict(args.header), schemes=tuple(args.schemes))
+
+
+def _report(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    lake, web, source, table, zones, month, mode, report = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    lake.add_argument("--lake", required=True, help="the folder that holds the three layers")
+    lake.add_argument("--name", default="trips", help="the stem of the database names (default: %(default)s)")
+    lake.add_argument("--prefix", help="the publisher's folder in the raw layer (default: the name)")
+    for layer in _LAYERS:
+        lake.add_argument(f"--{layer}-folder", help=f"keep the {layer} layer here instead")
+        lake.add_argument(f"--{layer}-database", help=f"name the {layer} database so instead")
+    web.add_argument("--header", **assignments, help="a request header, such as User-Agent=...")
+    web.add_argument("--schemes", nargs="+", default=LiveSite.schemes, help="the kinds of URL to follow")
+    source.add_argument("--source-folder", help="the landed files (default: their folder below the prefix)")
+    table.add_argument("--trip-type", choices=_MAPPINGS, default=YELLOW)
+    table.add_argument("--table", help="the trusted table (default: the trip type)")
+    zones.add_argument("--zone-table", default=ZONE_LOOKUP, help="a trusted table, or database.table")
+    month.add_argument("--month", default=ALL_MONTHS, help="YYYY-MM, or %(default)s for all (the default)")
+    mode.add_argument("--mode", choices=MODES, default=APPEND, help="what a rerun does (default: %(default)s)")
+    report.add_argument("--output", help="write the whole report to this new folder as Parquet")
+    report.add_argument("--show", type=int, default=100, help="otherwise, how many rows of it to print")
+
+    parser = argparse.ArgumentParser(prog="triplake", description="Fill and maintain a lake of taxi trip records.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> Callable:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[lake, *options])
+        sub.set_defaults(run=run)
+        return sub.add_argument
+
+    command("setup", _setup, source)
+    add = command("ingest-trips", _ingest_trips, web, report)
+    add("--page-url", required=True)
+    add("--trip-type", default=YELLOW)
+    add("--year", required=True)
+    add("--month", help="two digits (default: the whole year)")
+    add = command("ingest-zones", _ingest_zones, web, report)
+    add("--lookup-url", required=True)
+    add("--archive-url", required=True)
+    add("--shape-prefix", default="shapefiles")
+    command("load-zones", _load_zones, source)
+    add = command("trusted", _trusted, source, zones, table, mode)
+    add("--month", required=True, help="YYYY-MM")
+    add = command("backfill", _backfill, source, zones, table)
+    add("--through", help="the last month to load in this run")
+    add("--months-per-commit", type=int, default=12)
+    add = command("deliver", _deliver, table, month, mode)
+    add("--marts", default=",".join(MARTS), help="comma-separated (default: all three)")
+    add = command("quality", _quality, table, month, report)
+    add("--rulesets", nargs="+", choices=RULESETS, default=[COMPLETENESS.name, ANOMALIES.name])
+    command("quarantine", _quarantine, table, month)
+    command("compact", _compact, table, month, report)
+    add = command("profile", _profile, source, report)
+    add("--trip-type", default=YELLOW)
+    add("--months", nargs="+", help="YYYY-MM (default: all that have landed)")
+    add = command("sql", _sql, report)
+    add("text")
+    add("--input", **assignments, help="a table for the query, such as trips=yellow_tripdata")
+    add("--argument", **assignments, help="a text value for the query")
+    return parser

@@ -33,6 +33,11 @@ class Layer:
         """A table of this layer, which need not exist yet."""
         return Table(self.spark, self.root, self.database, name, partition_by)
 
+    def stored_table(self, name: str) -> Table:
+        """A table of this layer, partitioned as its files are."""
+        entries = storage.children(self.spark, self.table(name).path)
+        return self.table(name, next((entry.partition("=")[0] for entry in entries if "=" in entry), None))
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -57,6 +62,18 @@ class Lake:
         """A new, empty lake in the shared work folder, with database names that nothing else uses."""
         return cls.under(spark, new_folder(spark, "lake"), f"trips_{uuid.uuid4().hex[:12]}")
 
+    def resolve(self, name: str) -> str:
+        """The catalog name for ``table``, which means a trusted one, or ``database.table``.
+
+        A trusted or analytics table that the catalog has forgotten since it was written is registered again.
+        """
+        database, _, table = name.rpartition(".")
+        database = database or self.trusted.database
+        for layer in (self.trusted, self.analytics):
+            if layer.database == database:
+                layer.stored_table(table).exists()
+        return catalog.table_name(database, table)
+
     def create(self) -> Lake:
         """Create the three databases unless they exist."""
         for layer in (self.raw, self.trusted, self.analytics):

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.values import column
 from triplake.operators.joins import lookup
 from triplake.workspace import materialize
 
@@ -26,6 +25,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100,
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
+    names = rows.columns
+    rows = rows.toDF(*(f"value_{position}" for position in range(len(names))))
+    strata = [rows.columns[names.index(name)] for name in strata]
     quota = F.ceil(F.count("*") / one_in).alias("quota")
     sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"), quota))
     tickets = lookup(_with_tickets(rows, seed), sizes, strata, match_nulls=True)
@@ -37,13 +39,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100,
         if filled.count() == sizes.count():
             break
         margin = 2 * margin + 1
-    weight = (F.col("stratum_rows") / F.col("quota")).alias("weight")
-    return _lowest_tickets(low, strata).select(*map(column, rows.columns), weight)
+    weight = F.col("stratum_rows") / F.col("quota")
+    return _lowest_tickets(low, strata).select(*rows.columns, weight).toDF(*names, "weight")
 
 
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     """The rows with a ``ticket`` that is uniform from 0 to 1, and independent even between equal rows."""
-    values = [column(name) for name in rows.columns]
+    values = [F.col(name) for name in rows.columns]
     distinct = rows.groupBy(*values).agg(F.count("*").alias("copies"))
     is_many = F.col("copies") > _COPIES_PER_TASK
     block_starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_TASK)))
