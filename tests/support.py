@@ -4,12 +4,16 @@ import io
 import math
 import warnings
 import zipfile
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from triplake.schemas import SOURCE_MONTH, YELLOW_RAW_TYPES, ZONE_TYPES, ddl
 
@@ -109,6 +113,20 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(actual, expected)
 
 
+@contextmanager
+def stopped_at(owner, method, call=1):
+    """Expect the block to be interrupted just as it makes the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupt(*args, **kwargs):
+        if next(calls) == call:
+            raise InterruptedError(method)
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, interrupt), pytest.raises(InterruptedError):
+        yield
+
+
 def local(path):
     """A ``file:`` URI or a plain path as a ``Path``."""
     return Path(str(path).removeprefix("file:"))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
+from triplake.operators.joins import lookup
 from triplake.operators.marts import timed_trips, trip_peak_zones
 from triplake.operators.trips import has_plausible_distance, has_plausible_duration, trip_seconds
 from triplake.schemas import MONTH, PICKUP_LABELS
+from triplake.workspace import materialize
 
 HOURS_PER_WEEK = 168
 BASELINE_WEEKS = 4
@@ -110,22 +112,17 @@ def daily_spikes(trips: DataFrame, first: date, last: date) -> DataFrame:
 
 def hourly_balance(trips: DataFrame) -> DataFrame:
     """Dropoffs against pickups per location and clock hour, and their balance since the start of that day."""
-    ends = F.array(
-        *(
-            F.struct(F.col(place).alias("locationid"), F.col(time).alias("time"), F.lit(arrives).alias("arrives"))
-            for place, time, arrives in (
-                ("pulocationid", "pickup_datetime", False),
-                ("dolocationid", "dropoff_datetime", True),
-            )
-        )
-    )
+    arrives = F.col("arrives")
     day_so_far = Window.partitionBy("locationid", F.col("hour_start").cast("date")).orderBy("hour_start")
     return (
         timed_trips(trips)
-        .select(F.inline(ends))
+        .withColumn("arrives", F.explode(F.lit([False, True])))
+        .withColumn("locationid", F.when(arrives, F.col("dolocationid")).otherwise(F.col("pulocationid")))
+        .withColumn("time", F.when(arrives, F.col("dropoff_datetime")).otherwise(F.col("pickup_datetime")))
         .where(F.col("locationid").isNotNull())
-        .groupBy("locationid", clock.hour_start(F.col("time")).alias("hour_start"))
-        .agg(F.count_if(~F.col("arrives")).alias("n_pickups"), F.count_if("arrives").alias("n_dropoffs"))
+        .withColumn("hour_start", clock.slot_start("time", "1 hour"))
+        .groupBy("locationid", "hour_start")
+        .agg(F.count_if(~arrives).alias("n_pickups"), F.count_if(arrives).alias("n_dropoffs"))
         .withColumn("net_arrivals", F.col("n_dropoffs") - F.col("n_pickups"))
         .withColumn("day_balance", F.sum("net_arrivals").over(day_so_far))
     )
@@ -134,36 +131,54 @@ def hourly_balance(trips: DataFrame) -> DataFrame:
 def peak_in_progress(trips: DataFrame) -> DataFrame:
     """Per day on which trips start, the most that were under way at once, and when that was first so.
 
-    A trip counts +1 at its pickup and -1 at its dropoff. Each day sweeps its own instants, and starts from what the
-    days before it left under way; only that one figure per day is added up centrally.
+    A trip counts +1 at its pickup and -1 at its dropoff. Sums per minute tell how many are under way as each minute
+    opens, and how many could be at most within it. Only the few minutes that could hold their day's peak are then
+    swept instant by instant, so the trips are neither sorted nor shuffled.
     """
-    changes = F.array(
-        F.struct(F.col("pickup_datetime").alias("instant"), F.lit(1).alias("change")),
-        F.struct(F.col("dropoff_datetime").alias("instant"), F.lit(-1).alias("change")),
-    )
-    day_so_far = Window.partitionBy("trip_date").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    days = (
+    changes = (
         timed_trips(trips)
-        .select(F.inline(changes))
-        .groupBy("instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_started"))
-        .withColumn("trip_date", F.col("instant").cast("date"))
-        .withColumn("rise", F.sum("change").over(day_so_far))
-        .groupBy("trip_date")
+        .select(F.posexplode(F.array("pickup_datetime", "dropoff_datetime")).alias("end", "instant"))
+        .select("instant", (1 - 2 * F.col("end")).alias("change"))
+        .withColumn("minute", clock.slot_start("instant", "1 minute"))
+    )
+    minutes = materialize(_possible_peak_minutes(changes))
+    # A level carried into a minute may itself be the peak, so each minute's first instant is looked at in any case.
+    openings = minutes.withColumns({"instant": F.col("minute"), "change": F.lit(0)})
+    under_way = F.col("carried_in") + F.sum("change").over(Window.partitionBy("minute").orderBy("instant"))
+    return (
+        lookup(changes, minutes, ["minute"])
+        .unionByName(openings)
+        .groupBy(*minutes.columns, "instant")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("under_way", under_way)
+        .groupBy(F.col("minute").cast("date").alias("trip_date"), "n_started")
         .agg(
-            F.sum("n_started").alias("n_started"),
-            F.sum("change").alias("change"),
-            F.min("instant").alias("first_instant"),
-            F.max("rise").alias("top_rise"),
-            F.min(F.struct(-F.col("rise"), "instant"))["instant"].alias("top_at"),
+            F.max("under_way").alias("peak_trips"),
+            F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("peak_at"),
         )
     )
-    carried_in = F.sum("change").over(Window.orderBy("trip_date")) - F.col("change")
-    midnight = F.col("trip_date").cast("timestamp_ntz")
-    peaks_at_midnight = (F.col("first_instant") > midnight) & (F.col("top_rise") <= 0)
-    return days.select(
-        "trip_date",
-        "n_started",
-        (carried_in + F.when(peaks_at_midnight, 0).otherwise(F.col("top_rise"))).alias("peak_trips"),
-        F.when(peaks_at_midnight, midnight).otherwise(F.col("top_at")).alias("peak_at"),
-    ).where(F.col("n_started") > 0)
+
+
+def _possible_peak_minutes(changes: DataFrame) -> DataFrame:
+    """Each day's first minute and those that may hold its peak, with the trips ``carried_in`` and the day's starts."""
+    minutes = materialize(
+        changes.groupBy("minute").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    ).withColumn("day", F.col("minute").cast("date"))
+    same_day = Window.partitionBy("day")
+    rise = F.sum("change").over(same_day.orderBy("minute")) - F.col("change")
+    high = (
+        minutes.withColumn("rise", rise)
+        .withColumn("reached", F.max(F.col("rise") + F.col("change")).over(same_day))
+        .where(F.col("rise") + F.col("starts") >= F.col("reached"))
+        .select("day", "minute", "rise")
+    )
+    # The one window without a partition runs over a single row per calendar day.
+    at_midnight = F.sum("change").over(Window.orderBy("day")) - F.col("change")
+    days = minutes.groupBy("day").agg(F.sum("change").alias("change"), F.sum("starts").alias("n_started"))
+    first = days.select("day", F.col("day").cast("timestamp_ntz"), F.lit(0))
+    return (
+        high.union(first)
+        .distinct()
+        .join(days.withColumn("at_midnight", at_midnight).where(F.col("n_started") > 0), "day")
+        .select("minute", (F.col("at_midnight") + F.col("rise")).alias("carried_in"), "n_started")
+    )

@@ -16,6 +16,7 @@ from triplake.plans import delivery, ingest_trips, ingest_zones, maintenance, tr
 from triplake.plans.setup import set_up_lake
 from triplake.rulesets import ANOMALIES, COMPLETENESS, RULESETS
 from triplake.schemas import ALL_MONTHS, GREEN, GREEN_FIELDS, YELLOW, YELLOW_FIELDS, ZONE_LOOKUP
+from triplake.session import session_builder
 from triplake.sources import catalog, monthly, storage
 from triplake.sources.tables import APPEND, MODES, Table
 from triplake.sources.web import LiveSite
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("triplake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"triplake {args.command}").getOrCreate()
+    spark = session_builder(f"triplake {args.command}").getOrCreate()
     return 1 if args.run(_lake(spark, args), args) else 0
 
 
@@ -45,7 +46,7 @@ def _ingest_trips(lake: Lake, args: argparse.Namespace) -> bool:
     request = (args.page_url, args.prefix or args.name, args.trip_type, args.year, args.month)
     result = ingest_trips.ingest_period(lake.raw.spark, _site(args), lake.raw.root, *request)
     _report(result.outcomes, args)
-    return not (result.failures.isEmpty() and result.refused.isEmpty())
+    return not result.problems.isEmpty()
 
 
 def _ingest_zones(lake: Lake, args: argparse.Namespace) -> bool:
@@ -128,7 +129,7 @@ def _table(lake: Lake, args: argparse.Namespace) -> Table:
 
 
 def _site(args: argparse.Namespace) -> LiveSite:
-    return LiveSite(dict(args.header), schemes=tuple(args.schemes))
+    return LiveSite(dict(args.header), attempts=args.attempts, schemes=tuple(args.schemes))
 
 
 def _report(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -155,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         lake.add_argument(f"--{layer}-folder", help=f"keep the {layer} layer here instead")
         lake.add_argument(f"--{layer}-database", help=f"name the {layer} database so instead")
     web.add_argument("--header", **assignments, help="a request header, such as User-Agent=...")
+    web.add_argument("--attempts", type=int, default=LiveSite.attempts, help="how often to try a request")
     web.add_argument("--schemes", nargs="+", default=LiveSite.schemes, help="the kinds of URL to follow")
     source.add_argument("--source-folder", help="the landed files (default: their folder below the prefix)")
     table.add_argument("--trip-type", choices=_MAPPINGS, default=YELLOW)

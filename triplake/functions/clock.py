@@ -50,9 +50,9 @@ def from_instant(instant: Column) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
-def hour_start(time: Column) -> Column:
-    """The time cut to the hour."""
-    return time.cast("date").cast("timestamp_ntz") + F.expr("INTERVAL '1' HOUR") * F.hour(time)
+def slot_start(time: Column | str, length: str) -> Column:
+    """The time cut to a slot such as ``'1 hour'``. As with any time window, rows without a time drop out."""
+    return F.window(time, length)["start"]
 
 
 def hour_label(hour: Column | str) -> Column:

@@ -8,11 +8,17 @@ total stays below 9e15 units, past which a double holds no cents anyway. NaN and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from triplake.functions.values import finite
 
+# 1.005 is a little less in binary. This factor lifts such a half cent over the mark, and changes no amount's cents
+# unless it agrees with a half cent in all 15 digits that a double holds.
+_JUST_OVER_100 = 100 + 2 * math.ulp(100.0)
+
 
 def exact_sum(amount: Column | str, times: Column | None = None) -> Column:
     """Aggregate: the unrounded decimal sum of the amounts taken to six places, each counted ``times`` times."""
@@ -48,8 +54,6 @@ def mean(exact: Column, count: Column) -> Column:
 def cents(amount: Column | str) -> Column:
     """One amount in whole cents, rounded half away from zero, as a double.
 
-    Spark's ``round`` goes through a decimal, so it is called only for the rare amount with a fraction of a cent.
+    Spark's ``round`` prints each double to find its decimal digits, which is too slow to do for every trip.
     """
-    amount = finite(amount)
-    nearest = F.rint(amount * 100)
-    return F.when(nearest / 100 == amount, nearest).otherwise(F.rint(F.round(amount, 2) * 100))
+    return F.rint(finite(amount) * _JUST_OVER_100)

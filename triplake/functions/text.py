@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
+def from_utf8(content: str) -> Column:
+    """A binary column as text. Bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     return F.regexp_replace(text, rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")

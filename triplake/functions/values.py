@@ -14,9 +14,14 @@ _SPELLINGS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def as_column(value: Column | str) -> Column:
@@ -24,6 +29,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def finite(value: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
     value = as_column(value)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
-from triplake.functions.values import finite
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.trips import trip_seconds
 from triplake.schemas import MONEY_COLUMNS, MONTH
@@ -52,7 +51,7 @@ class AnomalyModel:
 def _aspects() -> dict[str, tuple[Column, Column]]:
     """Per aspect, the keys of a trip's context and of its cell."""
     miles = _band(F.col("trip_distance"), 3)
-    charges = sum(F.coalesce(finite(name), F.lit(0.0)) for name in MONEY_COLUMNS if name != "total_amount")
+    charges = sum(F.coalesce(name, F.lit(0.0)) for name in MONEY_COLUMNS if name != "total_amount")
     bands_in_context = {
         "fare": (_band(F.col("fare_amount"), 3), [miles, F.col("rate_code_id")]),
         "duration": (_band(trip_seconds() / 60, 2), [miles]),
@@ -71,5 +70,4 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
 
 def _band(value: Column, per_e_fold: int) -> Column:
     """Bands that are even around 0 and widen with the value, in both directions."""
-    value = finite(value.cast("double"))
-    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * per_e_fold).cast("int")
+    return F.rint(F.asinh(value) * per_e_fold)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import clock, money
 from triplake.schemas import MONTH, SOURCE_MONTH, TRIP_IDENTITY, YELLOW_RAW_TYPES
 
-MAX_MONTHS_LATE = 3
+# The verdicts for a trip filed -1, 0, 1, 2 and 3 months after its pickup.
+_VERDICTS = ["early", "on_time", "late", "late", "late"]
 
 
 def latest_revisions(reissues: DataFrame) -> dict[str, int]:
@@ -64,11 +65,11 @@ def refile(trusted: DataFrame) -> DataFrame:
     """
     pickup_month = clock.month_number_of("pickup_datetime")
     lag = clock.month_number(MONTH) - pickup_month
-    verdict = (
-        F.when(lag == 0, "on_time")
-        .when(lag.between(1, MAX_MONTHS_LATE), "late")
-        .when(lag == -1, "early")
-        .otherwise("suspect")
-    )
-    moved = F.when(F.col("verdict").isin("late", "early"), clock.month_label(pickup_month)).otherwise(F.col(MONTH))
+    verdict = F.coalesce(F.get(F.lit(_VERDICTS), lag + 1), F.lit("suspect"))
+    moved = F.when(is_refiled(), clock.month_label(pickup_month)).otherwise(F.col(MONTH))
     return trusted.withColumns({SOURCE_MONTH: F.col(MONTH), "verdict": verdict}).withColumn(MONTH, moved)
+
+
+def is_refiled() -> Column:
+    """Whether a trip's ``verdict`` moves it to another month."""
+    return F.col("verdict").isin("late", "early")

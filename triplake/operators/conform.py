@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake.functions.clock import check_month
-from triplake.functions.values import column, convert
+from triplake.functions.values import column, convert, quoted
 from triplake.operators.zones import attach_zones
 from triplake.schemas import MONTH, SOURCE_MONTH, TRUSTED_COLUMNS, YELLOW_FIELDS, Field
 
@@ -44,13 +44,15 @@ def conform(
     if check_missing(missing) == "error" and absent:
         raise MissingColumnError(f"missing columns: {', '.join(absent)}")
 
-    def value(field: Field) -> Column:
+    def value(field: Field) -> Column | str:
         if field.source in absent:
-            return F.lit(None).cast(field.type)
+            return F.lit(None).cast(field.type).alias(field.name)
         name, kind = found[field.source.lower()]
-        return convert(column(name), kind, field.type)
+        if (name, kind) == (field.name, field.type):
+            return quoted(name)
+        return convert(column(name), kind, field.type).alias(field.name)
 
-    return rows.select(*keep, *(value(field).alias(field.name) for field in fields))
+    return rows.select(*keep, *map(value, fields))
 
 
 def widest_fields(schemas: Iterable[StructType]) -> list[Field]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.clock import check_month
-from triplake.functions.values import column
+from triplake.functions.values import column, quoted
 from triplake.operators.conform import conform
 from triplake.schemas import SOURCE_MONTH, Field
 
@@ -63,32 +63,30 @@ def union_trips(datasets: Mapping[str, DataFrame], months: Iterable[str] | None
 
 def profile(rows: DataFrame) -> DataFrame:
     """Per column, in one scan: its position, name and type, its values that are neither null nor NaN, and all rows."""
-    columns = (
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(kind.removesuffix("_ntz")).alias("data_type"),
-            F.count_if(_has_value(name, kind)).alias("n_non_null"),
-            F.count("*").alias("n_rows"),
+    counts = F.array(*(F.count(value) for value in _values(rows)))
+    position = F.col("position")
+    return (
+        rows.agg(counts.alias("counts"), F.count("*").alias("n_rows"))
+        .select(F.posexplode("counts").alias("position", "n_non_null"), "n_rows")
+        .select(
+            position,
+            F.lit(rows.columns)[position].alias("column_name"),
+            F.lit([kind.removesuffix("_ntz") for _, kind in rows.dtypes])[position].alias("data_type"),
+            "n_non_null",
+            "n_rows",
         )
-        for position, (name, kind) in enumerate(rows.dtypes)
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one scan and a few kilobytes: its exact number of values and about how many are distinct."""
 
-    def summary(name: str, kind: str) -> Column:
-        fingerprint = F.when(_has_value(name, kind), F.xxhash64(column(name)))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(_has_value(name, kind)).alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS)).alias("approx_distinct"),
-        )
+    def summary(name: str, value: Column) -> Column:
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+        return F.struct(F.lit(name), F.count(value), F.hll_sketch_estimate(sketch))
 
-    columns = (summary(name, kind) for name, kind in rows.dtypes)
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    summaries = rows.agg(F.array(*map(summary, rows.columns, _values(rows))).alias("columns"))
+    return summaries.select(F.inline("columns").alias("column_name", "n_values", "approx_distinct"))
 
 
 def preview(rows: DataFrame, order_by: Sequence[str], n: int = 5, tail: bool = False) -> DataFrame:
@@ -109,6 +107,9 @@ def both_ends(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame
     return head.unionByName(preview(rows, order_by, n, tail=True).withColumn("side", F.lit("tail")))
 
 
-def _has_value(name: str, kind: str) -> Column:
-    value = column(name)
-    return value.isNotNull() & ~F.isnan(value) if kind in ("float", "double") else value.isNotNull()
+def _values(rows: DataFrame) -> list[Column]:
+    """Each column, with NaN as null."""
+    return [
+        F.expr(f"nanvl({quoted(name)}, NULL)" if kind in ("float", "double") else quoted(name))
+        for name, kind in rows.dtypes
+    ]

@@ -1,55 +1,92 @@
-"""Joining a large table to a much smaller one."""
+"""Joining a large table to a smaller one: by broadcast if its measured size allows, and safe from hot keys if not."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from triplake.functions.values import column
+from triplake.functions.values import quoted
+from triplake.workspace import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastMaxBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _ROW_OVERHEAD = 24
 _FIELD_BYTES = 8
+_SALT = "join_salt"
+_PIECES_PER_TASK = 4
+_BUCKETS_PER_PIECE = 16
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if their measured, uncompressed size is within ``BROADCAST_LIMIT_SETTING``.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows' measured, uncompressed size is within ``BROADCAST_LIMIT_SETTING``.
 
-    Larger rows come back unmarked. A join with them shuffles, and adaptive execution splits any hot key. Measuring
-    runs the rows' plan once, so give it a stored table or something cheap.
+    Measuring runs the rows' plan once, so give it a stored table or something cheap.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    width = F.lit(_ROW_OVERHEAD + _FIELD_BYTES * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        width = sum(_variable_bytes(column(field.name), field.dataType), width)
-    size = rows.select(F.sum(width)).collect()[0][0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    fixed = f"{_ROW_OVERHEAD + _FIELD_BYTES * len(rows.columns)}L"
+    variable = [size for field in rows.schema for size in _variable_bytes(quoted(field.name), field.dataType)]
+    return (rows.selectExpr(f"sum({' + '.join([fixed, *variable])})").collect()[0][0] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcast if they are small. Otherwise a join shuffles, and adaptive execution splits skew."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def lookup(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
-    """Join on equal keys without shuffling ``rows``, provided that ``side`` is small enough to broadcast."""
-    side = broadcast_if_small(side)
+    """An inner, left, semi or anti join on equal keys, any one of which may hold a large part of the ``rows``.
+
+    A small ``side`` is broadcast, and the rows aren't shuffled. With a larger one, crowded keys are salted.
+    """
+    keys, helpers = list(keys), []
+    if is_small(side):
+        side = F.broadcast(side)
+    else:
+        rows, side = _salted(rows, side, keys)
+        keys, helpers = [*keys, _SALT], [_SALT]
     if not match_nulls:
-        return rows.join(side, list(keys), how)
+        return rows.join(side, keys, how).drop(*helpers)
     others = {key: f"side_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return rows.join(side.withColumnsRenamed(others), same, how).drop(*others.values())
+    return rows.join(side.withColumnsRenamed(others), same, how).drop(*helpers, *others.values())
+
+
+def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut each crowded bucket of keys into pieces, and repeat the side's rows of just those buckets for every piece.
+
+    Rows are counted because adaptive execution goes by compressed bytes, and so overlooks many copies of one row. The
+    salt is the number of a row's input partition, which a retried task reproduces.
+    """
+    tasks = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), _BUCKETS_PER_PIECE * tasks)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) / tasks
+    crowded = {number: math.ceil(size / fair_share) for number, size in sizes.items() if size > fair_share}
+    if not crowded:
+        return rows.withColumn(_SALT, F.lit(0)), side.withColumn(_SALT, F.lit(0))
+    by_bucket = F.map_from_arrays(F.lit(list(crowded)).cast("array<bigint>"), F.lit(list(crowded.values())))
+    pieces = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
+    return (
+        rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces)),
+        side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
-def _variable_bytes(value: Column, kind: DataType) -> list[Column]:
-    """The sizes of a value's parts that don't fit into its fixed slot in a row."""
+def _variable_bytes(value: str, kind: DataType) -> list[str]:
+    """SQL for the sizes of a value's parts that don't fit into its fixed slot in a row."""
     if isinstance(kind, (StringType, BinaryType)):
-        return [F.coalesce(F.octet_length(value), F.lit(0))]
+        return [f"coalesce(octet_length({value}), 0)"]
     if isinstance(kind, StructType):
-        parts = [size for field in kind for size in _variable_bytes(value[field.name], field.dataType)]
-        return [F.lit(_FIELD_BYTES * len(kind)), *parts]
+        parts = (_variable_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return [str(_FIELD_BYTES * len(kind)), *chain.from_iterable(parts)]
     if isinstance(kind, (ArrayType, MapType)):
-        return [F.coalesce(F.octet_length(F.to_json(value)) + F.size(value) * _FIELD_BYTES, F.lit(0))]
+        return [f"coalesce(octet_length(to_json({value})) + {_FIELD_BYTES} * size({value}), 0)"]
     return []

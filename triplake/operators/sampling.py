@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.operators.joins import lookup
-from triplake.workspace import materialize
+from triplake.workspace import materialize, shuffle_width
 
 _COPIES_PER_TASK = 100_000
 _ROWS_PER_BAND = 100_000
@@ -49,7 +49,7 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     distinct = rows.groupBy(*values).agg(F.count("*").alias("copies"))
     is_many = F.col("copies") > _COPIES_PER_TASK
     block_starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_TASK)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(rows.sparkSession)
     many = distinct.where(is_many).withColumn("first_copy", block_starts).repartition(tasks, *values, "first_copy")
     blocks = distinct.where(~is_many).withColumn("first_copy", F.lit(0).cast("bigint")).unionByName(many)
     last_copy = F.least(F.col("first_copy") + _COPIES_PER_TASK, F.col("copies")) - 1

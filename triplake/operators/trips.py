@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.clock import seconds_between
+from triplake.functions.values import all_present
 from triplake.operators.marts import is_timed
 
 ROUTE = ("pulocationid", "dolocationid")
@@ -21,7 +22,7 @@ def trip_seconds() -> Column:
 
 def has_route() -> Column:
     """Whether both location ids are there, listed in the zone table or not."""
-    return F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
+    return all_present(*ROUTE)
 
 
 def has_plausible_duration() -> Column:

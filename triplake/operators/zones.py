@@ -11,7 +11,8 @@ from triplake.schemas import ZONE_TYPES
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
     """The four zone columns in their declared types, marked for broadcast if their measured size allows."""
-    return broadcast_if_small(zones.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in ZONE_TYPES.items())))
+    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in ZONE_TYPES.items())
+    return broadcast_if_small(zones.selectExpr(*typed))
 
 
 def attach_zone(trips: DataFrame, zones: DataFrame, location: str, role: str) -> DataFrame:
@@ -20,12 +21,7 @@ def attach_zone(trips: DataFrame, zones: DataFrame, location: str, role: str) ->
     This is an inner join: a null or unlisted id drops the trip, and an id listed twice doubles it.
     """
     key = f"{role}_locationid"
-    labels = zones.select(
-        F.col("locationid").alias(key),
-        F.col("borough").alias(f"{role}_neighborhood"),
-        F.col("zone").alias(f"{role}_zone"),
-        F.col("service_zone").alias(f"{role}_service_zone"),
-    )
+    labels = zones.select(*ZONE_TYPES).toDF(key, f"{role}_neighborhood", f"{role}_zone", f"{role}_service_zone")
     return trips.join(labels, F.col(location) == F.col(key)).drop(key)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.changes import refile
+from triplake.operators.changes import is_refiled, refile
 from triplake.operators.joins import lookup
 from triplake.operators.quality import FAILED_RULES, RuleSet, mark_failures
 from triplake.schemas import SOURCE_MONTH, TRIP_IDENTITY
@@ -50,9 +50,8 @@ def refile_trips(trusted: DataFrame, target: Table) -> None:
     files. The trips that stay where they are, nearly all, aren't shuffled.
     """
     trips = refile(trusted)
-    moved = F.col(target.partition_by) != F.col(SOURCE_MONTH)
-    strays = trips.where(moved).hint("rebalance", target.partition_by)
-    target.replace(trips.where(~moved).unionByName(strays), target.partitions())
+    strays = trips.where(is_refiled()).hint("rebalance", target.partition_by)
+    target.replace(trips.where(~is_refiled()).unionByName(strays), target.partitions())
 
 
 def merge_corrections(reissues: DataFrame, table: Table) -> None:

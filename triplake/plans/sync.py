@@ -45,7 +45,8 @@ def listings(pages: DataFrame) -> DataFrame:
     """Per ``page_url`` and data ``url``, its ``state``: ``new`` in the newest snapshot, ``kept`` or ``delisted``."""
     snapshot = F.struct("fetched_at", "page_id")
     newest = pages.groupBy("page_url").agg(F.max(snapshot)["page_id"].alias("page_id"))
-    marked = lookup(data_urls(pages, ["page_url", "page_id"]), newest.select("page_id", F.lit(True).alias("is_newest")), ["page_id"], "left")
+    newest = newest.select("page_id", F.lit(True).alias("is_newest"))
+    marked = data_urls(lookup(pages, newest, ["page_id"], "left"), ["page_url", "is_newest"])
     in_newest, in_older = F.bool_or(F.col("is_newest").isNotNull()), F.bool_or(F.col("is_newest").isNull())
     state = F.when(~in_older, "new").when(~in_newest, "delisted").otherwise("kept")
     return marked.groupBy("page_url", "url").agg(state.alias("state"))
@@ -62,7 +63,7 @@ def fetch_report(pages: DataFrame, site: Site) -> DataFrame:
 def trial_downloads(pages: DataFrame, site: Site, raw_root: str, trip_type: str) -> DataFrame:
     """Try out each page: download its first file of a dataset, and read that back to count its rows."""
     firsts = materialize(first_link(file_links(extract_links(pages), contains=trip_type)))
-    answers = materialize(site.probe(firsts.select(F.col("href").alias("url")).distinct()))
+    answers = materialize(site.probe(firsts.select(F.col("href").alias("url")).distinct()).drop("n_bytes"))
     manifest = answers.where(F.col("http_status") == 200).select("url", url_key(BY_URL).alias("object_key"))
     landed = site.download(manifest, raw_root).where(F.col("error").isNull()).select("url", "object_key")
     results = materialize(answers.join(inspect_files(landed, raw_root).drop("columns"), "url", "left"))

@@ -75,6 +75,8 @@ class Table:
         """The stored rows, read by catalog name: all of them or those of some partitions."""
         if not self.exists():
             raise LookupError(f"there is no table {self.database}.{self.name}")
+        # The session remembers a table's files, but a stream or another job may have changed them since.
+        self.spark.catalog.refreshTable(self.catalog_name)
         rows = self.spark.table(self.catalog_name)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
@@ -117,6 +119,7 @@ class Table:
     @contextmanager
     def rewriting(self, rows: DataFrame, partitions: Iterable[str] = ()) -> Iterator[DataFrame]:
         """``rewrite`` that shows the saved copy before publishing it. Columns named ``_*`` aren't published."""
+        self.finish_rewrites()
         with storage.staging_folder(self.spark, self._rewrites) as folder:
             rows.write.parquet(f"{folder}/rows")
             saved = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -193,8 +196,6 @@ class Table:
                 "set spark.sql.sources.partitionOverwriteMode to dynamic"
             )
         self._arranged(rows).write.insertInto(self.catalog_name, overwrite=True)
-        # A stream's batches come from a copy of the session, and this one would go on listing the old files.
-        self.spark.catalog.refreshTable(self.catalog_name)
 
     def _overwrites_by_partition(self, writer: SparkSession) -> bool:
         """Tables made here say so themselves. One made by another tool follows the writing session's setting."""

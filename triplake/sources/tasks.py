@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from triplake.workspace import shuffle_width
+
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 * 1024 * 1024
 
@@ -23,11 +25,13 @@ def map_files(
 ) -> DataFrame:
     """Call ``work`` on each row, and emit that row once for each set of new values that it yields.
 
-    ``adds`` is the schema of the new values, and ``drops`` are the input columns to leave behind, such as a payload.
-    Work that mostly waits can use several ``threads`` per task. Output leaves in batches of bounded size.
+    ``adds`` is the schema of the new values, which replace any columns of their names. ``drops`` are other columns to
+    leave behind, such as a payload. Work that mostly waits can use several ``threads`` per task. Output leaves in
+    batches of bounded size.
     """
-    kept = [field for field in files.schema if field.name not in set(drops)]
-    schema = StructType([*kept, *StructType.fromDDL(adds)]).toNullable()
+    added = StructType.fromDDL(adds)
+    kept = files.drop(*drops, *added.names).schema.fields
+    schema = StructType([*kept, *added]).toNullable()
     arrow_schema = arrow_schema_of(files, schema)
 
     def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -60,9 +64,7 @@ def spread(files: DataFrame, *by: str) -> DataFrame:
 
     Such a list is tiny next to the work it stands for, so Spark would otherwise run it as one task.
     """
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, *by)
+    return files.repartition(shuffle_width(files.sparkSession), *by)
 
 
 def _worked(rows: Iterator[dict], work: Callable, threads: int) -> Iterator[tuple[dict, Iterable[dict]]]:

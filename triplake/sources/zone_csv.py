@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.functions.text import from_utf8
 from triplake.schemas import ZONE_TYPES, ddl
 
 # A record runs to the next line break outside quotes. A quote opens a quoted field only at the field's start.
@@ -24,7 +25,7 @@ def parse_zone_records(files: DataFrame) -> DataFrame:
     A valid record has exactly four fields, of which the first is a whole number. Empty fields are null and other text
     is kept as it is. Empty lines are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "")
+    text = F.regexp_replace(from_utf8("content"), _BYTE_ORDER_MARK, "")
     declared = ddl({**ZONE_TYPES, "malformed": "string"})
     parsed = F.from_csv("record", F.lit(declared), {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
     return (

@@ -97,6 +97,5 @@ def keep_first_copies(feed: Feed, target: Table) -> StreamingQuery:
             .withColumns({SOURCE_MONTH: clock.month_label(F.col("month")), target.partition_by: pickup_month})
         )
         table.append(first_copies.drop("month"))
-        feed.spark.catalog.refreshTable(target.catalog_name)
 
     return feed.writer(target, trips).foreachBatch(append_unseen).start()

@@ -61,6 +61,11 @@ def measured(rows: DataFrame, figure: Column, folder: str | None = None) -> tupl
     return saved, saved.agg(figure).collect()[0][0]
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
