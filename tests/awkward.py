@@ -34,7 +34,25 @@ ZONES = [
     (77, "West", "Unused", "Outer"),
 ]
 IDS = [1, 1, 1, 1, 2, 2, 3, 4, 5, HUGE_ID, 2**32 + 1, -3, None]
-AMOUNTS = [10.0, 10.0, 10.0, 12.5, 2.5, 0.0, -2.5, -10.0, 1.005, 0.004, 0.123456, 45.01, 9876543.21, NAN, INF, -INF, None]
+AMOUNTS = [
+    10.0,
+    10.0,
+    10.0,
+    12.5,
+    2.5,
+    0.0,
+    -2.5,
+    -10.0,
+    1.005,
+    0.004,
+    0.123456,
+    45.01,
+    9876543.21,
+    NAN,
+    INF,
+    -INF,
+    None,
+]
 COUNTS = [1.0, 1.0, 2.0, 0.0, 0.9, 1.9, -1.5, 99.0, 7.0, 3e10, NAN, INF, None]
 SECONDS = [600, 600, 615, 630, 630.000001, 660, 0.25, 0, -60, 1800, 10_800, 10_800.5, 86_400, 400_000]
 FLAGS = ["Y", "N", "N", "y", " N", "", None]
@@ -52,7 +70,12 @@ def _times(pick, month):
     start = datetime.strptime(month, "%Y-%m")
     end = (start + timedelta(days=32)).replace(day=1)
     usual = [start, start + timedelta(days=7), start + timedelta(days=21, hours=8), end, CLOCK_CHANGES.get(month, end)]
-    strays = [start - timedelta(days=3), end + timedelta(days=1), start - timedelta(days=80), start - timedelta(days=100)]
+    strays = [
+        start - timedelta(days=3),
+        end + timedelta(days=1),
+        start - timedelta(days=80),
+        start - timedelta(days=100),
+    ]
     anchor = pick.choice(usual * 6 + strays + [datetime(1969, 12, 31, 23, 59), datetime(2087, 5, 6)])
     pickup = anchor + timedelta(seconds=pick.choice([0, 0, -1e-6, -30, 15, 30, 60, 91, -900, 900, 1800, 2700.5, 3600]))
     dropoff = pickup + timedelta(seconds=pick.choice(SECONDS))
@@ -83,7 +106,9 @@ def _trip_tables(pick):
     yellow = [_yellow_trip(pick, pick.choice(MONTHS)) for _ in range(1500)]
     yellow += pick.choices(yellow, k=100) + [yellow[0]] * 40
     yellow += [trip | {"source_month": pick.choice(MONTHS)} for trip in pick.sample(yellow, 60)]
-    yellow += [trip | {"total_amount": -trip["total_amount"]} for trip in pick.sample(yellow, 60) if trip["total_amount"]]
+    yellow += [
+        trip | {"total_amount": -trip["total_amount"]} for trip in pick.sample(yellow, 60) if trip["total_amount"]
+    ]
 
     reissues = [_yellow_trip(pick, "2023-02") | {"revision": 1, "pulocationid": None}]
     for month, revision in [("2024-01", 1), ("2024-01", 3), ("2023-12", 2), ("2025-01", 2)]:
@@ -112,7 +137,12 @@ def _trip_tables(pick):
     green = green.rename_columns([name.replace("tpep", "lpep") for name in green.column_names])
     green = green.drop_columns(["airport_fee", "payment_type"]).append_column("ehail_fee", pa.nulls(200, pa.float64()))
     fhv_types = {"source_month": "string", "dispatching_base_num": "string", "pickup_datetime": "timestamp_ntz"}
-    fhv_types |= {"dropoff_datetime": "timestamp_ntz", "pulocationid": "bigint", "dolocationid": "bigint", "sr_flag": "int"}
+    fhv_types |= {
+        "dropoff_datetime": "timestamp_ntz",
+        "pulocationid": "bigint",
+        "dolocationid": "bigint",
+        "sr_flag": "int",
+    }
     return {
         "yellow_trips": arrow_table(yellow, TRIP_TYPES),
         "yellow_reissues": arrow_table(reissues, {"source_month": "string", "revision": "int", **YELLOW_RAW_TYPES}),
@@ -130,7 +160,9 @@ def _trip_files(pick):
     def changed(**columns):
         table = plain.drop_columns([name.lower() for name in columns if name.lower() in YELLOW_RAW_TYPES])
         for name, values in columns.items():
-            table = table.append_column(name, pa.array(pick.choices(values, k=40)) if isinstance(values, list) else values)
+            table = table.append_column(
+                name, pa.array(pick.choices(values, k=40)) if isinstance(values, list) else values
+            )
         return table
 
     as_text = changed(
@@ -158,14 +190,15 @@ def _zone_files():
     """Zone CSV files and archives for each host."""
     lookups = [
         b'\xef\xbb\xbf"id","b","z","s"\r\n1,"A, b","x ""y""",""\r\n\r\n2,"two\r\nlines",, N/A \r\n2,"a\n\nb",c,d',
-        b"\n\nid,b,z,s\n-3,caf\xe9,#z,\\\nx1,a,b,c\n,a,b,c\n4,a\n5,a,b,c,d\n6,a,b,c,\n \n1.0,a,b,c\n7,5\" x,b,c\n7,a,b,c\n"
-        b'9223372036854775807,a,b,c\n9223372036854775808,a,b,c\n"8",a,b,c\nid,b,z,s\n',
+        b"\n\nid,b,z,s\n-3,caf\xe9,#z,\\\nx1,a,b,c\n,a,b,c\n4,a\n5,a,b,c,d\n6,a,b,c,\n \n1.0,a,b,c\n"
+        b'7,5" x,b,c\n7,a,b,c\n9223372036854775807,a,b,c\n9223372036854775808,a,b,c\n"8",a,b,c\nid,b,z,s\n',
         b"",
     ]
     members = [("d/", b""), ("d/a.shp", b"one"), ("d/a.shp", b"two"), ("empty", b""), ("../out", b"x"), ("/root", b"x")]
     members += [("v1..2", b"y"), ("_meta/.index", b"z"), ("légende.txt", b"e"), ("./dot", b"1"), ("dot", b"2")]
     members += [("in.zip", zip_bytes([("inner", b"i")])), ("d/..", b"x"), ("shape.gz", b"not gzip")]
-    wrong_checksum = zip_bytes([("fine", b"ok"), ("hurt", b"payload")], zipfile.ZIP_STORED).replace(b"payload", b"pAyload")
+    uncompressed = zip_bytes([("fine", b"ok"), ("hurt", b"payload")], zipfile.ZIP_STORED)
+    wrong_checksum = uncompressed.replace(b"payload", b"pAyload")
     return zip(lookups, [zip_bytes(members), wrong_checksum, zip_bytes([("d/a.shp", b"three")])])
 
 
@@ -179,20 +212,34 @@ def _web_tables(pick):
                     status = pick.choice([200] * 9 + [204, 399, 400, 503])
                     files[f"{host}/{folder}/{dataset}_tripdata_{month}.parquet"] = (status, pick.choice(bodies))
     files |= {"https://a.example/gone.csv": (404, b"x"), "https://a.example/none.zip": (200, zip_bytes([]))}
-    files |= {f"https://a.example/{name}": (200, b"x") for name in ("_1.parquet", "f/_1.parquet", "a_.parquet", "f/a_.parquet")}
+    files |= {
+        f"https://a.example/{name}": (200, b"x")
+        for name in ("_1.parquet", "f/_1.parquet", "a_.parquet", "f/a_.parquet")
+    }
 
-    odd_links = ["", "/yellow_tripdata_2023-02.parquet", "yellow_tripdata_2023-01.parquet", " yellow_tripdata_2023-03.parquet"]
+    odd_links = [
+        "",
+        "/yellow_tripdata_2023-02.parquet",
+        "yellow_tripdata_2023-01.parquet",
+        " yellow_tripdata_2023-03.parquet",
+    ]
     odd_links += ["https://dead.example/yellow_tripdata_2024-02.parquet", "HTTP://a.example/", "x?a=1&amp;b=2"]
-    anchors = ['<a href="{}">x</a>'] * 8 + ["<A class=f HREF='{}\t'>", '<a title="a > b" data-href="/n"\n href = "{}&nbsp;">']
+    anchors = ['<a href="{}">x</a>'] * 8 + [
+        "<A class=f HREF='{}\t'>",
+        '<a title="a > b" data-href="/n"\n href = "{}&nbsp;">',
+    ]
     anchors += ['<a href=" {}">', '<a href="{}  ">', '<a href="{}?v=1">', '<!-- <a href="{}"> -->', '<link href="{}">']
-    anchors += ["<script>'<a href=\"{}\">'</script>", "<img alt='<a href=\"{}\">'>", '<a href="{} ">']
+    anchors += ["<script>'<a href=\"{}\">'</script>", "<img alt='<a href=\"{}\">'>", '<a href="{}\N{EM SPACE}">']
     pages = []
     for page_id in range(1, 16):
         host = pick.choice(HOSTS)
         links = pick.choices([url for url in files if url.startswith(host)] * 3 + odd_links, k=25)
         html = "".join(pick.choice(anchors).format(link.replace("_", pick.choice(["_", "&#95;"]))) for link in links)
         pages.append((page_id, f"{host}/index", datetime(2024, 3, 10, pick.randint(1, 4), 30), html))
-    pages += [(16, "https://a.example/index", datetime(2023, 1, 1), ""), (17, "http://c.example/index", datetime(2025, 1, 1), None)]
+    pages += [
+        (16, "https://a.example/index", datetime(2023, 1, 1), ""),
+        (17, "http://c.example/index", datetime(2025, 1, 1), None),
+    ]
 
     requests = [
         (
@@ -206,7 +253,12 @@ def _web_tables(pick):
         for request_id in pick.sample(range(1000), 150)
     ]
     lookups = [f"{host}/misc/zones.csv" for host in HOSTS] * 3 + ["https://a.example/gone.csv", "nowhere", None]
-    archives = [f"{host}/misc/zones.zip" for host in HOSTS] * 2 + ["https://a.example/none.zip", lookups[0], "nowhere", None]
+    archives = [f"{host}/misc/zones.zip" for host in HOSTS] * 2 + [
+        "https://a.example/none.zip",
+        lookups[0],
+        "nowhere",
+        None,
+    ]
     prefixes = ["geo/a", "geo/a", "geo/b", "geo/c", "geo/d", "..", "", None]
     geo = [(number, pick.choice(lookups), pick.choice(archives), *pick.choices(prefixes, k=2)) for number in range(60)]
 
@@ -214,8 +266,12 @@ def _web_tables(pick):
         return arrow_table(rows, {**types, **dict.fromkeys(names, "string")})
 
     return {
-        "remote_files": table([(url, *answer) for url, answer in files.items()], url="string", http_status="int", content="binary"),
+        "remote_files": table(
+            [(url, *answer) for url, answer in files.items()], url="string", http_status="int", content="binary"
+        ),
         "index_pages": table(pages, "html", page_id="bigint", page_url="string", fetched_at="timestamp_ntz"),
-        "ingest_requests": table(requests, "key_prefix", "trip_type", "trip_year", "trip_month", request_id="bigint", page_id="bigint"),
+        "ingest_requests": table(
+            requests, "key_prefix", "trip_type", "trip_year", "trip_month", request_id="bigint", page_id="bigint"
+        ),
         "geo_requests": table(geo, "lookup_url", "archive_url", "key_prefix", "shape_prefix", request_id="bigint"),
     }

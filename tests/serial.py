@@ -67,8 +67,10 @@ def _convert(value, kind):
     try:
         if value is None or kind == "string":
             return value
+        if kind == "timestamp_ntz" and isinstance(value, str):
+            return datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
         if kind == "timestamp_ntz":
-            return datetime.strptime(value, "%Y-%m-%d %H:%M:%S") if isinstance(value, str) else value.replace(tzinfo=None)
+            return value.replace(tzinfo=None)
         if kind == "double":
             return float(value)
         limit = 2**31 if kind == "int" else 2**63
@@ -92,7 +94,9 @@ class Publishers:
 
     def __init__(self, data_dir):
         self._data_dir = data_dir
-        self._pages = sorted(read_table(data_dir, "index_pages"), key=lambda page: (page["fetched_at"], page["page_id"]))
+        self._pages = sorted(
+            read_table(data_dir, "index_pages"), key=lambda page: (page["fetched_at"], page["page_id"])
+        )
         self._links = {page["page_id"]: hrefs(page["html"]) for page in self._pages}
         files = read_table(data_dir, "remote_files")
         self._status = {file["url"]: file["http_status"] for file in files}
@@ -111,7 +115,9 @@ class Publishers:
         for page, _, href in self.page_links():
             if href.endswith(".parquet"):
                 pages[href].append(page)
-        return [(href, "yellow_tripdata" in href, href.split("/")[-1], len(on), len(set(on))) for href, on in pages.items()]
+        return [
+            (href, "yellow_tripdata" in href, href.split("/")[-1], len(on), len(set(on))) for href, on in pages.items()
+        ]
 
     def published_month_gaps(self):
         listed = defaultdict(set)
@@ -128,8 +134,10 @@ class Publishers:
         for url in filter(re.compile("https?://").match, pages):
             if url in self._served:
                 yield url, pages[url], "ok", self._status[url], *_measure(self._served[url])
+            elif url in self._status:
+                yield url, pages[url], "http_error", self._status[url], None, None
             else:
-                yield url, pages[url], "http_error" if url in self._status else "unreachable", self._status.get(url), None, None
+                yield url, pages[url], "unreachable", None, None, None
 
     def first_link_download_check(self):
         for page, links in self._links.items():
@@ -196,6 +204,14 @@ class Publishers:
                 expected = YELLOW_RAW_TYPES.get(field.name.lower(), "").removesuffix("_ntz")
                 yield url, field.name.lower(), field.name, kind, {"": "extra", kind: "same"}.get(expected, "retyped")
 
+    def published_file_inventory(self):
+        months = defaultdict(list)
+        for url, content in self._files(r"/[^/]+_\d{4}-\d\d\.parquet"):
+            months[url.split("/")[-1][:-16], url[-15:-8]].append(content)
+        for key, contents in months.items():
+            sizes = [table.num_rows for table in map(_parquet, contents) if table is not None]
+            yield *key, len(contents), len(contents) - len(sizes), sizes.count(0), sum(map(len, contents)), sum(sizes)
+
     def conform_drifted_files(self):
         readable = [(url, table) for url, table in self._yellow_files() if table is not None]
         return [(url, url[-15:-8], *trip.values()) for url, table in readable for trip in _conformed(table)]
@@ -212,7 +228,9 @@ class Publishers:
         for month, trips in months.items():
             spans = [(trip["pickup_datetime"], trip["dropoff_datetime"]) for trip in trips]
             hours = [start.hour for start, end in spans if start and end and end > start]
-            totals = [Decimal(str(trip["total_amount"])) for trip in trips if 0 < (trip["total_amount"] or 0) < math.inf]
+            totals = [
+                Decimal(str(trip["total_amount"])) for trip in trips if 0 < (trip["total_amount"] or 0) < math.inf
+            ]
             revenue = float(sum(totals).quantize(Decimal("0.01"), ROUND_HALF_UP)) if totals else None
             if trips:
                 yield month, len(trips), len(hours), len(set(hours)), revenue

@@ -101,7 +101,7 @@ def assert_same_rows(actual, expected, tolerance=1e-10):
     """Both hold the same rows equally often. NaN equals NaN, and other fractions may differ in their last digits."""
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"
+        assert all(_same(*pair, tolerance) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

@@ -23,7 +23,9 @@ def site(tmp_path):
 
 def test_every_step_of_the_lake(spark, site, tmp_path):
     def run(*arguments):
-        return main([*arguments, "--lake", str(tmp_path / "lake"), "--name", "cli", "--analytics-database", "cli_marts"])
+        return main(
+            [*arguments, "--lake", str(tmp_path / "lake"), "--name", "cli", "--analytics-database", "cli_marts"]
+        )
 
     def report(*arguments):
         assert run(*arguments, "--output", str(tmp_path / arguments[0])) == 0
@@ -39,7 +41,8 @@ def test_every_step_of_the_lake(spark, site, tmp_path):
     assert spark.table("trusted_cli.yellow_tripdata_quarantine").count() == 3
 
     assert {row["n_rows"] for row in report("profile")} == {6}
-    assert [(row["column_name"], row["n_failed"]) for row in report("quality", "--rulesets", "anomalies") if not row["passed"]] == [("vendorid", 3)]
+    rules = report("quality", "--rulesets", "anomalies")
+    assert [(row["column_name"], row["n_failed"]) for row in rules if not row["passed"]] == [("vendorid", 3)]
     assert sorted((row["n_before"], row["n_after"]) for row in report("compact")) == [(3, 2), (6, 2)]
     assert run("deliver") == 0
 

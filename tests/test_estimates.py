@@ -31,7 +31,7 @@ def test_approx_cost_quantiles(spark, large_dir):
     rows = tuples(revenue.approx_cost_quantiles(spark, large_dir))
     assert_same_rows([row[:2] for row in rows], [(month, len(values)) for month, values in totals.items()])
     for month, n, *estimates in rows:
-        assert [totals[month][0], *estimates, totals[month][-1]] == sorted([totals[month][0], *estimates, totals[month][-1]])
+        assert totals[month][0] <= estimates[0] <= estimates[1] <= estimates[2] <= totals[month][-1]
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert bisect_left(totals[month], estimate) <= (share + 0.005) * n + 1
             assert bisect_right(totals[month], estimate) >= (share - 0.005) * n - 1
@@ -40,7 +40,8 @@ def test_approx_cost_quantiles(spark, large_dir):
 def test_approx_distinct_profile(spark, large_dir):
     exact = {}
     for dataset in DATASETS:
-        for name, values in run_duckdb(large_dir, f"SELECT * EXCLUDE source_month FROM {dataset}_trips").to_pydict().items():
+        trips = run_duckdb(large_dir, f"SELECT * EXCLUDE source_month FROM {dataset}_trips")
+        for name, values in trips.to_pydict().items():
             present = [value for value in values if value is not None and value == value]
             exact[dataset, name] = (len(present), len(set(present)))
     rows = tuples(discovery.approx_distinct_profile(spark, large_dir))
@@ -51,7 +52,8 @@ def test_approx_distinct_profile(spark, large_dir):
 
 
 def test_approx_heavy_routes(spark, data_dir):
-    pairs = [pair for pair in tuples(run_duckdb(data_dir, f"SELECT pulocationid, dolocationid FROM ({ALL_TRIPS_SQL})")) if None not in pair]
+    ends = run_duckdb(data_dir, f"SELECT pulocationid, dolocationid FROM ({ALL_TRIPS_SQL})")
+    pairs = [pair for pair in tuples(ends) if None not in pair]
     expected = [(*pair, n, len(pairs)) for pair, n in Counter(pairs).items() if 500 * n >= len(pairs)]
     assert_same_rows(routes.approx_heavy_routes(spark, data_dir), expected)
 
@@ -65,9 +67,12 @@ def test_stratified_trip_sample(spark, data_dir):
     assert quotas == {stratum: math.ceil(n / 100) for stratum, n in sizes.items()}
     assert Counter(map(repr, drawn)) <= Counter(map(repr, table))
     assert weights == [sizes[key] / quotas[key] for key in ((row["source_month"], row["vendorid"]) for row in drawn)]
-    for trait in (lambda time: time.day <= 15, lambda time: time.hour < 12) if drawn else ():
-        has_trait = [[bool(row["tpep_pickup_datetime"] and trait(row["tpep_pickup_datetime"])) for row in rows] for rows in (table, drawn)]
-        assert np.average(has_trait[1], weights=weights) == pytest.approx(np.mean(has_trait[0]), abs=3 / math.sqrt(len(drawn)))
+    if not drawn:
+        return
+    all_times, drawn_times = ([row["tpep_pickup_datetime"] for row in rows] for rows in (table, drawn))
+    for trait in (lambda time: bool(time and time.day <= 15), lambda time: bool(time and time.hour < 12)):
+        estimate = np.average([*map(trait, drawn_times)], weights=weights)
+        assert estimate == pytest.approx(np.mean([*map(trait, all_times)]), abs=3 / math.sqrt(len(drawn)))
 
 
 def test_a_sample_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
@@ -78,7 +83,9 @@ def test_a_sample_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_FIRST_MARGIN", 0.0)
     monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 50)
     monkeypatch.setattr(sampling, "_ROWS_PER_BAND", 7)
-    assert_same_rows(sampling.stratified_sample(rows.orderBy(F.desc("value")).repartition(5), ["stratum"], one_in=10), drawn)
+    assert_same_rows(
+        sampling.stratified_sample(rows.orderBy(F.desc("value")).repartition(5), ["stratum"], one_in=10), drawn
+    )
 
 
 def test_copies_of_one_row_are_drawn_independently(spark):
@@ -96,9 +103,17 @@ def test_percentiles_and_medians_equal_numpy_at_any_scale_and_sign(spark):
         "two": [1.0, 1e9],
         "one": [-7.5],
     }
-    rows = frame(spark, [(name, value) for name, values in groups.items() for value in values], name="string", value="double")
+    rows = frame(
+        spark, [(name, value) for name, values in groups.items() for value in values], name="string", value="double"
+    )
     shares = {"least": 0.0, "middle": 0.5, "high": 0.99, "most": 1.0}
-    expected = [(name, len(values), *np.quantile(values, list(shares.values())).tolist()) for name, values in groups.items()]
+    expected = [
+        (name, len(values), *np.quantile(values, list(shares.values())).tolist()) for name, values in groups.items()
+    ]
     assert_same_rows(ranks.percentiles(rows, ["name"], "value", shares), expected)
-    medians = [(name, len(values), sorted(values)[(len(values) - 1) // 2]) for name, values in groups.items() if len(values) > 1]
+    medians = [
+        (name, len(values), sorted(values)[(len(values) - 1) // 2])
+        for name, values in groups.items()
+        if len(values) > 1
+    ]
     assert_same_rows(ranks.lower_median(rows, ["name"], "value", min_rows=2), medians)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -44,8 +45,9 @@ def members_by_label(rows):
 
 def timed_routes(data_dir):
     """Origin, destination and seconds of each trip that has all three."""
-    trips = [(t["pulocationid"], t["dolocationid"], t[PICKUP], t[DROPOFF]) for t in read_table(data_dir, "yellow_trips")]
-    return [(src, dst, (end - start).total_seconds()) for src, dst, start, end in (t for t in trips if None not in t) if end > start]
+    ends = map(itemgetter("pulocationid", "dolocationid", PICKUP, DROPOFF), read_table(data_dir, "yellow_trips"))
+    complete = (values for values in ends if None not in values)
+    return [(src, dst, (end - start).total_seconds()) for src, dst, start, end in complete if end > start]
 
 
 def solved_page_rank(weights):
@@ -77,7 +79,9 @@ def clusters_by_all_pairs(trips):
             alike[values].append((row[PICKUP], row[DROPOFF]))
     for values, spans in alike.items():
         pairs = combinations(range(len(spans)), 2)
-        links = [(a, b) for a, b in pairs if all(abs(x - y) <= timedelta(seconds=30) for x, y in zip(spans[a], spans[b]))]
+        links = [
+            (a, b) for a, b in pairs if all(abs(x - y) <= timedelta(seconds=30) for x, y in zip(spans[a], spans[b]))
+        ]
         for group in groups_of(range(len(spans)), links):
             pickups, dropoffs = zip(*(spans[member] for member in group))
             if len(group) > 1:
@@ -100,14 +104,18 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     ],
 )
 def test_page_rank_reaches_the_fixed_point_on_slowly_mixing_graphs(spark, weights):
-    edges = frame(spark, [(*edge, weight) for edge, weight in weights.items()], src="bigint", dst="bigint", weight="bigint")
+    edges = frame(
+        spark, [(*edge, weight) for edge, weight in weights.items()], src="bigint", dst="bigint", weight="bigint"
+    )
     assert_same_rows(graph.page_rank(edges), solved_page_rank(weights).items(), tolerance=1e-9)
 
 
 def test_zone_flow_rank(spark, data_dir):
     edges = [(src, dst) for src, dst, _ in timed_routes(data_dir)]
     leaving, arriving = Counter(src for src, _ in edges), Counter(dst for _, dst in edges)
-    expected = [(node, leaving[node], arriving[node], score) for node, score in solved_page_rank(Counter(edges)).items()]
+    expected = [
+        (node, leaving[node], arriving[node], score) for node, score in solved_page_rank(Counter(edges)).items()
+    ]
     assert_same_rows(routes.zone_flow_rank(spark, data_dir), expected, tolerance=1e-9)
 
 
@@ -122,7 +130,9 @@ def test_zone_travel_times(spark, data_dir):
     for src, dst, seconds in timed_routes(data_dir):
         if src != dst and seconds <= 10_800:
             durations[src, dst].append(seconds)
-    direct = {edge: math.ceil(sorted(times)[(len(times) - 1) // 2]) for edge, times in durations.items() if len(times) >= 3}
+    direct = {
+        edge: math.ceil(sorted(times)[(len(times) - 1) // 2]) for edge, times in durations.items() if len(times) >= 3
+    }
     nodes = sorted({node for edge in direct for node in edge})
     best = np.array([[direct.get((src, dst), np.inf) for dst in nodes] for src in nodes])
     for via in range(len(nodes)):
@@ -149,7 +159,9 @@ def test_zone_communities_are_connected_and_no_worse_than_the_boroughs(spark, da
     boroughs = defaultdict(list)
     for zone in read_table(data_dir, "zone_lookup"):
         boroughs[zone["locationid"]] += [zone["borough"]] if zone["borough"] is not None else []
-    weights = Counter((src, dst) for src, dst, _ in timed_routes(data_dir) if src != dst and {src, dst} <= boroughs.keys())
+    weights = Counter(
+        (src, dst) for src, dst, _ in timed_routes(data_dir) if src != dst and {src, dst} <= boroughs.keys()
+    )
     degrees = Counter(node for edge in weights.elements() for node in edge)
 
     rows = tuples(routes.zone_communities(spark, data_dir))
@@ -163,7 +175,9 @@ def test_zone_communities_are_connected_and_no_worse_than_the_boroughs(spark, da
 
 
 def test_resent_trip_clusters(spark, data_dir):
-    assert_same_rows(audit.resent_trip_clusters(spark, data_dir), clusters_by_all_pairs(read_table(data_dir, "yellow_trips")))
+    assert_same_rows(
+        audit.resent_trip_clusters(spark, data_dir), clusters_by_all_pairs(read_table(data_dir, "yellow_trips"))
+    )
 
 
 def test_resent_clusters_match_all_pairs_where_links_are_barely_made_or_missed(spark):

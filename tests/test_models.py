@@ -84,7 +84,9 @@ def test_without_training_trips_nothing_is_predicted(spark, folders, tmp_path, q
 )
 def test_outcomes_of_test_trips_do_not_leak_into_predictions(spark, folders, tmp_path, query, column, changed):
     sql = f"SELECT * REPLACE (if({LATER}, {changed}, {column}) AS {column}) FROM yellow_trips"
-    before, after = (query(spark, folder) for folder in (folders["sf0.001"], altered(folders["sf0.001"], tmp_path, sql)))
+    before, after = (
+        query(spark, folder) for folder in (folders["sf0.001"], altered(folders["sf0.001"], tmp_path, sql))
+    )
     assert_same_rows(before.select(before.columns[-1]), after.select(after.columns[-1]))
 
 
@@ -140,7 +142,10 @@ def test_profile_clusters_are_a_settled_k_means_split(spark, folders, name):
         return
     profiles = np.array([np.bincount(hours, minlength=24) / len(hours) for _, hours in places])
     ids, _, clusters, distances = (np.array(column) for column in zip(*rows))
-    away = {cluster: np.linalg.norm(profiles - profiles[clusters == cluster].mean(axis=0), axis=1) for cluster in set(clusters)}
+    away = {
+        cluster: np.linalg.norm(profiles - profiles[clusters == cluster].mean(axis=0), axis=1)
+        for cluster in set(clusters)
+    }
 
     assert len(away) == min(4, len(np.unique(profiles, axis=0)))
     assert all(cluster == ids[clusters == cluster].min() for cluster in away)
@@ -154,7 +159,9 @@ def test_profile_clusters_are_a_settled_k_means_split(spark, folders, name):
 def test_few_distinct_profiles_each_get_a_cluster(spark, kinds):
     places = frame(spark, [(place, 50) for place in range(9)], pulocationid="bigint", n_trips="bigint")
     profile = F.array(*((F.col("pulocationid") % kinds == hour).cast("double") for hour in range(24)))
-    assert_same_rows(cluster_profiles(places.withColumn("profile", profile)), [(place, 50, place % kinds, 0.0) for place in range(9)])
+    assert_same_rows(
+        cluster_profiles(places.withColumn("profile", profile)), [(place, 50, place % kinds, 0.0) for place in range(9)]
+    )
 
 
 def test_every_trusted_trip_gets_an_anomaly_score(spark, data_dir):

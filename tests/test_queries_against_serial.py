@@ -14,6 +14,7 @@ QUERIES = [
     files.archive_members,
     files.zone_csv_load,
     files.file_schema_drift,
+    files.published_file_inventory,
     files.conform_drifted_files,
     ingestion.link_fetch_report,
     ingestion.first_link_download_check,

@@ -98,6 +98,13 @@ def test_refreshed_marts_equal_a_rebuild(spark, lake, table):
     assert [data_files(lake.analytics.table(name), "2024-03") for name in MARTS] == march
 
 
+def test_months_delivered_twice_or_never_are_found_stale(lake, table):
+    delivery.deliver(table, lake.analytics, marts="summarized_trip_cost,trip_peak_time")
+    delivery.deliver(table, lake.analytics, "2024-02", "summarized_trip_cost")
+    expected = [("summarized_trip_cost", "2024-02", 0, 1), *(("trip_peak_zones", month, 1, 0) for month in MONTHS)]
+    assert_same_rows(delivery.stale_months(table.read(), lake.analytics), expected)
+
+
 def test_corrections_may_be_replayed_or_arrive_out_of_order(spark, lake):
     stored = lake.trusted.table("corrected", partition_by="source_month")
     stored.append(reissued(spark, 0, TRIPS))

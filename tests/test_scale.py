@@ -1,4 +1,4 @@
-"""The properties of the plans that let the jobs grow: pruned scans, few shuffles, checked broadcasts, split hot keys."""
+"""What lets the jobs grow: pruned scans, few shuffles, checked broadcasts, split hot keys."""
 
 import re
 from types import SimpleNamespace
@@ -80,7 +80,9 @@ def test_size_is_measured_uncompressed(spark, settings):
     settings(BROADCAST_LIMIT_SETTING, "100000")
     wide = F.repeat(F.lit("x"), 2000)
     assert is_small(spark.range(100))
-    assert not any(is_small(spark.range(100).select(value.alias("x"))) for value in (wide, F.struct(wide), F.array(wide)))
+    assert not any(
+        is_small(spark.range(100).select(value.alias("x"))) for value in (wide, F.struct(wide), F.array(wide))
+    )
 
 
 @pytest.mark.parametrize("match_nulls", [False, True])
@@ -89,7 +91,9 @@ def test_a_hot_key_is_spread_over_tasks_and_the_join_stays_right(spark, settings
     settings("spark.sql.adaptive.enabled", "false")
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 500)
     rows = spark.range(6000, numPartitions=16).select(key.alias("key"), "id")
-    side = spark.range(100).select(F.nullif(F.col("id") % 50, F.lit(0)).cast("int").alias("key"), F.col("id").alias("x"))
+    side = spark.range(100).select(
+        F.nullif(F.col("id") % 50, F.lit(0)).cast("int").alias("key"), F.col("id").alias("x")
+    )
 
     joined = lookup(rows, side, ["key"], how, match_nulls)
     same = F.expr("key <=> other" if match_nulls else "key = other")

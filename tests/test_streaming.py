@@ -74,7 +74,9 @@ def test_a_pickup_dated_years_ahead_is_set_aside_and_costs_no_other_trip(lake, f
         deliver(*(pickup_at(time, "2024-01") for time in times))
         wait_for(demand.count_hourly_pickups(feed, counts, set_aside))
     assert_same_rows(counts.read().select("hour_start"), [(datetime(2023, 12, 29),), (datetime(2024, 2, 1, 23),)])
-    assert_same_rows(set_aside.read().select("tpep_pickup_datetime"), [(datetime(2087, 5, 6, 10),), (datetime(2024, 2, 2),)])
+    assert_same_rows(
+        set_aside.read().select("tpep_pickup_datetime"), [(datetime(2087, 5, 6, 10),), (datetime(2024, 2, 2),)]
+    )
 
 
 @pytest.mark.parametrize("in_order", [True, False])
@@ -97,7 +99,9 @@ def test_a_late_pickup_joins_two_spells_across_the_end_of_a_month(lake, feed, de
     def after(month, *times):
         deliver(*(pickup_at(time, month) for time in times))
         wait_for(demand.track_busy_spells(feed, slots, spells))
-        return sorted((f"{first:%m-%d %H:%M}", n) for first, n in tuples(spells.read().select("first_pickup", "n_trips")))
+        return sorted(
+            (f"{first:%m-%d %H:%M}", n) for first, n in tuples(spells.read().select("first_pickup", "n_trips"))
+        )
 
     early = after("2024-01", "2024-01-31 23:20", "2024-01-31 23:35", *["2024-02-01 00:05"] * 3)
     assert early == [("02-01 00:05", 3)]

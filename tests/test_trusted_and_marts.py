@@ -66,7 +66,9 @@ def test_an_id_listed_twice_multiplies_the_trip_at_each_end(spark):
 def test_a_month_is_read_with_its_own_schema_and_nothing_else_is_read(lake, zone_table, tmp_path):
     drifted = arrow_table(JANUARY[:1], YELLOW_RAW_TYPES).drop_columns(["vendorid", "tpep_pickup_datetime"])
     drifted = drifted.append_column("VendorID", pa.array(["2"]))
-    drifted = drifted.append_column("tpep_pickup_datetime", pa.array([datetime(2024, 3, 10, 2, 30)], pa.timestamp("us", "UTC")))
+    drifted = drifted.append_column(
+        "tpep_pickup_datetime", pa.array([datetime(2024, 3, 10, 2, 30)], pa.timestamp("us", "UTC"))
+    )
     pq.write_table(drifted, tmp_path / "2024-01.parquet")
     (tmp_path / "2024-02.parquet").write_bytes(b"made up to be unreadable")
 
@@ -170,7 +172,12 @@ def test_the_standard_rule_sets_have_twenty_and_five_rules():
 
 
 def test_an_undecided_scope_is_not_checked_but_a_checked_null_fails(spark):
-    rows = frame(spark, [(1.0, 1.0), (None, 1.0), (float("nan"), 1.0), (-1.0, None), (-1.0, float("inf"))], pay="double", fare="double")
+    rows = frame(
+        spark,
+        [(1.0, 1.0), (None, 1.0), (float("nan"), 1.0), (-1.0, None), (-1.0, float("inf"))],
+        pay="double",
+        fare="double",
+    )
     ruleset = quality.RuleSet("pay", [quality.greater_than("pay", 0, where="fare > 0"), quality.is_complete("fare")])
     assert_same_rows(
         quality.evaluate(rows, ruleset),

@@ -72,7 +72,9 @@ def monthly_trend(trusted: DataFrame) -> DataFrame:
 def cost_quantiles(trusted: DataFrame) -> DataFrame:
     """Approximate quantiles of the total per month, and for ``'full'`` over all months by merging their sketches."""
     sketch = F.kll_sketch_agg_double("total_amount", _SKETCH_SIZE).alias("sketch")
-    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items())
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items()
+    )
     return (
         paid_trips(trusted)
         .groupBy(MONTH)

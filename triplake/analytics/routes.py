@@ -40,7 +40,8 @@ def duration_percentiles(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     rush = ~clock.is_weekend("pickup_datetime") & F.hour("pickup_datetime").isin(*RUSH_HOURS)
     shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     durations = route_durations(trips).withColumn("rush", rush)
-    return percentiles(durations, [*ROUTE, "rush"], "duration_seconds", shares, min_trips).withColumnRenamed("n", "n_trips")
+    routes = percentiles(durations, [*ROUTE, "rush"], "duration_seconds", shares, min_trips)
+    return routes.withColumnRenamed("n", "n_trips")
 
 
 def fare_outliers(trips: DataFrame, factor: float = 4, min_trips: int = 10) -> DataFrame:
@@ -48,9 +49,9 @@ def fare_outliers(trips: DataFrame, factor: float = 4, min_trips: int = 10) -> D
     fare, median = F.col("fare_amount"), F.col("median_fare")
     priced = trips.where(has_route() & is_positive(fare))
     usual = lower_median(priced, ROUTE, "fare_amount", min_trips).toDF(*ROUTE, "route_trips", "median_fare")
-    side = F.when(fare > median * factor, "high").when(fare < median / factor, "low").alias("side")
-    compared = lookup(priced, materialize(usual), ROUTE)
-    return compared.select(SOURCE_MONTH, "pickup_datetime", *ROUTE, fare, median, "route_trips", side).dropna(subset="side")
+    side = F.when(fare > median * factor, "high").when(fare < median / factor, "low")
+    outliers = lookup(priced, materialize(usual), ROUTE).where(side.isNotNull())
+    return outliers.select(SOURCE_MONTH, "pickup_datetime", *ROUTE, fare, median, "route_trips", side.alias("side"))
 
 
 def heavy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:

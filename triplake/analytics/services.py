@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
+from triplake.functions.values import all_present
 from triplake.operators.marts import timed_trips
 from triplake.operators.ranks import percentiles
 from triplake.operators.zones import zone_summary
@@ -59,9 +60,10 @@ def wait_times(high_volume_trips: DataFrame) -> DataFrame:
     """
     keys = ("hvfhs_license_num", "pulocationid", "hour_of_day")
     wait = F.col("wait")
-    waits = high_volume_trips.where(F.col("request_datetime").isNotNull() & F.col("pickup_datetime").isNotNull())
-    waits = waits.withColumns(
-        {"hour_of_day": F.hour("request_datetime"), "wait": clock.seconds_between("request_datetime", "pickup_datetime")}
+    waits = (
+        high_volume_trips.where(all_present("request_datetime", "pickup_datetime"))
+        .withColumn("hour_of_day", F.hour("request_datetime"))
+        .withColumn("wait", clock.seconds_between("request_datetime", "pickup_datetime"))
     )
     summary = waits.groupBy(*keys).agg(
         F.count("*").alias("n_trips"),

@@ -65,13 +65,15 @@ def _load_zones(lake: Lake, args: argparse.Namespace) -> None:
 def _trusted(lake: Lake, args: argparse.Namespace) -> None:
     """Conform one raw month, add its zones and store it in the trusted table."""
     source, zone_table = _source_folder(lake, args, args.trip_type), lake.resolve(args.zone_table)
-    trusted.load_month(source, zone_table, _table(lake, args), args.month, args.mode, *_MAPPINGS[args.trip_type])
+    fields, missing = _MAPPINGS[args.trip_type]
+    trusted.load_month(source, zone_table, _table(lake, args), args.month, args.mode, fields, missing)
 
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
     """Load every raw month that isn't finished yet. Safe to stop and run again."""
     source, zones = _source_folder(lake, args, args.trip_type), lake.raw.spark.table(lake.resolve(args.zone_table))
-    trusted.backfill(source, zones, _table(lake, args), args.through, args.months_per_commit, *_MAPPINGS[args.trip_type])
+    fields, missing = _MAPPINGS[args.trip_type]
+    trusted.backfill(source, zones, _table(lake, args), args.through, args.months_per_commit, fields, missing)
 
 
 def _deliver(lake: Lake, args: argparse.Namespace) -> None:
@@ -115,7 +117,8 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
 
     def layer(name: str) -> Layer:
         folder = given[f"{name}_folder"] or getattr(usual, name).root
-        return Layer(spark, storage.qualified(spark, folder), given[f"{name}_database"] or getattr(usual, name).database)
+        database = given[f"{name}_database"] or getattr(usual, name).database
+        return Layer(spark, storage.qualified(spark, folder), database)
 
     return Lake(*map(layer, _LAYERS))
 

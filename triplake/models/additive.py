@@ -56,7 +56,8 @@ class AdditiveModel:
         penalised Newton step on what the earlier ones leave unexplained there, so that work doesn't grow with the rows.
         """
         n, effects = F.col("n"), []
-        cells = rows.withColumns(dict(features)).groupBy(*features).agg(F.count("*").alias("n"), F.avg(target).alias("mean"))
+        alike = rows.withColumns(dict(features)).groupBy(*features)
+        cells = alike.agg(F.count("*").alias("n"), F.avg(target).alias("mean"))
         cells, overall = measured(cells, F.try_divide(F.sum(n * F.col("mean")), F.sum(n)))
         if overall is None:
             return None

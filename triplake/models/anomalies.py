@@ -33,7 +33,8 @@ class AnomalyModel:
         keys = (F.struct(context.alias("context"), cell.alias("cell")) for context, cell in _aspects().values())
         counts = trusted.select(F.inline(F.array(*keys))).groupBy("context", "cell").count()
         most = F.max("count").over(Window.partitionBy("context"))
-        cells, largest = measured(counts.withColumn("surprise", F.log2((most + 1) / (F.col("count") + 1))), F.max("count"))
+        surprise = F.log2((most + 1) / (F.col("count") + 1))
+        cells, largest = measured(counts.withColumn("surprise", surprise), F.max("count"))
         return cls(cells.select("cell", "surprise"), math.log2((largest or 0) + 1))
 
     def score(self, trusted: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ class AnomalyModel:
         surprises = {name: F.coalesce(f"{name}_surprise", F.lit(self.unseen)) for name in aspects}
         greatest = F.greatest(*surprises.values())
         oddest = F.coalesce(*(F.when((value == greatest) & (value > 0), name) for name, value in surprises.items()))
-        return scored.select(*trusted.columns, sum(surprises.values()).alias("anomaly_score"), oddest.alias("oddest_aspect"))
+        total = sum(surprises.values())
+        return scored.select(*trusted.columns, total.alias("anomaly_score"), oddest.alias("oddest_aspect"))
 
 
 def _aspects() -> dict[str, tuple[Column, Column]]:

@@ -50,7 +50,7 @@ class FareModel:
         return model
 
     def predict(self) -> Column:
-        """The fare for a trip's distance, duration and rate code. A code not seen in training gets the overall tariff."""
+        """The fare for a trip's distance, duration and rate code. An unseen code gets the overall tariff."""
 
         def price(position: int) -> Column:
             own = (F.when(_code() == code, prices[position]) for code, prices in self.by_code.items())

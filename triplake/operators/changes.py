@@ -28,6 +28,13 @@ def select_revisions(reissues: DataFrame, revisions: Mapping[str, int]) -> DataF
     return reissues.where(chosen)
 
 
+def current_trips(originals: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Each month's raw trips as last published."""
+    revisions = latest_revisions(reissues)
+    unrevised = originals.where(~F.col(SOURCE_MONTH).isin(list(revisions)))
+    return unrevised.unionByName(select_revisions(reissues, revisions).drop("revision"))
+
+
 def change_feed(originals: DataFrame, reissues: DataFrame) -> DataFrame:
     """The trips that each month's latest reissue inserted, deleted or changed.
 
@@ -39,6 +46,7 @@ def change_feed(originals: DataFrame, reissues: DataFrame) -> DataFrame:
     old = originals.where(F.col(SOURCE_MONTH).isin(list(revisions))).select(*columns, F.lit(False).alias("is_new"))
     new = select_revisions(reissues, revisions).select(*columns, F.lit(True).alias("is_new"))
     n_old, n_new = F.col("n_old"), F.col("n_new")
+    change_type = F.when(F.sum(n_old) == 0, "insert").when(F.sum(n_new) == 0, "delete").otherwise("update")
     return (
         old.unionByName(new)
         .groupBy(*columns)
@@ -46,7 +54,7 @@ def change_feed(originals: DataFrame, reissues: DataFrame) -> DataFrame:
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.bool_or(n_old != n_new).alias("changed"),
-            F.when(F.sum(n_old) == 0, "insert").when(F.sum(n_new) == 0, "delete").otherwise("update").alias("change_type"),
+            change_type.alias("change_type"),
             F.sum(n_old).alias("n_old"),
             F.sum(n_new).alias("n_new"),
             F.coalesce(money.total("total_amount", times=n_new - n_old), F.lit(0.0)).alias("total_delta"),

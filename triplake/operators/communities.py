@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.graph import both_ways, connected_components, relabel
-from triplake.sources.storage import staging_folder
-from triplake.workspace import materialize, measured, work_root
+from triplake.workspace import materialize, measured, scratch_folder
 
 # A level ends after this many passes in a row that add less than _MIN_GAIN to the modularity.
 _PATIENCE = 2
@@ -23,8 +22,7 @@ def find_communities(edges: DataFrame, baseline: DataFrame | None = None) -> Dat
     until that gains nothing. Each community is connected, and the modularity is at least 0 and at least that of
     ``baseline``, a known grouping of all nodes. The same edges always give the same communities.
     """
-    spark = edges.sparkSession
-    with staging_folder(spark, work_root(spark)) as folder:
+    with scratch_folder(edges.sparkSession) as folder:
         arcs, total = measured(both_ways(edges.select("src", "dst", "weight")), F.sum("weight"), folder)
         nodes = arcs.select(F.col("src").alias("node")).distinct()
         groupings = [(0.0, nodes.withColumn("community", F.lit(0)))]
@@ -32,12 +30,8 @@ def find_communities(edges: DataFrame, baseline: DataFrame | None = None) -> Dat
             groupings.append(_louvain(arcs, total, folder))
         if total and baseline is not None:
             groupings.append((modularity(arcs, baseline, total), nodes.join(baseline, "node")))
-        labels = max(groupings, key=lambda grouping: grouping[0])[1]
-
-        # Splitting a community into its connected parts can only raise the modularity.
-        ends = arcs.select("src", "dst", F.col("src").alias("one"), F.col("dst").alias("other")).where("src < dst")
-        inside = relabel(ends, labels, "community").where(F.col("src") == F.col("dst"))
-        parts = connected_components(inside.select("one", "other").union(nodes.select("node", "node")).toDF("src", "dst"))
+        _, best = max(groupings, key=lambda grouping: grouping[0])
+        parts = _connected_parts(arcs, best)
     names = parts.groupBy("component").agg(F.min("node").alias("community"))
     return parts.join(names, "component").select("node", "community")
 
@@ -50,7 +44,15 @@ def modularity(arcs: DataFrame, labels: DataFrame, total: int) -> float:
     return round(terms.agg(F.sum("term")).first()[0], 9)
 
 
+def _connected_parts(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Split each community into the parts that its own edges connect, which can only raise the modularity."""
+    ends = arcs.where(F.col("src") < F.col("dst")).withColumns({"one": F.col("src"), "other": F.col("dst")})
+    inside = relabel(ends, labels, "community").where(F.col("src") == F.col("dst")).select("one", "other")
+    return connected_components(inside.union(labels.select("node", "node")).toDF("src", "dst"))
+
+
 def _louvain(arcs: DataFrame, total: int, folder: str) -> tuple[float, DataFrame]:
+    """The modularity and the grouping after the last level that gained anything."""
     score, labels = _move_nodes(arcs, total, folder)
     moved = labels
     while True:

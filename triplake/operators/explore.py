@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.clock import check_month
+from triplake.functions.clock import check_month, month_number, month_number_of
 from triplake.functions.values import column, quoted
 from triplake.operators.conform import conform
 from triplake.schemas import SOURCE_MONTH, Field
@@ -44,15 +44,16 @@ def per_dataset(datasets: Mapping[str, DataFrame], describe: Callable[[DataFrame
     return reduce(DataFrame.unionByName, named)
 
 
-def in_common_columns(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each dataset in the columns that the services share; one that it doesn't record is null."""
-    if unknown := sorted(datasets.keys() - OWN_NAMES.keys()):
-        raise ValueError(f"choose datasets from {', '.join(OWN_NAMES)}; got {unknown}")
+def common_fields(dataset: str) -> list[Field]:
+    """Where a dataset keeps the columns that the services share."""
+    if dataset not in OWN_NAMES:
+        raise ValueError(f"choose datasets from {', '.join(OWN_NAMES)}; got {dataset!r}")
+    return [Field(name, kind, OWN_NAMES[dataset].get(name, name)) for name, kind in COMMON_TYPES.items()]
 
-    def fields(dataset: str) -> list[Field]:
-        return [Field(name, kind, OWN_NAMES[dataset].get(name, name)) for name, kind in COMMON_TYPES.items()]
 
-    return {dataset: conform(rows, fields(dataset), missing="null") for dataset, rows in datasets.items()}
+def in_common_columns(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each dataset in the columns that the services share; one that it doesn't record is null."""
+    return {dataset: conform(rows, common_fields(dataset), missing="null") for dataset, rows in datasets.items()}
 
 
 def union_trips(datasets: Mapping[str, DataFrame], months: Iterable[str] | None = None) -> DataFrame:
@@ -89,6 +90,17 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
     return summaries.select(F.inline("columns").alias("column_name", "n_values", "approx_distinct"))
 
 
+def month_coverage(trips: DataFrame) -> DataFrame:
+    """Per monthly delivery: its trips, the span of their pickups, and how many of those aren't in that month."""
+    in_month = month_number_of("pickup_datetime").eqNullSafe(month_number(SOURCE_MONTH))
+    return trips.groupBy(SOURCE_MONTH).agg(
+        F.count("*").alias("n_trips"),
+        F.count_if(~in_month).alias("n_misdated"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+    )
+
+
 def preview(rows: DataFrame, order_by: Sequence[str], n: int = 5, tail: bool = False) -> DataFrame:
     """The first or last ``n`` rows in ascending order with nulls last, numbered by ``pos`` from that end.
 

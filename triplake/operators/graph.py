@@ -1,7 +1,7 @@
 """Graph algorithms on a table of edges from ``src`` to ``dst``.
 
 Each is a loop of joins. Its state is written to the shared work folder as it goes, so plans stay short and a lost
-executor costs one step at most.
+executor costs only the work since the last save.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.joins import broadcast_if_small
-from triplake.sources.storage import staging_folder
-from triplake.workspace import materialize, measured, work_root
+from triplake.workspace import materialize, measured, scratch_folder
 
 _STEPS_PER_SAVE = 5
 
@@ -22,7 +21,15 @@ _STEPS_PER_SAVE = 5
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""
     ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst")))
+    return edges.select(F.inline(ends), *edges.drop("src", "dst").columns)
+
+
+def relabel(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The edges with each end replaced by the ``label`` of that ``node``."""
+    for end in ("src", "dst"):
+        names = labels.select("node", label).toDF(end, "new_name")
+        edges = edges.join(names, end).withColumn(end, F.col("new_name")).drop("new_name")
+    return edges
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,18 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any graph by a constant share on average, so even a long chain takes a logarithmic number of passes (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020). Nodes may be of any orderable type.
     """
-    spark = edges.sparkSession
-    with staging_folder(spark, work_root(spark)) as folder:
+    with scratch_folder(edges.sparkSession) as folder:
         edges, renamings = materialize(edges.select("src", "dst"), folder), []
         for salt in count():
-            ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
-            choices = both_ways(edges).groupBy(F.col("src").alias("node"))
-            names = materialize(choices.agg(F.min(F.least(*ranked))["name"].alias("component")), folder)
-            renamings.append(names)
-            between = relabel(edges, names, "component").where(F.col("src") != F.col("dst"))
+            renamings.append(materialize(_lowest_neighbours(edges, salt), folder))
+            between = relabel(edges, renamings[-1], "component").where(F.col("src") != F.col("dst"))
             remaining = between.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-            edges, n_edges = measured(remaining.distinct(), F.count("*"), folder)
-            if not n_edges:
+            edges = materialize(remaining.distinct(), folder)
+            if edges.isEmpty():
                 break
         components = renamings.pop()
         for names in reversed(renamings):
@@ -52,46 +55,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components)
 
 
-def relabel(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The edges with each end replaced by the ``label`` of that ``node``."""
-    for end in ("src", "dst"):
-        names = labels.select(F.col("node").alias(end), F.col(label).alias("new_name"))
-        edges = edges.join(names, end).withColumn(end, F.col("new_name")).drop("new_name")
-    return edges
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node`` of a directed graph with positive ``weight``s; the scores add up to 1.
 
-    Random jumps are routed through one extra node, the hub, whose id is null. That makes a step a single sparse
-    product with no global sum in between. The hub keeps a share of its own score, so that the walk converges at the
-    usual rate even if most nodes are dead ends. Steps go on until the scores move by less than ``tolerance`` in total.
+    The walk goes on until the scores move by less than ``tolerance`` in total, or until the damping alone
+    guarantees that precision.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    spark = edges.sparkSession
-    with staging_folder(spark, work_root(spark)) as folder:
+    with scratch_folder(edges.sparkSession) as folder:
         ends = edges.select("src", "weight").union(edges.select("dst", F.lit(0)))
         nodes, n_nodes = measured(ends.groupBy("src").agg(F.sum("weight").alias("outflow")), F.count("*"), folder)
-        hub, even = F.lit(None).cast(edges.schema["src"].dataType), 1 / (n_nodes or 1)
-        moves = materialize(
-            edges.join(nodes, "src")
-            .select("src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("chance"))
-            .union(nodes.select("src", hub, F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)))
-            .union(nodes.select(hub, "src", F.lit(damping * even)))
-            .union(spark.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping))),
-            folder,
-        )
-        moves = broadcast_if_small(moves)
-        scores = nodes.select(F.col("src").alias("node"), F.lit(even).alias("score"))
+        even_share = 1 / max(n_nodes, 1)
+        moves = broadcast_if_small(materialize(_moves(edges, nodes, even_share, damping), folder))
+        scores = nodes.select("src", F.lit(even_share)).toDF("node", "score")
         for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), _STEPS_PER_SAVE):
-            earlier = scores.select("node", F.lit(0.0), "score")
-            for step in range(_STEPS_PER_SAVE):
-                walked = scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
-                flows = walked.select("dst", F.col("score") * F.col("chance"), F.lit(0.0))
-                flows = (flows.union(earlier) if step == _STEPS_PER_SAVE - 1 else flows).toDF("node", "score", "earlier")
-                scores = flows.groupBy("node").agg(F.sum("score").alias("score"), F.sum("earlier").alias("earlier"))
-            scores, change = measured(scores, F.sum(F.abs(F.col("score") - F.col("earlier"))), folder)
+            scores, change = measured(_walk(scores, moves), F.sum(F.abs(F.col("score") - F.col("earlier"))), folder)
             if (change or 0) < tolerance:
                 break
         scores = scores.where(F.col("node").isNotNull())
@@ -103,19 +82,52 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Each hop extends only the paths that the hop before improved, until none does.
     """
-    spark = edges.sparkSession
-    onward = broadcast_if_small(edges.select("src", "dst", "length").toDF("dst", "next", "step"))
-    paths = edges.select("src", "dst", "length", F.lit(True).alias("improved"))
-    with staging_folder(spark, work_root(spark)) as folder:
-        n_improved = True
-        while n_improved:
+    edges = edges.select("src", "dst", "length")
+    onward = broadcast_if_small(edges.toDF("dst", "next", "step"))
+    paths = edges.where(F.col("src") != F.col("dst")).withColumn("improved", F.lit(True))
+    with scratch_folder(edges.sparkSession) as folder:
+        while not paths.where("improved").isEmpty():
             longer = paths.where("improved").join(onward, "dst").where(F.col("src") != F.col("next"))
-            offers = longer.select("src", "next", F.col("length") + F.col("step"), F.lit(None))
             best = (
                 paths.select("src", "dst", "length", F.col("length").alias("known"))
-                .union(offers)
+                .union(longer.select("src", "next", F.col("length") + F.col("step"), F.lit(None)))
                 .groupBy("src", "dst")
                 .agg(F.min("length").alias("length"), (~F.min("length").eqNullSafe(F.min("known"))).alias("improved"))
             )
-            paths, n_improved = measured(best, F.count_if("improved"), folder)
-        return materialize(paths.where(F.col("src") != F.col("dst")).drop("improved"))
+            paths = materialize(best, folder)
+        return materialize(paths.drop("improved"))
+
+
+def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    hashed = (F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("name")) for end in ("src", "dst"))
+    lowest = F.min(F.least(*hashed))["name"]
+    return both_ways(edges).groupBy(F.col("src").alias("node")).agg(lowest.alias("component"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, even_share: float, damping: float) -> DataFrame:
+    """The walker's ``chance`` of each move.
+
+    Random jumps pass through one extra node, the hub, whose id is null. That makes a step a single sparse product
+    with no global sum in between. The hub keeps a share of its own score, so that the walk converges at the usual
+    rate even if most nodes are dead ends.
+    """
+    hub = F.lit(None).cast(edges.schema["src"].dataType)
+    along_edges = edges.join(nodes, "src").select("src", "dst", damping * F.col("weight") / F.col("outflow"))
+    to_hub = nodes.select("src", hub, F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0))
+    from_hub = nodes.select(hub, "src", F.lit(damping * even_share))
+    at_hub = edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping))
+    return along_edges.union(to_hub).union(from_hub).union(at_hub).toDF("src", "dst", "chance")
+
+
+def _walk(start: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's ``score`` some steps later, beside its ``earlier`` one."""
+
+    def flows(scores: DataFrame) -> DataFrame:
+        moved = scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
+        return moved.select("dst", F.col("score") * F.col("chance")).toDF("node", "score")
+
+    scores = start
+    for _ in range(_STEPS_PER_SAVE - 1):
+        scores = flows(scores).groupBy("node").agg(F.sum("score").alias("score"))
+    both = flows(scores).withColumn("earlier", F.lit(0.0)).union(start.select("node", F.lit(0.0), "score"))
+    return both.groupBy("node").agg(F.sum("score").alias("score"), F.sum("earlier").alias("earlier"))

@@ -66,7 +66,8 @@ def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[Data
     salt is the number of a row's input partition, which a retried task reproduces.
     """
     tasks = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), _BUCKETS_PER_PIECE * tasks)
+    in_like_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*in_like_types), _BUCKETS_PER_PIECE * tasks)
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / tasks
     crowded = {number: math.ceil(size / fair_share) for number, size in sizes.items() if size > fair_share}

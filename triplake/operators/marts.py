@@ -88,7 +88,10 @@ def mart_names(marts: str | Iterable[str]) -> list[str]:
     return [name for name in MARTS if name in names]
 
 
-def build_marts(trusted: DataFrame, marts: str | Iterable[str] = MARTS, month: str = ALL_MONTHS) -> dict[str, DataFrame]:
+def build_marts(trusted: DataFrame, marts: str | Iterable[str] = MARTS, month: str = ALL_MONTHS) -> dict[
+    str,
+    DataFrame,
+]:
     """The chosen marts by name. Together they read each trusted column once.
 
     Both peak marts need the two times, the largest columns by far, so they are cut from one saved table of counts.

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from triplake.lake import Layer
 from triplake.operators.changes import latest_revisions, select_revisions
 from triplake.operators.conform import trusted_trips
 from triplake.operators.marts import MARTS, build_marts, select_month
-from triplake.schemas import ALL_MONTHS
+from triplake.schemas import ALL_MONTHS, MONTH
 from triplake.sources.tables import APPEND, REPLACE, Table, check_mode
 from triplake.workspace import concurrently
 
@@ -58,3 +61,29 @@ def refresh_reissued(reissues: DataFrame, zones: DataFrame, target: Layer) -> li
         trusted = trusted_trips(select_revisions(reissues, revisions), zones)
         publish_marts(trusted, target, mode=REPLACE, months=sorted(revisions))
     return sorted(revisions)
+
+
+def stale_months(trusted: DataFrame, target: Layer) -> DataFrame:
+    """The months in which a stored mart isn't what the trusted rows give now, and so needs delivering again.
+
+    That happens when a month is reissued, delivered twice in ``append`` mode, or never delivered. Per ``mart`` and
+    month, ``n_missing`` counts the right rows that aren't stored and ``n_surplus`` the stored rows that aren't right.
+    """
+
+    def differences(name: str, rebuilt: DataFrame) -> DataFrame:
+        table, balance = target.table(name), F.col("balance")
+        stored = table.read() if table.exists() else rebuilt.where(F.lit(False))
+        return (
+            stored.withColumn("balance", F.lit(1))
+            .unionByName(rebuilt.withColumn("balance", F.lit(-1)))
+            .groupBy(*rebuilt.columns)
+            .agg(F.sum(balance).alias("balance"))
+            .where(balance != 0)
+            .groupBy(F.lit(name).alias("mart"), MONTH)
+            .agg(
+                F.sum(F.greatest(-balance, F.lit(0))).alias("n_missing"),
+                F.sum(F.greatest(balance, F.lit(0))).alias("n_surplus"),
+            )
+        )
+
+    return reduce(DataFrame.union, starmap(differences, build_marts(trusted).items()))

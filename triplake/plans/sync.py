@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions import text
 from triplake.lake import Layer
-from triplake.operators.joins import lookup
+from triplake.operators.joins import broadcast_if_small
 from triplake.operators.links import data_urls, extract_links, file_links, first_link, page_urls, url_key
 from triplake.sources.parquet_files import inspect_files
 from triplake.sources.tables import Table
@@ -45,8 +45,8 @@ def listings(pages: DataFrame) -> DataFrame:
     """Per ``page_url`` and data ``url``, its ``state``: ``new`` in the newest snapshot, ``kept`` or ``delisted``."""
     snapshot = F.struct("fetched_at", "page_id")
     newest = pages.groupBy("page_url").agg(F.max(snapshot)["page_id"].alias("page_id"))
-    newest = newest.select("page_id", F.lit(True).alias("is_newest"))
-    marked = data_urls(lookup(pages, newest, ["page_id"], "left"), ["page_url", "is_newest"])
+    newest = broadcast_if_small(newest.select("page_id", F.lit(True).alias("is_newest")))
+    marked = data_urls(pages, ["page_url", "page_id"]).join(newest, "page_id", "left")
     in_newest, in_older = F.bool_or(F.col("is_newest").isNotNull()), F.bool_or(F.col("is_newest").isNull())
     state = F.when(~in_older, "new").when(~in_newest, "delisted").otherwise("kept")
     return marked.groupBy("page_url", "url").agg(state.alias("state"))

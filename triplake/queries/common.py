@@ -58,9 +58,9 @@ def stored_trusted(lake: Lake, data_dir: str) -> Table:
 
 def registered_zones(lake: Lake, data_dir: str) -> str:
     """Register the zone list in the lake's raw database and return its catalog name."""
-    raw = lake.raw
+    raw, path = lake.raw, input_path(data_dir, "zone_lookup")
     raw.create()
-    catalog.register_external(raw.spark, raw.database, ZONE_LOOKUP, ddl(ZONE_TYPES), input_path(data_dir, "zone_lookup"))
+    catalog.register_external(raw.spark, raw.database, ZONE_LOOKUP, ddl(ZONE_TYPES), path)
     return catalog.table_name(raw.database, ZONE_LOOKUP)
 
 

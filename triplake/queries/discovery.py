@@ -7,11 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.lake import Lake
 from triplake.operators import explore
 from triplake.operators.sampling import stratified_sample
 from triplake.queries.common import ALL_TRIPS_SQL, yellow
 from triplake.schemas import DATASETS, SOURCE_MONTH
+from triplake.sources import monthly
 from triplake.sources.inputs import read_datasets
+from triplake.workspace import concurrently
 
 _PREVIEW_ORDER = ("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", SOURCE_MONTH)
 
@@ -75,6 +78,26 @@ DATASET_PREVIEW_SQL = " UNION ALL ".join(
 )
 
 
+def raw_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver all four datasets to a raw layer as monthly files, and read those back to tell what each one covers."""
+    raw, datasets = Lake.scratch(spark).raw, read_datasets(spark, data_dir)
+
+    def delivered(dataset: str) -> DataFrame:
+        folder = raw.folder(f"{dataset}_tripdata")
+        monthly.write_months(datasets[dataset], folder)
+        return monthly.read_dataset(spark, folder, fields=explore.common_fields(dataset))
+
+    return explore.per_dataset(dict(zip(datasets, concurrently(spark, delivered, datasets))), explore.month_coverage)
+
+
+RAW_MONTH_COVERAGE_SQL = f"""
+SELECT dataset, source_month, count(*) AS n_trips,
+       count(*) FILTER (strftime(pickup_datetime, '%Y-%m') IS DISTINCT FROM source_month) AS n_misdated,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
+FROM ({ALL_TRIPS_SQL}) GROUP BY ALL
+"""
+
+
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted 1% sample of raw yellow trips that covers every month and vendor."""
     return stratified_sample(yellow(spark, data_dir), [SOURCE_MONTH, "vendorid"], one_in=100, seed=seed)

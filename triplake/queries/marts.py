@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from triplake.functions import money
 from triplake.lake import Lake, Layer
-from triplake.operators.marts import COST, PEAK_TIME, PEAK_ZONES, SUMMED_CHARGES, select_month
-from triplake.plans.delivery import deliver, publish_marts, refresh_reissued
+from triplake.operators.changes import current_trips
+from triplake.operators.conform import trusted_trips
+from triplake.operators.marts import COST, MARTS, PEAK_TIME, PEAK_ZONES, SUMMED_CHARGES, select_month
+from triplake.plans.delivery import deliver, publish_marts, refresh_reissued, stale_months
 from triplake.queries.common import (
     CURRENT_TRIPS_SQL,
     PAID,
@@ -19,11 +21,14 @@ from triplake.queries.common import (
     total_sql,
     trusted,
     trusted_sql,
+    yellow,
     zones,
 )
 from triplake.schemas import ALL_MONTHS, MONTH, PICKUP_LABELS
 from triplake.sources.inputs import read_input
 
+_CURRENT_TRUSTED_SQL = trusted_sql(f"({CURRENT_TRIPS_SQL})")
+
 
 def summarized_trip_cost(spark: SparkSession, data_dir: str, month: str = ALL_MONTHS) -> DataFrame:
     """Publish the cost mart: what riders paid each month, charge by charge, and the mean total."""
@@ -63,7 +68,7 @@ def delivery_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the delivery job with its defaults on a stored trusted table, and return the three marts stacked."""
     lake = Lake.scratch(spark)
     deliver(stored_trusted(lake, data_dir), lake.analytics)
-    return stacked_marts(lake.analytics)
+    return _stacked_marts(lake.analytics)
 
 
 DELIVERY_ALL_MARTS_SQL = f"""
@@ -83,7 +88,7 @@ def delivery_selected_month(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver(source, lake.analytics, month="2024-02", marts="trip_peak_zones,trip_peak_time")
     deliver(source, lake.analytics, month="2024-03", marts="summarized_trip_cost,trip_peak_time")
     return (
-        stacked_marts(lake.analytics)
+        _stacked_marts(lake.analytics)
         .groupBy("mart", MONTH)
         .agg(
             F.count("*").alias("n_rows"),
@@ -112,11 +117,32 @@ def marts_upsert_reissued(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MARTS_UPSERT_REISSUED_SQL = f"""
 SELECT {", ".join(PICKUP_LABELS)}, count(*) AS trips_per_zone, partition_dt
-FROM ({trusted_sql(f"({CURRENT_TRIPS_SQL})")}) WHERE {TIMED} GROUP BY ALL
+FROM ({_CURRENT_TRUSTED_SQL}) WHERE {TIMED} GROUP BY ALL
 """
 
 
-def stacked_marts(analytics: Layer) -> DataFrame:
+def stale_mart_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts from the original files, and find the months that the reissues have put out of date."""
+    analytics = Lake.scratch(spark).analytics
+    publish_marts(trusted(spark, data_dir), analytics)
+    current = current_trips(yellow(spark, data_dir), read_input(spark, data_dir, "yellow_reissues"))
+    return stale_months(trusted_trips(current, zones(spark, data_dir)), analytics)
+
+
+STALE_MART_MONTHS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH stored AS ({sql}), rebuilt AS ({sql.replace(TRUSTED_TRIPS_SQL, _CURRENT_TRUSTED_SQL)})
+    SELECT '{mart}' AS mart, partition_dt, count(*) FILTER (missing) AS n_missing,
+           count(*) FILTER (NOT missing) AS n_surplus
+    FROM (SELECT partition_dt, true AS missing FROM (FROM rebuilt EXCEPT FROM stored)
+          UNION ALL SELECT partition_dt, false FROM (FROM stored EXCEPT FROM rebuilt))
+    GROUP BY partition_dt
+    )"""
+    for mart, sql in zip(MARTS, (SUMMARIZED_TRIP_COST_SQL, TRIP_PEAK_TIME_SQL, TRIP_PEAK_ZONES_SQL))
+)
+
+
+def _stacked_marts(analytics: Layer) -> DataFrame:
     """The key figures of the three stored marts in one table, named in ``mart``."""
     cost, hours, places = (
         analytics.table(name).read().withColumn("mart", F.lit(name)) for name in (COST, PEAK_TIME, PEAK_ZONES)

@@ -34,7 +34,8 @@ def duration_model(spark: SparkSession, data_dir: str, first_test_month: str = F
     training, test = _split(route_durations(conformed(spark, data_dir)), first_test_month)
     model = duration.fit_durations(training)
     scored = duration.predict_durations(model, test) if model else _unscored(test, "predicted_seconds")
-    return with_raw_names(scored.select(SOURCE_MONTH, "pickup_datetime", *ROUTE, "duration_seconds", "predicted_seconds"))
+    shown = (SOURCE_MONTH, "pickup_datetime", *ROUTE, "duration_seconds")
+    return with_raw_names(scored.select(*shown, "predicted_seconds"))
 
 
 def tip_model(spark: SparkSession, data_dir: str, first_test_month: str = FIRST_TEST_MONTH) -> DataFrame:
@@ -42,7 +43,8 @@ def tip_model(spark: SparkSession, data_dir: str, first_test_month: str = FIRST_
     training, test = _split(tips.usable_trips(conformed(spark, data_dir)), first_test_month)
     model = tips.fit_tips(training)
     scored = tips.predict_tips(model, test) if model else _unscored(test, "tip_probability")
-    return with_raw_names(scored.select(SOURCE_MONTH, "vendorid", "pickup_datetime", *ROUTE, "tipped", "tip_probability"))
+    shown = (SOURCE_MONTH, "vendorid", "pickup_datetime", *ROUTE, "tipped")
+    return with_raw_names(scored.select(*shown, "tip_probability"))
 
 
 def demand_forecast(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from triplake.functions.clock import check_month, is_month
 from triplake.operators.conform import conform, widest_fields
-from triplake.schemas import SOURCE_MONTH, Field
+from triplake.schemas import SOURCE_MONTH, Field, ddl
 from triplake.sources import storage
 from triplake.workspace import concurrently
 
@@ -26,7 +26,9 @@ def month_path(folder: str, month: str) -> str:
 
 
 def list_months(spark: SparkSession, folder: str) -> list[str]:
-    """The months delivered to the folder, in order."""
+    """The months delivered to the folder, in order. The folder must exist, so that a typo isn't taken for no work."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(folder)
     stems = (name.removesuffix(_SUFFIX) for name in storage.children(spark, folder) if name.endswith(_SUFFIX))
     return [stem for stem in stems if is_month(stem)]
 
@@ -49,14 +51,15 @@ def read_dataset(
     scan, and each scan is conformed to ``fields``; by default to every column found, in the widest of its types.
     """
     months = list_months(spark, folder) if months is None else sorted(set(months))
-    if not months:
-        raise FileNotFoundError(f"no monthly files to read in {folder}")
     paths: dict[StructType, list[str]] = defaultdict(list)
     schemas = concurrently(spark, lambda month: read_month(spark, folder, month).schema, months)
     for month, schema in zip(months, schemas):
         paths[schema].append(month_path(folder, month))
 
     fields = [field for field in fields or widest_fields(paths) if field.name != SOURCE_MONTH]
+    if not months:
+        types = {SOURCE_MONTH: "string", **{field.name: field.type for field in fields}}
+        return spark.createDataFrame([], ddl(types))
     source_month = F.regexp_extract("_metadata.file_path", _MONTH_IN_PATH, 1).alias(SOURCE_MONTH)
     scans = (spark.read.schema(schema).parquet(*files) for schema, files in paths.items())
     return reduce(DataFrame.unionByName, (conform(scan, fields, missing, keep=[source_month]) for scan in scans))

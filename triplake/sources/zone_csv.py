@@ -20,7 +20,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_zone_records(files: DataFrame) -> DataFrame:
-    """One row per record after each file's header: ``url``, the four zone columns, its text and whether it is ``valid``.
+    """One row per record after each file's header: ``url``, the four zone columns, its text and ``valid``.
 
     A valid record has exactly four fields, of which the first is a whole number. Empty fields are null and other text
     is kept as it is. Empty lines are skipped, and bytes that aren't UTF-8 become U+FFFD.

@@ -6,13 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triplake.schemas import SOURCE_MONTH, YELLOW_RAW_TYPES, ddl
-from triplake.sources import storage
 from triplake.sources.tables import Table
-from triplake.workspace import measured, work_root
+from triplake.workspace import scratch_folder
 
 TRIP_SCHEMA = ddl({SOURCE_MONTH: "string", **YELLOW_RAW_TYPES})
 PAGE_SCHEMA = "page_id bigint, page_url string, fetched_at timestamp_ntz, html string"
@@ -53,11 +51,12 @@ class Feed:
         """Hand each batch's new or changed rows to ``store``, which must do no harm if it gets a batch twice."""
 
         def on_batch(batch: DataFrame, _: int) -> None:
-            with storage.staging_folder(self.spark, work_root(self.spark)) as folder:
-                saved, n_rows = measured(batch, F.count("*"), folder)
-                if n_rows:
-                    # A stream's own copy of the session may have adaptive execution off, so leave it.
-                    store(self.spark.read.schema(saved.schema).option("recursiveFileLookup", "true").parquet(folder))
+            with scratch_folder(self.spark) as folder:
+                # A stateful batch must run once only, and in the stream's own session, which doesn't adapt plans.
+                batch.write.parquet(f"{folder}/batch")
+                changed = self.spark.read.schema(batch.schema).parquet(f"{folder}/batch")
+                if not changed.isEmpty():
+                    store(changed)
 
         return self.writer(table, rows).outputMode("update").foreachBatch(on_batch).start()
 

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder for the intermediate results of one block of work, removed when that has succeeded."""
+    return storage.staging_folder(spark, work_root(spark))
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared work folder, or in ``folder``, and return that table.
 
