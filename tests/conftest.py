@@ -1,20 +1,22 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import awkward
 from triplake.lake import Lake
+from triplake.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -43,6 +45,22 @@ def data_dir(request, folders):
     return folders[request.param]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    """A function from a ``query`` and ``data_dir`` of the module's tests to the result, as an Arrow table.
+
+    On small tables a query mostly waits, so they are all run ahead, several at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    runs = {
+        (query, folder): pool.submit(lambda query, folder: query(spark, folder).toArrow(), query, folder)
+        for query, folder in ((case["query"], folders[case["data_dir"]]) for case in cases)
+    }
+    yield lambda query, folder: runs[query, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lake(spark):
     """A new, empty lake."""

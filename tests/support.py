@@ -106,8 +106,9 @@ def assert_same_rows(actual, expected, tolerance=1e-10):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    """The DataFrame has the columns, types and rows of the DuckDB statement."""
-    actual, expected = result.toArrow(), run_duckdb(data_dir, sql)
+    """The DataFrame or Arrow table has the columns, types and rows of the DuckDB statement."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_duckdb(data_dir, sql)
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(actual, expected)

@@ -28,5 +28,5 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_the_serial_version(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), getattr(Publishers(data_dir), query.__name__)())
+def test_query_matches_the_serial_version(result_of, data_dir, query):
+    assert_same_rows(result_of(query, data_dir), getattr(Publishers(data_dir), query.__name__)())

@@ -146,6 +146,13 @@ def test_a_table_made_by_another_tool_is_not_wiped_by_a_replace(spark, lake, set
     assert_same_rows(foreign.read(), rows)
 
 
+def test_a_table_of_the_same_name_in_another_lake_is_left_alone(spark, table, tmp_path):
+    namesake = Table(spark, str(tmp_path), table.database, table.name)
+    with pytest.raises(ValueError, match="is stored at"):
+        namesake.replace(as_trusted(spark, []), MONTHS)
+    assert table.read().count() == len(TRIPS)
+
+
 def test_a_lake_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
     stored = Lake.under(spark, str(tmp_path / "it's a lake, 100%"), "awkward_folder").trusted.table(YELLOW)
     stored.append(as_trusted(spark, TRIPS))

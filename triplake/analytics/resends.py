@@ -52,12 +52,13 @@ def _crowded_points(trips: DataFrame, reach: int) -> DataFrame:
     """The distinct rows with their ``copies`` and their times as ``x`` and ``y``, less those that are surely alone.
 
     Nearly every trip has no like one near its pickup, and can't be in a cluster. That is checked within stretches of
-    time, so that no group is sorted whole, and a row near either end of its stretch is kept in any case.
+    time, so that no group is sorted whole, and a row near either end of its stretch is kept in any case. Stretches
+    are told apart by a hash, which sorts quickly; a collision merely keeps a row that the cells then find alone.
     """
     times, x = ("pickup_datetime", "dropoff_datetime"), F.col("x")
     length = reach * _CELLS_PER_STRETCH
     offset = F.pmod(x, F.lit(length))
-    stretch = Window.partitionBy(*SHARED, x - offset).orderBy(x)
+    stretch = Window.partitionBy(F.xxhash64(*SHARED, x - offset)).orderBy(x)
     has_neighbour = (x - F.lag(x).over(stretch) <= reach) | (F.lead(x).over(stretch) - x <= reach)
     return (
         trips.withColumns({name: finite(name) for name in ("trip_distance", "total_amount")})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space. Spark's ``trim`` knows only the plain space, but links come padded with tabs and more.
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# Unicode's white space: what Python counts as such, less four control codes. Links come padded with all sorts of it.
+WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
 
 
 def from_utf8(content: str) -> Column:
@@ -16,7 +16,7 @@ def from_utf8(content: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def file_name(url: Column | str) -> Column:

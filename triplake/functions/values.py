@@ -46,6 +46,11 @@ def is_positive(value: Column | str) -> Column:
     return (value > 0) & (value < float("inf"))
 
 
+def fingerprint(*values: Column) -> Column:
+    """A 64-bit hash of the values. Spark's own skips nulls, so their places are hashed too."""
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Whole-number division that goes down also below zero, and never passes through a double."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
+from triplake.functions.values import fingerprint
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.trips import trip_seconds
 from triplake.schemas import MONEY_COLUMNS, MONTH
@@ -64,8 +65,8 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
         "date": (_band(clock.month_number(MONTH) - clock.month_number_of("pickup_datetime"), 1), []),
     }
     keys = {}
-    for name, (band, given) in bands_in_context.items():
-        context = F.xxhash64(F.lit(name), *given, *(value.isNull() for value in given))
+    for number, (name, (band, given)) in enumerate(bands_in_context.items()):
+        context = fingerprint(F.lit(number), *given)
         keys[name] = (context, F.xxhash64(context, band))
     return keys
 

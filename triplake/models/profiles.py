@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +15,7 @@ from triplake.workspace import concurrently, materialize
 HOURS = 24
 
 _STARTS = 4
+_MAX_STARTS = 100
 _MAX_STEPS = 1000
 
 
@@ -62,8 +62,9 @@ def _best_split(profiles: DataFrame, k: int) -> DataFrame:
         fills_all = sum(size > 0 for size in model.summary.clusterSizes) == k
         return (model.summary.trainingCost if fills_all else math.inf), model
 
-    for first_seed in count(step=_STARTS):
+    for first_seed in range(0, _MAX_STARTS, _STARTS):
         fitted = concurrently(profiles.sparkSession, fit, range(first_seed, first_seed + _STARTS))
         cost, best = min(fitted, key=lambda attempt: attempt[0])
         if cost < math.inf:
             return best.transform(points)
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means filled {k} clusters")

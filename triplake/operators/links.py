@@ -14,7 +14,7 @@ from triplake.schemas import ZONE_LOOKUP
 
 PARQUET = ".parquet"
 # Publishers leave one stray white-space character after some links. Two or more, or a query string, don't pass.
-LINK_END = rf"\.parquet{text.WHITE_SPACE}?\z"
+LINK_END = r"\.parquet\p{IsWhite_Space}?\z"
 
 
 def extract_links(pages: DataFrame, keep: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:

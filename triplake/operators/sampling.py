@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.functions.values import fingerprint
 from triplake.operators.joins import lookup
 from triplake.workspace import materialize, shuffle_width
 
@@ -25,6 +26,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100,
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
+    # The columns go by position meanwhile, so that none can clash with a working column.
     names = rows.columns
     rows = rows.toDF(*(f"value_{position}" for position in range(len(names))))
     strata = [rows.columns[names.index(name)] for name in strata]
@@ -54,12 +56,8 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     blocks = distinct.where(~is_many).withColumn("first_copy", F.lit(0).cast("bigint")).unionByName(many)
     last_copy = F.least(F.col("first_copy") + _COPIES_PER_TASK, F.col("copies")) - 1
     numbered = blocks.withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
-    return numbered.select(*values, _uniform(F.lit(seed), F.col("copy"), *values).alias("ticket"))
-
-
-def _uniform(*values: Column) -> Column:
-    """Spark's hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(*values, *(value.isNull() for value in values)) / 2.0**64 + 0.5
+    ticket = fingerprint(F.lit(seed), F.col("copy"), *values) / 2.0**64 + 0.5
+    return numbered.select(*values, ticket.alias("ticket"))
 
 
 def _lowest_tickets(tickets: DataFrame, strata: Sequence[str]) -> DataFrame:

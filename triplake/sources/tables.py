@@ -67,9 +67,13 @@ class Table:
         return True
 
     def ensure(self, schema: StructType) -> None:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty, unless it exists. A table of this name that lies in another folder is an error."""
         if not self.exists():
             self._create(schema)
+            return
+        location, path = self._detail("Location").rstrip("/"), storage.qualified(self.spark, self.path)
+        if path not in (location, unquote(location)):
+            raise ValueError(f"{self.database}.{self.name} is stored at {location}, not at {path}")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, read by catalog name: all of them or those of some partitions."""
@@ -102,7 +106,8 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace the partitions in which the rows lie, and empty those of ``partitions`` that get no row.
 
-        Old files go only after all new ones are written. The rows must not come from this table: see ``rewrite``.
+        A partition's old files go only after all new ones are written. The rows must not come from this table: for
+        that there is ``rewrite``.
         """
         self.finish_rewrites()
         self._replace(rows, partitions)
@@ -199,12 +204,15 @@ class Table:
 
     def _overwrites_by_partition(self, writer: SparkSession) -> bool:
         """Tables made here say so themselves. One made by another tool follows the writing session's setting."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name}").collect()
-        options = "".join(row.data_type.lower() for row in details if row.col_name == "Storage Properties")
+        options = self._detail("Storage Properties").lower()
         if "partitionoverwritemode=" in options:
             return "partitionoverwritemode=dynamic" in options
         return writer.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic"
 
+    def _detail(self, heading: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name}").collect()
+        return {row.col_name: row.data_type for row in details}.get(heading, "")
+
     def _empty(self, partition: str) -> None:
         target = f"PARTITION ({catalog.identifier(self.partition_by)} = :partition)"
         nothing = ", ".join(["NULL"] * (len(self.read().columns) - 1))
