@@ -50,3 +50,11 @@ def test_every_step_of_the_lake(spark, site, tmp_path):
     text = "SELECT sum_total_amount FROM IDENTIFIER(:cost) WHERE partition_dt = :month"
     parameters = ("--input", "cost=cli_marts.summarized_trip_cost", "--argument", "month=2024-02")
     assert report("sql", text, *parameters) == [{"sum_total_amount": 25.0}]
+    spark.sql("DROP TABLE cli.yellow_tripdata")
+    assert run("sql", "SELECT count(*) FROM IDENTIFIER(:raw)", "--input", "raw=cli.yellow_tripdata") == 0
+
+
+def test_a_malformed_month_is_refused_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["trusted", "--lake", "unused", "--month", "2024-1"])
+    assert "expected YYYY-MM" in capsys.readouterr().err

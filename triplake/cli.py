@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.functions.clock import is_month
 from triplake.lake import Lake, Layer
 from triplake.operators import explore, quality
 from triplake.operators.marts import MARTS, select_month
@@ -108,6 +109,8 @@ def _profile(lake: Lake, args: argparse.Namespace) -> None:
 
 def _sql(lake: Lake, args: argparse.Namespace) -> None:
     """Run a query that writes IDENTIFIER(:name) for each input and :name for each argument."""
+    if any(table == f"{lake.raw.database}.{YELLOW}" for _, table in args.input):
+        _setup(lake, args)
     inputs = {name: lake.resolve(table) for name, table in args.input}
     _report(catalog.run_sql(lake.raw.spark, args.text, inputs, dict(args.argument)), args)
 
@@ -142,6 +145,16 @@ def _report(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _month(text: str) -> str:
+    if not is_month(text):
+        raise argparse.ArgumentTypeError(f"expected YYYY-MM, got {text!r}")
+    return text
+
+
+def _month_or_all(text: str) -> str:
+    return text if text == ALL_MONTHS else _month(text)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not (name and equals):
@@ -165,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--trip-type", choices=_MAPPINGS, default=YELLOW)
     table.add_argument("--table", help="the trusted table (default: the trip type)")
     zones.add_argument("--zone-table", default=ZONE_LOOKUP, help="a trusted table, or database.table")
-    month.add_argument("--month", default=ALL_MONTHS, help="YYYY-MM, or %(default)s for all (the default)")
+    month.add_argument("--month", type=_month_or_all, default=ALL_MONTHS, help="YYYY-MM (default: %(default)s)")
     mode.add_argument("--mode", choices=MODES, default=APPEND, help="what a rerun does (default: %(default)s)")
     report.add_argument("--output", help="write the whole report to this new folder as Parquet")
     report.add_argument("--show", type=int, default=100, help="otherwise, how many rows of it to print")
@@ -190,9 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--shape-prefix", default="shapefiles")
     command("load-zones", _load_zones, source)
     add = command("trusted", _trusted, source, zones, table, mode)
-    add("--month", required=True, help="YYYY-MM")
+    add("--month", type=_month, required=True, help="YYYY-MM")
     add = command("backfill", _backfill, source, zones, table)
-    add("--through", help="the last month to load in this run")
+    add("--through", type=_month, help="the last month to load in this run")
     add("--months-per-commit", type=int, default=12)
     add = command("deliver", _deliver, table, month, mode)
     add("--marts", default=",".join(MARTS), help="comma-separated (default: all three)")
@@ -202,8 +215,8 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, table, month, report)
     add = command("profile", _profile, source, report)
     add("--trip-type", default=YELLOW)
-    add("--months", nargs="+", help="YYYY-MM (default: all that have landed)")
-    add = command("sql", _sql, report)
+    add("--months", type=_month, nargs="+", help="YYYY-MM (default: all that have landed)")
+    add = command("sql", _sql, source, report)
     add("text")
     add("--input", **assignments, help="a table for the query, such as trips=yellow_tripdata")
     add("--argument", **assignments, help="a text value for the query")
