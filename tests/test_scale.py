@@ -60,7 +60,6 @@ def test_a_mart_reads_one_partition_and_only_the_columns_it_needs(lake, small_di
         (revenue.approx_cost_quantiles, 2),
         (audit.refund_matching, 1),
         (audit.monthly_value_drift, 8),
-        (routes.route_duration_percentiles, 7),
     ],
 )
 def test_a_report_scans_the_trips_once_and_stays_in_the_jvm(spark, small_dir, query, most_shuffles):
@@ -76,10 +75,18 @@ def test_a_page_is_parsed_once_and_never_shuffled(spark, small_dir, query):
     assert (plan.count("ArrowEvalPython"), shuffles(plan)) == (1, 0)
 
 
+def test_exact_percentiles_sort_only_within_bands_and_never_hold_a_route_in_memory(spark, small_dir):
+    plan = final_plan(routes.route_duration_percentiles(spark, small_dir))
+    (window,) = re.findall(r"windowspecdefinition\([^(]*", plan)
+    assert "band" in window and "percentile(" not in plan
+    assert plan.count("yellow_trips.parquet") == 1 and shuffles(plan) <= 3
+
+
 def test_size_is_measured_uncompressed(spark, settings):
     settings(BROADCAST_LIMIT_SETTING, "100000")
     wide = F.repeat(F.lit("x"), 2000)
     assert is_small(spark.range(100))
+    assert "Broadcast" not in final_plan(lookup(spark.range(9), spark.range(100).withColumn("x", wide), ["id"]))
     assert not any(
         is_small(spark.range(100).select(value.alias("x"))) for value in (wide, F.struct(wide), F.array(wide))
     )

@@ -14,7 +14,7 @@ from triplake.functions.values import quoted
 from triplake.workspace import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastMaxBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD = 24
 _FIELD_BYTES = 8
@@ -35,8 +35,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if they are small. Otherwise a join shuffles, and adaptive execution splits skew."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Mark the rows for broadcast if they are small, and otherwise for a shuffle, in which Spark splits any skew.
+
+    Left unmarked, large rows that compress well would pass Spark's own check, which goes by the size of their files.
+    """
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
 def lookup(
@@ -51,7 +54,7 @@ def lookup(
         side = F.broadcast(side)
     else:
         rows, side = _salted(rows, side, keys)
-        keys, helpers = [*keys, _SALT], [_SALT]
+        side, keys, helpers = side.hint("merge"), [*keys, _SALT], [_SALT]
     if not match_nulls:
         return rows.join(side, keys, how).drop(*helpers)
     others = {key: f"side_{key}" for key in keys}

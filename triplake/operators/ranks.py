@@ -14,46 +14,28 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BANDS_PER_E_FOLD = 4
+from triplake.operators.joins import lookup
+from triplake.workspace import materialize
 
+# Bands about 6% wide.
+_BANDS_PER_E_FOLD = 16
 
-def magnitude_band(value: Column) -> Column:
+
+def magnitude_band(value: str) -> Column:
     """A band number that never falls as the value rises. It suits finite numbers of any scale and sign."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
-def running_totals(
-    counts: DataFrame,
-    by: Sequence[str],
-    order: str,
-    band: Column,
-    columns: Sequence[str],
-    wanted_bands: Column | None = None,
-) -> DataFrame:
-    """Add for each of the ``columns`` its sum ``<name>_through`` this row in ``order``, and its ``<name>_total``.
+def running_totals(counts: DataFrame, by: Sequence[str], value: str, columns: Sequence[str]) -> DataFrame:
+    """Add for each of the ``columns`` its sum ``<name>_through`` this row's value, and the group's ``<name>_total``.
 
-    ``counts`` has one row per group and value of ``order``, and ``band`` must never fall as that value rises.
-    ``wanted_bands`` skips the bands that are of no interest, judging by ``<name>_before`` the band, ``<name>_within``
-    it and the total.
+    ``counts`` has one row per group and finite ``value``.
     """
-    banded = counts.withColumn("slot", F.struct(*by, band.alias("band")))
-    bands = banded.groupBy("slot").agg(*(F.sum(name).alias(f"{name}_within") for name in columns))
-    group = Window.partitionBy(*(F.col("slot")[name] for name in by)).orderBy("slot.band")
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = bands.select(
-        "*",
-        *((F.sum(f"{name}_within").over(so_far) - F.col(f"{name}_within")).alias(f"{name}_before") for name in columns),
-        *(F.sum(f"{name}_within").over(whole).alias(f"{name}_total") for name in columns),
-    )
-    if wanted_bands is not None:
-        bands = bands.where(wanted_bands)
-    inside = Window.partitionBy("slot").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return banded.join(bands, "slot").select(
-        *counts.columns,
-        *((F.col(f"{name}_before") + F.sum(name).over(inside)).alias(f"{name}_through") for name in columns),
-        *(f"{name}_total" for name in columns),
-    )
+    banded = counts.withColumn("band", magnitude_band(value))
+    slot = F.struct(*by, "band").alias("slot")
+    bands = _bands(banded, by, columns).select(slot, "*").drop(*by, "band")
+    through = {f"{name}_through": _through(name, ["slot"], value) for name in columns}
+    return banded.select(slot, "*").join(bands, "slot").withColumns(through)
 
 
 def values_at_ranks(
@@ -61,15 +43,22 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per group with at least ``min_rows`` rows: their number ``n`` and the value at each of the named ranks.
 
-    A rank is a function of ``n`` and counts from 1. The values must be finite and not null.
+    A rank is a function of ``n`` and counts from 1. The values must be finite and not null. A first scan counts the
+    rows of each band, and a second fetches the values of just the bands in which a rank falls.
     """
-    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("n"))
+    banded = rows.select(*by, value, magnitude_band(value).alias("band"), F.lit(1).alias("n"))
     wanted = {name: rank(F.col("n_total")) for name, rank in ranks.items()}
-    in_band = [rank.between(F.col("n_before") + 1, F.col("n_before") + F.col("n_within")) for rank in wanted.values()]
-    wanted_bands = reduce(or_, in_band) & (F.col("n_total") >= min_rows)
-    located = running_totals(histogram, by, value, magnitude_band(F.col(value)), ["n"], wanted_bands)
+    in_band = (rank.between(F.col("n_before") + 1, F.col("n_before") + F.col("n_within")) for rank in wanted.values())
+    bands = _bands(banded, by, ["n"]).where(reduce(or_, in_band) & (F.col("n_total") >= min_rows)).drop("n_within")
     found = (F.min(F.when(F.col("n_through") >= rank, F.col(value))).alias(name) for name, rank in wanted.items())
-    return located.groupBy(*by).agg(F.max("n_total").alias("n"), *found)
+    return (
+        lookup(banded, materialize(bands), [*by, "band"], match_nulls=True)
+        .groupBy(*bands.columns, value)
+        .agg(F.count("*").alias("n"))
+        .withColumn("n_through", _through("n", [*by, "band"], value))
+        .groupBy(*by)
+        .agg(F.max("n_total").alias("n"), *found)
+    )
 
 
 def lower_median(rows: DataFrame, by: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
@@ -92,3 +81,21 @@ def percentiles(
 
     neighbours = values_at_ranks(rows, by, value, ranks, min_rows)
     return neighbours.select(*by, "n", *(interpolated(name, share) for name, share in shares.items()))
+
+
+def _bands(banded: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and band, each column's sum ``<name>_within`` the band, ``<name>_before`` it and ``<name>_total``."""
+    group = Window.partitionBy(*by).orderBy("band")
+    so_far, whole = (group.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    within = {name: F.col(f"{name}_within") for name in columns}
+    return (
+        banded.groupBy(*by, "band")
+        .agg(*(F.sum(name).alias(f"{name}_within") for name in columns))
+        .withColumns({f"{name}_before": F.sum(own).over(so_far) - own for name, own in within.items()})
+        .withColumns({f"{name}_total": F.sum(own).over(whole) for name, own in within.items()})
+    )
+
+
+def _through(name: str, band: Sequence[str], value: str) -> Column:
+    so_far = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return F.col(f"{name}_before") + F.sum(name).over(so_far)
