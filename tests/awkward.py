@@ -59,9 +59,9 @@ FLAGS = ["Y", "N", "N", "y", " N", "", None]
 BASES = ["B01", "b01", " B01 ", "B02", "é1", "\tB01", "", "  ", None]
 
 
-def write_tables(folder, with_rows=True):
+def write_tables(folder, with_rows=True, seed=7):
     """Write all input tables into the folder."""
-    pick = random.Random(7)
+    pick = random.Random(seed)
     for name, table in {**_trip_tables(pick), **_web_tables(pick)}.items():
         pq.write_table(table if with_rows else table.slice(0, 0), folder / f"{name}.parquet")
 

@@ -1,11 +1,16 @@
 """The command line, from a publisher's page to the marts. The publisher is a folder, made up for the test."""
 
+from datetime import datetime
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, trip, zip_bytes
+from tests.support import TRIP_TYPES, arrow_table, trip, zip_bytes
 from triplake.cli import main
+from triplake.cli.commands import STREAMS
 from triplake.schemas import YELLOW_RAW_TYPES
+from triplake.sources.web import FetchError
 
 
 @pytest.fixture
@@ -21,11 +26,55 @@ def site(tmp_path):
     return folder.as_uri()
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that runs a command on a new lake, named after the test, and returns its exit status."""
+    return lambda *arguments: main([*arguments, "--lake", str(tmp_path / "lake"), "--name", tmp_path.name.lower()])
+
+
+def land_zones(run, site):
+    urls = ("--lookup-url", f"{site}/zones.csv", "--archive-url", f"{site}/zones.zip")
+    assert run("ingest-zones", *urls, "--schemes", "file") == run("load-zones") == 0
+
+
+def test_a_year_is_built_in_one_step_unless_a_page_is_missing(run, site, tmp_path):
+    land_zones(run, site)
+    year = ("build-year", "--year", "2024", "--schemes", "file", "--attempts", "1", "--page-urls", f"{site}/index.html")
+    with pytest.raises(FetchError, match="absent.html"):
+        run(*year, f"{site}/absent.html")
+    assert run(*year) == 0
+    (mart,) = tmp_path.glob("lake/analytics/*/summarized_trip_cost")
+    assert pq.read_table(mart)["sum_total_amount"].to_pylist() == [37.5, 37.5]
+
+
+def test_every_continuous_job_fills_its_tables(run, site, tmp_path):
+    arrivals = {
+        "trips": arrow_table([trip()] * 3 + [trip(pickup=None)], TRIP_TYPES),
+        "links": pa.Table.from_pylist(
+            [{"page_id": 1, "page_url": "u", "fetched_at": datetime(2024, 1, 1), "html": "<a href=x.parquet>"}]
+        ),
+    }
+    for name, rows in arrivals.items():
+        pq.write_to_dataset(rows, tmp_path / name)
+    land_zones(run, site)
+    for job in STREAMS:
+        feed = tmp_path / (job if job in arrivals else "trips")
+        assert run("stream", job, "--feed", str(feed), "--checkpoints", str(tmp_path / "progress")) == 0
+    assert len({file.parent.parent for file in tmp_path.glob("lake/*/*/live_*/*/*.parquet")}) == 9
+
+
+def test_ready_made_queries_are_listed_and_run(spark, folders, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "stratified_trip_sample" in capsys.readouterr().out
+    assert main(["query", "quality_anomalies", "--data-dir", folders["sf0.001"]]) == 0
+    assert "passenger_count" in capsys.readouterr().out
+
+
 def test_every_step_of_the_lake(spark, site, tmp_path):
     def run(*arguments):
-        return main(
-            [*arguments, "--lake", str(tmp_path / "lake"), "--name", "cli", "--analytics-database", "cli_marts"]
-        )
+        lake = ("--lake", str(tmp_path / "lake"), "--name", "cli", "--analytics-database", "cli_marts")
+        return main([*arguments, *lake])
 
     def report(*arguments):
         assert run(*arguments, "--output", str(tmp_path / arguments[0])) == 0

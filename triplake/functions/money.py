@@ -3,7 +3,8 @@
 Adding doubles gives last digits that change from run to run, and casting every amount to a decimal is about nine
 times slower. So an amount is split into whole units and millionths, two whole numbers that add up exactly at the
 speed of primitives, and only the two totals of each group become a decimal. This is exact while a group's running
-total stays below 9e15 units, past which a double holds no cents anyway. NaN and infinities count as null.
+total stays below 9e15 units, past which a double holds no cents anyway; a sum of 1e30 or more is null. NaN and
+infinities count as null.
 """
 
 from __future__ import annotations

@@ -4,3 +4,23 @@ Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. A qu
 lake of its own in the shared work folder. Where SQL can state a result, a ``*_SQL`` constant beside the query does
 so in DuckDB's dialect, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of this package's modules, but for the helpers in ``common``."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name != "common")
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
