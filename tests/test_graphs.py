@@ -190,3 +190,10 @@ def test_resent_clusters_match_all_pairs_where_links_are_barely_made_or_missed(s
     expected = list(clusters_by_all_pairs(trips))
     assert max(cluster[5] for cluster in expected) > 20
     assert_same_rows(resent_clusters(conform(trips_frame(spark, trips), YELLOW_FIELDS)), expected)
+
+
+def test_a_chain_of_resends_that_lasts_for_days_is_one_cluster(spark):
+    pickups = [datetime(2024, 1, 1) + timedelta(seconds=30 * step) for step in range(20_000)]
+    trips = trips_frame(spark, [trip(pickup, pickup + timedelta(minutes=9)) for pickup in pickups])
+    expected = (1, 1, 2, 2.0, 12.5, 20_000, pickups[0], pickups[-1], datetime(2024, 1, 1, 0, 9))
+    assert tuples(resent_clusters(conform(trips, YELLOW_FIELDS))) == [expected]

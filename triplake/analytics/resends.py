@@ -1,8 +1,8 @@
 """Trips that a meter sent more than once with slightly different clocks.
 
-Two rows are linked if they agree in ``SHARED`` and both their pickups and their dropoffs lie within the tolerance. No
-two rows are ever compared directly. The plane of pickup and dropoff times is cut into square cells as wide as the
-tolerance, so all rows in a cell are linked, and a row can be linked only to rows in the eight cells around it. One
+Two rows are linked if they agree in ``SHARED`` and both their pickups and their dropoffs lie within the tolerance.
+Rows are never paired off. The plane of pickup times ``x`` and dropoff times ``y`` is cut into square cells as wide as
+the tolerance, so all rows in a cell are linked, and a row can be linked only to rows in the eight cells around it. One
 sweep along each border tells whether two cells are linked, and clusters are the connected components of the cells.
 """
 
@@ -20,7 +20,10 @@ SHARED = ("vendorid", "pulocationid", "dolocationid", "trip_distance", "total_am
 
 # Steps in pickup and dropoff cells to half of a cell's neighbours. The other half reach it by the same steps.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
+# Like trips are sorted in stretches of this many cells of pickup time, so that no group is sorted whole.
 _CELLS_PER_STRETCH = 720
+# The hash adds nothing to the keys after it, but lets the sort decide most comparisons on one number.
+_STRETCH = ("stretch_hash", *SHARED, "stretch")
 
 
 def resent_clusters(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
@@ -28,11 +31,11 @@ def resent_clusters(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
     if tolerance_seconds < 1:
         raise ValueError("the tolerance must be at least a second")
     reach = tolerance_seconds * clock.MICROS_PER_SECOND
-    cell = _cell(*(floor_div(F.col(axis), reach) for axis in "xy"))
-    points = materialize(_crowded_points(trips, reach).withColumn("node", cell))
+    points = materialize(_with_runs(_crowded_points(trips, reach), reach))
     return (
-        points.join(connected_components(_linked_cells(points, reach)), "node", "left")
-        .groupBy(*SHARED, F.coalesce("component", "node").alias("cluster"))
+        points.withColumn("node", _node(F.col("run")))
+        .join(connected_components(_linked_runs(points, reach)), "node", "left")
+        .groupBy(*SHARED, F.coalesce("component.run", "run").alias("cluster"))
         .agg(
             F.sum("copies").alias("n_rows"),
             F.min("pickup_datetime").alias("first_pickup"),
@@ -44,64 +47,72 @@ def resent_clusters(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
     )
 
 
-def _cell(column: Column, row: Column) -> Column:
-    return F.struct(*SHARED, column.alias("column"), row.alias("row"))
-
-
 def _crowded_points(trips: DataFrame, reach: int) -> DataFrame:
-    """The distinct rows with their ``copies`` and their times as ``x`` and ``y``, less those that are surely alone.
+    """The distinct rows with their ``copies``, less those that are surely alone.
 
-    Nearly every trip has no like one near its pickup, and can't be in a cluster. That is checked within stretches of
-    time, so that no group is sorted whole, and a row near either end of its stretch is kept in any case. Stretches
-    are told apart by a hash, which sorts quickly; a collision merely keeps a row that the cells then find alone.
+    Nearly every trip has no like one near its pickup, and can't be in a cluster. A row near either end of its stretch
+    is kept in any case.
     """
     times, x = ("pickup_datetime", "dropoff_datetime"), F.col("x")
     length = reach * _CELLS_PER_STRETCH
-    offset = F.pmod(x, F.lit(length))
-    stretch = Window.partitionBy(F.xxhash64(*SHARED, x - offset)).orderBy(x)
-    has_neighbour = (x - F.lag(x).over(stretch) <= reach) | (F.lead(x).over(stretch) - x <= reach)
+    by_pickup = Window.partitionBy(*_STRETCH).orderBy(x)
+    has_neighbour = (x - F.lag(x).over(by_pickup) <= reach) | (F.lead(x).over(by_pickup) - x <= reach)
+    is_near_end = ~F.pmod(x, F.lit(length)).between(reach, length - reach - 1)
     return (
         trips.withColumns({name: finite(name) for name in ("trip_distance", "total_amount")})
         .dropna(subset=[*SHARED, *times])
         .groupBy(*SHARED, *times)
         .agg(F.count("*").alias("copies"))
         .withColumns({axis: clock.micros(F.col(time)) for axis, time in zip("xy", times)})
-        .withColumn("crowded", (F.col("copies") > 1) | has_neighbour | ~offset.between(reach, length - reach - 1))
+        .withColumn("stretch", floor_div(x, length))
+        .withColumn("stretch_hash", F.xxhash64(*SHARED, "stretch"))
+        .withColumn("crowded", (F.col("copies") > 1) | has_neighbour | is_near_end)
         .where("crowded")
-        .drop("crowded")
     )
 
 
-def _linked_cells(points: DataFrame, reach: int) -> DataFrame:
-    """The pairs of neighbouring cells between which some two points are within reach on both axes.
+def _with_runs(points: DataFrame, reach: int) -> DataFrame:
+    """Add each point's cell as ``column`` and ``row``, and a ``run``: a name shared by cells known to be connected.
+
+    A resent trip is usually linked to the one just before it. Naming such a run after its first cell settles most
+    clusters without another shuffle, and leaves a long chain with one node per stretch.
+    """
+    x, y = F.col("x"), F.col("y")
+    by_pickup = Window.partitionBy(*_STRETCH).orderBy(x, y)
+    follows = (x - F.lag(x).over(by_pickup) <= reach) & (F.abs(y - F.lag(y).over(by_pickup)) <= reach)
+    return (
+        points.withColumns({"column": floor_div(x, reach), "row": floor_div(y, reach)})
+        .withColumn("run", F.when(~follows.eqNullSafe(True), F.struct("column", "row")))
+        .withColumn("run", F.last("run", ignorenulls=True).over(by_pickup))
+        .withColumn("run", F.min("run").over(Window.partitionBy(*_STRETCH, "column", "row")))
+        .drop("stretch", "stretch_hash", "crowded")
+    )
+
+
+def _linked_runs(points: DataFrame, reach: int) -> DataFrame:
+    """The pairs of different runs that have, in neighbouring cells, two points within reach on both axes.
 
     At each border, points of the near cell stand at ``x + reach`` and those of the far cell at ``x``. So the far
     points up to a near point's place are those within its reach in x, and the closest of them in y decides.
     """
-    sides = F.array(
-        *(
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(far).alias("far"))
-            for dx, dy in _DIRECTIONS
-            for far in (0, 1)
-        )
+    sides = (
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(far).alias("far"))
+        for dx, dy in _DIRECTIONS
+        for far in (0, 1)
     )
-    dx, dy, far = F.col("dx"), F.col("dy"), F.col("far")
-    at_borders = points.select("*", F.inline(sides)).select(
-        *SHARED,
-        dx,
-        dy,
-        far,
-        (F.col("node.column") - far * dx).alias("column"),
-        (F.col("node.row") - far * dy).alias("row"),
-        (F.col("x") + (1 - far) * F.lit(reach).cast("bigint")).alias("place"),
-        F.when(dy < 0, -F.col("y")).otherwise(F.col("y")).alias("height"),
-    )
-    border = Window.partitionBy(*SHARED, "column", "row", dx, dy).orderBy("place")
-    lowest_far = F.min(F.when(far == 1, F.col("height"))).over(border)
-    column, row = F.col("column"), F.col("row")
+    x, y, dx, dy, far = map(F.col, ("x", "y", "dx", "dy", "far"))
+    near_cell = (F.col("column") - far * dx, F.col("row") - far * dy)
+    border = Window.partitionBy(*near_cell, dx, dy, *SHARED).orderBy(F.when(far == 1, x).otherwise(x + reach))
+    height = F.when(dy < 0, -y).otherwise(y)
+    closest = F.min(F.when(far == 1, F.struct(height.alias("height"), "run"))).over(border)
     return (
-        at_borders.withColumn("linked", (far == 0) & (lowest_far <= F.col("height") + reach))
-        .where("linked")
-        .select(_cell(column, row).alias("src"), _cell(column + dx, row + dy).alias("dst"))
+        points.select("*", F.inline(F.array(*sides)))
+        .withColumn("closest", closest)
+        .where((far == 0) & (F.col("closest.height") <= height + reach) & (F.col("closest.run") != F.col("run")))
+        .select(_node(F.col("run")).alias("src"), _node(F.col("closest.run")).alias("dst"))
         .distinct()
     )
+
+
+def _node(run: Column) -> Column:
+    return F.struct(*SHARED, run.alias("run"))
