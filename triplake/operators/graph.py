@@ -16,6 +16,7 @@ from triplake.operators.joins import broadcast_if_small
 from triplake.workspace import materialize, measured, scratch_folder
 
 _STEPS_PER_SAVE = 5
+_PASSES_PER_ORDER = 3
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -32,17 +33,18 @@ def relabel(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return edges
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, result_folder: str | None = None) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``component``, which is one of that component's nodes.
 
     In each pass every node takes the name of whichever of itself and its neighbours has the lowest hash. That shrinks
     any graph by a constant share on average, so even a long chain takes a logarithmic number of passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Nodes may be of any orderable type.
+    Brand and Todor, "In-database connected component analysis", 2020). A hash order is kept for a few passes, which
+    settles a star of any size in two. Nodes may be of any orderable type.
     """
     with scratch_folder(edges.sparkSession) as folder:
         edges, renamings = materialize(edges.select("src", "dst"), folder), []
-        for salt in count():
-            renamings.append(materialize(_lowest_neighbours(edges, salt), folder))
+        for passes in count():
+            renamings.append(materialize(_lowest_neighbours(edges, passes // _PASSES_PER_ORDER), folder))
             between = relabel(edges, renamings[-1], "component").where(F.col("src") != F.col("dst"))
             remaining = between.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             edges = materialize(remaining.distinct(), folder)
@@ -52,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for names in reversed(renamings):
             merged = names.join(components.toDF("component", "merged"), "component", "left")
             components = merged.select("node", F.coalesce("merged", "component").alias("component"))
-        return materialize(components)
+        return materialize(components, result_folder)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:

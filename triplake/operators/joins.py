@@ -23,12 +23,12 @@ _PIECES_PER_TASK = 4
 _BUCKETS_PER_PIECE = 16
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows' measured, uncompressed size is within ``BROADCAST_LIMIT_SETTING``.
+def is_small(rows: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Whether the rows' measured, uncompressed size is within both ``BROADCAST_LIMIT_SETTING`` and ``max_bytes``.
 
     Measuring runs the rows' plan once, so give it a stored table or something cheap.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = min(max_bytes, int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))))
     fixed = f"{_ROW_OVERHEAD + _FIELD_BYTES * len(rows.columns)}L"
     variable = [size for field in rows.schema for size in _variable_bytes(quoted(field.name), field.dataType)]
     return (rows.selectExpr(f"sum({' + '.join([fixed, *variable])})").collect()[0][0] or 0) <= limit
@@ -43,18 +43,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    max_bytes: float = math.inf,
 ) -> DataFrame:
     """An inner, left, semi or anti join on equal keys, any one of which may hold a large part of the ``rows``.
 
     A small ``side`` is broadcast, and the rows aren't shuffled. With a larger one, crowded keys are salted.
     """
     keys, helpers = list(keys), []
-    if is_small(side):
+    if is_small(side, max_bytes):
         side = F.broadcast(side)
     else:
-        rows, side = _salted(rows, side, keys)
-        side, keys, helpers = side.hint("merge"), [*keys, _SALT], [_SALT]
+        salt = _unused_name(_SALT, [*rows.columns, *side.columns])
+        rows, side = _salted(rows, side, keys, salt)
+        side, keys, helpers = side.hint("merge"), [*keys, salt], [salt]
     if not match_nulls:
         return rows.join(side, keys, how).drop(*helpers)
     others = {key: f"side_{key}" for key in keys}
@@ -62,7 +68,13 @@ def lookup(
     return rows.join(side.withColumnsRenamed(others), same, how).drop(*helpers, *others.values())
 
 
-def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _unused_name(name: str, columns: Sequence[str]) -> str:
+    while name in map(str.lower, columns):
+        name += "_"
+    return name
+
+
+def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
     """Cut each crowded bucket of keys into pieces, and repeat the side's rows of just those buckets for every piece.
 
     Rows are counted because adaptive execution goes by compressed bytes, and so overlooks many copies of one row. The
@@ -75,12 +87,12 @@ def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[Data
     fair_share = sum(sizes.values()) / tasks
     crowded = {number: math.ceil(size / fair_share) for number, size in sizes.items() if size > fair_share}
     if not crowded:
-        return rows.withColumn(_SALT, F.lit(0)), side.withColumn(_SALT, F.lit(0))
+        return rows.withColumn(salt, F.lit(0)), side.withColumn(salt, F.lit(0))
     by_bucket = F.map_from_arrays(F.lit(list(crowded)).cast("array<bigint>"), F.lit(list(crowded.values())))
     pieces = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
     return (
-        rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces)),
-        side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        rows.withColumn(salt, F.pmod(F.spark_partition_id(), pieces)),
+        side.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 
 
