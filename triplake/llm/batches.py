@@ -76,6 +76,19 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, count)
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """The rows of the batches in blocks of so many, and a last one of fewer."""
+    pending = None
+    for batch in batches:
+        arrived = pa.Table.from_batches([batch])
+        pending = arrived if pending is None else pa.concat_tables([pending, arrived])
+        while len(pending) >= block_rows:
+            yield pending.slice(0, block_rows)
+            pending = pending.slice(block_rows)
+    if pending:
+        yield pending
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, without a copy, and the ``len(texts) + 1`` offsets that bound each."""
     _, offsets, data = texts.buffers()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import golomb
-from triplake.llm.batches import bounds_of, map_batches, map_texts, utf8_bytes
+from triplake.llm.batches import bounds_of, map_batches, map_texts, row_blocks, utf8_bytes
 from triplake.llm.documents import attach, document_texts
 from triplake.workspace import materialize, measured, scratch_folder, shuffle_width
 
@@ -83,7 +83,7 @@ def _outbox(digests: DataFrame, owners: int, owned_range: int, block_rows: int)
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for block in _blocks(batches, block_rows):
+        for block in row_blocks(batches, block_rows):
             doc_ids = block["doc_id"].to_numpy()
             owner_of, fingerprints = np.divmod(block["hash"].to_numpy() % (owners * owned_range), owned_range)
             order = np.argsort(owner_of)
@@ -97,18 +97,6 @@ def _outbox(digests: DataFrame, owners: int, owned_range: int, block_rows: int)
     return map_batches(digests.select("doc_id", "hash"), send, returns)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    pending = None
-    for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        pending = arrived if pending is None else pa.concat_tables([pending, arrived])
-        while len(pending) >= block_rows:
-            yield pending.slice(0, block_rows)
-            pending = pending.slice(block_rows)
-    if pending:
-        yield pending
-
-
 def _replies(outbox: DataFrame) -> DataFrame:
     """For each message, a ``bitmap`` of its fingerprints that are in another message too."""
 

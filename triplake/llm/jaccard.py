@@ -21,7 +21,7 @@ empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import bounds_of, lists_of, map_batches, map_texts, ranges
+from triplake.llm.batches import bounds_of, lists_of, map_batches, map_texts, ranges, row_blocks
 from triplake.llm.documents import attach, document_texts, settle
 from triplake.llm.words import Words
 from triplake.operators.graph import connected_components
@@ -219,16 +219,18 @@ class _FragmentJoin:
         """The vertical partitioning: each set's ``grams`` in each ``fragment`` where it has any."""
         fragments = self._fragments
 
-        def cut(rows: pa.RecordBatch) -> Sequence:
-            grams = rows["grams"].flatten().to_numpy()
+        def cut(rows: pa.Table) -> Sequence:
+            lists = rows["grams"].combine_chunks()
+            grams = lists.flatten().to_numpy()
             fragment_of = np.minimum(grams // (_LAST_GRAM // fragments), fragments - 1)
-            cells = np.repeat(np.arange(len(rows)), rows["grams"].value_lengths()) * fragments + fragment_of
+            cells = np.repeat(np.arange(len(rows)), lists.value_lengths()) * fragments + fragment_of
             filled, counts = np.unique(cells, return_counts=True)
             owners = rows.select(["set_id", "size"]).take(filled // fragments)
             return *owners.columns, filled % fragments, lists_of(grams[cells.argsort(kind="stable")], bounds_of(counts))
 
         returns = "set_id bigint, size bigint, fragment int, grams array<bigint>"
-        return map_batches(sets.select("set_id", "size", "grams"), lambda batches: map(cut, _few(batches)), returns)
+        sets = sets.select("set_id", "size", "grams")
+        return map_batches(sets, lambda batches: map(cut, row_blocks(batches, _SETS_PER_SLICE)), returns)
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,11 +246,6 @@ def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[is_new], bounds_of(is_new)[bounds]
 
 
-def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(first, _SETS_PER_SLICE) for first in range(0, len(batch), _SETS_PER_SLICE))
-
-
 def _length(values: str) -> Column:
     return F.size(values).cast("bigint")
 

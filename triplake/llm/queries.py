@@ -10,28 +10,55 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.batches import map_batches
 from triplake.llm.decontamination import PositionalIndex, contamination
+from triplake.llm.documents import fold_of
 from triplake.llm.exact_dedup import find_copies
+from triplake.llm.html_text import visible_text
 from triplake.llm.jaccard import similarity_classes
+from triplake.llm.language import train_language_model
 from triplake.llm.passages import remove_repeated_passages
+from triplake.llm.pieces import PieceTokenizer
+from triplake.llm.quality import ByteConvNet, train_quality_model
 from triplake.llm.segments import tokenizer_path
 from triplake.llm.token_files import read_token_files, write_token_files
+from triplake.llm.toxicity import train_toxicity_model
 from triplake.sources.inputs import read_input
 from triplake.workspace import new_folder, scratch_folder
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, by a model from which a fifth of the documents is held out."""
+    docs, held_out = read_input(spark, data_dir, "documents"), fold_of("doc_id", 5) == 0
+    found = docs.select("doc_id", train_language_model(docs.where(~held_out)).identify("text").alias("found"))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing nine tenths of their three-word shingles."""
     return similarity_classes(read_input(spark, data_dir, "documents"), n=3, threshold=0.9)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
+    """The quality classifier, trained with a third of the labels held out."""
+    labels = read_input(spark, data_dir, "labels").where(~_held_out_from_quality())
+    return train_quality_model(read_input(spark, data_dir, "documents"), labels)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being of good quality."""
+    docs, score = read_input(spark, data_dir, "documents"), quality_model(spark, data_dir).score("text")
+    scored = docs.select("doc_id", _held_out_from_quality().alias("held_out"), score.alias("score"))
+    return scored.select("*", _predicted("score"))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents' token ids as ORC, and read back where each starts, its length and a checksum."""
 
@@ -51,6 +78,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_input(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's visible text."""
+    return read_input(spark, data_dir, "pages").select("page_id", "url", visible_text("html").alias("text"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word runs of earlier ones, and a digest of the words that are left."""
     cleaned = remove_repeated_passages(read_input(spark, data_dir, "documents"), window=50)
@@ -72,3 +104,30 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic and the words behind it, with a fifth of the labels held out."""
+    docs, held_out = read_input(spark, data_dir, "documents"), fold_of("doc_id", 5) == 0
+    model = train_toxicity_model(docs, read_input(spark, data_dir, "labels").where(~held_out))
+    found = docs.select("doc_id", model.assess("text").alias("found"))
+    return found.select("doc_id", held_out.alias("held_out"), "found.score", _predicted("found.score"), "found.hits")
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encoded_documents(read_input(spark, data_dir, "documents"))
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, its ``ids`` in the SentencePiece vocabulary, ``n_tokens`` and ``lossless``."""
+    encoded = docs.select("doc_id", PieceTokenizer(tokenizer_path(PIECE_VOCABULARY)).encode_checked("text").alias("out"))
+    return encoded.select("doc_id", "out.ids", F.size("out.ids").cast("bigint").alias("n_tokens"), "out.lossless")
+
+
+def _held_out_from_quality() -> Column:
+    return fold_of("doc_id", 3) == 1
+
+
+def _predicted(score: str) -> Column:
+    return (F.col(score) >= 0.5).cast("int").alias("predicted")

@@ -55,12 +55,8 @@ class Words:
         return python_strings(coded.dictionary), coded.indices.to_numpy()
 
     def fingerprints(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        """A non-negative hash of each run of ``lengths`` words from word ``firsts`` on, in time free of its length."""
-        size = len(self.starts)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(self._hashes() * np.cumprod(np.full(size, _BASE, np.uint64)), out=sums[1:])
-        unshift = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
-        return (_mix((sums[firsts + lengths] - sums[firsts]) * unshift[firsts]) >> np.uint64(1)).view(np.int64)
+        """A non-negative hash of each run of ``lengths`` words from word ``firsts`` on."""
+        return run_hashes(self._hashes(), firsts, lengths)
 
     def _hashes(self) -> np.ndarray:
         """A hash of each word. All words take in eight bytes per step; the few long ones are hashed one by one."""
@@ -77,6 +73,14 @@ class Words:
         return hashes
 
 
+def run_hashes(values: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """A non-negative polynomial hash of each non-empty run of unsigned values. A long run costs no more than a short."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * np.cumprod(np.full(len(values), _BASE, np.uint64)), out=sums[1:])
+    unshift = np.cumprod(np.full(len(values), pow(_BASE, -1, 1 << 64), np.uint64))
+    return (_mix((sums[firsts + lengths] - sums[firsts]) * unshift[firsts]) >> np.uint64(1)).view(np.int64)
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64, a one-to-one scrambling of 64 bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
