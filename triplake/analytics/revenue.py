@@ -24,7 +24,7 @@ def cost_rollup(trips: DataFrame) -> DataFrame:
     """
     keys = (MONTH, "pickup_neighborhood", "payment_type")
     exact_sums = (money.exact_sum(charge).alias(charge) for charge in ROLLUP_CHARGES)
-    sums = [money.rounded(F.sum(charge)).alias(f"sum_{charge}") for charge in ROLLUP_CHARGES]
+    sums = [money.rounded(money.combined(charge)).alias(f"sum_{charge}") for charge in ROLLUP_CHARGES]
     rolled_up = (
         paid_trips(trips)
         .groupBy(*keys)
@@ -33,7 +33,7 @@ def cost_rollup(trips: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_trips").alias("n_trips"),
             *sums,
-            money.mean(F.sum("total_amount"), F.sum("n_trips")).alias("avg_total_amount"),
+            money.mean(money.combined("total_amount"), F.sum("n_trips")).alias("avg_total_amount"),
             (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
         )
     )
@@ -48,15 +48,15 @@ def monthly_trend(trusted: DataFrame) -> DataFrame:
     months = (
         paid_trips(trusted)
         .groupBy(MONTH, "pickup_neighborhood")
-        .agg(F.round(money.exact_sum("total_amount"), 2).alias("exact"))
+        .agg(money.in_whole_cents(money.exact_sum("total_amount")).alias("exact"))
         .withColumn("month", month_number(MONTH))
     )
-    revenue = F.col("exact").cast("double")
+    revenue = money.rounded(F.col("exact"))
     history = Window.partitionBy("pickup_neighborhood").orderBy("month")
     this_year = Window.partitionBy("pickup_neighborhood", F.substring(MONTH, 1, 4)).orderBy("month")
 
     def total_over(window) -> Column:
-        return F.sum("exact").over(window).cast("double")
+        return money.rounded(money.combined("exact", window))
 
     return months.select(
         MONTH,

@@ -1,39 +1,61 @@
 """Sums of money that are exact and don't depend on the order of the rows.
 
 Adding doubles gives last digits that change from run to run, and casting every amount to a decimal is about nine
-times slower. So an amount is split into whole units and millionths, two whole numbers that add up exactly at the
-speed of primitives, and only the two totals of each group become a decimal. This is exact while a group's running
-total stays below 9e15 units, past which a double holds no cents anyway; a sum of 1e30 or more is null. NaN and
-infinities count as null.
+times slower. So an amount is split into whole numbers that add up exactly at the speed of primitives: millionths,
+units, and two higher digits that only an absurd amount has. Just the totals of each group become a decimal.
+
+An exact sum is a struct of that ``decimal`` and an ``excess``, a double that takes over the highest digit from about
+1e27 on. So no sum overflows into null, and one is exact while its running total stays below 8e31. NaN and infinities
+count as null.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from triplake.functions.values import finite
+from triplake.functions.values import as_column, finite
 
 # 1.005 is a little less in binary. This factor lifts such a half cent over the mark, and changes no amount's cents
 # unless it agrees with a half cent in all 15 digits that a double holds.
 _JUST_OVER_100 = 100 + 2 * math.ulp(100.0)
+# What the two higher digits count. Dividing a double by a power of two never rounds.
+_LARGE = 2**24
+_HUGE = 2**53
 
 
 def exact_sum(amount: Column | str, times: Column | None = None) -> Column:
-    """Aggregate: the unrounded decimal sum of the amounts taken to six places, each counted ``times`` times."""
+    """Aggregate: the unrounded sum of the amounts taken to six places, each counted ``times`` times."""
     amount = finite(amount)
-    units = F.rint(amount)
-    millionths = F.rint((amount - units) * 1e6).cast("bigint")
-    if times is not None:
-        units, millionths = units * times, millionths * times
-    return F.sum(units).try_cast("decimal(30,0)") + F.sum(millionths) * F.expr("0.000001BD")
+    units, large, huge = F.rint(amount), F.rint(amount * (1 / _LARGE)), F.rint(amount * (1 / _HUGE))
+    digits = (
+        F.rint((amount - units) * 1e6).cast("bigint"),
+        (units - large * _LARGE).cast("bigint"),
+        large - huge * (_HUGE // _LARGE),
+        huge,
+    )
+    millionths, units, large, huge = (F.sum(digit if times is None else digit * times) for digit in digits)
+    fitting = huge.try_cast("decimal(11,0)")
+    whole = F.zeroifnull(fitting) * F.expr(f"{_HUGE}BD") + large.cast("decimal(20,0)") * F.expr(f"{_LARGE}BD") + units
+    return _exact(whole + millionths * F.expr("0.000001BD"), F.when(fitting.isNull(), huge).otherwise(0.0))
+
+
+def combined(exact: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact sum of exact sums, in a group or over a window."""
+    sums = (F.sum(as_column(exact)[part]) for part in ("decimal", "excess"))
+    return _exact(*(part if window is None else part.over(window) for part in sums))
+
+
+def in_whole_cents(exact: Column) -> Column:
+    """An exact sum rounded half away from zero to cents, still as an exact sum."""
+    return _exact(F.round(exact["decimal"], 2), exact["excess"])
 
 
 def rounded(exact: Column) -> Column:
-    """An exact decimal rounded half away from zero to cents, as a double."""
-    return F.round(exact, 2).cast("double")
+    """An exact sum rounded half away from zero to cents, as a double."""
+    return F.round(exact["decimal"], 2).cast("double") + exact["excess"] * _HUGE
 
 
 def total(amount: Column | str, times: Column | None = None) -> Column:
@@ -47,9 +69,8 @@ def mean(exact: Column, count: Column) -> Column:
     The quotient is cut after three places, which never carries it across half a cent as rounding it twice could.
     """
     count = F.nullif(count, F.lit(0))
-    thousandths = F.call_function("div", exact, count * F.expr("0.001BD"))
-    has_cents = F.abs(exact.cast("double") / count) < 1e15
-    return F.when(has_cents, rounded(thousandths * F.expr("0.001BD"))).otherwise(exact.cast("double") / count)
+    divisible = exact["decimal"] - exact["decimal"] % (count * F.expr("0.001BD"))
+    return F.round(divisible / count, 2).cast("double") + exact["excess"] / count * _HUGE
 
 
 def cents(amount: Column | str) -> Column:
@@ -58,3 +79,7 @@ def cents(amount: Column | str) -> Column:
     Spark's ``round`` prints each double to find its decimal digits, which is too slow to do for every trip.
     """
     return F.rint(finite(amount) * _JUST_OVER_100)
+
+
+def _exact(decimal: Column, excess: Column) -> Column:
+    return F.named_struct(F.lit("decimal"), decimal, F.lit("excess"), excess)
