@@ -40,11 +40,6 @@ def micros(time: Column) -> Column:
     return F.unix_date(time.cast("date")).cast("bigint") * (86_400 * MICROS_PER_SECOND) + of_day + of_minute
 
 
-def to_instant(time: Column) -> Column:
-    """The instant at which a UTC clock shows this time. Watermarks and time windows need instants."""
-    return F.timestamp_micros(micros(time))
-
-
 def from_instant(instant: Column) -> Column:
     """What a UTC clock shows at this instant."""
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.text import from_utf8
-from triplake.schemas import ZONE_TYPES, ddl
+from triplake.schemas import ZONE_TYPES
 
 # A record runs to the next line break outside quotes. A quote opens a quoted field only at the field's start.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELDS = "^" + ",".join(f"({_FIELD})" for _ in ZONE_TYPES) + r"\z"
+_QUOTED_AND_REST = r'(?s)^(?:"((?:[^"]++|"")*+)"?+)?+(.*)'
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
@@ -26,17 +28,18 @@ def parse_zone_records(files: DataFrame) -> DataFrame:
     is kept as it is. Empty lines are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
     text = F.regexp_replace(from_utf8("content"), _BYTE_ORDER_MARK, "")
-    declared = ddl({**ZONE_TYPES, "malformed": "string"})
-    parsed = F.from_csv("record", F.lit(declared), {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    is_whole = F.col("locationid").rlike(r"^[+-]?[0-9]+\z")
     return (
         files.select("url", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("pos", "record"))
         .where(F.col("pos") > 0)
-        .select("url", "pos", "record", F.inline(F.array(parsed)))
-        .withColumn("valid", F.col("malformed").isNull() & F.col("locationid").isNotNull())
-        .drop("malformed")
+        .withColumns({name: F.regexp_extract("record", _FIELDS, place) for place, name in enumerate(ZONE_TYPES, 1)})
+        .withColumns({name: _value(F.col(name)) for name in ZONE_TYPES})
+        .withColumn("locationid", F.when(is_whole, F.col("locationid").try_cast(ZONE_TYPES["locationid"])))
+        .withColumn("valid", F.col("locationid").isNotNull())
     )
 
 
-def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The valid zones in one landed CSV file, or in a folder of them."""
-    return parse_zone_records(read_csv_files(spark, path)).where("valid").select(*ZONE_TYPES)
+def _value(field: Column) -> Column:
+    """What a field spells: its quoted part without the quoting, and whatever follows that. Nothing is null."""
+    inside, after = (F.regexp_extract(field, _QUOTED_AND_REST, part) for part in (1, 2))
+    return F.nullif(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after), F.lit(""))
