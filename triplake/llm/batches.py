@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import pickle
+import typing
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from triplake.llm.documents import text_or_empty
 from triplake.sources.tasks import arrow_schema_of
 
-Tool = TypeVar("Tool")
+Tool = typing.TypeVar("Tool")
 
 SLICE_BYTES = 2 * 1024 * 1024
 
@@ -38,15 +38,19 @@ def per_worker(build: Callable[[], Tool]) -> Callable[[], Tool]:
     return tool
 
 
-def text_column(text: Column | str, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column of what ``work`` makes of each slice of whole texts. It sees a null text as an empty one."""
+def arrow_column(values: Column, work: Callable[[pa.Array], Iterable[pa.Array]], returns: str) -> Column:
+    """A column of what ``work`` makes of each batch of values. It may yield a batch's results in several parts."""
+
+    def run(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+        for batch in batches:
+            yield from work(batch)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for first, count in _slices(texts):
-                yield work(texts.slice(first, count))
+    return F.arrow_udf(run, returns)(values)
 
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER)(text_or_empty(text))
+
+def text_column(text: Column | str, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column of what ``work`` makes of each slice of whole texts. It sees a null text as an empty one."""
+    return arrow_column(text_or_empty(text), lambda texts: (work(texts.slice(*at)) for at in _slices(texts)), returns)
 
 
 def map_batches(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import lookup
+from triplake.operators.joins import is_small, lookup
 from triplake.workspace import materialize
 
 # Executors that run these jobs also hold batches of whole texts, which leaves little room for broadcasts.
@@ -14,7 +14,7 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 
 def attach(rows: DataFrame, side: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on equal keys: by broadcast if ``side`` measures at most ``BROADCAST_BYTES``, else with hot keys salted."""
-    return lookup(rows, side, keys, how, max_bytes=BROADCAST_BYTES)
+    return lookup(rows, side, keys, how, small=is_small(side, BROADCAST_BYTES))
 
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from triplake.llm.batches import per_worker, python_strings, text_column, utf8_bytes
-from triplake.llm.segments import ID_TYPE, SegmentEncoder
+from triplake.llm.batches import arrow_column, per_worker, python_strings, text_column, utf8_bytes
+from triplake.llm.segments import SegmentEncoder, packed_ids
 from triplake.llm.viterbi import MergeViterbi, UnigramViterbi
 
 SPACE_MARK = "▁"
@@ -61,12 +61,11 @@ class PieceTokenizer:
         """
         codec = self._codec
 
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                for first in range(0, len(lists), _LISTS_PER_SLICE):
-                    yield codec().decode(lists.slice(first, _LISTS_PER_SLICE))
+        def decode_in_slices(lists: pa.Array) -> Iterator[pa.Array]:
+            for first in range(0, len(lists), _LISTS_PER_SLICE):
+                yield codec().decode(lists.slice(first, _LISTS_PER_SLICE))
 
-        return F.arrow_udf(run, "string", F.ArrowUDFType.SCALAR_ITER)(F.coalesce(ids, F.array()))
+        return arrow_column(F.coalesce(ids, F.array()), decode_in_slices, "string")
 
 
 class PieceCodec:
@@ -87,9 +86,11 @@ class PieceCodec:
             else:
                 spellings.append(piece.replace(SPACE_MARK, " ").encode())
                 if not model.is_unused(number):
-                    scores[piece], self._ids[piece] = model.get_score(number), np.array(number, ID_TYPE).tobytes()
+                    scores[piece], self._ids[piece] = model.get_score(number), packed_ids([number])
         self._spellings = pa.array(spellings, pa.large_binary())
-        self._added_space = b" " if model.normalize("a").startswith(SPACE_MARK) else b""
+        # Most models put a space before a text, which a text's first piece then has to lose again.
+        opens_word = np.array([model.id_to_piece(number).startswith(SPACE_MARK) for number in range(len(model))])
+        self._has_added_space = opens_word & model.normalize("a").startswith(SPACE_MARK)
         self._search = (UnigramViterbi if _is_unigram(model) else MergeViterbi)(scores)
         self._by_segment = SegmentEncoder(_unspanned_pairs(scores), self._encode_segments)
 
@@ -103,8 +104,10 @@ class PieceCodec:
         ids, bounds = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._model.unk_id())
         data, offsets = utf8_bytes(self._spellings.take(ids))
-        texts = np.split(data, offsets[bounds[1:] - bounds[0]])[:-1]
-        return pa.array([text.tobytes().removeprefix(self._added_space).decode(errors="replace") for text in texts])
+        starts, ends = offsets[bounds[:-1] - bounds[0]], offsets[bounds[1:] - bounds[0]]
+        first_spelled = ids[np.searchsorted(offsets, starts[starts < ends], "right") - 1]
+        starts[starts < ends] += self._has_added_space[first_spelled]
+        return pa.array([data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)])
 
     def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
         for segment in segments:
@@ -114,7 +117,7 @@ class PieceCodec:
     def _fallback(self, character: str) -> bytes:
         """The ids of a character outside the vocabulary: of its bytes if the model has those, else the unknown one."""
         ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._model.unk_id()]
-        return np.array(ids, ID_TYPE).tobytes()
+        return packed_ids(ids)
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

@@ -6,6 +6,7 @@ and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -33,6 +34,16 @@ BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_SPACED_WORD = r"[^\x20\x09-\x0D]+"
+_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _runs_sql(length: int) -> str:
+    """SQL for the list of all runs of so many ``words``; of one run if they are fewer, and of none without words."""
+    firsts = f"range(1, greatest(len(words) - {length - 1}, least(len(words), 1)) + 1)"
+    return f"[array_to_string(words[i:i + {length - 1}], ' ') FOR i IN {firsts}]"
+
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, by a model from which a fifth of the documents is held out."""
@@ -46,6 +57,23 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_input(spark, data_dir, "documents"), n=3, threshold=0.9)
 
 
+JACCARD_JOIN_SQL = f"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct({_runs_sql(3)}) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{_SPACED_WORD}') AS words FROM documents)
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS found FROM sets UNION SELECT doc_id, other FROM reached JOIN links ON one = found
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM sets JOIN (SELECT doc_id, min(found) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
     """The quality classifier, trained with a third of the labels held out."""
     labels = read_input(spark, data_dir, "labels").where(~_held_out_from_quality())
@@ -78,6 +106,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_input(spark, data_dir, "documents"))
 
 
+EXACT_DEDUP_SQL = f"""
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+       sha256(compared) AS text_sha256
+FROM (SELECT doc_id, {_LOWER_TEXT} AS compared FROM documents) WINDOW same AS (PARTITION BY compared)
+"""
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text."""
     return read_input(spark, data_dir, "pages").select("page_id", "url", visible_text("html").alias("text"))
@@ -90,6 +125,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_SPACED_WORD}') AS words FROM documents
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS run
+    FROM (SELECT doc_id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM (SELECT *, place + 50 <= size AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a ten-word run of a benchmark item, and a digest of those items."""
     with scratch_folder(spark) as folder:
@@ -106,6 +158,29 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH windows AS (
+    SELECT item_id, least(len(words), 10) AS size, unnest({_runs_sql(10)}) AS run
+    FROM (SELECT item_id, regexp_extract_all({_LOWER_TEXT}, '{_ALPHANUMERIC_WORD}') AS words FROM benchmark)
+), split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{_ALPHANUMERIC_WORD}') AS words FROM documents
+), places AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+), runs AS (
+    SELECT doc_id, place, size, array_to_string(ahead[:size], ' ') AS run
+    FROM places, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT CAST(item_id AS VARCHAR))) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM runs JOIN windows USING (size, run))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM split LEFT JOIN hits USING (doc_id)
+"""
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic and the words behind it, with a fifth of the labels held out."""
     docs, held_out = read_input(spark, data_dir, "documents"), fold_of("doc_id", 5) == 0

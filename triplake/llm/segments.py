@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -11,8 +12,6 @@ import pyarrow.compute as pc
 
 from triplake.llm.batches import bounds_of, lists_of, python_strings, strings_between, utf8_bytes
 
-ID_TYPE = np.dtype(np.int32)
-
 _MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_LENGTH = 32
 
@@ -22,11 +21,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed_ids(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit integers, which take far less memory than a list."""
+    return array("i", ids).tobytes()
+
+
 class SegmentEncoder:
     """Gives texts the ids that ``encode`` would, and remembers those of a bounded number of short segments.
 
     ``can_cut[a, b]`` promises that cutting a text between the bytes ``a`` and ``b`` doesn't change its ids. ``encode``
-    returns for each segment the bytes of an array of ``ID_TYPE``.
+    returns the ``packed_ids`` of each segment.
     """
 
     def __init__(self, can_cut: np.ndarray, encode: Callable[[list[str]], Iterable[bytes]]):
@@ -57,7 +61,7 @@ class SegmentEncoder:
         if len(self._known) > _MAX_REMEMBERED:
             self._forget_latest()
         sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return lists_of(np.frombuffer(b"".join(packed), ID_TYPE), bounds_of(sizes // ID_TYPE.itemsize))
+        return lists_of(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes // 4))
 
     def _forget_latest(self) -> None:
         """Make room at the cost of the segments that took longest to turn up, which tend to be the rarest."""

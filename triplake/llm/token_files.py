@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from triplake.llm.batches import bounds_of, lists_of, map_batches, per_worker, python_strings, text_slices
 from triplake.llm.documents import attach, document_texts
-from triplake.llm.segments import ID_TYPE, SegmentEncoder
+from triplake.llm.segments import SegmentEncoder, packed_ids
 from triplake.workspace import shuffle_width
 
 _IDS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
@@ -118,8 +118,8 @@ class TextEncoder:
         for first in range(0, len(segments), _SEGMENTS_PER_CALL):
             some = segments[first : first + _SEGMENTS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (bounds_of(np.bincount(encoding.word_ids, minlength=len(some))) * ID_TYPE.itemsize).tolist()
+            packed = packed_ids(encoding.ids)
+            bounds = (bounds_of(np.bincount(encoding.word_ids, minlength=len(some))) * 4).tolist()
             yield from (packed[start:end] for start, end in zip(bounds, bounds[1:]))
 
 

@@ -37,7 +37,7 @@ ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres uste
 
 QUOTED_FACTOR = 0.15
 REPORTED_FACTOR = 0.4
-DENIED_FACTOR = 0.6
+DENIED_FACTOR = 0.5
 ADDRESSED_FACTOR = 1.5
 CONTEXT_WORDS = 4
 STRETCH_WORDS = 200
