@@ -17,7 +17,7 @@ from triplake.llm.exact_dedup import find_copies
 from triplake.llm.jaccard import similarity_classes
 from triplake.llm.queries import encoded_documents, quality_model
 from triplake.sources.inputs import read_input
-from triplake.workspace import scratch_folder
+from triplake.workspace import scratch_folder, temporary_results
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +60,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is stored as Parquet, and only the last is kept."""
     docs = read_input(spark, sf_dir, "documents")
-    with scratch_folder(spark) as folder:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            docs = settle(stage(spark, docs, sf_dir), folder if number < len(STAGES) else None)
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with temporary_results(spark) as keep:
+        for stage in filters:
+            docs = settle(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
