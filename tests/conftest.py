@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
+from tests.support import logged_work
 from triplake.lake import Lake
 from triplake.session import session_builder
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of input tables by name: the given ones, a small awkward set, and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     given = {name: Path(os.environ["TEST_DATA_DIR"]) / name for name in ("sf0.001", "sf0.01", "sf0.1")}
     built = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
     awkward.write_tables(built["awkward"])
@@ -67,6 +70,30 @@ def lake(spark):
     return Lake.scratch(spark)
 
 
+@pytest.fixture
+def work_of(spark, tmp_path_factory):
+    """A function that runs an action and returns the ``Work`` that Spark's event log has of it."""
+
+    def measure(action):
+        folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        return logged_work(folder / "events")
+
+    return measure
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a session setting until the test ends."""

@@ -181,6 +181,18 @@ class Publishers:
                     landed[f"{request['shape_prefix']}/{path}"] = ("member", request["request_id"], *_measure(content))
         return [(key, *facts) for key, facts in landed.items() if _is_safe(key)]
 
+    def ingest_problem_log(self):
+        found = set()
+        for request, outcome, urls, fetched in self._trip_requests():
+            keys = {url: "/".join([request["key_prefix"], request["trip_type"], url.split("_")[-1]]) for url in fetched}
+            problems = [("unsafe_path", url, None) for url, key in keys.items() if not _is_safe(key)]
+            if outcome not in ("ingested", "no_data"):
+                problems.append(self._failure(urls[len(fetched)]) if urls else (outcome, None, None))
+            found.update(("trips", request["request_id"], *problem) for problem in problems)
+        for request in self._in_order("geo_requests"):
+            found.update(("zones", request["request_id"], *problem) for problem in self._zone_problems(request))
+        return found
+
     def archive_members(self):
         for url, content in self._files(r"\.zip"):
             if (members := _members(content)) is None:
@@ -235,6 +247,24 @@ class Publishers:
             if trips:
                 yield month, len(trips), len(hours), len(set(hours)), revenue
 
+    def _failure(self, url):
+        return "http_error" if url in self._status else "unreachable", url, self._status.get(url)
+
+    def _zone_problems(self, request):
+        lookup, archive = request["lookup_url"], request["archive_url"]
+        if None in request.values():
+            return [("invalid", None, None)]
+        if lookup not in self._served:
+            return [self._failure(lookup)]
+        key = "/".join([request["key_prefix"], "taxi_zone_lookup", lookup.split("/")[-1]])
+        problems = [] if _is_safe(key) else [("unsafe_path", lookup, None)]
+        if archive not in self._served:
+            return [*problems, self._failure(archive)]
+        if (members := _members(self._served[archive])) is None:
+            return [*problems, ("bad_archive", archive, None)]
+        unsafe = (path for path, _ in members if not (_is_safe(path) and _is_safe(f"{request['shape_prefix']}/{path}")))
+        return problems + [("unsafe_path", path, None) for path in unsafe]
+
     def _files(self, ending):
         return [(url, content) for url, content in self._served.items() if re.search(rf"{ending}\Z", url)]
 

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
+import json
 import math
 import warnings
 import zipfile
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -145,6 +147,27 @@ def data_files(table, partition):
     return {(path.name, path.stat().st_mtime_ns) for path in folder.glob("*.parquet")}
 
 
+class Work(NamedTuple):
+    """What some jobs shuffled and wrote, and the plans they ran."""
+
+    shuffled_rows: int
+    shuffled_bytes: int
+    written_rows: int
+    plans: list[str]
+
+
+def logged_work(event_log):
+    """The ``Work`` in an event log."""
+    events = [json.loads(line) for line in event_log.read_bytes().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        [event["physicalPlanDescription"] for event in events if "physicalPlanDescription" in event],
+    )
+
+
 def _sort_key(row):
     def part(value):
         if value is None or value != value:

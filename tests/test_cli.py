@@ -10,7 +10,9 @@ from tests.support import TRIP_TYPES, arrow_table, trip, zip_bytes
 from triplake.cli import main
 from triplake.cli.commands import STREAMS
 from triplake.schemas import YELLOW_RAW_TYPES
+from triplake.sources import storage
 from triplake.sources.web import FetchError
+from triplake.workspace import work_root
 
 
 @pytest.fixture
@@ -37,6 +39,16 @@ def land_zones(run, site):
     assert run("ingest-zones", *urls, "--schemes", "file") == run("load-zones") == 0
 
 
+def test_a_prefix_may_end_in_a_slash_and_no_job_leaves_anything_in_the_work_folder(spark, run, site):
+    before, web, prefix = storage.children(spark, work_root(spark)), ("--schemes", "file"), ("--prefix", "./trips/")
+    zone_urls = ("--lookup-url", f"{site}/zones.csv", "--archive-url", f"{site}/zones.zip")
+    assert run("ingest-zones", *zone_urls, *web, *prefix) == run("load-zones", *prefix) == 0
+    assert run("ingest-trips", "--page-url", f"{site}/index.html", "--year", "2024", *web, *prefix) == 0
+    assert run("trusted", "--month", "2024-01", *prefix) == run("deliver") == 0
+    assert run("build-year", "--year", "2024", "--page-urls", f"{site}/index.html", *web) == 0
+    assert storage.children(spark, work_root(spark)) == before
+
+
 def test_a_year_is_built_in_one_step_unless_a_page_is_missing(run, site, tmp_path):
     land_zones(run, site)
     year = ("build-year", "--year", "2024", "--schemes", "file", "--attempts", "1", "--page-urls", f"{site}/index.html")
@@ -89,6 +101,7 @@ def test_every_step_of_the_lake(spark, site, tmp_path):
     assert spark.table("cli.yellow_tripdata").count() == 6
     assert spark.table("trusted_cli.yellow_tripdata_quarantine").count() == 3
 
+    assert [(row["job"], row["problem"]) for row in report("problems")] == [("trips", "no_page")]
     assert {row["n_rows"] for row in report("profile")} == {6}
     rules = report("quality", "--rulesets", "anomalies")
     assert [(row["column_name"], row["n_failed"]) for row in rules if not row["passed"]] == [("vendorid", 3)]

@@ -22,6 +22,7 @@ QUERIES = [
     ingestion.ingest_request_outcomes,
     ingestion.ingest_trip_files,
     ingestion.ingest_zone_data,
+    ingestion.ingest_problem_log,
     ingestion.lake_end_to_end,
     streams.stream_link_discovery,
 ]

@@ -3,14 +3,26 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, frame, stopped_at, trip, trips_frame, tuples, zones_frame
+from tests.support import (
+    TWO_ZONES,
+    assert_same_rows,
+    data_files,
+    frame,
+    stopped_at,
+    trip,
+    trips_frame,
+    tuples,
+    zones_frame,
+)
 from triplake.lake import Lake
 from triplake.operators.conform import trusted_trips
 from triplake.operators.marts import MARTS, build_marts
 from triplake.plans import delivery, maintenance, trusted
+from triplake.plans.quality_reports import QualityChecks
+from triplake.plans.restate import restate_zones
 from triplake.rulesets import ANOMALIES
 from triplake.schemas import YELLOW
-from triplake.sources import monthly
+from triplake.sources import monthly, storage
 from triplake.sources.tables import Table
 
 MONTHS = ["2024-01", "2024-02", "2024-03"]
@@ -63,10 +75,10 @@ def test_deduplication_merges_files_and_a_second_run_removes_nothing(spark, tabl
     assert_same_rows(maintenance.deduplicate(table, MONTHS[:1]), [("2024-01", 2, 2, 1)])
 
 
-def test_a_rewrite_stopped_between_removing_and_adding_files_is_finished_by_the_next_run(spark, table):
-    with stopped_at(Table, "_overwrite"):
+@pytest.mark.parametrize(("owner", "step", "call"), [(Table, "_empty", 2), (Table, "_move_in", 2), (storage, "publish", 2)])
+def test_a_rewrite_stopped_between_removing_and_adding_files_is_finished_by_the_next_run(spark, table, owner, step, call):
+    with stopped_at(owner, step, call):
         maintenance.deduplicate(table)
-    table._empty("2024-02")
     maintenance.deduplicate(table)
     assert_same_rows(table.read(), as_trusted(spark, TRIPS).distinct())
 
@@ -98,6 +110,32 @@ def test_refreshed_marts_equal_a_rebuild(spark, lake, table):
     assert [data_files(lake.analytics.table(name), "2024-03") for name in MARTS] == march
 
 
+def test_a_zone_correction_restates_only_its_months_also_after_a_stop(spark, lake):
+    raw = trips_frame(spark, [trip(), trip(month="2024-02", dolocationid=3), trip(month="2024-03", pulocationid=4)])
+    old, new = (zones_frame(spark, [*TWO_ZONES, (listed, "East", "Pier", "Outer")]) for listed in (3, 4))
+    zones, stored = lake.trusted.table("zones", partition_by=None), lake.trusted.table(YELLOW)
+    zones.replace(old.withColumn("url", F.nullif(F.lit("u"), F.lit(""))))
+    stored.append(trusted_trips(raw, old))
+    delivery.deliver(stored, lake.analytics)
+    january = data_files(stored, "2024-01")
+
+    with stopped_at(Table, "save"):
+        restate_zones(raw, new, zones, stored, lake.analytics)
+    assert restate_zones(raw, new, zones, stored, lake.analytics) == ["2024-02", "2024-03"]
+    assert restate_zones(raw, new, zones, stored, lake.analytics) == []
+    assert stored.partitions() == ["2024-01", "2024-03"] and data_files(stored, "2024-01") == january
+    assert delivery.stale_months(trusted_trips(raw, new), lake.analytics).isEmpty()
+
+
+def test_quality_reports_are_numbered_per_table_and_earlier_ones_stay(spark, lake, table):
+    lake.trusted.table("other").append(table.read())
+    checks, other = QualityChecks(lake, YELLOW, [ANOMALIES]), QualityChecks(lake, "other", [ANOMALIES])
+    first = tuples(checks.run())
+    assert tuples(other.run().select("run_no", "table_name").distinct()) == [(1, f"{table.database}.other")]
+    assert tuples(checks.run("2024-02").select("run_no", "n_checked").distinct()) == [(2, 3)]
+    assert_same_rows(checks.reports().where("run_no = 1"), first)
+
+
 def test_months_delivered_twice_or_never_are_found_stale(lake, table):
     delivery.deliver(table, lake.analytics, marts="summarized_trip_cost,trip_peak_time")
     delivery.deliver(table, lake.analytics, "2024-02", "summarized_trip_cost")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
 from triplake.operators import marts
-from triplake.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup
+from triplake.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup, sieve
+from triplake.plans import maintenance
 from triplake.queries import audit, common, discovery, links, loading, quality, revenue, routes
-from triplake.workspace import work_root
+from triplake.sources import storage
+from triplake.workspace import concurrently, materialize, temporary_results, work_root
 
 
 def final_plan(rows):
@@ -58,7 +60,6 @@ def test_a_mart_reads_one_partition_and_only_the_columns_it_needs(lake, small_di
         (discovery.dataset_profile, 4),
         (revenue.cost_rollup, 2),
         (revenue.approx_cost_quantiles, 2),
-        (audit.refund_matching, 1),
         (audit.monthly_value_drift, 8),
     ],
 )
@@ -82,6 +83,35 @@ def test_exact_percentiles_sort_only_within_bands_and_never_hold_a_route_in_memo
     assert plan.count("yellow_trips.parquet") == 1 and shuffles(plan) <= 3
 
 
+def test_refunds_are_matched_in_the_jvm_without_shuffling_the_other_charges(spark, folders, work_of):
+    work = work_of(lambda: audit.refund_matching(spark, folders["sf0.01"]).collect())
+    assert work.shuffled_rows < 0.05 * common.yellow(spark, folders["sf0.01"]).count()
+    assert not any(re.search("Python|Arrow|Cartesian|NestedLoop", plan) for plan in work.plans)
+
+
+@pytest.mark.parametrize("query", [discovery.stratified_trip_sample, audit.resent_trip_clusters])
+def test_a_search_for_few_trips_shuffles_the_others_once_and_only_as_hashes(spark, folders, work_of, query):
+    n_trips = common.yellow(spark, folders["sf0.1"]).count()
+    work = work_of(lambda: query(spark, folders["sf0.1"]).collect())
+    assert work.shuffled_rows < 1.5 * n_trips and work.shuffled_bytes < 40 * n_trips
+
+
+def test_compaction_shuffles_and_writes_each_row_once(lake, folders, work_of):
+    table = common.stored_trusted(lake, folders["sf0.01"])
+    n_trips = table.read().count()
+    work = work_of(lambda: maintenance.deduplicate(table))
+    assert work.shuffled_rows < 1.01 * n_trips and work.written_rows == table.read().count()
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [("1000000", 210), ("640", 20_000), ("0", 20_000)])
+def test_a_sieve_of_any_size_lets_all_wanted_rows_through(spark, settings, limit, most_rows):
+    settings(BROADCAST_LIMIT_SETTING, limit)
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("key"), F.col("id").alias("sieve_hash"))
+    passed = sieve(rows, rows.where("sieve_hash % 100 = 0"), [F.col("key")])
+    assert passed.columns == rows.columns
+    assert passed.where("sieve_hash % 100 = 0").count() == 200 and passed.count() <= most_rows
+
+
 def test_size_is_measured_uncompressed(spark, settings):
     settings(BROADCAST_LIMIT_SETTING, "100000")
     wide = F.repeat(F.lit("x"), 2000)
@@ -127,3 +157,16 @@ def test_a_cluster_must_name_a_shared_work_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_work_folder_is_found_without_changing_the_session(spark):
+    assert work_root(spark) == work_root(spark) and spark.sparkContext.getCheckpointDir() is None
+
+
+def test_only_what_is_kept_outlives_a_block_of_temporary_results(spark):
+    before = storage.children(spark, work_root(spark))
+    with temporary_results(spark) as keep:
+        first, second = concurrently(spark, materialize, [spark.range(2), spark.range(3)])
+        kept = keep(first.union(second))
+    assert kept.count() == 5
+    assert len(storage.children(spark, work_root(spark))) == len(before) + 1

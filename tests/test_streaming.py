@@ -1,5 +1,8 @@
 """Continuous jobs under replayed batches, misdated trips and files that come out of order."""
 
+import os
+import time
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -8,7 +11,9 @@ import pytest
 
 from tests.support import TRIP_TYPES, arrow_table, assert_same_rows, data_files, trip, tuples, zones_frame
 from triplake.streaming import demand, loads
-from triplake.streaming.feed import TRIP_SCHEMA, Feed, wait_for
+from triplake.streaming.feed import PAGE_SCHEMA, TRIP_SCHEMA, Feed, wait_for
+
+YEAR = 365 * 24 * 3600
 
 
 @pytest.fixture
@@ -19,43 +24,62 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def deliver(feed):
-    """A function that lets one more file of trips arrive."""
+    """A function that lets one more file of trips arrive, and returns its path."""
     numbers = count()
-    return lambda *trips: pq.write_table(arrow_table(trips, TRIP_TYPES), f"{feed.folder}/{next(numbers)}.parquet")
+
+    def write(*trips):
+        path = f"{feed.folder}/{next(numbers)}.parquet"
+        pq.write_table(arrow_table(trips, TRIP_TYPES), path)
+        return path
+
+    return write
 
 
 def forget_last_commit(tmp_path):
-    """Leave the checkpoint as after a crash between storing a batch and noting that it is done."""
-    last = max(tmp_path.glob("checkpoints/*/*/commits/[0-9]*"), key=lambda path: int(path.name))
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-    last.unlink()
+    """Leave every checkpoint as after a crash between storing a batch and noting that it is done."""
+    for commits in tmp_path.glob("checkpoints/*/*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        last.unlink()
 
 
-def pickup_at(time, month):
-    start = datetime.fromisoformat(time)
+def pickup_at(wall_clock, month):
+    start = datetime.fromisoformat(wall_clock)
     return trip(start, start + timedelta(minutes=5), month)
 
 
+def count_hourly(feed, _, table):
+    return demand.count_hourly_pickups(feed, table, replace(table, name="set_aside", partition_by="source_month"))
+
+
+def track_spells(feed, _, table):
+    return [demand.track_busy_spells(feed, replace(table, name="slots"), table, min_trips=2)]
+
+
 @pytest.mark.parametrize(
     ("job", "figure", "expected"),
     [
-        (loads.load_trusted, "count(*)", 4),
-        (loads.keep_cost_mart, "sum(sum_total_amount)", 50.0),
-        (loads.watch_quality, "sum(n_trips)", 4),
-        (lambda feed, zones, table: loads.keep_first_copies(feed, table), "count(*)", 2),
+        (lambda *arguments: [loads.load_trusted(*arguments)], "count(*)", 4),
+        (lambda *arguments: [loads.keep_cost_mart(*arguments)], "sum(sum_total_amount)", 50.0),
+        (lambda *arguments: [loads.watch_quality(*arguments)], "sum(n_trips)", 4),
+        (lambda feed, zones, table: [loads.keep_first_copies(feed, table)], "count(*)", 3),
+        (count_hourly, "sum(n_trips)", 4),
+        (track_spells, "sum(n_trips)", 4),
     ],
-    ids=["trusted", "cost", "quality", "first copies"],
+    ids=["trusted", "cost", "quality", "first copies", "hourly", "spells"],
 )
-def test_a_replayed_batch_counts_once(spark, lake, feed, deliver, tmp_path, job, figure, expected):
-    table = lake.trusted.table("result")
-    for trips in ([trip(), trip()], [trip(), trip(vendorid=2)]):
-        deliver(*trips)
+def test_a_year_old_file_of_an_earlier_month_counts_once_also_if_its_batch_is_replayed(
+    spark, lake, feed, deliver, tmp_path, job, figure, expected
+):
+    table, june = lake.trusted.table("result"), pickup_at("2024-06-05 10:00", "2024-06")
+    for trips, age in (([june, june], 0), ([trip(), trip(vendorid=2)], YEAR)):
+        os.utime(deliver(*trips), (0, time.time() - age))
         wait_for(job(feed, zones_frame(spark), table))
         assert not table.read().isEmpty()
     forget_last_commit(tmp_path)
-    query = job(feed, zones_frame(spark), table)
-    wait_for(query)
-    assert query.recentProgress[0].batchId == 1
+    queries = job(feed, zones_frame(spark), table)
+    wait_for(queries)
+    assert queries[0].recentProgress[0].batchId == 1
     assert tuples(table.read().selectExpr(figure)) == [(expected,)]
 
 
@@ -79,18 +103,27 @@ def test_a_pickup_dated_years_ahead_is_set_aside_and_costs_no_other_trip(lake, f
     )
 
 
-@pytest.mark.parametrize("in_order", [True, False])
-def test_a_month_out_of_order_is_never_lost_in_silence(lake, feed, deliver, in_order):
-    counts, set_aside = lake.analytics.table("counts"), lake.trusted.table("set_aside", "source_month")
-    deliver(pickup_at("2024-06-05 10:00", "2024-06"))
-    wait_for(demand.count_hourly_pickups(feed, counts, set_aside, in_order))
-    deliver(pickup_at("2024-01-05 10:00", "2024-01"))
-    if in_order:
-        with pytest.raises(RuntimeError, match="out of month order"):
-            wait_for(demand.count_hourly_pickups(feed, counts, set_aside, in_order))
-    else:
-        wait_for(demand.count_hourly_pickups(feed, counts, set_aside, in_order))
-        assert counts.partitions() == ["2024-01", "2024-06"]
+def test_the_link_register_appends_what_changed_and_compacts_now_and_then(lake, feed):
+    register, pages, sizes = lake.raw.table("register", "part"), replace(feed, schema=PAGE_SCHEMA), []
+    types = {"page_id": "bigint", "page_url": "string", "fetched_at": "timestamp_ntz", "html": "string"}
+    for number, names in enumerate(("abc", "a", "ad", "b")):
+        html, file = "".join(f"<a href={name}.parquet>" for name in names), f"{feed.folder}/{number}.parquet"
+        pq.write_table(arrow_table([(number, "u", datetime(2024, 1, 9 - number), html)], types), file)
+        os.utime(file, (0, time.time() - number * YEAR))
+        wait_for(loads.keep_link_register(pages, register, compact_from=0))
+        sizes.append(dict(tuples(register.read().groupBy("part").count())))
+    assert sizes == [{"compacted": 3}, {"compacted": 3, "recent": 1}, {"compacted": 3, "recent": 3}, {"compacted": 4}]
+    listed = loads.read_link_register(register).select("url", "n_snapshots", "first_page_id")
+    assert_same_rows(listed, [("a.parquet", 3, 2), ("b.parquet", 2, 3), ("c.parquet", 1, 0), ("d.parquet", 1, 2)])
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_first_copies(lake, feed, deliver, work_of):
+    table = lake.trusted.table("distinct", "pickup_month")
+    deliver(*(trip(vendorid=number) for number in range(2000)))
+    wait_for(loads.keep_first_copies(feed, table))
+    deliver(trip(vendorid=7), trip(vendorid=-1))
+    work = work_of(lambda: wait_for(loads.keep_first_copies(feed, table)))
+    assert work.shuffled_rows < 20 and work.written_rows == 1
 
 
 def test_a_late_pickup_joins_two_spells_across_the_end_of_a_month(lake, feed, deliver):

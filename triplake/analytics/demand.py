@@ -16,7 +16,7 @@ from triplake.operators.joins import lookup
 from triplake.operators.marts import timed_trips, trip_peak_zones
 from triplake.operators.trips import has_plausible_distance, has_plausible_duration, trip_seconds
 from triplake.schemas import MONTH, PICKUP_LABELS
-from triplake.workspace import materialize
+from triplake.workspace import materialize, temporary_results
 
 HOURS_PER_WEEK = 168
 BASELINE_WEEKS = 4
@@ -141,7 +141,8 @@ def peak_in_progress(trips: DataFrame) -> DataFrame:
         .select("instant", (1 - 2 * F.col("end")).alias("change"))
         .withColumn("minute", clock.slot_start("instant", "1 minute"))
     )
-    minutes = materialize(_possible_peak_minutes(changes))
+    with temporary_results(trips.sparkSession) as keep:
+        minutes = keep(_possible_peak_minutes(changes))
     # A level carried into a minute may itself be the peak, so each minute's first instant is looked at in any case.
     openings = minutes.withColumns({"instant": F.col("minute"), "change": F.lit(0)})
     under_way = F.col("carried_in") + F.sum("change").over(Window.partitionBy("minute").orderBy("instant"))

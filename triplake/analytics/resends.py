@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from triplake.functions import clock
 from triplake.functions.values import finite, floor_div
 from triplake.operators.graph import connected_components
-from triplake.workspace import materialize
+from triplake.operators.joins import sieve
+from triplake.workspace import materialize, temporary_results
 
 SHARED = ("vendorid", "pulocationid", "dolocationid", "trip_distance", "total_amount")
 
+_TIMES = ("pickup_datetime", "dropoff_datetime")
 # Steps in pickup and dropoff cells to half of a cell's neighbours. The other half reach it by the same steps.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 # Like trips are sorted in stretches of this many cells of pickup time, so that no group is sorted whole.
@@ -31,42 +33,54 @@ def resent_clusters(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
     if tolerance_seconds < 1:
         raise ValueError("the tolerance must be at least a second")
     reach = tolerance_seconds * clock.MICROS_PER_SECOND
-    points = materialize(_with_runs(_crowded_points(trips, reach), reach))
-    return (
-        points.withColumn("node", _node(F.col("run")))
-        .join(connected_components(_linked_runs(points, reach)), "node", "left")
-        .groupBy(*SHARED, F.coalesce("component.run", "run").alias("cluster"))
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-            F.min("dropoff_datetime").alias("first_dropoff"),
+    with temporary_results(trips.sparkSession) as keep:
+        points = materialize(_with_runs(_crowded_points(_shared_stretches(trips, reach), reach), reach))
+        return keep(
+            points.withColumn("node", _node(F.col("run")))
+            .join(connected_components(_linked_runs(points, reach)), "node", "left")
+            .groupBy(*SHARED, F.coalesce("component.run", "run").alias("cluster"))
+            .agg(
+                F.sum("copies").alias("n_rows"),
+                F.min("pickup_datetime").alias("first_pickup"),
+                F.max("pickup_datetime").alias("last_pickup"),
+                F.min("dropoff_datetime").alias("first_dropoff"),
+            )
+            .where(F.col("n_rows") > 1)
+            .drop("cluster")
         )
-        .where(F.col("n_rows") > 1)
-        .drop("cluster")
-    )
 
 
-def _crowded_points(trips: DataFrame, reach: int) -> DataFrame:
-    """The distinct rows with their ``copies``, less those that are surely alone.
+def _is_near_end(reach: int) -> Column:
+    """Whether a row could be linked to one in the stretch before or after its own."""
+    length = reach * _CELLS_PER_STRETCH
+    return ~F.pmod("x", F.lit(length)).between(reach, length - reach - 1)
+
 
-    Nearly every trip has no like one near its pickup, and can't be in a cluster. A row near either end of its stretch
-    is kept in any case.
+def _shared_stretches(trips: DataFrame, reach: int) -> DataFrame:
+    """The complete rows, less most of those that have their stretch to themselves.
+
+    Nearly every trip is one of these, and finding that out takes a shuffle of just one hash per row.
     """
-    times, x = ("pickup_datetime", "dropoff_datetime"), F.col("x")
-    length = reach * _CELLS_PER_STRETCH
+    placed = (
+        trips.withColumns({name: finite(name) for name in ("trip_distance", "total_amount")})
+        .dropna(subset=[*SHARED, *_TIMES])
+        .withColumns({axis: clock.micros(F.col(time)) for axis, time in zip("xy", _TIMES)})
+        .withColumn("stretch", floor_div(F.col("x"), reach * _CELLS_PER_STRETCH))
+        .withColumn("stretch_hash", F.xxhash64(*SHARED, "stretch"))
+    )
+    may_link = ((F.count("*") > 1) | F.bool_or(_is_near_end(reach))).alias("may_link")
+    return sieve(placed, placed.groupBy("stretch_hash").agg(may_link).where("may_link"), [F.col("stretch_hash")])
+
+
+def _crowded_points(rows: DataFrame, reach: int) -> DataFrame:
+    """The distinct rows with their ``copies``, less those that surely have no like one near their pickup."""
+    x = F.col("x")
     by_pickup = Window.partitionBy(*_STRETCH).orderBy(x)
     has_neighbour = (x - F.lag(x).over(by_pickup) <= reach) | (F.lead(x).over(by_pickup) - x <= reach)
-    is_near_end = ~F.pmod(x, F.lit(length)).between(reach, length - reach - 1)
     return (
-        trips.withColumns({name: finite(name) for name in ("trip_distance", "total_amount")})
-        .dropna(subset=[*SHARED, *times])
-        .groupBy(*SHARED, *times)
+        rows.groupBy(*_STRETCH, *_TIMES, "x", "y")
         .agg(F.count("*").alias("copies"))
-        .withColumns({axis: clock.micros(F.col(time)) for axis, time in zip("xy", times)})
-        .withColumn("stretch", floor_div(x, length))
-        .withColumn("stretch_hash", F.xxhash64(*SHARED, "stretch"))
-        .withColumn("crowded", (F.col("copies") > 1) | has_neighbour | is_near_end)
+        .withColumn("crowded", (F.col("copies") > 1) | has_neighbour | _is_near_end(reach))
         .where("crowded")
     )
 

@@ -81,15 +81,19 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     return paths.toDF("from_locationid", "to_locationid", "best_seconds", "direct_seconds")
 
 
-def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Group the listed locations into communities that keep more trips among themselves than the boroughs do."""
+def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 0.002, patience: int = 2) -> DataFrame:
+    """Group the listed locations into communities that keep more trips among themselves than the boroughs do.
+
+    ``min_gain`` and ``patience`` tell ``find_communities`` when to stop.
+    """
     listed = zone_summary(zones).select(F.col("locationid").alias("node"), F.struct("borough").alias("community"))
     edges = _route_edges(trips).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
         edges = edges.join(listed.select(F.col("node").alias(end)), end, "left_semi")
     edges = materialize(edges)
     degrees = graph.both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("n_trips"))
-    return degrees.join(find_communities(edges, baseline=listed), "node").withColumnRenamed("node", "locationid")
+    communities = find_communities(edges, listed, min_gain, patience)
+    return degrees.join(communities, "node").withColumnRenamed("node", "locationid")
 
 
 def _route_edges(trips: DataFrame) -> DataFrame:

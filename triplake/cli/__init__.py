@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from triplake.cli.options import build_parser
 from triplake.session import session_builder
+from triplake.workspace import temporary_results
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if an ingestion left something undone."""
+    """Run one job and clear away its intermediate results. The exit status is 1 if an ingestion left something undone."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("triplake").setLevel(logging.INFO)
     spark = session_builder(f"triplake {args.command}").getOrCreate()
-    return 1 if args.run(spark, args) else 0
+    with temporary_results(spark):
+        return 1 if args.run(spark, args) else 0

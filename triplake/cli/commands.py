@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +10,16 @@ from triplake import queries
 from triplake.lake import Lake, Layer
 from triplake.operators import explore
 from triplake.operators.marts import select_month
-from triplake.operators.quality import evaluate
 from triplake.plans import delivery, end_to_end, maintenance, trusted
 from triplake.plans.ingest_trips import ingest_period
 from triplake.plans.ingest_zones import ingest_zone_files, load_zone_table
+from triplake.plans.problems import ProblemLog
+from triplake.plans.quality_reports import QualityChecks
 from triplake.plans.setup import set_up_lake
 from triplake.rulesets import ANOMALIES, RULESETS
 from triplake.schemas import ALL_MONTHS, GREEN, GREEN_FIELDS, SOURCE_MONTH, YELLOW, YELLOW_FIELDS, ZONE_LOOKUP
 from triplake.sources import catalog, monthly, storage
+from triplake.sources.landing import key_path
 from triplake.sources.tables import Table
 from triplake.sources.web import LiveSite
 from triplake.sources.zone_csv import read_csv_files
@@ -38,18 +39,23 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_trips(spark: SparkSession, args: Namespace) -> bool:
     """Land the monthly files that a publisher's page lists for a month or a year."""
-    request = (args.page_url, args.prefix or args.name, args.trip_type, args.year, args.month)
-    result = ingest_period(spark, _site(args), _lake(spark, args).raw.root, *request)
+    raw, request = _lake(spark, args).raw, (args.page_url, _prefix(args), args.trip_type, args.year, args.month)
+    result = ingest_period(spark, _site(args), raw.root, *request, ProblemLog(raw))
     _report(result.outcomes, args)
-    return not result.problems.isEmpty()
+    return _show_problems(result.problems, args)
 
 
 def ingest_zones(spark: SparkSession, args: Namespace) -> bool:
     """Land the zone lookup file and unpack the zone shape archive."""
-    request = (args.lookup_url, args.archive_url, args.prefix or args.name, args.shape_prefix)
-    result = ingest_zone_files(spark, _site(args), _lake(spark, args).raw.root, *request)
+    raw, request = _lake(spark, args).raw, (args.lookup_url, args.archive_url, _prefix(args), args.shape_prefix)
+    result = ingest_zone_files(spark, _site(args), raw.root, *request, ProblemLog(raw))
     _report(result.landed, args)
-    return not result.problems.isEmpty()
+    return _show_problems(result.problems, args)
+
+
+def problems(spark: SparkSession, args: Namespace) -> None:
+    """List the failures and refused files of all ingestion runs, the latest first."""
+    _report(ProblemLog(_lake(spark, args).raw).table.read().orderBy("logged_at", ascending=False), args)
 
 
 def load_zones(spark: SparkSession, args: Namespace) -> None:
@@ -86,9 +92,9 @@ def build_year(spark: SparkSession, args: Namespace) -> bool:
 
 
 def quality(spark: SparkSession, args: Namespace) -> None:
-    """Evaluate rule sets on a table. Failed rules are reported and block nothing."""
-    rows = select_month(spark.table(_lake(spark, args).resolve(args.table or args.trip_type)), args.month)
-    _report(reduce(DataFrame.union, (evaluate(rows, RULESETS[name]) for name in args.rulesets)), args)
+    """Evaluate rule sets on a table and keep the report in quality_reports. Failed rules block nothing."""
+    checks = QualityChecks(_lake(spark, args), args.table or args.trip_type, [RULESETS[name] for name in args.rulesets])
+    _report(checks.run(args.month), args)
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -116,12 +122,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         "cost": lambda: loads.keep_cost_mart(feed, _zones(spark, args), figures("live_trip_cost")),
         "alerts": lambda: loads.watch_quality(feed, _zones(spark, args), figures("live_alerts", "trip_year")),
         "hourly": lambda: demand.count_hourly_pickups(
-            feed, figures("live_hourly_pickups"), trips("live_misdated_trips", SOURCE_MONTH), args.in_order
+            feed, figures("live_hourly_pickups"), trips("live_misdated_trips", SOURCE_MONTH)
         ),
-        "spells": lambda: demand.track_busy_spells(
-            feed, figures("live_pickup_slots"), figures("live_busy_spells"), in_order=args.in_order
-        ),
-        "links": lambda: loads.keep_link_register(feed, figures("live_published_files", "bucket")),
+        "spells": lambda: demand.track_busy_spells(feed, figures("live_pickup_slots"), figures("live_busy_spells")),
+        "links": lambda: loads.keep_link_register(feed, figures("live_published_files", "part")),
     }
     wait_for(starts[args.job]())
 
@@ -157,8 +161,12 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(*map(layer, LAYERS))
 
 
+def _prefix(args: Namespace) -> str:
+    return (args.prefix or args.name).rstrip("/")
+
+
 def _source_folder(spark: SparkSession, args: Namespace, dataset: str) -> str:
-    return args.source_folder or _lake(spark, args).raw.folder(f"{args.prefix or args.name}/{dataset}")
+    return args.source_folder or _lake(spark, args).raw.folder(key_path(f"{_prefix(args)}/{dataset}"))
 
 
 def _table(spark: SparkSession, args: Namespace) -> Table:
@@ -173,6 +181,13 @@ def _site(args: Namespace) -> LiveSite:
     return LiveSite(dict(args.header), attempts=args.attempts, schemes=tuple(args.schemes))
 
 
+def _show_problems(found: DataFrame, args: Namespace) -> bool:
+    if found.isEmpty():
+        return False
+    found.show(args.show, truncate=False)
+    return True
+
+
 def _report(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

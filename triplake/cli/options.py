@@ -42,6 +42,7 @@ def build_parser() -> ArgumentParser:
     add("--archive-url", required=True)
     add("--shape-prefix", default="shapefiles")
 
+    command("problems", commands.problems, _lake, _report)
     command("load-zones", commands.load_zones, _lake, _source)
 
     add = command("trusted", commands.load_month, _lake, _source, _zones, _table, _mode).add_argument
@@ -70,7 +71,6 @@ def build_parser() -> ArgumentParser:
     add("--checkpoints", required=True, help="the shared folder in which progress is saved")
     add("--interval", help="such as '1 minute' (default: work off what has arrived and stop)")
     add("--max-bytes-per-batch", type=int)
-    add("--any-order", dest="in_order", action="store_false", help="months may arrive out of order")
 
     add = command("profile", commands.profile, _lake, _source, _report).add_argument
     add("--trip-type", default=YELLOW)

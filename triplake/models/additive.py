@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import broadcast_if_small
-from triplake.workspace import materialize, measured
+from triplake.operators.joins import lookup
+from triplake.workspace import materialize, measured, scratch_folder
 
 
 class Factor(NamedTuple):
@@ -58,16 +58,17 @@ class AdditiveModel:
         n, effects = F.col("n"), []
         alike = rows.withColumns(dict(features)).groupBy(*features)
         cells = alike.agg(F.count("*").alias("n"), F.avg(target).alias("mean"))
-        cells, overall = measured(cells, F.try_divide(F.sum(n * F.col("mean")), F.sum(n)))
-        if overall is None:
-            return None
-        cells = cells.withColumn("score", F.lit(link.invert(overall)))
-        predicted = link.predict(F.col("score"))
-        for factor in factors:
-            step = F.sum(n * (F.col("mean") - predicted)) / (F.sum(n * link.slope(predicted)) + factor.doubt)
-            effect = broadcast_if_small(materialize(cells.groupBy(*factor.keys).agg(step.alias("effect"))))
-            effects.append((factor, effect))
-            cells = _add_effect(cells, factor, effect)
+        with scratch_folder(rows.sparkSession) as folder:
+            cells, overall = measured(cells, F.try_divide(F.sum(n * F.col("mean")), F.sum(n)), folder)
+            if overall is None:
+                return None
+            cells = cells.withColumn("score", F.lit(link.invert(overall)))
+            predicted = link.predict(F.col("score"))
+            for factor in factors:
+                step = F.sum(n * (F.col("mean") - predicted)) / (F.sum(n * link.slope(predicted)) + factor.doubt)
+                effect = materialize(cells.groupBy(*factor.keys).agg(step.alias("effect")))
+                effects.append((factor, effect))
+                cells = _add_effect(cells, factor, effect)
         return cls(features, link, link.invert(overall), effects)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -80,4 +81,4 @@ class AdditiveModel:
 
 def _add_effect(rows: DataFrame, factor: Factor, effect: DataFrame) -> DataFrame:
     score = F.col("score") + F.coalesce("effect", F.lit(0.0))
-    return rows.join(effect, list(factor.keys), "left").withColumn("score", score).drop("effect")
+    return lookup(rows, effect, factor.keys, "left").withColumn("score", score).drop("effect")

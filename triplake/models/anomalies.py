@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions import clock
 from triplake.functions.values import fingerprint
-from triplake.operators.joins import broadcast_if_small
+from triplake.operators.joins import is_small, lookup
 from triplake.operators.trips import trip_seconds
 from triplake.schemas import MONEY_COLUMNS, MONTH
 from triplake.workspace import measured
@@ -40,10 +40,10 @@ class AnomalyModel:
 
     def score(self, trusted: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, the sum of a trip's surprises, and its ``oddest_aspect`` unless all are usual."""
-        cells, scored, aspects = broadcast_if_small(self.cells), trusted, _aspects()
+        small, scored, aspects = is_small(self.cells), trusted, _aspects()
         for name, (_, cell) in aspects.items():
-            known = cells.toDF(f"{name}_cell", f"{name}_surprise")
-            scored = scored.withColumn(f"{name}_cell", cell).join(known, f"{name}_cell", "left")
+            known = self.cells.toDF(f"{name}_cell", f"{name}_surprise")
+            scored = lookup(scored.withColumn(f"{name}_cell", cell), known, [f"{name}_cell"], "left", small=small)
         surprises = {name: F.coalesce(f"{name}_surprise", F.lit(self.unseen)) for name in aspects}
         greatest = F.greatest(*surprises.values())
         oddest = F.coalesce(*(F.when((value == greatest) & (value > 0), name) for name, value in surprises.items()))

@@ -81,3 +81,9 @@ def refile(trusted: DataFrame) -> DataFrame:
 def is_refiled() -> Column:
     """Whether a trip's ``verdict`` moves it to another month."""
     return F.col("verdict").isin("late", "early")
+
+
+def imbalance(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that two tables don't hold equally often, with the ``balance``: how many more times ``left`` does."""
+    signed = left.withColumn("balance", F.lit(1)).unionByName(right.withColumn("balance", F.lit(-1)))
+    return signed.groupBy(*left.columns).agg(F.sum("balance").alias("balance")).where(F.col("balance") != 0)

@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.graph import both_ways, connected_components, relabel
-from triplake.workspace import materialize, measured, scratch_folder
+from triplake.workspace import materialize, measured, temporary_results
 
-# A level ends after this many passes in a row that add less than _MIN_GAIN to the modularity.
-_PATIENCE = 2
-_MIN_GAIN = 0.002
 
-
-def find_communities(edges: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+def find_communities(
+    edges: DataFrame, baseline: DataFrame | None = None, min_gain: float = 0.002, patience: int = 2
+) -> DataFrame:
     """Give each ``node`` of the edges (``src``, ``dst``, whole ``weight``) a ``community``: the least node in it.
 
-    Nodes move to the neighbouring community that raises the modularity most, communities become nodes, and so on
-    until that gains nothing. Each community is connected, and the modularity is at least 0 and at least that of
-    ``baseline``, a known grouping of all nodes. The same edges always give the same communities.
+    Nodes move to the neighbouring community that raises the modularity most, until ``patience`` passes in a row have
+    added less than ``min_gain`` to it. Then communities become nodes, and so on until a whole level adds less than
+    that. Each community is connected, and the modularity is at least 0 and at least that of ``baseline``, a known
+    grouping of all nodes. The same edges always give the same communities.
     """
-    with scratch_folder(edges.sparkSession) as folder:
-        arcs, total = measured(both_ways(edges.select("src", "dst", "weight")), F.sum("weight"), folder)
+    if min_gain <= 0 or patience < 1:
+        raise ValueError("min_gain and patience must be positive")
+    with temporary_results(edges.sparkSession) as keep:
+        arcs, total = measured(both_ways(edges.select("src", "dst", "weight")), F.sum("weight"))
         nodes = arcs.select(F.col("src").alias("node")).distinct()
         groupings = [(0.0, nodes.withColumn("community", F.lit(0)))]
         if total:
-            groupings.append(_louvain(arcs, total, folder))
+            groupings.append(_louvain(arcs, total, min_gain, patience))
         if total and baseline is not None:
             groupings.append((modularity(arcs, baseline, total), nodes.join(baseline, "node")))
         _, best = max(groupings, key=lambda grouping: grouping[0])
         parts = _connected_parts(arcs, best)
-    names = parts.groupBy("component").agg(F.min("node").alias("community"))
-    return parts.join(names, "component").select("node", "community")
+        names = parts.groupBy("component").agg(F.min("node").alias("community"))
+        return keep(parts.join(names, "component").select("node", "community"))
 
 
 def modularity(arcs: DataFrame, labels: DataFrame, total: int) -> float:
@@ -51,33 +52,33 @@ def _connected_parts(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     return connected_components(inside.union(labels.select("node", "node")).toDF("src", "dst"))
 
 
-def _louvain(arcs: DataFrame, total: int, folder: str) -> tuple[float, DataFrame]:
+def _louvain(arcs: DataFrame, total: int, min_gain: float, patience: int) -> tuple[float, DataFrame]:
     """The modularity and the grouping after the last level that gained anything."""
-    score, labels = _move_nodes(arcs, total, folder)
+    score, labels = _move_nodes(arcs, total, min_gain, patience)
     moved = labels
     while True:
         merged = relabel(arcs, moved, "community").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        arcs = materialize(merged, folder)
-        new_score, moved = _move_nodes(arcs, total, folder)
-        if new_score < score + _MIN_GAIN:
+        arcs = materialize(merged)
+        new_score, moved = _move_nodes(arcs, total, min_gain, patience)
+        if new_score < score + min_gain:
             return score, labels
         upper = moved.toDF("community", "upper")
         score, labels = new_score, labels.join(upper, "community").select("node", F.col("upper").alias("community"))
 
 
-def _move_nodes(arcs: DataFrame, total: int, folder: str) -> tuple[float, DataFrame]:
+def _move_nodes(arcs: DataFrame, total: int, min_gain: float, patience: int) -> tuple[float, DataFrame]:
     """One level: start from single nodes, and return the best grouping met with its modularity."""
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("community", F.col("node")), folder)
+    labels = materialize(degrees.withColumn("community", F.col("node")))
     best_score, best_labels, idle_passes = float("-inf"), labels, 0
     for salt in count():
         figures = F.struct(F.sum("term"), F.count_if("could_gain"))
-        moved, (score, n_restless) = measured(_one_pass(arcs, labels, total, salt), figures, folder)
+        moved, (score, n_restless) = measured(_one_pass(arcs, labels, total, salt), figures)
         score = round(score, 9)
-        idle_passes = idle_passes + 1 if score < best_score + _MIN_GAIN else 0
+        idle_passes = idle_passes + 1 if score < best_score + min_gain else 0
         if score > best_score:
             best_score, best_labels = score, labels
-        if not n_restless or idle_passes == _PATIENCE:
+        if not n_restless or idle_passes == patience:
             break
         labels = moved.select("node", "degree", "community")
     return best_score, best_labels.select("node", "community")

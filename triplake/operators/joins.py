@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from triplake.functions.values import quoted
+from triplake.functions.values import fingerprint, quoted
 from triplake.workspace import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastMaxBytes"
@@ -21,6 +21,8 @@ _FIELD_BYTES = 8
 _SALT = "join_salt"
 _PIECES_PER_TASK = 4
 _BUCKETS_PER_PIECE = 16
+_STREAM_PIECES = 8
+_SIEVE_WORD_BYTES = 64
 
 
 def is_small(rows: DataFrame, max_bytes: float = math.inf) -> bool:
@@ -28,7 +30,7 @@ def is_small(rows: DataFrame, max_bytes: float = math.inf) -> bool:
 
     Measuring runs the rows' plan once, so give it a stored table or something cheap.
     """
-    limit = min(max_bytes, int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))))
+    limit = min(max_bytes, _broadcast_limit(rows))
     fixed = f"{_ROW_OVERHEAD + _FIELD_BYTES * len(rows.columns)}L"
     variable = [size for field in rows.schema for size in _variable_bytes(quoted(field.name), field.dataType)]
     return (rows.selectExpr(f"sum({' + '.join([fixed, *variable])})").collect()[0][0] or 0) <= limit
@@ -48,14 +50,15 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
-    max_bytes: float = math.inf,
+    small: bool | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on equal keys, any one of which may hold a large part of the ``rows``.
 
-    A small ``side`` is broadcast, and the rows aren't shuffled. With a larger one, crowded keys are salted.
+    A small ``side`` is broadcast, and the rows aren't shuffled. With a larger one, crowded keys are salted. A caller
+    that joins one side several times can measure it once, and pass what ``is_small`` said as ``small``.
     """
     keys, helpers = list(keys), []
-    if is_small(side, max_bytes):
+    if is_small(side) if small is None else small:
         side = F.broadcast(side)
     else:
         salt = _unused_name(_SALT, [*rows.columns, *side.columns])
@@ -68,6 +71,27 @@ def lookup(
     return rows.join(side.withColumnsRenamed(others), same, how).drop(*helpers, *others.values())
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The rows whose keys a ``wanted`` row has too, and a few others, without shuffling them. Null equals null.
+
+    The wanted keys go into a blocked Bloom filter, a table of 64-bit words that never exceeds the broadcast limit. So
+    any number of keys is safe, though from about ten million on ever more other rows get through.
+    """
+    n_words = _broadcast_limit(rows) // _SIEVE_WORD_BYTES
+    if not n_words:
+        return rows
+    hashed, word, bits = (_unused_name(f"sieve_{part}", rows.columns) for part in ("hash", "word", "bits"))
+    own_word = F.pmod(hashed, F.lit(n_words))
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56)))
+    words = wanted.select(fingerprint(*keys).alias(hashed)).groupBy(own_word).agg(F.bit_or(own_bits)).toDF(word, bits)
+    passes = (own_word == F.col(word)) & (own_bits.bitwiseAND(F.col(bits)) == own_bits)
+    return rows.withColumn(hashed, fingerprint(*keys)).join(F.broadcast(words), passes, "left_semi").drop(hashed)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _unused_name(name: str, columns: Sequence[str]) -> str:
     while name in map(str.lower, columns):
         name += "_"
@@ -78,8 +102,20 @@ def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: str) ->
     """Cut each crowded bucket of keys into pieces, and repeat the side's rows of just those buckets for every piece.
 
     Rows are counted because adaptive execution goes by compressed bytes, and so overlooks many copies of one row. The
-    salt is the number of a row's input partition, which a retried task reproduces.
+    salt is the number of a row's input partition, which a retried task reproduces. A stream can't be counted ahead, so
+    all its keys are cut into a few pieces.
     """
+    pieces = F.lit(_STREAM_PIECES) if rows.isStreaming else _pieces(rows, keys)
+    if pieces is None:
+        return rows.withColumn(salt, F.lit(0)), side.withColumn(salt, F.lit(0))
+    return (
+        rows.withColumn(salt, F.pmod(F.spark_partition_id(), pieces)),
+        side.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces a key's bucket must be cut, or None if no bucket is crowded."""
     tasks = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
     in_like_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     bucket = F.pmod(F.xxhash64(*in_like_types), _BUCKETS_PER_PIECE * tasks)
@@ -87,13 +123,9 @@ def _salted(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: str) ->
     fair_share = sum(sizes.values()) / tasks
     crowded = {number: math.ceil(size / fair_share) for number, size in sizes.items() if size > fair_share}
     if not crowded:
-        return rows.withColumn(salt, F.lit(0)), side.withColumn(salt, F.lit(0))
+        return None
     by_bucket = F.map_from_arrays(F.lit(list(crowded)).cast("array<bigint>"), F.lit(list(crowded.values())))
-    pieces = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
-    return (
-        rows.withColumn(salt, F.pmod(F.spark_partition_id(), pieces)),
-        side.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+    return F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
 
 
 def _variable_bytes(value: str, kind: DataType) -> list[str]:

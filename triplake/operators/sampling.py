@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.values import fingerprint
-from triplake.operators.joins import lookup
-from triplake.workspace import materialize, shuffle_width
+from triplake.operators.joins import lookup, sieve
+from triplake.workspace import materialize, shuffle_width, temporary_results
 
+_IDENTITY = ("high_hash", "low_hash")
 _COPIES_PER_TASK = 100_000
 _ROWS_PER_BAND = 100_000
 # How many standard deviations beyond its quota the first search for a stratum's lowest tickets reaches.
@@ -23,13 +24,22 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100,
     Each row gets a ticket by hashing its values, its number among equal rows and the seed, and the lowest tickets
     win. So the draw depends on neither row order nor partitioning, and a retried task repeats it. Only the tickets
     below a bound are ranked; should a stratum have too few of them, the bound is raised and the result is the same.
+    A 128-bit hash stands in for a row's values until the draw is over, so only the winners are shuffled whole.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
     # The columns go by position meanwhile, so that none can clash with a working column.
-    names = rows.columns
-    rows = rows.toDF(*(f"value_{position}" for position in range(len(names))))
-    strata = [rows.columns[names.index(name)] for name in strata]
+    names, values = rows.columns, [f"value_{position}" for position in range(len(rows.columns))]
+    strata = [values[names.index(name)] for name in strata]
+    rows = rows.toDF(*values).withColumns({half: fingerprint(F.lit(half), *map(F.col, values)) for half in _IDENTITY})
+    with temporary_results(rows.sparkSession) as keep:
+        drawn = materialize(_draw(rows.select(*strata, *_IDENTITY), strata, one_in, seed))
+        winners = materialize(sieve(rows, drawn, [F.col(half) for half in _IDENTITY]).distinct())
+        return keep(lookup(drawn, winners, _IDENTITY).select(*values, "weight")).toDF(*names, "weight")
+
+
+def _draw(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """The identity and ``weight`` of each drawn row."""
     quota = F.ceil(F.count("*") / one_in).alias("quota")
     sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"), quota))
     tickets = lookup(_with_tickets(rows, seed), sizes, strata, match_nulls=True)
@@ -41,8 +51,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100,
         if filled.count() == sizes.count():
             break
         margin = 2 * margin + 1
-    weight = F.col("stratum_rows") / F.col("quota")
-    return _lowest_tickets(low, strata).select(*rows.columns, weight).toDF(*names, "weight")
+    return _lowest_tickets(low, strata).select(*_IDENTITY, (F.col("stratum_rows") / F.col("quota")).alias("weight"))
 
 
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:

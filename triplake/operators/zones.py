@@ -5,30 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import broadcast_if_small
+from triplake.functions.values import quoted
+from triplake.operators.joins import is_small, lookup
 from triplake.schemas import ZONE_TYPES
 
+_LABELS = ("borough", "zone", "service_zone")
 
-def zone_dimension(zones: DataFrame) -> DataFrame:
-    """The four zone columns in their declared types, marked for broadcast if their measured size allows."""
-    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in ZONE_TYPES.items())
-    return broadcast_if_small(zones.selectExpr(*typed))
 
+def typed_zones(zones: DataFrame) -> DataFrame:
+    """The four zone columns in their declared types."""
+    return zones.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in ZONE_TYPES.items()))
 
-def attach_zone(trips: DataFrame, zones: DataFrame, location: str, role: str) -> DataFrame:
+
+def attach_zone(trips: DataFrame, zones: DataFrame, location: str, role: str, small: bool | None = None) -> DataFrame:
     """Add ``<role>_neighborhood``, ``<role>_zone`` and ``<role>_service_zone`` for the id in column ``location``.
 
-    This is an inner join: a null or unlisted id drops the trip, and an id listed twice doubles it.
+    This is an inner ``lookup``: a null or unlisted id drops the trip, and an id listed twice doubles it.
     """
-    key = f"{role}_locationid"
-    labels = zones.select(*ZONE_TYPES).toDF(key, f"{role}_neighborhood", f"{role}_zone", f"{role}_service_zone")
-    return trips.join(labels, F.col(location) == F.col(key)).drop(key)
+    names = (f"{role}_neighborhood", f"{role}_zone", f"{role}_service_zone")
+    labelled = lookup(trips, zones.selectExpr(*ZONE_TYPES).toDF(location, *names), [location], small=small)
+    return labelled.selectExpr(*map(quoted, (*trips.columns, *names)))
 
 
 def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the pickup and the dropoff labels. One broadcast serves both, so the trips aren't shuffled."""
-    zones = zone_dimension(zones)
-    return attach_zone(attach_zone(trips, zones, "pulocationid", "pickup"), zones, "dolocationid", "dropoff")
+    """Add the pickup and the dropoff labels. One broadcast of a small list serves both, and no trip is shuffled."""
+    zones = typed_zones(zones)
+    small = is_small(zones)
+    started = attach_zone(trips, zones, "pulocationid", "pickup", small)
+    return attach_zone(started, zones, "dolocationid", "dropoff", small)
+
+
+def tidy_zones(zones: DataFrame) -> DataFrame:
+    """A list that multiplies no trip: labels without outer spaces, and per id the least of its rows, nulls last."""
+    trimmed = typed_zones(zones).withColumns({label: F.trim(label) for label in _LABELS})
+    order = F.struct(*(part for label in _LABELS for part in (F.col(label).isNull(), F.col(label))))
+    least = trimmed.groupBy("locationid").agg(F.min_by(F.struct(*_LABELS), order).alias("labels"))
+    return least.select("locationid", "labels.*")
 
 
 def zone_summary(zones: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.lake import Layer
-from triplake.operators.changes import latest_revisions, select_revisions
+from triplake.operators.changes import imbalance, latest_revisions, select_revisions
 from triplake.operators.conform import trusted_trips
 from triplake.operators.marts import MARTS, build_marts, select_month
 from triplake.schemas import ALL_MONTHS, MONTH
 from triplake.sources.tables import APPEND, REPLACE, Table, check_mode
-from triplake.workspace import concurrently
+from triplake.workspace import concurrently, temporary_results
 
 
 def deliver(
@@ -42,13 +42,14 @@ def publish_marts(
     In ``replace`` mode a month among those that no longer yields rows loses its old ones.
     """
     check_mode(mode)
-    built = build_marts(trusted, marts)
 
     def publish(name: str) -> None:
         table = target.table(name)
         table.save(built[name], mode, table.partitions() if months is None else months)
 
-    concurrently(target.spark, publish, built)
+    with temporary_results(target.spark):
+        built = build_marts(trusted, marts)
+        concurrently(target.spark, publish, built)
 
 
 def refresh_reissued(reissues: DataFrame, zones: DataFrame, target: Layer) -> list[str]:
@@ -74,11 +75,7 @@ def stale_months(trusted: DataFrame, target: Layer) -> DataFrame:
         table, balance = target.table(name), F.col("balance")
         stored = table.read() if table.exists() else rebuilt.where(F.lit(False))
         return (
-            stored.withColumn("balance", F.lit(1))
-            .unionByName(rebuilt.withColumn("balance", F.lit(-1)))
-            .groupBy(*rebuilt.columns)
-            .agg(F.sum(balance).alias("balance"))
-            .where(balance != 0)
+            imbalance(stored, rebuilt)
             .groupBy(F.lit(name).alias("mart"), MONTH)
             .agg(
                 F.sum(F.greatest(-balance, F.lit(0))).alias("n_missing"),

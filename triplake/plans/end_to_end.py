@@ -9,35 +9,38 @@ from triplake.lake import Lake
 from triplake.operators.conform import to_trusted
 from triplake.operators.links import period_links, published_month
 from triplake.plans.delivery import publish_marts
+from triplake.plans.problems import ProblemLog
 from triplake.plans.sync import manifest_table, sync_urls
 from triplake.schemas import MONTH, YELLOW, YELLOW_FIELDS
-from triplake.sources.parquet_files import inspect_files, missing_columns, read_landed
+from triplake.sources.parquet_files import inspect_files, missing_columns, scan_landed
 from triplake.sources.tables import REPLACE
 from triplake.sources.web import Site
-from triplake.workspace import materialize, warn_about
+from triplake.workspace import materialize, temporary_results
 
 
 def build_year(lake: Lake, pages: DataFrame, site: Site, zones: DataFrame, year: str) -> DataFrame:
     """Land all yellow files that the pages list for a year, and rebuild their months in the trusted table and marts.
 
     A rerun fetches only what is new and doubles nothing. Returns each ``url`` that was left out, with its
-    ``problem``: it couldn't be fetched, isn't readable or lacks a column.
+    ``problem``: it couldn't be fetched, isn't readable or lacks a column. The raw layer's table of problems gets the
+    same list.
     """
     lake.create()
-    urls = materialize(period_links(pages, YELLOW, year).select("url").distinct())
-    unfetched = sync_urls(urls, site, lake.raw)
-
-    landed = manifest_table(lake.raw).read().join(urls, "url", "left_semi").select("url", "object_key")
-    absent = missing_columns(YELLOW_FIELDS)
-    lacking = F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
-    inspected = inspect_files(landed, lake.raw.root).withColumn("problem", F.coalesce("problem", lacking))
-    files = materialize(inspected.drop("columns").withColumn(MONTH, published_month("url")))
-    unusable = files.where(F.col("problem").isNotNull()).select("url", "problem")
-    warn_about(unusable, "some landed files were not loaded")
-
-    trusted = lake.trusted.table(YELLOW)
-    trips = read_landed(files.where(F.col("problem").isNull()), lake.raw.root, YELLOW_FIELDS, keep=[MONTH])
-    trusted.replace(to_trusted(trips, zones))
+    problem_log = ProblemLog(lake.raw)
+    with temporary_results(pages.sparkSession):
+        urls = materialize(period_links(pages, YELLOW, year).select("url").distinct())
+        sync_urls(urls, site, lake.raw, problem_log)
+
+        landed = manifest_table(lake.raw).read().join(urls, "url", "left_semi").select("url", "object_key")
+        absent = missing_columns(YELLOW_FIELDS)
+        lacking = F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
+        inspected = inspect_files(landed, lake.raw.root).withColumn("problem", F.coalesce("problem", lacking))
+        files = materialize(inspected.withColumn(MONTH, published_month("url")))
+        problem_log.record("load", files.where(F.col("problem").isNotNull()).withColumnRenamed("url", "subject"))
+
+        trusted = lake.trusted.table(YELLOW)
+        trips = scan_landed(files.where(F.col("problem").isNull()), lake.raw.root, YELLOW_FIELDS, keep=[MONTH])
+        trusted.replace(to_trusted(trips, zones))
     months = [month for month in trusted.partitions() if month.startswith(f"{year}-")]
     publish_marts(trusted.read(months), lake.analytics, mode=REPLACE, months=months)
-    return unusable.unionByName(unfetched.withColumn("problem", F.lit("not fetched")))
+    return problem_log.read().select(F.col("subject").alias("url"), "problem")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from triplake.operators.joins import lookup
 from triplake.operators.quality import FAILED_RULES, RuleSet, mark_failures
 from triplake.schemas import SOURCE_MONTH, TRIP_IDENTITY
 from triplake.sources.tables import Table
-from triplake.workspace import concurrently, materialize
+from triplake.workspace import concurrently
 
 
 def quarantine(trusted: DataFrame, ruleset: RuleSet, clean: Table, rejected: Table, months: Iterable[str] = ()) -> None:
@@ -28,19 +29,31 @@ def quarantine(trusted: DataFrame, ruleset: RuleSet, clean: Table, rejected: Tab
     concurrently(trusted.sparkSession, lambda table: table.replace(shares[table], months), shares)
 
 
-def deduplicate(table: Table, months: Iterable[str] | None = None) -> DataFrame:
+def deduplicate(table: Table, months: Iterable[str] | None = None, rows_per_file: int = 5_000_000) -> DataFrame:
     """Keep one of each set of equal rows, and merge each month's small files, in some months or all.
 
-    Returns per month ``n_before``, ``n_after`` and the ``max_copies`` of any one row. A stop loses no row.
+    Returns per month ``n_before``, ``n_after`` and the ``max_copies`` of any one row. A stop loses no row. Each month
+    is a job of its own, so that the one shuffle that brings equal rows together also lays them out in large files.
     """
     table.finish_rewrites()
-    months = None if months is None else list(months)
+    months, month = None if months is None else list(months), F.col(table.partition_by)
     stored = table.read(months)
-    with table.rewriting(stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies"))) as distinct:
-        copies = distinct.groupBy(table.partition_by)
-        before = materialize(copies.agg(F.sum("_copies").alias("n_before"), F.max("_copies").alias("max_copies")))
-    after = table.read(months).groupBy(table.partition_by).agg(F.count("*").alias("n_after"))
-    return before.join(after, table.partition_by).select(table.partition_by, "n_before", "n_after", "max_copies")
+    sizes = dict(stored.groupBy(month).count().collect())
+    counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies"))
+    with table.rewriting() as stage:
+
+        def compact(value: str | None) -> tuple[str | None, int, int]:
+            distinct = counted.where(month.eqNullSafe(value)).coalesce(math.ceil(sizes[value] / rows_per_file)).persist()
+            try:
+                stage(distinct.drop("_copies"))
+                return value, sizes[value], distinct.agg(F.max("_copies")).first()[0]
+            finally:
+                distinct.unpersist()
+
+        figures = concurrently(table.spark, compact, sizes)
+    before = table.spark.createDataFrame(figures, f"{table.partition_by} string, n_before bigint, max_copies bigint")
+    after = table.read(months).groupBy(month).agg(F.count("*").alias("n_after"))
+    return before.join(after, table.partition_by).select(month, "n_before", "n_after", "max_copies")
 
 
 def refile_trips(trusted: DataFrame, target: Table) -> None:

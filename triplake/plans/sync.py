@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from triplake.functions import text
 from triplake.lake import Layer
-from triplake.operators.joins import broadcast_if_small
+from triplake.operators.joins import lookup
 from triplake.operators.links import data_urls, extract_links, file_links, first_link, page_urls, url_key
+from triplake.plans.problems import ProblemLog
 from triplake.sources.parquet_files import inspect_files
 from triplake.sources.tables import Table
 from triplake.sources.web import Site, is_served
-from triplake.workspace import materialize, warn_about
+from triplake.workspace import materialize, new_folder, temporary_results
 
 MANIFEST = "landed_urls"
 BY_URL = "by_url"
@@ -23,30 +24,33 @@ def manifest_table(raw: Layer) -> Table:
     return raw.table(MANIFEST, partition_by=None)
 
 
-def sync_urls(links: DataFrame, site: Site, raw: Layer) -> DataFrame:
+def sync_urls(links: DataFrame, site: Site, raw: Layer, problem_log: ProblemLog | None = None) -> DataFrame:
     """Land each ``url`` that the manifest doesn't have yet under a key of its own, and return those that failed.
 
     Landed files are neither fetched nor written again, and never removed. A URL enters the manifest only after its
-    file is whole, so one that failed or was cut short by a stop is simply tried by the next run.
+    file is whole, so one that failed or was cut short by a stop is simply tried by the next run. Failures are recorded
+    in the raw layer's table of problems, as a run of their own unless a ``problem_log`` is given.
     """
     manifest = manifest_table(raw)
     due = links.select("url").distinct()
     if manifest.exists():
         due = due.join(manifest.read(), "url", "left_anti")
-    due = materialize(due.withColumn("object_key", url_key(BY_URL)))
-    landed = site.download(due, raw.root).where(F.col("error").isNull()).select("url", "object_key", "n_bytes", "md5")
-    manifest.append(landed)
-    failed = due.select("url").join(landed, "url", "left_anti")
-    warn_about(failed, "some files could not be fetched")
-    return failed
+    with temporary_results(raw.spark) as keep:
+        due = materialize(due.withColumn("object_key", url_key(BY_URL)))
+        receipts = site.download(due, raw.root)
+        manifest.append(receipts.where(F.col("error").isNull()).select("url", "object_key", "n_bytes", "md5"))
+        unanswered = site.probe(due.select("url").join(receipts, "url", "left_anti"))
+        failed = keep(unanswered.union(receipts.where(F.col("error").isNotNull()).select("url", "http_status", "error")))
+    (problem_log or ProblemLog(raw)).record("sync", failed.toDF("subject", "http_status", "problem"))
+    return failed.select("url")
 
 
 def listings(pages: DataFrame) -> DataFrame:
     """Per ``page_url`` and data ``url``, its ``state``: ``new`` in the newest snapshot, ``kept`` or ``delisted``."""
     snapshot = F.struct("fetched_at", "page_id")
     newest = pages.groupBy("page_url").agg(F.max(snapshot)["page_id"].alias("page_id"))
-    newest = broadcast_if_small(newest.select("page_id", F.lit(True).alias("is_newest")))
-    marked = data_urls(pages, ["page_url", "page_id"]).join(newest, "page_id", "left")
+    newest = newest.select("page_id", F.lit(True).alias("is_newest"))
+    marked = lookup(data_urls(pages, ["page_url", "page_id"]), newest, ["page_id"], "left")
     in_newest, in_older = F.bool_or(F.col("is_newest").isNotNull()), F.bool_or(F.col("is_newest").isNull())
     state = F.when(~in_older, "new").when(~in_newest, "delisted").otherwise("kept")
     return marked.groupBy("page_url", "url").agg(state.alias("state"))
@@ -55,7 +59,7 @@ def listings(pages: DataFrame) -> DataFrame:
 def fetch_report(pages: DataFrame, site: Site) -> DataFrame:
     """Fetch each distinct absolute link once, and report it as ``ok``, ``http_error`` or ``unreachable``."""
     links = page_urls(pages, keep=()).where(F.col("url").rlike("^https?://"))
-    answers = site.probe(links.groupBy("url").agg(F.count("*").alias("n_pages")), digest=True)
+    answers = site.probe(materialize(links.groupBy("url").agg(F.count("*").alias("n_pages"))), ["n_bytes", "md5"])
     outcome = F.when(is_served(), "ok").when(F.col("http_status").isNull(), "unreachable").otherwise("http_error")
     return answers.select("url", "n_pages", outcome.alias("outcome"), "http_status", "n_bytes", "md5")
 
@@ -63,11 +67,14 @@ def fetch_report(pages: DataFrame, site: Site) -> DataFrame:
 def trial_downloads(pages: DataFrame, site: Site, raw_root: str, trip_type: str) -> DataFrame:
     """Try out each page: download its first file of a dataset, and read that back to count its rows."""
     firsts = materialize(first_link(file_links(extract_links(pages), contains=trip_type)))
-    answers = materialize(site.probe(firsts.select(F.col("href").alias("url")).distinct()).drop("n_bytes"))
-    manifest = answers.where(F.col("http_status") == 200).select("url", url_key(BY_URL).alias("object_key"))
-    landed = site.download(manifest, raw_root).where(F.col("error").isNull()).select("url", "object_key")
-    results = materialize(answers.join(inspect_files(landed, raw_root).drop("columns"), "url", "left"))
-    return firsts.join(results.withColumnRenamed("url", "href"), "href").select(
+    urls = firsts.select(F.col("href").alias("url")).distinct()
+    with temporary_results(pages.sparkSession) as keep:
+        site = site.snapshot(urls, new_folder(pages.sparkSession, "answers"))
+        answers = materialize(site.probe(urls))
+        manifest = answers.where(F.col("http_status") == 200).select("url", url_key(BY_URL).alias("object_key"))
+        landed = site.download(manifest, raw_root).where(F.col("error").isNull()).select("url", "object_key")
+        results = keep(answers.join(inspect_files(landed, raw_root).drop("columns"), "url", "left"))
+    return lookup(firsts, results.withColumnRenamed("url", "href"), ["href"]).select(
         "page_id",
         "href",
         text.file_name("href").alias("file_name"),

@@ -90,7 +90,7 @@ def mean_sql(amount: str) -> str:
     return f"(({millionths} + 5000 * count(*)) // (10000 * count(*)) / 100e0)"
 
 
-def trusted_sql(trips: str = "yellow_trips", time_prefix: str = "tpep") -> str:
+def trusted_sql(trips: str = "yellow_trips", time_prefix: str = "tpep", zones: str = "zone_lookup") -> str:
     """SQL for the trusted rows of a relation of raw trips."""
     return f"""
     SELECT vendorid, {time_prefix}_pickup_datetime AS pickup_datetime,
@@ -102,8 +102,8 @@ def trusted_sql(trips: str = "yellow_trips", time_prefix: str = "tpep") -> str:
            TRY_CAST(trunc(CAST(payment_type AS DOUBLE)) AS INTEGER) AS payment_type,
            {", ".join(MONEY_COLUMNS)}, source_month AS partition_dt
     FROM {trips}
-    JOIN zone_lookup origin ON origin.locationid = pulocationid
-    JOIN zone_lookup destination ON destination.locationid = dolocationid
+    JOIN {zones} origin ON origin.locationid = pulocationid
+    JOIN {zones} destination ON destination.locationid = dolocationid
     """
 
 

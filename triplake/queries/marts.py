@@ -10,7 +10,9 @@ from triplake.lake import Lake, Layer
 from triplake.operators.changes import current_trips
 from triplake.operators.conform import trusted_trips
 from triplake.operators.marts import COST, MARTS, PEAK_TIME, PEAK_ZONES, SUMMED_CHARGES, select_month
+from triplake.operators.zones import tidy_zones
 from triplake.plans.delivery import deliver, publish_marts, refresh_reissued, stale_months
+from triplake.plans.restate import restate_zones
 from triplake.queries.common import (
     CURRENT_TRIPS_SQL,
     PAID,
@@ -24,8 +26,9 @@ from triplake.queries.common import (
     yellow,
     zones,
 )
-from triplake.schemas import ALL_MONTHS, MONTH, PICKUP_LABELS
+from triplake.schemas import ALL_MONTHS, MONTH, PICKUP_LABELS, ZONE_LOOKUP
 from triplake.sources.inputs import read_input
+from triplake.workspace import materialize
 
 _CURRENT_TRUSTED_SQL = trusted_sql(f"({CURRENT_TRIPS_SQL})")
 
@@ -156,3 +159,36 @@ def _published(spark: SparkSession, data_dir: str, mart: str, month: str) -> Dat
     analytics = Lake.scratch(spark).analytics
     publish_marts(select_month(trusted(spark, data_dir), month), analytics, [mart])
     return analytics.table(mart).read()
+
+
+def zone_correction_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake, tidy its zone list, restate what that changes, and report each month before and after."""
+    lake = Lake.scratch(spark)
+    zone_table, table = lake.trusted.table(ZONE_LOOKUP, partition_by=None), stored_trusted(lake, data_dir)
+    zone_table.replace(zones(spark, data_dir))
+    deliver(table, lake.analytics)
+    before = materialize(table.read().groupBy(MONTH).agg(F.count("*").alias("n_before")))
+    months = restate_zones(yellow(spark, data_dir), tidy_zones(zone_table.read()), zone_table, table, lake.analytics)
+    zone_rows = lake.analytics.table(PEAK_ZONES).read().groupBy(MONTH).agg(F.count("*").alias("n_zone_rows"))
+    return (
+        before.join(table.read().groupBy(MONTH).agg(F.count("*").alias("n_after")), MONTH, "full")
+        .join(lake.analytics.table(COST).read(), MONTH, "left")
+        .join(zone_rows, MONTH, "left")
+        .withColumn("restated", F.col(MONTH).isin(months))
+        .select(MONTH, "restated", "n_before", "n_after", "sum_total_amount", "n_zone_rows")
+        .fillna(0, ["n_before", "n_after", "n_zone_rows"])
+    )
+
+
+ZONE_CORRECTION_RESTATE_SQL = f"""
+WITH tidy AS (
+    FROM (SELECT locationid, trim(COLUMNS('borough|zone'), ' ') FROM zone_lookup)
+    QUALIFY 1 = row_number() OVER (PARTITION BY locationid ORDER BY borough, zone, service_zone)
+), earlier AS ({TRUSTED_TRIPS_SQL}), later AS ({trusted_sql(zones="tidy")}),
+changed AS ((FROM earlier EXCEPT ALL FROM later) UNION ALL (FROM later EXCEPT ALL FROM earlier))
+SELECT partition_dt, partition_dt IN (SELECT partition_dt FROM changed) AS restated, n_before, count(*) AS n_after,
+       {total_sql(f"if({PAID}, total_amount, NULL)")} AS sum_total_amount,
+       count(DISTINCT [{", ".join(PICKUP_LABELS)}]) FILTER ({TIMED}) AS n_zone_rows
+FROM later JOIN (SELECT partition_dt, count(*) AS n_before FROM earlier GROUP BY ALL) USING (partition_dt)
+GROUP BY partition_dt, n_before
+"""

@@ -7,21 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake.lake import Lake
 from triplake.operators.quality import FAILED_RULES, evaluate, failures_by
 from triplake.plans.maintenance import quarantine
-from triplake.queries.common import TRUSTED_TRIPS_SQL, finite_sql, trusted
+from triplake.plans.quality_reports import QualityChecks
+from triplake.plans.trusted import apply_reissues
+from triplake.queries.common import (
+    CURRENT_TRIPS_SQL,
+    TRUSTED_TRIPS_SQL,
+    finite_sql,
+    stored_trusted,
+    trusted,
+    trusted_sql,
+    zones,
+)
 from triplake.rulesets import ANOMALIES, COMPLETENESS, HIGH_VOLUME
 from triplake.schemas import MONTH, YELLOW
 from triplake.sources.inputs import read_input
 
-CHECKED_TRIPS_SQL = f"""
-SELECT *,
-       coalesce(passenger_count <= 0, false) AS bad_passenger_count,
-       coalesce(total_amount <= 0, false) AS bad_total_amount,
-       coalesce(vendorid NOT IN (1, 2, 6, 7), true) AS bad_vendorid,
-       coalesce(rate_code_id NOT BETWEEN 1 AND 6 AND rate_code_id <> 99, true) AS bad_rate_code_id,
-       coalesce(payment_type NOT BETWEEN 0 AND 6, true) AS bad_payment_type,
-       bad_passenger_count OR bad_total_amount OR bad_vendorid OR bad_rate_code_id OR bad_payment_type AS bad
-FROM (SELECT * REPLACE ({finite_sql("total_amount")} AS total_amount) FROM ({TRUSTED_TRIPS_SQL}))
-"""
+_KEPT_COLUMNS = ("ruleset", "column_name", "n_checked", "n_failed", "pass_ratio", "passed")
+
+
+def _checked_sql(trusted_rows: str) -> str:
+    """SQL for trusted rows with a flag for each anomaly rule that they break."""
+    return f"""
+    SELECT *,
+           coalesce(passenger_count <= 0, false) AS bad_passenger_count,
+           coalesce(total_amount <= 0, false) AS bad_total_amount,
+           coalesce(vendorid NOT IN (1, 2, 6, 7), true) AS bad_vendorid,
+           coalesce(rate_code_id NOT BETWEEN 1 AND 6 AND rate_code_id <> 99, true) AS bad_rate_code_id,
+           coalesce(payment_type NOT BETWEEN 0 AND 6, true) AS bad_payment_type,
+           bad_passenger_count OR bad_total_amount OR bad_vendorid OR bad_rate_code_id OR bad_payment_type AS bad
+    FROM (SELECT * REPLACE ({finite_sql("total_amount")} AS total_amount) FROM ({trusted_rows}))
+    """
+
+
+CHECKED_TRIPS_SQL = _checked_sql(TRUSTED_TRIPS_SQL)
 
 
 def _report_sql(ruleset: str, rows: str, rules: list[tuple[str, str, str, str]]) -> str:
@@ -39,16 +57,25 @@ def _report_sql(ruleset: str, rows: str, rules: list[tuple[str, str, str, str]])
     """
 
 
+def _completeness_sql(trusted_rows: str) -> str:
+    rules = [("is_complete", rule.column, "true", f"{rule.column} IS NULL") for rule in COMPLETENESS.rules]
+    return _report_sql("completeness", trusted_rows, rules)
+
+
+def _anomalies_sql(trusted_rows: str) -> str:
+    rules = [
+        *(("greater_than", name, f"{name} IS NOT NULL", f"bad_{name}") for name in ("passenger_count", "total_amount")),
+        *(("is_in", name, "true", f"bad_{name}") for name in ("vendorid", "rate_code_id", "payment_type")),
+    ]
+    return _report_sql("anomalies", _checked_sql(trusted_rows), rules)
+
+
 def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on the twenty trusted columns that must have no nulls."""
     return evaluate(trusted(spark, data_dir), COMPLETENESS)
 
 
-QUALITY_COMPLETENESS_SQL = _report_sql(
-    "completeness",
-    TRUSTED_TRIPS_SQL,
-    [("is_complete", rule.column, "true", f"{rule.column} IS NULL") for rule in COMPLETENESS.rules],
-)
+QUALITY_COMPLETENESS_SQL = _completeness_sql(TRUSTED_TRIPS_SQL)
 
 
 def quality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +83,23 @@ def quality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(trusted(spark, data_dir), ANOMALIES)
 
 
-QUALITY_ANOMALIES_SQL = _report_sql(
-    "anomalies",
-    CHECKED_TRIPS_SQL,
-    [
-        *(("greater_than", name, f"{name} IS NOT NULL", f"bad_{name}") for name in ("passenger_count", "total_amount")),
-        *(("is_in", name, "true", f"bad_{name}") for name in ("vendorid", "rate_code_id", "payment_type")),
-    ],
+QUALITY_ANOMALIES_SQL = _anomalies_sql(TRUSTED_TRIPS_SQL)
+
+
+def trusted_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored trusted table after its load and again after the reissues, and read back both reports."""
+    lake = Lake.scratch(spark)
+    table, checks = stored_trusted(lake, data_dir), QualityChecks(lake, YELLOW)
+    checks.run()
+    apply_reissues(read_input(spark, data_dir, "yellow_reissues"), zones(spark, data_dir), table)
+    checks.run()
+    return checks.reports().select("run_no", *_KEPT_COLUMNS)
+
+
+TRUSTED_QUALITY_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, {', '.join(_KEPT_COLUMNS)} FROM ({report_sql(rows)})"
+    for run_no, rows in enumerate((TRUSTED_TRIPS_SQL, trusted_sql(f"({CURRENT_TRIPS_SQL})")), 1)
+    for report_sql in (_completeness_sql, _anomalies_sql)
 )
 
 

@@ -10,6 +10,7 @@ from triplake.queries.common import RAW_TIMED, pages, yellow, zones
 from triplake.queries.quality import CHECKED_TRIPS_SQL
 from triplake.schemas import MONTH, SOURCE_MONTH, YELLOW, YELLOW_RAW_TYPES
 from triplake.streaming import demand, loads
+from triplake.streaming.feed import LAST_BATCH
 from triplake.streaming.replay import replay_pages, replay_trips
 
 ACCEPTED_TRIPS_SQL = """
@@ -61,9 +62,9 @@ SELECT min(source_month) AS source_month, {", ".join(YELLOW_RAW_TYPES)} FROM yel
 
 def stream_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the trip files that arriving page snapshots list, and return the register."""
-    register = Lake.scratch(spark).raw.table("published_files", "bucket")
+    register = Lake.scratch(spark).raw.table("published_files", "part")
     replay_pages(pages(spark, data_dir), lambda feed: loads.keep_link_register(feed, register))
-    return register.read().drop(register.partition_by)
+    return loads.read_link_register(register)
 
 
 def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     counts, set_aside = lake.analytics.table("hourly_pickups"), lake.trusted.table("misdated_trips", SOURCE_MONTH)
     replay_trips(yellow(spark, data_dir), lambda feed: demand.count_hourly_pickups(feed, counts, set_aside))
-    return counts.read().drop(MONTH)
+    return counts.read().drop(MONTH, LAST_BATCH)
 
 
 STREAM_HOURLY_ZONE_COUNTS_SQL = f"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ REPLACE = "replace"
 MODES = (APPEND, REPLACE)
 
 _READY = "_READY"
+_CLEARED = "_CLEARED_"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -113,24 +116,31 @@ class Table:
         self._replace(rows, partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """``replace`` for rows that are derived from this table, in files of even size.
+        """``replace`` for rows that are derived from this table, in files of even size."""
+        with self.rewriting(partitions) as stage:
+            stage(rows.hint("rebalance", self.partition_by))
 
-        Parquet has no transactions, and these rows can't be computed again once the old files are gone. So they are
-        first saved beside the table. After a stop, the next write to the table publishes that copy.
+    @contextmanager
+    def rewriting(self, partitions: Iterable[str] = ()) -> Iterator[Callable[[DataFrame], None]]:
+        """Yield a function that stages rows as they are laid out, and at the end ``replace`` with all it has staged.
+
+        Parquet has no transactions, and such rows can't be computed again once the old files are gone. So they are
+        written beside the table, once, and their files are then moved in partition by partition. After a stop, the
+        next write to the table moves the rest.
         """
-        with self.rewriting(rows, partitions):
-            pass
 
-    @contextmanager
-    def rewriting(self, rows: DataFrame, partitions: Iterable[str] = ()) -> Iterator[DataFrame]:
-        """``rewrite`` that shows the saved copy before publishing it. Columns named ``_*`` aren't published."""
+        def stage(rows: DataFrame) -> None:
+            rows, types = self._arranged(rows), self.spark.table(self.catalog_name).dtypes
+            typed = rows if rows.dtypes == types else rows.select(*(rows[name].cast(kind) for name, kind in types))
+            typed.write.partitionBy(self.partition_by).parquet(f"{folder}/rows/{uuid4().hex}", compression="snappy")
+
         self.finish_rewrites()
         with storage.staging_folder(self.spark, self._rewrites) as folder:
-            rows.write.parquet(f"{folder}/rows")
-            saved = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-            yield saved
+            yield stage
+            for partition in partitions:
+                storage.make_folder(self.spark, f"{folder}/rows/none/{self.partition_by}={quote(partition, safe='')}")
             storage.touch(self.spark, f"{folder}/{_READY}")
-            self._publish(folder, saved, partitions)
+            self._publish(folder)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store the rows in place of all stored rows with the same partition and keys; null equals null."""
@@ -150,17 +160,33 @@ class Table:
         for name in storage.children(self.spark, self._rewrites):
             folder = f"{self._rewrites}/{name}"
             if storage.exists(self.spark, f"{folder}/{_READY}"):
-                self._publish(folder, self.spark.read.parquet(f"{folder}/rows"))
+                self._publish(folder)
 
     @property
     def _rewrites(self) -> str:
         return f"{self.root}/{self.database}/_rewrites/{self.name}"
 
-    def _publish(self, folder: str, saved: DataFrame, partitions: Iterable[str] = ()) -> None:
-        rows = saved.select(*(name for name in saved.columns if not name.startswith("_")))
-        self._replace(rows.hint("rebalance", self.partition_by), partitions)
+    def _publish(self, folder: str) -> None:
+        staged = defaultdict(list)
+        for part in storage.children(self.spark, f"{folder}/rows"):
+            for name in storage.children(self.spark, f"{folder}/rows/{part}"):
+                if name.startswith(f"{self.partition_by}="):
+                    staged[unquote(name.partition("=")[2])].append((f"{folder}/rows/{part}", name))
+        for number, partition in enumerate(sorted(staged)):
+            # The marker keeps a resumed run from clearing the files that it has already moved in.
+            if not storage.exists(self.spark, f"{folder}/{_CLEARED}{number}"):
+                self._empty(partition)
+                storage.touch(self.spark, f"{folder}/{_CLEARED}{number}")
+            for source, name in staged[partition]:
+                self._move_in(f"{source}/{name}", f"{self.path}/{name}", partition)
         storage.publish(self.spark, f"{folder}/{_READY}", f"{folder}/{_PUBLISHED}")
 
+    def _move_in(self, source: str, target: str, partition: str) -> None:
+        for name in storage.children(self.spark, source):
+            storage.publish(self.spark, f"{source}/{name}", f"{target}/{name}")
+        if storage.children(self.spark, target):
+            self._on_partition("ALTER TABLE {table} ADD IF NOT EXISTS {partition}", partition)
+
     def _create(self, schema: StructType) -> None:
         columns = StructType([field for field in schema if field.name != self.partition_by]).toNullable().toDDL()
         layout = ""
@@ -214,8 +240,10 @@ class Table:
         return {row.col_name: row.data_type for row in details}.get(heading, "")
 
     def _empty(self, partition: str) -> None:
-        target = f"PARTITION ({catalog.identifier(self.partition_by)} = :partition)"
-        nothing = ", ".join(["NULL"] * (len(self.read().columns) - 1))
-        value = {"partition": partition}
-        self.spark.sql(f"INSERT OVERWRITE {self.catalog_name} {target} SELECT {nothing} WHERE false", value)
-        self.spark.sql(f"ALTER TABLE {self.catalog_name} DROP IF EXISTS {target}", value)
+        nothing = ", ".join(["NULL"] * (len(self.spark.table(self.catalog_name).columns) - 1))
+        self._on_partition(f"INSERT OVERWRITE {{table}} {{partition}} SELECT {nothing} WHERE false", partition)
+        self._on_partition("ALTER TABLE {table} DROP IF EXISTS {partition}", partition)
+
+    def _on_partition(self, statement: str, value: str) -> None:
+        partition = f"PARTITION ({catalog.identifier(self.partition_by)} = :value)"
+        self.spark.sql(statement.format(table=self.catalog_name, partition=partition), {"value": value})

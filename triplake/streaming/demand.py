@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,6 @@ DAYS_BEFORE_MONTH = 3
 DAYS_AFTER_MONTH = 1
 
 _PICKUP = "tpep_pickup_datetime"
-# While months arrive in order, no accepted pickup is further than this behind the latest one.
-_WATERMARK = f"{DAYS_BEFORE_MONTH + 31 + DAYS_AFTER_MONTH} days"
 
 
 def is_accepted() -> Column:
@@ -29,39 +27,34 @@ def is_accepted() -> Column:
     return F.col(_PICKUP).cast("date").between(earliest, latest).eqNullSafe(True)
 
 
-def count_hourly_pickups(feed: Feed, counts: Table, set_aside: Table, in_order: bool = True) -> list[StreamingQuery]:
+def count_hourly_pickups(feed: Feed, counts: Table, set_aside: Table) -> list[StreamingQuery]:
     """Keep the timed pickups per location and clock hour in ``counts``, and put misdated trips into ``set_aside``.
 
-    An hour is stored as soon as it has a trip, and corrected by later batches. Pass ``in_order=False`` if months may
-    arrive in any order; the state of old hours is then kept for good.
+    An hour is stored as soon as it has a trip, and corrected by later batches. Months may arrive in any order.
     """
     timed = feed.read().where(is_timed(_PICKUP, "tpep_dropoff_datetime"))
-    hours = _by_location_and_window(timed, "1 hour", in_order).agg(F.count("*").alias("n_trips"))
     return [
-        feed.upsert_to(counts, _on_wall_clock(hours, "hour_start"), ["pulocationid", "hour_start"]),
+        feed.accumulate_to(counts, _in_slots(timed, "1 hour", "hour_start"), {"n_trips": F.sum}),
         feed.append_to(set_aside, feed.read().where(~is_accepted())),
     ]
 
 
 def track_busy_spells(
-    feed: Feed, slots: Table, spells: Table, gap_minutes: int = 15, min_trips: int = 3, in_order: bool = True
+    feed: Feed, slots: Table, spells: Table, gap_minutes: int = 15, min_trips: int = 3
 ) -> StreamingQuery:
     """Keep in ``spells`` each run of at least ``min_trips`` pickups at a location with no pause over the gap.
 
     Spark's session windows would send all of a location's trips to one task, and show a spell only once it is over.
     So the stream condenses pickups into ``slots`` as long as the gap, which can't hold a pause, and spells are strung
-    together from those. A location has 96 slots a day at most, however busy it is.
+    together from those. A location has 96 slots a day at most, however busy it is. Months may arrive in any order.
     """
     gap = timedelta(minutes=gap_minutes)
     located = feed.read().where(F.col("pulocationid").isNotNull())
-    condensed = _by_location_and_window(located, f"{gap_minutes} minutes", in_order).agg(
-        F.min(_PICKUP).alias("first_pickup"), F.max(_PICKUP).alias("last_pickup"), F.count("*").alias("n_trips")
-    )
-    condensed = _on_wall_clock(condensed, "slot_start")
-    spells.ensure(condensed.drop("slot_start").schema)
+    ends = (F.col(_PICKUP).alias(name) for name in ("first_pickup", "last_pickup"))
+    pickups = _in_slots(located, f"{gap_minutes} minutes", "slot_start", *ends)
+    spells.ensure(pickups.drop("slot_start").schema)
 
-    def store(changed: DataFrame) -> None:
-        slots.upsert(changed, ["pulocationid", "slot_start"])
+    def restring(changed: DataFrame) -> None:
         spells.finish_rewrites()
         # A spell that was too short to be stored began less than min_trips gaps before the earliest change.
         reach = changed.agg(F.min("slot_start")).first()[0] - min_trips * gap
@@ -73,7 +66,7 @@ def track_busy_spells(
         stale = [month for month in spells.partitions() if month >= _month(start)]
         spells.rewrite(rebuilt.withColumn(MONTH, clock.month_label(clock.month_number_of("first_pickup"))), stale)
 
-    return feed.apply_to(spells, condensed, store)
+    return feed.accumulate_to(slots, pickups, {"first_pickup": F.min, "last_pickup": F.max, "n_trips": F.sum}, restring)
 
 
 def string_together(slots: DataFrame, gap: timedelta) -> DataFrame:
@@ -93,18 +86,11 @@ def string_together(slots: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _by_location_and_window(trips: DataFrame, length: str, in_order: bool) -> GroupedData:
-    """Misdated trips are left out before the watermark, so that one dated years ahead can't move it."""
-    accepted = trips.where(is_accepted()).withColumn("event_time", clock.to_instant(F.col(_PICKUP)))
-    if in_order:
-        accepted = accepted.withWatermark("event_time", _WATERMARK)
-    return accepted.groupBy("pulocationid", F.window("event_time", length))
-
-
-def _on_wall_clock(windows: DataFrame, name: str) -> DataFrame:
-    """Replace the window by its wall-clock start, and add that start's month to partition by."""
-    started = windows.withColumn("window", clock.from_instant(F.col("window.start"))).withColumnRenamed("window", name)
-    return started.withColumn(MONTH, clock.month_label(clock.month_number_of(name)))
+def _in_slots(trips: DataFrame, length: str, name: str, *more: Column) -> DataFrame:
+    """Each accepted trip as one of ``n_trips``, with its location, the start of its slot and that start's month."""
+    slot, one = clock.slot_start(_PICKUP, length).alias(name), F.lit(1).cast("bigint").alias("n_trips")
+    slotted = trips.where(is_accepted()).select("pulocationid", slot, *more, one)
+    return slotted.withColumn(MONTH, clock.month_label(clock.month_number_of(name)))
 
 
 def _time(wall_clock: datetime) -> Column:

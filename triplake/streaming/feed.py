@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triplake.schemas import SOURCE_MONTH, YELLOW_RAW_TYPES, ddl
@@ -14,6 +16,10 @@ from triplake.workspace import scratch_folder
 
 TRIP_SCHEMA = ddl({SOURCE_MONTH: "string", **YELLOW_RAW_TYPES})
 PAGE_SCHEMA = "page_id bigint, page_url string, fetched_at timestamp_ntz, html string"
+LAST_BATCH = "last_batch"
+
+# By default Spark skips a file that is a week older than the newest one seen, but a moved file keeps its old time.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -32,8 +38,8 @@ class Feed:
     max_bytes_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        """The arriving rows as a stream."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        """The arriving rows as a stream. A file is read however old its modification time is."""
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.folder)
@@ -51,10 +57,7 @@ class Feed:
         """Hand each batch's new or changed rows to ``store``, which must do no harm if it gets a batch twice."""
 
         def on_batch(batch: DataFrame, _: int) -> None:
-            with scratch_folder(self.spark) as folder:
-                # A stateful batch must run once only, and in the stream's own session, which doesn't adapt plans.
-                batch.write.parquet(f"{folder}/batch")
-                changed = self.spark.read.schema(batch.schema).parquet(f"{folder}/batch")
+            with self._saved(batch) as changed:
                 if not changed.isEmpty():
                     store(changed)
 
@@ -65,22 +68,61 @@ class Feed:
         table.ensure(rows.schema)
         return self.apply_to(table, rows, lambda changed: table.upsert(changed, keys))
 
+    def accumulate_to(
+        self,
+        table: Table,
+        rows: DataFrame,
+        figures: Mapping[str, Callable[[str], Column]],
+        then: Callable[[DataFrame], None] | None = None,
+    ) -> StreamingQuery:
+        """Keep a table equal to an aggregate of a stream, with the table itself as the only state.
+
+        ``figures`` gives some columns an aggregate that can be applied to its own results, such as a sum or a minimum.
+        The other columns are the keys. A batch's aggregate is merged into the partitions that it touches and passed to
+        ``then``. So no watermark is needed to bound the state, and a row counts however late it comes. Stored rows name
+        their ``LAST_BATCH``, which keeps a replayed batch from counting twice.
+        """
+        keys = [name for name in rows.columns if name not in figures]
+
+        def merged(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in figures.items()))
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            name = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+            with self._saved(merged(batch)) as added:
+                touched = [row[0] for row in added.select(table.partition_by).distinct().collect()]
+                if not touched:
+                    return
+                table.finish_rewrites()
+                stored = table.read(touched)
+                if stored.where(F.col(LAST_BATCH) == name).isEmpty():
+                    table.rewrite(merged(added.unionByName(stored.drop(LAST_BATCH))).withColumn(LAST_BATCH, F.lit(name)))
+                if then is not None:
+                    then(added)
+
+        table.ensure(merged(rows).withColumn(LAST_BATCH, F.lit("")).schema)
+        return self.writer(table, rows).foreachBatch(on_batch).start()
+
     def writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer with this feed's trigger, and the checkpoint of the job that fills ``table``."""
         writer = rows.writeStream.option("checkpointLocation", f"{self.checkpoints}/{table.database}/{table.name}")
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
+    @contextmanager
+    def _saved(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """A batch's rows, computed once. They are read back outside the stream's session, which may not adapt plans."""
+        with scratch_folder(self.spark) as folder:
+            batch.write.parquet(f"{folder}/batch")
+            yield self.spark.read.schema(batch.schema).parquet(f"{folder}/batch")
+
 
 def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until a job's queries end. Raises if one fails, or has lost rows that came later than was promised."""
+    """Wait until a job's queries end. If one fails, stop the others and raise."""
     queries = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(10)]
-            states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
-            if any(state.numRowsDroppedByWatermark for state in states):
-                raise RuntimeError("files came out of month order and were not counted: rebuild with in_order=False")
     finally:
         for query in queries:
             query.stop()

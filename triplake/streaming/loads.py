@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions import clock
 from triplake.operators.conform import trusted_trips
+from triplake.operators.joins import sieve
 from triplake.operators.links import data_urls
 from triplake.operators.marts import summarized_trip_cost
 from triplake.operators.quality import RuleSet, failures_by
@@ -19,6 +20,8 @@ from triplake.sources.tables import Table
 from triplake.streaming.feed import Feed
 
 UNDATED = "undated"
+RECENT = "recent"
+COMPACTED = "compacted"
 
 # A month number below every real one, which stands for "stored by an earlier batch".
 _ALREADY_STORED = -1
@@ -54,11 +57,12 @@ def watch_quality(
     return feed.upsert_to(report, days, ["trip_date"])
 
 
-def keep_link_register(feed: Feed, register: Table, buckets: int = 8) -> StreamingQuery:
+def keep_link_register(feed: Feed, register: Table, compact_from: int = 1_000_000) -> StreamingQuery:
     """Keep a register of the data files that arriving page snapshots list, with when each was first and last seen.
 
-    The register is partitioned into ``buckets`` by page, and a batch rewrites only the buckets of its own pages.
-    Their number must stay the same for the life of the register.
+    A batch upserts its files by appending their new running totals, and ``read_link_register`` takes the latest of
+    each. Superseded rows go once the recent rows outnumber both ``compact_from`` and the compacted ones. So the work
+    of all batches together follows what they change, not the size of the register.
     """
     seen = (
         data_urls(feed.read(), ["page_url", "page_id", "fetched_at"])
@@ -69,9 +73,23 @@ def keep_link_register(feed: Feed, register: Table, buckets: int = 8) -> Streami
             F.max("fetched_at").alias("last_seen"),
             F.min(F.struct("fetched_at", "page_id"))["page_id"].alias("first_page_id"),
         )
-        .withColumn(register.partition_by, F.pmod(F.xxhash64("page_url"), F.lit(buckets)).cast("string"))
+        .withColumn(register.partition_by, F.lit(RECENT))
     )
-    return feed.upsert_to(register, seen, ["page_url", "url"])
+    register.ensure(seen.schema)
+
+    def store(changed: DataFrame) -> None:
+        register.append(changed)
+        n_recent = register.read([RECENT]).count()
+        if n_recent > compact_from and n_recent > register.read([COMPACTED]).count():
+            register.rewrite(read_link_register(register).withColumn(register.partition_by, F.lit(COMPACTED)), [RECENT])
+
+    return feed.apply_to(register, seen, store)
+
+
+def read_link_register(register: Table) -> DataFrame:
+    """One row per ``page_url`` and ``url`` of a register that ``keep_link_register`` fills."""
+    latest = F.max(F.struct("n_snapshots", "first_seen", "last_seen", "first_page_id")).alias("latest")
+    return register.read().groupBy("page_url", "url").agg(latest).select("page_url", "url", "latest.*")
 
 
 def keep_first_copies(feed: Feed, target: Table) -> StreamingQuery:
@@ -79,7 +97,8 @@ def keep_first_copies(feed: Feed, target: Table) -> StreamingQuery:
 
     A repeat may come any time later, so no watermark could bound a state store. Instead the table is its own memory.
     It is partitioned by pickup month, which all copies of a trip share, so a batch is checked against just the months
-    that it touches. That also makes a replayed batch add nothing.
+    that it touches, and of those only the rows that may equal one of its own are shuffled. A replayed batch adds
+    nothing.
     """
     pickup_month = F.coalesce(clock.month_label(clock.month_number_of("tpep_pickup_datetime")), F.lit(UNDATED))
     trips = feed.read().withColumn(target.partition_by, pickup_month)
@@ -88,9 +107,10 @@ def keep_first_copies(feed: Feed, target: Table) -> StreamingQuery:
     def append_unseen(batch: DataFrame, _: int) -> None:
         touched = [row[0] for row in batch.select(target.partition_by).distinct().collect()]
         table = replace(target, spark=batch.sparkSession)
+        known = sieve(table.read(touched), batch, [F.col(name) for name in YELLOW_RAW_TYPES])
         first_copies = (
             batch.select(*YELLOW_RAW_TYPES, clock.month_number(SOURCE_MONTH).alias("month"))
-            .union(table.read(touched).select(*YELLOW_RAW_TYPES, F.lit(_ALREADY_STORED)))
+            .union(known.select(*YELLOW_RAW_TYPES, F.lit(_ALREADY_STORED)))
             .groupBy(*YELLOW_RAW_TYPES)
             .agg(F.min("month").alias("month"))
             .where(F.col("month") != _ALREADY_STORED)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 import re
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from triplake.sources import storage
@@ -22,18 +21,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
-_LOGGED_EXAMPLES = 3
+# A local property of the Spark context: it holds for one thread, and for the threads that it starts.
+_TEMPORARY_ROOT = "triplake.temporaryRoot"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may go without one."""
+    """This application's part of the folder that ``spark.checkpoint.dir`` names, or that of ``temporary_results``.
+
+    Only a single-machine session may go without the setting. It then uses a folder that Spark removes when it stops.
+    """
     context = spark.sparkContext
+    if temporary := context.getLocalProperty(_TEMPORARY_ROOT):
+        return temporary
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
-        root = context.getCheckpointDir()
+        root = SparkFiles.getRootDirectory()
     return f"{storage.qualified(spark, root)}/triplake/{context.applicationId}"
 
 
@@ -47,6 +51,22 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return storage.staging_folder(spark, work_root(spark))
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Once the block has succeeded, remove all that it has put into the work folder, the results of its jobs too.
+
+    Yields a ``materialize`` for the rows that are to outlive the block.
+    """
+    context, outside = spark.sparkContext, work_root(spark)
+    enclosing = context.getLocalProperty(_TEMPORARY_ROOT)
+    with scratch_folder(spark) as folder:
+        context.setLocalProperty(_TEMPORARY_ROOT, folder)
+        try:
+            yield lambda rows: materialize(rows, outside)
+        finally:
+            context.setLocalProperty(_TEMPORARY_ROOT, enclosing)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared work folder, or in ``folder``, and return that table.
 
@@ -77,10 +97,3 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
-
-
-def warn_about(findings: DataFrame, subject: str) -> None:
-    """Log a warning with a few examples if there are findings. The caller keeps the full list."""
-    examples = findings.take(_LOGGED_EXAMPLES)
-    if examples:
-        log.warning("%s, for example: %s", subject, "; ".join(str(row.asDict()) for row in examples))
