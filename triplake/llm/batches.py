@@ -80,17 +80,17 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, count)
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+def row_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in blocks of so many, and a last one of fewer."""
-    pending = None
+    pending, room = [], block_rows
     for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        pending = arrived if pending is None else pa.concat_tables([pending, arrived])
-        while len(pending) >= block_rows:
-            yield pending.slice(0, block_rows)
-            pending = pending.slice(block_rows)
-    if pending:
-        yield pending
+        while len(batch) >= room:
+            yield pa.concat_batches([*pending, batch.slice(0, room)])
+            batch, pending, room = batch.slice(room), [], block_rows
+        pending.append(batch)
+        room -= len(batch)
+    if room < block_rows:
+        yield pa.concat_batches(pending)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
