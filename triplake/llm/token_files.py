@@ -9,6 +9,7 @@ unread. ``shards`` tells where each shard starts in the stream of all ids, and i
 from __future__ import annotations
 
 import json
+import re
 import string
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -28,7 +29,10 @@ from triplake.workspace import shuffle_width
 
 _IDS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS_SCHEMA = "shard int, shard_tokens bigint, shard_start bigint"
-_SEGMENTS_PER_CALL = 512
+_PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)")
+# A byte-level vocabulary writes each byte as its Latin-1 character, and the invisible ones as those from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 def write_token_files(
@@ -115,12 +119,14 @@ class TextEncoder:
         return self._by_segment.encode(texts, uncut=np.flatnonzero(with_added))
 
     def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[first : first + _SEGMENTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = packed_ids(encoding.ids)
-            bounds = (bounds_of(np.bincount(encoding.word_ids, minlength=len(some))) * 4).tolist()
-            yield from (packed[start:end] for start, end in zip(bounds, bounds[1:]))
+        """A plain word needs no splitting and goes straight to the tokenizer's model, which halves its cost."""
+        tokenize = self._tokenizer.model.tokenize
+        for segment in segments:
+            if plain := _PLAIN_WORD.fullmatch(segment):
+                spelled = [part.encode().decode("latin-1").translate(_BYTE_SYMBOLS) for part in plain.groups() if part]
+                yield packed_ids([token.id for part in spelled for token in tokenize(part)])
+            else:
+                yield packed_ids(self._tokenizer.encode(segment, add_special_tokens=False).ids)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
