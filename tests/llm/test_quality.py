@@ -13,7 +13,7 @@ from triplake.llm import quality
 from triplake.llm.quality import CHUNK_BYTES, CHUNK_STRIDE, FILTER_WIDTH, ByteConvNet, train_quality_model
 
 SIZES = (0, 3, CHUNK_BYTES, CHUNK_BYTES + 1, 500, 5000)
-TEXTS = ["".join(random.Random(size).choices("abcdefgh .!", k=size)) for size in SIZES]
+TEXTS = [*("".join(random.Random(size).choices("abcdefgh .!", k=size)) for size in SIZES), "over and " * 20]
 
 
 def prose(pick, size):
@@ -21,7 +21,15 @@ def prose(pick, size):
 
 
 def junk(pick, size):
-    return pick.choice(["$$$ ", " | ", "!! "]).join(prose(pick, size).split())
+    spoiled = pick.choice(["{0}$$$ ", "{0} | ", "{0}!! ", "{0} " * 20])
+    return "".join(map(spoiled.format, prose(pick, size).split()))
+
+
+def symbols(chunk):
+    def echoes(end):
+        return any(chunk[end - 8 : end] == chunk[end - 8 - back : end - back] for back in range(13, min(25, end - 7)))
+
+    return [257 if echoes(end) else byte for end, byte in enumerate(chunk, 1)] + [256] * (CHUNK_BYTES - len(chunk))
 
 
 @pytest.fixture
@@ -36,7 +44,7 @@ def test_the_probability_is_that_of_plain_loops_over_chunks_that_cover_the_text(
     for data in map(str.encode, TEXTS):
         last, logits = max(len(data) - CHUNK_BYTES, 0), []
         for start in [*range(0, last, CHUNK_STRIDE), last]:
-            embedded = weights["embedding"][([*data[start:]] + [256] * CHUNK_BYTES)[:CHUNK_BYTES]]
+            embedded = weights["embedding"][symbols(data[start : start + CHUNK_BYTES])]
             windows = [embedded[at : at + FILTER_WIDTH].ravel() for at in range(CHUNK_BYTES - FILTER_WIDTH + 1)]
             pooled = np.max([weights["filters"] @ window for window in windows], axis=0)
             logits.append(np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0) @ weights["output"])
@@ -45,7 +53,7 @@ def test_the_probability_is_that_of_plain_loops_over_chunks_that_cover_the_text(
 
 
 def test_gradients_are_the_slopes_of_the_loss(network):
-    texts, labels, step = pa.array(TEXTS), np.array([0, 1, 1, 0, 1, 0]), 1e-7
+    texts, labels, step = pa.array(TEXTS), np.array([0, 1, 1, 0, 1, 0, 0]), 1e-7
 
     def loss(name, change):
         chances = ByteConvNet({**network.weights, name: network.weights[name] + change}).probabilities(texts)
@@ -64,7 +72,7 @@ def test_junk_is_told_from_prose_by_the_whole_text(spark):
     labels = frame(spark, marks, doc_id="bigint", quality="int", label="string")
     model = train_quality_model(messy_frame(spark, dict(enumerate(texts))), labels, steps=150)
 
-    spoiled = prose(pick, 2000) + junk(pick, 4000) * 100
+    spoiled = prose(pick, 2000) + (junk(pick, 4000) * 100)[:3_000_000]
     docs = messy_frame(spark, numbered([*texts[120:], *ODD_TEXTS, spoiled]))
     rows = tuples(docs.select("text", model.score("text")))
     scores = dict(rows)

@@ -3,6 +3,9 @@
 A document is covered by overlapping chunks. In each, the bytes are embedded, learned filters slide over them, and every
 filter's response is max-pooled. A hidden layer describes the chunk by those maxima, and the mean description of all
 chunks gives one probability. So each byte of a document counts, and memory doesn't depend on its length.
+
+A filter is too narrow to see that text repeats itself, so a byte that only echoes the ones shortly before it is read
+as a symbol of its own.
 """
 
 from __future__ import annotations
@@ -24,11 +27,14 @@ CHUNK_BYTES = 128
 CHUNK_STRIDE = 112
 FILTER_WIDTH = 5
 
-_PADDING = 256
+_PADDING, _ECHO, _SYMBOLS = 256, 257, 258
+# Every period of up to 24 bytes has a multiple among these.
+_ECHO_DISTANCES = range(13, 25)
 _EMBEDDING = 8
 _FILTERS = 32
 _HIDDEN = 32
 _CHUNKS_PER_BLOCK = 32
+_EXCERPT_BYTES = (16, 32, 64, 128, 256)
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ class ByteConvNet:
     def untrained(cls, random: np.random.Generator) -> ByteConvNet:
         """A network with random filters that gives every text 0.5."""
         weights = {
-            "embedding": random.normal(0, 1, (_PADDING + 1, _EMBEDDING)),
+            "embedding": random.normal(0, 1, (_SYMBOLS, _EMBEDDING)),
             "filters": random.normal(0, 0.5 / np.sqrt(FILTER_WIDTH * _EMBEDDING), (_FILTERS, FILTER_WIDTH * _EMBEDDING)),
             "hidden": random.normal(0, 1 / np.sqrt(_FILTERS), (_FILTERS, _HIDDEN)),
             "hidden_bias": np.full(_HIDDEN, 0.1),
@@ -78,7 +84,7 @@ class ByteConvNet:
         at_pooled = at_hidden @ weights["hidden"].T
         taps = _FILTERS * FILTER_WIDTH
         cells = (symbols.reshape(-1, taps) * taps + np.arange(taps)).ravel()
-        by_symbol = np.bincount(cells, np.repeat(at_pooled, FILTER_WIDTH), (_PADDING + 1) * taps).reshape(-1, taps)
+        by_symbol = np.bincount(cells, np.repeat(at_pooled, FILTER_WIDTH), _SYMBOLS * taps).reshape(-1, taps)
         return {
             "embedding": by_symbol @ weights["filters"].reshape(taps, _EMBEDDING),
             "filters": (by_symbol.T @ weights["embedding"]).reshape(_FILTERS, -1),
@@ -130,7 +136,11 @@ def train_quality_model(
 def fit(
     texts: pa.Array, labels: np.ndarray, steps: int = 600, seed: int = 0, batch_size: int = 16, rate: float = 0.02
 ) -> ByteConvNet:
-    """Train a new network with Adam, at a learning rate that falls evenly from ``rate`` to nothing."""
+    """Train a new network with Adam, at a learning rate that falls evenly from ``rate`` to nothing.
+
+    Each whole text is shown beside a random excerpt of it. Otherwise the network would settle for one sign of junk
+    where a text has several, and know nothing of short texts.
+    """
     random = np.random.default_rng(seed)
     network = ByteConvNet.untrained(random)
     if not len(texts):
@@ -139,13 +149,23 @@ def fit(
     for step in range(1, steps + 1):
         batch = random.integers(len(texts), size=batch_size)
         step_size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for name, gradient in network.gradients(texts.take(batch), labels[batch]).items():
+        shown = _with_excerpts(texts.take(batch), random)
+        for name, gradient in network.gradients(shown, np.tile(labels[batch], 2)).items():
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
             network.weights[name] -= step_size * means[name] / (np.sqrt(squares[name]) + 1e-6)
     return network
 
 
+def _with_excerpts(texts: pa.Array, random: np.random.Generator) -> pa.Array:
+    """The texts' bytes, and after them an excerpt of each."""
+    data, offsets = utf8_bytes(texts)
+    sizes = np.minimum(random.choice(_EXCERPT_BYTES, len(texts)), np.diff(offsets))
+    starts = random.integers(offsets[:-1], offsets[1:] - sizes, endpoint=True)
+    spans = (*zip(offsets, offsets[1:]), *zip(starts, starts + sizes))
+    return pa.array([data[start:end].tobytes() for start, end in spans])
+
+
 def _over_budget(sizes: list[tuple[int, int]], budget: int) -> list[int]:
     """The keys that don't fit in any more when their sizes are taken in order."""
     left_out = []
@@ -173,6 +193,17 @@ class _Chunks:
         """The chunks' symbols, as few rows at a time as fit into a processor's cache."""
         for first in range(0, len(self._starts), _CHUNKS_PER_BLOCK):
             some = slice(first, first + _CHUNKS_PER_BLOCK)
-            symbols = self._from[self._starts[some]].astype(np.intp)
+            symbols = _with_echoes(self._from[self._starts[some]])
             symbols[np.arange(CHUNK_BYTES) >= self._sizes[some, None]] = _PADDING
             yield symbols
+
+
+def _with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """Rows of bytes as symbols, with ``_ECHO`` at the end of any eight bytes that the row has just had already."""
+    eights = sliding_window_view(chunks, 8, axis=1).view(np.uint64)[..., 0].copy()
+    repeats = np.zeros(eights.shape, bool)
+    for distance in _ECHO_DISTANCES:
+        repeats[:, distance:] |= eights[:, distance:] == eights[:, :-distance]
+    symbols = chunks.astype(np.intp)
+    symbols[:, 7:][repeats] = _ECHO
+    return symbols
