@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,13 +155,16 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, f
 
 
 def test_a_cluster_must_name_a_shared_work_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda name: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_work_folder_is_found_without_changing_the_session(spark):
-    assert work_root(spark) == work_root(spark) and spark.sparkContext.getCheckpointDir() is None
+def test_a_single_machine_gets_a_work_folder_without_a_change_to_its_session(spark):
+    unset = {"getCheckpointDir": lambda: None, "setCheckpointDir": mock.DEFAULT}
+    with mock.patch.multiple(spark.sparkContext, **unset) as context, mock.patch.object(spark.conf, "get", {}.get):
+        assert work_root(spark) == work_root(spark)
+    context["setCheckpointDir"].assert_not_called()
 
 
 def test_only_what_is_kept_outlives_a_block_of_temporary_results(spark):
