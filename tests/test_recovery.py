@@ -75,9 +75,9 @@ def test_deduplication_merges_files_and_a_second_run_removes_nothing(spark, tabl
     assert_same_rows(maintenance.deduplicate(table, MONTHS[:1]), [("2024-01", 2, 2, 1)])
 
 
-@pytest.mark.parametrize(("owner", "step", "call"), [(Table, "_empty", 2), (Table, "_move_in", 2), (storage, "publish", 2)])
-def test_a_rewrite_stopped_between_removing_and_adding_files_is_finished_by_the_next_run(spark, table, owner, step, call):
-    with stopped_at(owner, step, call):
+@pytest.mark.parametrize(("owner", "step"), [(Table, "_empty"), (Table, "_move_in"), (storage, "publish")])
+def test_a_rewrite_stopped_between_removing_and_adding_files_is_finished_by_the_next_run(spark, table, owner, step):
+    with stopped_at(owner, step, call=2):
         maintenance.deduplicate(table)
     maintenance.deduplicate(table)
     assert_same_rows(table.read(), as_trusted(spark, TRIPS).distinct())

@@ -8,6 +8,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import TRIP_TYPES, arrow_table, assert_same_rows, data_files, trip, tuples, zones_frame
 from triplake.streaming import demand, loads
@@ -103,6 +104,15 @@ def test_a_pickup_dated_years_ahead_is_set_aside_and_costs_no_other_trip(lake, f
     )
 
 
+def test_the_batches_of_another_feed_are_not_taken_for_replays(lake, feed, deliver, tmp_path):
+    counts = lake.analytics.table("counts")
+    deliver(trip())
+    for source in (feed, replace(feed, checkpoints=str(tmp_path / "other"))):
+        rows = source.read().selectExpr("source_month AS partition_dt", "1L AS n_trips")
+        wait_for(source.accumulate_to(counts, rows, {"n_trips": F.sum}))
+    assert tuples(counts.read().select("n_trips")) == [(2,)]
+
+
 def test_the_link_register_appends_what_changed_and_compacts_now_and_then(lake, feed):
     register, pages, sizes = lake.raw.table("register", "part"), replace(feed, schema=PAGE_SCHEMA), []
     types = {"page_id": "bigint", "page_url": "string", "fetched_at": "timestamp_ntz", "html": "string"}

@@ -11,7 +11,7 @@ from triplake.workspace import temporary_results
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and clear away its intermediate results. The exit status is 1 if an ingestion left something undone."""
+    """Run one job and clear away its work files. The exit status is 1 if an ingestion left something undone."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("triplake").setLevel(logging.INFO)

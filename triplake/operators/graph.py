@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import broadcast_if_small
+from triplake.operators.joins import broadcast_if_small, is_small, lookup
 from triplake.workspace import materialize, measured, scratch_folder
 
 _STEPS_PER_SAVE = 5
@@ -26,10 +26,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def relabel(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The edges with each end replaced by the ``label`` of that ``node``."""
+    """The edges with each end replaced by the ``label`` of that ``node``. A hub's edges are spread out."""
+    small = is_small(labels)
     for end in ("src", "dst"):
         names = labels.select("node", label).toDF(end, "new_name")
-        edges = edges.join(names, end).withColumn(end, F.col("new_name")).drop("new_name")
+        edges = lookup(edges, names, [end], small=small).withColumn(end, F.col("new_name")).drop("new_name")
     return edges
 
 
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame, result_folder: str | None = None) ->
                 break
         components = renamings.pop()
         for names in reversed(renamings):
-            merged = names.join(components.toDF("component", "merged"), "component", "left")
+            merged = lookup(names, components.toDF("component", "merged"), ["component"], "left")
             components = merged.select("node", F.coalesce("merged", "component").alias("component"))
         return materialize(components, result_folder)
 

@@ -43,7 +43,8 @@ def deduplicate(table: Table, months: Iterable[str] | None = None, rows_per_file
     with table.rewriting() as stage:
 
         def compact(value: str | None) -> tuple[str | None, int, int]:
-            distinct = counted.where(month.eqNullSafe(value)).coalesce(math.ceil(sizes[value] / rows_per_file)).persist()
+            n_files = math.ceil(sizes[value] / rows_per_file)
+            distinct = counted.where(month.eqNullSafe(value)).coalesce(n_files).persist()
             try:
                 stage(distinct.drop("_copies"))
                 return value, sizes[value], distinct.agg(F.max("_copies")).first()[0]

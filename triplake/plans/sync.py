@@ -40,7 +40,7 @@ def sync_urls(links: DataFrame, site: Site, raw: Layer, problem_log: ProblemLog
         receipts = site.download(due, raw.root)
         manifest.append(receipts.where(F.col("error").isNull()).select("url", "object_key", "n_bytes", "md5"))
         unanswered = site.probe(due.select("url").join(receipts, "url", "left_anti"))
-        failed = keep(unanswered.union(receipts.where(F.col("error").isNotNull()).select("url", "http_status", "error")))
+        failed = keep(unanswered.union(receipts.dropna(subset="error").select("url", "http_status", "error")))
     (problem_log or ProblemLog(raw)).record("sync", failed.toDF("subject", "http_status", "problem"))
     return failed.select("url")
 

@@ -96,7 +96,8 @@ class Feed:
                 table.finish_rewrites()
                 stored = table.read(touched)
                 if stored.where(F.col(LAST_BATCH) == name).isEmpty():
-                    table.rewrite(merged(added.unionByName(stored.drop(LAST_BATCH))).withColumn(LAST_BATCH, F.lit(name)))
+                    totals = merged(added.unionByName(stored.drop(LAST_BATCH)))
+                    table.rewrite(totals.withColumn(LAST_BATCH, F.lit(name)))
                 if then is not None:
                     then(added)
 
