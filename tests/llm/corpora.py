@@ -13,10 +13,10 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "x",
     "X",
-    "É é ß İ ǅ K",
-    "é É ß İ ǅ K",
+    "É é\xa0ß İ ǅ K",
+    "é É\xa0ß İ ǅ K",
     "12 ... 34",
-    "nul\0byte \x1c\x85 ￿",
+    "nul\0byte \x1c\x85 \uffff",
     "日本語のテキスト 🙂🙂 한국어",
     "w" * 5000,
     "la " * 700,

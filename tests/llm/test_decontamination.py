@@ -17,7 +17,7 @@ ITEMS = [
     (1, " ".join(QUESTION)),
     (1, " ".join(QUESTION)),
     (10, " ".join(QUESTION[2:9]).upper()),
-    (2, "É, é ß"),
+    (2, "É, é\xa0ß"),
     (3, "la " * 5),
     (None, "x"),
     (4, None),

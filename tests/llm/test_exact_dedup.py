@@ -63,4 +63,4 @@ def test_rows_that_share_an_id_are_one_document_with_all_its_columns(spark):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted text, made up for the test.
     docs = frame(spark, [(1, b"a\xffb")], doc_id="int", raw="binary").selectExpr("doc_id", "string(raw) AS text")
-    assert tuples(document_texts(docs)) == [(1, "a�b")]
+    assert tuples(document_texts(docs)) == [(1, "a\ufffdb")]

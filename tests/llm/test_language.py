@@ -65,7 +65,7 @@ def test_predictions_are_those_of_the_plain_backoff(spark):
 
     late_majority = "Kalo mita. " * 200_000 + "Schung örei! " * 300_000
     texts = [sentence(pick, lang, pick.randint(1, 3)) for lang in SYLLABLES for _ in range(30)]
-    docs = messy_frame(spark, numbered([*texts, *ODD_TEXTS, "«xkx»—xöx", "́", late_majority]))
+    docs = messy_frame(spark, numbered([*texts, *ODD_TEXTS, "«xkx»—xöx", "\u0301", late_majority]))
     rows = tuples(docs.select("text", model.identify("text")))
     assert len(rows) == docs.count() and dict(rows)[late_majority]["lang"] == "bb"
     for text, found in rows:

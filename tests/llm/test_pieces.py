@@ -81,6 +81,6 @@ def test_every_row_makes_the_round_trip(spark):
 def test_odd_ids_decode_and_a_lossy_text_is_flagged(spark):
     tokenizer = PieceTokenizer(segments.tokenizer_path(PIECE_VOCABULARY))
     lists = spark.createDataFrame([(None,), ([],), ([1, 2],), ([None, -1, 32_000],), ([258],)], "ids array<int>")
-    assert tuples(lists.select(tokenizer.decode("ids"))) == [("",), ("",), ("",), (" ⁇ " * 3,), ("�",)]
+    assert tuples(lists.select(tokenizer.decode("ids"))) == [("",), ("",), ("",), (" ⁇ " * 3,), ("\ufffd",)]
     texts = spark.createDataFrame([("a b",), ("a▁b",)], "text string")
     assert tuples(texts.select(tokenizer.encode_checked("text")["lossless"])) == [(True,), (False,)]

@@ -78,7 +78,8 @@ def test_every_document_is_classified_and_held_out_ones_rightly(result_of, folde
         assert 0 <= row["score"] <= 1 and row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % folds == fold)
     if data_dir == folders["sf0.01"]:
         guesses = {row["doc_id"]: row[predicted] for row in rows if row["held_out"]}
-        right = [guesses[row["doc_id"]] == row[truth] for row in read_table(data_dir, table) if row["doc_id"] in guesses]
+        judged = [row for row in read_table(data_dir, table) if row["doc_id"] in guesses]
+        right = [guesses[row["doc_id"]] == row[truth] for row in judged]
         assert sum(right) >= least_accuracy * len(right) > 0
 
 

@@ -19,7 +19,7 @@ from triplake.llm.queries import BYTE_LEVEL_VOCABULARY
 from triplake.llm.segments import tokenizer_path
 from triplake.llm.token_files import TextEncoder, read_token_files, write_token_files
 
-FRAGMENTS = [*"aZé1.'\n\t\r\x1c\x85  　à…語", " ", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé1.'\n\t\r\x1c\x85\xa0\u2003\u3000à…語", " ", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @cache
@@ -60,7 +60,8 @@ def test_stripes_are_read_in_parallel_and_a_lookup_skips_what_the_index_rules_ou
     def rows_scanned(doc_id):
         lookup = spark.read.orc(f"{tmp_path}/ids").where(F.col("doc_id") == doc_id)
         assert len(lookup.collect()) == (doc_id % 2 == 0)
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert 0 < rows_scanned(70_000) <= 1000
     # An odd id lies within the range of some rows, so only a Bloom filter can rule it out.

@@ -31,8 +31,8 @@ from triplake.workspace import materialize, measured, scratch_folder, shuffle_wi
 def find_copies(docs: DataFrame, fold_case: bool = True, spare_bits: int = 10, block_rows: int = 1 << 20) -> DataFrame:
     """Group the documents whose texts are equal, after lower-casing A to Z if ``fold_case`` is set.
 
-    Returns per document its ``doc_id``, the ``keep_id`` of its group (the largest id), the ``group_size``, whether it is
-    the one ``kept``, and the hexadecimal ``text_sha256`` of the compared text.
+    Returns per document its ``doc_id``, the ``keep_id`` of its group (the largest id), the ``group_size``, whether it
+    is the one ``kept``, and the hexadecimal ``text_sha256`` of the compared text.
 
     About one in ``2 ** spare_bits`` documents without a copy becomes a suspect, which costs time but never changes the
     result. No sender holds more than ``block_rows`` fingerprints, and an owner about as many.
@@ -128,7 +128,8 @@ def _suspects(answered: DataFrame) -> DataFrame:
 
 def _verified_groups(suspects: DataFrame, fold_case: bool, folder: str) -> DataFrame:
     """Each suspect's ``keep_id`` and ``group_size``, with the text itself as the key."""
-    compared = map_texts(suspects, lambda rows: (rows["doc_id"], _compared(rows, fold_case)), "doc_id long, text string")
+    returns = "doc_id bigint, text string"
+    compared = map_texts(suspects, lambda rows: (rows["doc_id"], _compared(rows, fold_case)), returns)
     compared = materialize(compared, folder)
     groups = compared.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return materialize(attach(compared, materialize(groups, folder), "text").drop("text"), folder)

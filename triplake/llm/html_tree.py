@@ -40,6 +40,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([^\s;!]*)")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 _MAX_DEPTH = 100
 _MAX_LOOKBACK = 512
 
@@ -55,7 +56,7 @@ class Element:
             self.attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
         if "style" in self.attributes:
             self.style = dict(_DECLARATION.findall(self.attributes["style"].lower()))
-            self.visible = {"visible": True, "hidden": False, "collapse": False}.get(self.style.get("visibility"), visible)
+            self.visible = _VISIBILITY.get(self.style.get("visibility"), visible)
 
     def is_shown_in(self, parent: Element) -> bool:
         """Whether the element takes any room. Unlike ``visible``, nothing inside it can overrule this."""
@@ -72,7 +73,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The tree of a page's shown elements and visible text. No markup is an error."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while token := _MARKUP.search(html, position):
         builder.text(_decoded(html[position : token.start()]))

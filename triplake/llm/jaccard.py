@@ -13,10 +13,10 @@ Overlaps are counted only for pairs that these filters, none of which can lose a
 * Partners share an n-gram among the rarest few of each, their prefixes, and have enough n-grams left after it.
 * Partners' parity bitmaps differ in no more bits than their sets may differ in n-grams.
 
-Words are the runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer than ``n`` words has one
-n-gram, all its words. A null text or one without words has none and is linked with nothing; a long one is read whole.
-Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty table gives an
-empty result.
+Words are the runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer than ``n`` words has
+one n-gram, all its words. A null text or one without words has none and is linked with nothing; a long one is read
+whole. Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -200,8 +200,8 @@ class _FragmentJoin:
         sets = materialize(map_texts(suspects, describe, returns), self._folder)
         grams = sets.select("set_id", F.explode("grams").alias("gram"))
         frequencies = settle(grams.groupBy("gram").count().where(F.col("count") > 1), self._folder)
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-        shared = attach(grams, frequencies, "gram").repartition("set_id").groupBy("set_id").agg(by_rarity.alias("grams"))
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
+        shared = attach(grams, frequencies, "gram").repartition("set_id").groupBy("set_id").agg(by_rarity)
         hopeful = shared.join(sets.drop("grams"), "set_id").where(self._may_link(_length("grams"), F.col("size")))
         return settle(hopeful, self._folder)
 

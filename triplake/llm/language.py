@@ -58,7 +58,8 @@ def train_language_model(
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty("text").alias("text"))
     total = F.sum("count").alias("count")
-    words = map_texts(labelled, _count_words, "lang string, word string, count bigint").groupBy("lang", "word").agg(total)
+    words = map_texts(labelled, _count_words, "lang string, word string, count bigint")
+    words = words.groupBy("lang", "word").agg(total)
     returns = "lang string, size int, feature bigint, count bigint"
     features = map_batches(words, lambda batches: _count_features(batches, max_gram), returns)
     with scratch_folder(docs.sparkSession) as folder:

@@ -29,7 +29,11 @@ _LISTS_PER_SLICE = 256
 
 
 class PieceTokenizer:
-    """Column functions for one unigram or byte-pair model without user-defined symbols."""
+    """Column functions for one unigram or byte-pair model. They give every row a value, and read no other column.
+
+    User-defined symbols count as ordinary pieces. In a model without byte pieces each unknown character gets the
+    unknown id, where the package gives it to a whole run of them once.
+    """
 
     def __init__(self, model_file: str):
         model = Path(model_file).read_bytes()

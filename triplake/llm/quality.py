@@ -31,6 +31,7 @@ _PADDING, _ECHO, _SYMBOLS = 256, 257, 258
 # Every period of up to 24 bytes has a multiple among these.
 _ECHO_DISTANCES = range(13, 25)
 _EMBEDDING = 8
+_FILTER_INPUTS = FILTER_WIDTH * _EMBEDDING
 _FILTERS = 32
 _HIDDEN = 32
 _CHUNKS_PER_BLOCK = 32
@@ -48,7 +49,7 @@ class ByteConvNet:
         """A network with random filters that gives every text 0.5."""
         weights = {
             "embedding": random.normal(0, 1, (_SYMBOLS, _EMBEDDING)),
-            "filters": random.normal(0, 0.5 / np.sqrt(FILTER_WIDTH * _EMBEDDING), (_FILTERS, FILTER_WIDTH * _EMBEDDING)),
+            "filters": random.normal(0, 0.5 / np.sqrt(_FILTER_INPUTS), (_FILTERS, _FILTER_INPUTS)),
             "hidden": random.normal(0, 1 / np.sqrt(_FILTERS), (_FILTERS, _HIDDEN)),
             "hidden_bias": np.full(_HIDDEN, 0.1),
             "output": np.zeros(_HIDDEN),
@@ -97,7 +98,7 @@ class ByteConvNet:
     def _convolve(self, symbols: np.ndarray) -> np.ndarray:
         """The responses by chunk, filter and position."""
         embedded = self.weights["embedding"].take(symbols, axis=0).reshape(len(symbols), -1)
-        windows = sliding_window_view(embedded, FILTER_WIDTH * _EMBEDDING, axis=1)[:, ::_EMBEDDING]
+        windows = sliding_window_view(embedded, _FILTER_INPUTS, axis=1)[:, ::_EMBEDDING]
         return self.weights["filters"] @ np.ascontiguousarray(windows).transpose(0, 2, 1)
 
     def _describe(self, pooled: np.ndarray) -> np.ndarray:

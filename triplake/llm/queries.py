@@ -196,7 +196,8 @@ def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``ids`` in the SentencePiece vocabulary, ``n_tokens`` and ``lossless``."""
-    encoded = docs.select("doc_id", PieceTokenizer(tokenizer_path(PIECE_VOCABULARY)).encode_checked("text").alias("out"))
+    tokenizer = PieceTokenizer(tokenizer_path(PIECE_VOCABULARY))
+    encoded = docs.select("doc_id", tokenizer.encode_checked("text").alias("out"))
     return encoded.select("doc_id", "out.ids", F.size("out.ids").cast("bigint").alias("n_tokens"), "out.lossless")
 
 

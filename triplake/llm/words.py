@@ -74,7 +74,7 @@ class Words:
 
 
 def run_hashes(values: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A non-negative polynomial hash of each non-empty run of unsigned values. A long run costs no more than a short."""
+    """A non-negative polynomial hash of each non-empty run of unsigned values. Its length costs nothing."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * np.cumprod(np.full(len(values), _BASE, np.uint64)), out=sums[1:])
     unshift = np.cumprod(np.full(len(values), pow(_BASE, -1, 1 << 64), np.uint64))
