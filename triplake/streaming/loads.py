@@ -97,17 +97,19 @@ def keep_first_copies(feed: Feed, target: Table) -> StreamingQuery:
 
     A repeat may come any time later, so no watermark could bound a state store. Instead the table is its own memory.
     It is partitioned by pickup month, which all copies of a trip share, so a batch is checked against just the months
-    that it touches, and of those only the rows that may equal one of its own are shuffled. A replayed batch adds
-    nothing.
+    that it touches. If those are larger than the batch, only the rows that may equal one of its own are shuffled. A
+    replayed batch adds nothing.
     """
     pickup_month = F.coalesce(clock.month_label(clock.month_number_of("tpep_pickup_datetime")), F.lit(UNDATED))
     trips = feed.read().withColumn(target.partition_by, pickup_month)
     target.ensure(trips.schema)
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        touched = [row[0] for row in batch.select(target.partition_by).distinct().collect()]
+        touched = dict(batch.groupBy(target.partition_by).count().collect())
         table = replace(target, spark=batch.sparkSession)
-        known = sieve(table.read(touched), batch, [F.col(name) for name in YELLOW_RAW_TYPES])
+        known = table.read(touched)
+        if known.count() > sum(touched.values()):
+            known = sieve(known, batch, [F.col(name) for name in YELLOW_RAW_TYPES])
         first_copies = (
             batch.select(*YELLOW_RAW_TYPES, clock.month_number(SOURCE_MONTH).alias("month"))
             .union(known.select(*YELLOW_RAW_TYPES, F.lit(_ALREADY_STORED)))
