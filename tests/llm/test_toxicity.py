@@ -1,4 +1,4 @@
-"""Fuzzy matching against an edit-distance table, and toxicity scores. All insults and posts are made up for the tests."""
+"""Fuzzy matching against an edit-distance table, and toxicity scores. All posts are made up for the tests."""
 
 import random
 from functools import cache
@@ -69,7 +69,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert found[None] == found[""] == found["x"] and found[None]["hits"] == []
 
 
-def test_terms_are_learned_from_labels_and_their_harmless_neighbours_are_not(spark):
+def test_terms_are_learned_but_not_their_harmless_neighbours_nor_the_words_of_a_copied_post(spark):
     pick = random.Random(4)
 
     def post(*extra):
@@ -77,9 +77,12 @@ def test_terms_are_learned_from_labels_and_their_harmless_neighbours_are_not(spa
 
     texts = [post("grelb", "snorvak", "grelb") if number % 8 == 0 else post("greld") for number in range(300)]
     marks = [(number, int(number % 8 == 0)) for number in range(299)] + [(0, 0), (None, 1), (299, None), (9999, 1)]
+    viral = post("snorvak", "teapot", "lantern")
+    texts += [f"{viral} reply{number}" for number in range(30)]
+    marks += [(number, 1) for number in range(300, 330)]
     labels = frame(spark, marks, doc_id="bigint", toxic="int", fold="string")
     model = train_toxicity_model(messy_frame(spark, dict(enumerate(texts))), labels, known_terms=["dolt"])
 
     toxic = [post("snorvak", "grelb"), post("snrovac", "grelbb", "gre1b"), post("dolt", "dolt")]
-    found = assessed(spark, model, [*toxic, post(), post("greld", "greld", "greld")])
+    found = assessed(spark, model, [*toxic, post("teapot", "lantern"), post("greld", "greld", "greld")])
     assert {text for text, result in found.items() if result["score"] >= 0.5} == set(toxic)

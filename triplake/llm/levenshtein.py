@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import getitem
 
-_MAX_STATES = 50_000
+_MAX_STATES = 20_000
 
 Places = frozenset[tuple[int, int, str]]
 
 
+class _State(dict):
+    """The ``matches`` of a word that ends here, and by character the next states, each worked out when first needed."""
+
+    def __init__(self, matches: Mapping[str, int], follow: Callable[[str], _State]):
+        super().__init__()
+        self.matches, self._follow = matches, follow
+
+    def __missing__(self, character: str) -> _State:
+        return self.setdefault(character, self._follow(character))
+
+
 class FuzzyTrie:
     """The intersection of a trie of terms with their Levenshtein automaton, made deterministic as words arrive.
 
     Each term has its own limit of edits: insertions, deletions, substitutions and swaps of neighbours. Its first
     character must be right. A state is a set of places, each a trie node, the edits spent on the way there, and the
-    character still owed if a swap is under way. Transitions are remembered, so a word costs one lookup per character
-    until no place is left, however large the lexicon is.
+    character still owed if a swap is under way. Transitions are remembered, so a word costs one lookup per character,
+    however large the lexicon is.
     """
 
     def __init__(self, max_edits: Mapping[str, int]):
@@ -25,22 +38,24 @@ class FuzzyTrie:
         self._terms: dict[int, str] = {}
         for term, limit in max_edits.items():
             self._add(term, limit)
-        self._transitions: dict[Places, dict[str, Places]] = {}
+        self._forget_states()
 
-    def matches(self, word: str) -> dict[str, int]:
+    def matches(self, word: str) -> Mapping[str, int]:
         """The terms within their limit of the word, with their distances from it."""
-        if len(self._transitions) > _MAX_STATES:
-            self._transitions.clear()
-        state: Places = frozenset({(0, 0, "")})
-        for character in word:
-            known = self._transitions.setdefault(state, {})
-            if character not in known:
-                known[character] = self._step(state, character)
-            state = known[character]
-            if not state:
-                return {}
-        ends = ((self._terms[node], edits) for node, edits, owed in state if node in self._terms and not owed)
-        return {term: edits for term, edits in ends if edits <= self._max_edits[term]}
+        return reduce(getitem, word, self._start).matches
+
+    def _forget_states(self) -> None:
+        self._states: dict[Places, _State] = {}
+        self._start = self._state(frozenset({(0, 0, "")}))
+
+    def _state(self, places: Places) -> _State:
+        if len(self._states) > _MAX_STATES:
+            self._forget_states()
+        if places not in self._states:
+            ends = ((self._terms[node], edits) for node, edits, owed in places if node in self._terms and not owed)
+            matches = {term: edits for term, edits in ends if edits <= self._max_edits[term]}
+            self._states[places] = _State(matches, lambda character: self._state(self._step(places, character)))
+        return self._states[places]
 
     def _add(self, term: str, limit: int) -> None:
         node = 0

@@ -21,8 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import lists_of, map_batches, map_texts, per_worker, python_strings, text_column, text_slices
+from triplake.llm.batches import (
+    lists_of,
+    map_batches,
+    map_texts,
+    per_worker,
+    python_strings,
+    ranges,
+    text_column,
+    text_slices,
+)
 from triplake.llm.documents import attach, document_texts
+from triplake.llm.jaccard import gram_sets
 from triplake.llm.levenshtein import FuzzyTrie
 from triplake.llm.words import Words, word_bytes
 from triplake.workspace import materialize, scratch_folder
@@ -52,12 +62,13 @@ _EDIT_DISCOUNT = 0.8
 _SURE = 0.8
 _MIN_WEIGHT = 0.1
 _FOLDS = 4
+_SKETCH_GRAMS = 12
 _DEFAULT_CURVE = (-3.0, 3.0, 1.5)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-likelihood ratio of being abusive, or ``evidence``, of some words, and any word's ``prior`` of being so."""
+    """Some words' ``evidence`` of being abusive, a log-likelihood ratio, and any word's ``prior`` of being so."""
 
     evidence: Mapping[str, float]
     prior: float = 0.001
@@ -102,7 +113,7 @@ def train_toxicity_model(
 
     ``known_terms`` are abusive whatever the labels say, and about ``expected_terms`` more words are taken to be. The
     lexicon keeps at most ``max_words`` terms and as many words that resemble one. The curve is fitted by
-    cross-validation: each document is scanned with a lexicon that hasn't seen it.
+    cross-validation: each document is scanned with a lexicon that hasn't seen it. Copies and near copies count once.
 
     Null labels and ids teach nothing, a repeated id counts once and as toxic if any row says so, and other columns are
     ignored. Without any labelled document, the model has just the known terms and the default curve.
@@ -110,7 +121,8 @@ def train_toxicity_model(
     known = Lexicon.of(known_terms).evidence
     targets = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     with scratch_folder(docs.sparkSession) as folder:
-        examples = attach(document_texts(docs), materialize(targets, folder), "doc_id")
+        texts = document_texts(docs)
+        examples = attach(texts, _originals(attach(texts, materialize(targets, folder), "doc_id"), folder), "doc_id")
         examples = examples.select(F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).alias("fold"), "toxic", "text")
         *held_back, lexicon = _lexicons(materialize(_word_counts(examples), folder), known, expected_terms, max_words)
         return ToxicityModel(lexicon, _fit_curve(examples, held_back))
@@ -130,6 +142,26 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(unmasked, r"[^\x00-\x7F\pL\pM\pN]", r" \0 "), _WORD_BYTES)
 
 
+def _originals(examples: DataFrame, folder: str) -> DataFrame:
+    """The ``doc_id`` and ``toxic`` of the examples that aren't mostly made of earlier ones with the same label.
+
+    Otherwise every rare word of a much copied toxic text would pass for a term. A text is represented by the word
+    5-grams with the least hashes, and is original if it is the first to have more than two thirds of those.
+    """
+
+    def sketch(rows: pa.RecordBatch) -> Sequence:
+        grams, bounds = gram_sets(rows["text"], 5)
+        counts = np.minimum(np.diff(bounds), _SKETCH_GRAMS)
+        owners = rows.select(["doc_id", "toxic"]).take(np.repeat(np.arange(len(rows)), counts))
+        return *owners.columns, np.repeat(counts, counts), grams[ranges(bounds[:-1], counts)]
+
+    sketches = map_texts(examples, sketch, "doc_id bigint, toxic boolean, size int, gram bigint")
+    first = F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size")
+    firsts = sketches.groupBy("toxic", "gram").agg(*first)
+    originals = firsts.groupBy("doc_id", "toxic", "size").count().where(3 * F.col("count") > 2 * F.col("size"))
+    return materialize(originals.select("doc_id", "toxic"), folder)
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """How many ``toxic`` and ``clean`` documents of each fold have each ``word``."""
 
@@ -171,7 +203,8 @@ def _lexicons(counts: DataFrame, known: Mapping[str, float], expected_terms: int
     matcher = per_worker(lambda: _Matcher(Lexicon({term: max(folds) for term, folds in terms.items()} | known, prior)))
     resembles = text_column("word", lambda some: pa.array(map(matcher().resembles, python_strings(some))), "boolean")
     learned = terms | strongest(resembles)
-    return [Lexicon({word: folds[fold] for word, folds in learned.items()} | known, prior) for fold in range(_FOLDS + 1)]
+    by_fold = ({word: folds[fold] for word, folds in learned.items()} for fold in range(_FOLDS + 1))
+    return [Lexicon(evidence | known, prior) for evidence in by_fold]
 
 
 def _fit_curve(examples: DataFrame, lexicons: list[Lexicon]) -> tuple[float, float, float]:
