@@ -25,11 +25,12 @@ def flow_matrix(trusted: DataFrame) -> DataFrame:
     origin = (MONTH, "pickup_neighborhood", "pickup_zone")
     return (
         timed_trips(trusted)
+        .withColumn("paid", F.when(is_paid(), F.col("total_amount")).otherwise(0.0))
         .groupBy(*origin, "dropoff_neighborhood", "dropoff_zone")
         .agg(
             F.count("*").alias("n_trips"),
             (F.avg(trip_seconds()) / 60).alias("avg_minutes"),
-            money.total(F.when(is_paid(), F.col("total_amount")).otherwise(0.0)).alias("revenue"),
+            money.total("paid").alias("revenue"),
         )
         .withColumn("origin_share", F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy(*origin)))
     )

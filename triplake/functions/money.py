@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from triplake.functions.values import as_column, finite
+from triplake.functions.values import as_column, finite, quoted
 
 # 1.005 is a little less in binary. This factor lifts such a half cent over the mark, and changes no amount's cents
 # unless it agrees with a half cent in all 15 digits that a double holds.
@@ -26,20 +26,25 @@ _LARGE = 2**24
 _HUGE = 2**53
 
 
-def exact_sum(amount: Column | str, times: Column | None = None) -> Column:
-    """Aggregate: the unrounded sum of the amounts taken to six places, each counted ``times`` times."""
-    amount = finite(amount)
-    units, large, huge = F.rint(amount), F.rint(amount * (1 / _LARGE)), F.rint(amount * (1 / _HUGE))
+def exact_sum(name: str, times: str | None = None) -> Column:
+    """Aggregate: the unrounded sum of a column's amounts taken to six places, each as often as column ``times`` says.
+
+    It is put together as SQL, since building so large an expression call by call takes longer than a small job runs.
+    """
+    amount = f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)"
+    units, large, huge = f"rint({amount})", f"rint({amount} * {1 / _LARGE}D)", f"rint({amount} * {1 / _HUGE}D)"
     digits = (
-        F.rint((amount - units) * 1e6).cast("bigint"),
-        (units - large * _LARGE).cast("bigint"),
-        large - huge * (_HUGE // _LARGE),
+        f"bigint(rint(({amount} - {units}) * 1e6))",
+        f"bigint({units} - {large} * {_LARGE}D)",
+        f"({large} - {huge} * {_HUGE // _LARGE}D)",
         huge,
     )
-    millionths, units, large, huge = (F.sum(digit if times is None else digit * times) for digit in digits)
-    fitting = huge.try_cast("decimal(11,0)")
-    whole = F.zeroifnull(fitting) * F.expr(f"{_HUGE}BD") + large.cast("decimal(20,0)") * F.expr(f"{_LARGE}BD") + units
-    return _exact(whole + millionths * F.expr("0.000001BD"), F.when(fitting.isNull(), huge).otherwise(0.0))
+    factor = "" if times is None else f" * {quoted(times)}"
+    millionths, units, large, huge = (f"sum({digit}{factor})" for digit in digits)
+    fitting = f"try_cast({huge} AS decimal(11, 0))"
+    whole = f"coalesce({fitting}, 0BD) * {_HUGE}BD + cast({large} AS decimal(20, 0)) * {_LARGE}BD + {units}"
+    excess = f"if({fitting} IS NULL, {huge}, 0D)"
+    return F.expr(f"named_struct('decimal', {whole} + {millionths} * 0.000001BD, 'excess', {excess})")
 
 
 def combined(exact: Column | str, window: WindowSpec | None = None) -> Column:
@@ -58,9 +63,9 @@ def rounded(exact: Column) -> Column:
     return F.round(exact["decimal"], 2).cast("double") + exact["excess"] * _HUGE
 
 
-def total(amount: Column | str, times: Column | None = None) -> Column:
-    """Aggregate: the sum of the amounts rounded to cents; null if there are none."""
-    return rounded(exact_sum(amount, times))
+def total(name: str, times: str | None = None) -> Column:
+    """Aggregate: the sum of a column's amounts rounded to cents; null if there are none."""
+    return rounded(exact_sum(name, times))
 
 
 def mean(exact: Column, count: Column) -> Column:

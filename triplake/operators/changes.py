@@ -51,13 +51,14 @@ def change_feed(originals: DataFrame, reissues: DataFrame) -> DataFrame:
         old.unionByName(new)
         .groupBy(*columns)
         .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+        .withColumn("n_added", n_new - n_old)
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.bool_or(n_old != n_new).alias("changed"),
             change_type.alias("change_type"),
             F.sum(n_old).alias("n_old"),
             F.sum(n_new).alias("n_new"),
-            F.coalesce(money.total("total_amount", times=n_new - n_old), F.lit(0.0)).alias("total_delta"),
+            F.coalesce(money.total("total_amount", times="n_added"), F.lit(0.0)).alias("total_delta"),
         )
         .where("changed")
         .drop("changed")
