@@ -63,7 +63,7 @@ def test_pieces_are_committed_while_the_text_still_arrives():
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join) | st.text(), min_size=1))
 def test_ids_and_decoded_texts_are_the_packages(texts):
     codec, package = codecs()
-    with mock.patch.object(segments, "_MAX_REMEMBERED", 50):
+    with mock.patch.object(segments, "_MAX_REMEMBERED_BYTES", 500):
         ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(package.encode, texts))
     assert codec.decode(ids).to_pylist() == list(map(package.decode, ids.to_pylist()))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 import typing
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from triplake.sources.tasks import arrow_schema_of
 
 Tool = typing.TypeVar("Tool")
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def per_worker(build: Callable[[], Tool]) -> Callable[[], Tool]:
@@ -42,8 +44,8 @@ def arrow_column(values: Column, work: Callable[[pa.Array], Iterable[pa.Array]],
     """A column of what ``work`` makes of each batch of values. It may yield a batch's results in several parts."""
 
     def run(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
-        for batch in batches:
-            yield from work(batch)
+        yield from chain.from_iterable(map(work, batches))
+        _release_memory()
 
     return F.arrow_udf(run, returns)(values)
 
@@ -64,6 +66,7 @@ def map_batches(
         for columns in work(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -127,6 +130,13 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed, and the tools of earlier jobs. A worker lives on beside the executor's JVM."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     ends, first = bounds_of(pc.binary_length(texts).to_numpy()), 0
     while first < len(texts):

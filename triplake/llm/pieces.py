@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from triplake.llm.batches import arrow_column, per_worker, python_strings, text_column, utf8_bytes
-from triplake.llm.segments import SegmentEncoder, packed_ids
+from triplake.llm.segments import SegmentEncoder
 from triplake.llm.viterbi import MergeViterbi, UnigramViterbi
 
 SPACE_MARK = "▁"
@@ -77,7 +77,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._model = model = SentencePieceProcessor(model_proto=model)
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
         scores, spellings = {}, []
         for number in range(len(model)):
@@ -90,7 +90,7 @@ class PieceCodec:
             else:
                 spellings.append(piece.replace(SPACE_MARK, " ").encode())
                 if not model.is_unused(number):
-                    scores[piece], self._ids[piece] = model.get_score(number), packed_ids([number])
+                    scores[piece], self._ids[piece] = model.get_score(number), number
         self._spellings = pa.array(spellings, pa.large_binary())
         # Most models put a space before a text, which a text's first piece then has to lose again.
         opens_word = np.array([model.id_to_piece(number).startswith(SPACE_MARK) for number in range(len(model))])
@@ -113,15 +113,16 @@ class PieceCodec:
         starts[starts < ends] += self._has_added_space[first_spelled]
         return pa.array([data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)])
 
-    def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
         for segment in segments:
             chunks = [segment[first : first + _CHUNK_CHARACTERS] for first in range(0, len(segment), _CHUNK_CHARACTERS)]
-            yield b"".join([self._ids.get(piece) or self._fallback(piece) for piece in self._search.pieces(chunks)])
+            yield [number for piece in self._search.pieces(chunks) for number in self._ids_of(piece)]
 
-    def _fallback(self, character: str) -> bytes:
-        """The ids of a character outside the vocabulary: of its bytes if the model has those, else the unknown one."""
-        ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._model.unk_id()]
-        return packed_ids(ids)
+    def _ids_of(self, piece: str) -> list[int]:
+        """A character outside the vocabulary gets the ids of its bytes if the model has those, else the unknown one."""
+        if piece in self._ids:
+            return [self._ids[piece]]
+        return [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._model.unk_id()]
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

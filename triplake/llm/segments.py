@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -11,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from triplake.llm.batches import bounds_of, lists_of, python_strings, strings_between, utf8_bytes
+from triplake.llm.words import byte_hashes
 
-_MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_LENGTH = 32
+_MAX_REMEMBERED_BYTES = 6 * 1024 * 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,22 +20,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_ids(ids: Iterable[int]) -> bytes:
-    """Ids as 32-bit integers, which take far less memory than a list."""
-    return array("i", ids).tobytes()
-
-
 class SegmentEncoder:
-    """Gives texts the ids that ``encode`` would, and remembers those of a bounded number of short segments.
+    """Gives texts the ids that ``encode`` would, and remembers those of a bounded amount of segments.
 
-    ``can_cut[a, b]`` promises that cutting a text between the bytes ``a`` and ``b`` doesn't change its ids. ``encode``
-    returns the ``packed_ids`` of each segment.
+    ``can_cut[a, b]`` promises that cutting a text between the bytes ``a`` and ``b`` doesn't change its ids. What is
+    remembered lies in two Arrow arrays with an index of ascending hashes, a third of the size of a dictionary.
     """
 
-    def __init__(self, can_cut: np.ndarray, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._can_cut = can_cut.ravel()
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
+    def __init__(self, can_cut: np.ndarray, encode: Callable[[list[str]], Iterable[list[int]]]):
+        self._can_cut, self._encode = can_cut.ravel(), encode
+        self._segments, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array, uncut: Iterable[int] = ()) -> pa.ListArray:
         """The ids of each text. The texts with the numbers in ``uncut`` are encoded in one piece."""
@@ -48,22 +42,35 @@ class SegmentEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(strings_between(data, cuts))
-        ids = self._ids_of(python_strings(segments.dictionary)).take(segments.indices)
+        rows = self._rows_of(segments.dictionary)
+        ids = self._ids.take(rows[segments.indices.to_numpy()])
+        self._forget_latest()
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
-    def _ids_of(self, segments: list[str]) -> pa.ListArray:
-        packed = list(map(self._known.get, segments))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode([segments[place] for place in unknown])):
-            packed[place] = ids
-            if len(segments[place]) <= _MAX_REMEMBERED_LENGTH:
-                self._known[segments[place]] = ids
-        if len(self._known) > _MAX_REMEMBERED:
-            self._forget_latest()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return lists_of(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes // 4))
+    def _rows_of(self, segments: pa.Array) -> np.ndarray:
+        """Where each of the distinct segments is remembered, after encoding those that weren't."""
+        data, offsets = utf8_bytes(segments)
+        hashes = byte_hashes(data, offsets[:-1], offsets[1:])
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash], "right")
+        rows = np.empty(len(segments), np.int64)
+        rows[by_hash] = self._rows[places - 1]
+        is_new = pc.not_equal(self._segments.take(rows), segments).to_numpy(zero_copy_only=False)[by_hash]
+        new = by_hash[is_new]
+        rows[new] = len(self._segments) + np.arange(len(new))
+        self._append(segments.take(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._rows = np.insert(self._rows, places[is_new], rows[new])
+        return rows
+
+    def _append(self, segments: pa.Array) -> None:
+        ids = pa.array(self._encode(python_strings(segments)), self._ids.type)
+        self._segments, self._ids = pa.concat_arrays([self._segments, segments]), pa.concat_arrays([self._ids, ids])
 
     def _forget_latest(self) -> None:
         """Make room at the cost of the segments that took longest to turn up, which tend to be the rarest."""
-        while len(self._known) > _MAX_REMEMBERED * 0.9:
-            self._known.popitem()
+        _, offsets = utf8_bytes(self._segments)
+        if offsets[-1] > _MAX_REMEMBERED_BYTES:
+            n_kept = np.searchsorted(offsets, 0.9 * _MAX_REMEMBERED_BYTES, "right") - 1
+            self._segments, self._ids = self._segments[:n_kept], self._ids[:n_kept]
+            self._hashes, self._rows = self._hashes[self._rows < n_kept], self._rows[self._rows < n_kept]

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from triplake.llm.batches import bounds_of, lists_of, map_batches, per_worker, python_strings, text_slices
 from triplake.llm.documents import attach, document_texts
-from triplake.llm.segments import SegmentEncoder, packed_ids
+from triplake.llm.segments import SegmentEncoder
 from triplake.workspace import shuffle_width
 
 _IDS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
@@ -118,15 +118,15 @@ class TextEncoder:
             with_added |= pc.match_substring_regex(texts, rf"\Q{token}\E").to_numpy(zero_copy_only=False)
         return self._by_segment.encode(texts, uncut=np.flatnonzero(with_added))
 
-    def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
         """A plain word needs no splitting and goes straight to the tokenizer's model, which halves its cost."""
         tokenize = self._tokenizer.model.tokenize
         for segment in segments:
             if plain := _PLAIN_WORD.fullmatch(segment):
                 spelled = [part.encode().decode("latin-1").translate(_BYTE_SYMBOLS) for part in plain.groups() if part]
-                yield packed_ids([token.id for part in spelled for token in tokenize(part)])
+                yield [token.id for part in spelled for token in tokenize(part)]
             else:
-                yield packed_ids(self._tokenizer.encode(segment, add_special_tokens=False).ids)
+                yield self._tokenizer.encode(segment, add_special_tokens=False).ids
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:

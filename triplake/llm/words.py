@@ -56,21 +56,22 @@ class Words:
 
     def fingerprints(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A non-negative hash of each run of ``lengths`` words from word ``firsts`` on."""
-        return run_hashes(self._hashes(), firsts, lengths)
-
-    def _hashes(self) -> np.ndarray:
-        """A hash of each word. All words take in eight bytes per step; the few long ones are hashed one by one."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        sizes = self.ends - self.starts
-        hashes = _mix(_mix(sizes.astype(np.uint64)) ^ (eight_from[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
-        for done in range(8, _MAX_PACKED_BYTES, 8):
-            longer = np.flatnonzero(sizes > done)
-            more = eight_from[self.starts[longer] + done] & _LOW_BYTES[np.minimum(sizes[longer] - done, 8)]
-            hashes[longer] = _mix(hashes[longer] ^ more)
-        for word in np.flatnonzero(sizes > _MAX_PACKED_BYTES):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return run_hashes(byte_hashes(self.data, self.starts, self.ends), firsts, lengths)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """An unsigned hash of each span of bytes. All take in eight bytes per step; the few long ones go one by one."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    hashes = _mix(_mix(sizes.astype(np.uint64)) ^ (eight_from[starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
+    for done in range(8, _MAX_PACKED_BYTES, 8):
+        longer = np.flatnonzero(sizes > done)
+        more = eight_from[starts[longer] + done] & _LOW_BYTES[np.minimum(sizes[longer] - done, 8)]
+        hashes[longer] = _mix(hashes[longer] ^ more)
+    for span in np.flatnonzero(sizes > _MAX_PACKED_BYTES):
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
 
 
 def run_hashes(values: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
