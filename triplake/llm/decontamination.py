@@ -1,8 +1,8 @@
 """Benchmark decontamination with a positional inverted index, in DataFrame operations alone.
 
 The index is partitioned by document, as search engines do it: each task sorts the postings of its own documents by
-term and stores them as a segment. Building it takes no shuffle, and the list of a very common word is spread over all
-segments. It is built once and serves any number of benchmarks.
+term and stores them as a segment. So postings are never shuffled, and the list of a very common word is spread over all
+segments. The index is built once and serves any number of benchmarks.
 
 A phrase is looked up from its rarest term. That term's postings, less its offset in the phrase, are the only places
 where the phrase can start. They are intersected with the second rarest term's, and the long lists of the remaining
@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.documents import attach, document_texts, text_or_empty
-from triplake.workspace import materialize, scratch_folder
+from triplake.workspace import materialize, scratch_folder, shuffle_width
 
 _SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]+"
+_SEGMENTS_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,18 @@ class PositionalIndex:
     lengths: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
+    def build(cls, docs: DataFrame, path: str, segments: int | None = None) -> PositionalIndex:
         """Index every word of every document into the new folder ``path``.
 
+        Sorting postings takes ten times the memory of their text, and would spill for a whole input split. So the texts
+        are first dealt out to ``segments`` tasks, by default two for each shuffle partition.
+
         A null or empty text has no words, and a long one is indexed whole. Rows without an id are left out, rows that
         share one count once, other columns are ignored, and an empty table gives an empty index.
         """
         spark, texts = docs.sparkSession, document_texts(docs)
-        words = texts.select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
+        dealt = texts.repartition(segments or _SEGMENTS_PER_PARTITION * shuffle_width(spark), "doc_id")
+        words = dealt.select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
         postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
         postings.sortWithinPartitions("term").write.parquet(f"{path}/postings")
         counts = _read_postings(spark, path).groupBy("doc_id").agg(F.count("*").alias("n_words"))
