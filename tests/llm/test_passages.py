@@ -52,6 +52,6 @@ def test_exactly_the_words_in_earlier_windows_go(spark, window):
 def test_the_result_is_the_same_with_many_shards_in_many_copies_and_without_broadcasts(spark, settings):
     settings(BROADCAST_LIMIT_SETTING, "0")
     texts = numbered(borrowing_texts(7), seed=1)
-    with mock.patch.object(passages, "_EXCERPTS_PER_COPY", 5):
+    with mock.patch.object(passages, "_MAX_LOAD", 0.3):
         result = passages.remove_repeated_passages(messy_frame(spark, texts), window=7, shard_chars=500)
     assert sorted(tuples(result)) == list(cleaned_one_by_one(texts, 7))

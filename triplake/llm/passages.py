@@ -30,7 +30,8 @@ from triplake.llm.words import Words
 from triplake.workspace import materialize, measured, scratch_folder, shuffle_width
 
 _BLOCK_WINDOWS = 256
-_EXCERPTS_PER_COPY = 1024
+# How many times the mean number of excerpts a shard may get before it is compiled in several copies.
+_MAX_LOAD = 1.5
 _ROWS_PER_BATCH = 8192
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -63,17 +64,18 @@ def _block(position: str) -> Column:
 
 
 def _excerpts(texts: DataFrame, window: int, folder: str) -> DataFrame:
-    """Of each ``block``, the ``text`` from word ``start`` on that spans all its windows with a recurring anchor."""
+    """Of each ``block``, the windows from ``start`` to before ``end`` that take in all with a recurring anchor.
+
+    They come as their ``text`` in single spacing, and its ``hash``.
+    """
 
     def cut(rows: pa.RecordBatch) -> Sequence:
-        doc_ids, starts, excerpts = [], [], []
+        excerpts = []
         for row in rows.to_pylist():
             words = row["text"].encode().split()
-            for span in row["spans"]:
-                doc_ids.append(row["doc_id"])
-                starts.append(span["start"])
-                excerpts.append(b" ".join(words[span["start"] : span["end"] + window - 1]))
-        return doc_ids, starts, excerpts
+            for start, end in map(dict.values, row["spans"]):
+                excerpts.append((row["doc_id"], start, end, b" ".join(words[start : end + window - 1])))
+        return [list(column) for column in zip(*excerpts)]
 
     returns = "doc_id bigint, anchor bigint, start int, end int"
     stretches = materialize(map_texts(texts, lambda rows: _stretches(rows, window), returns), folder)
@@ -86,8 +88,9 @@ def _excerpts(texts: DataFrame, window: int, folder: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("spans"))
     )
-    excerpts = map_texts(attach(texts, settle(wanted, folder), "doc_id"), cut, "doc_id bigint, start int, text string")
-    return settle(excerpts.withColumn("block", _block("start")), folder)
+    chosen = attach(texts, settle(wanted, folder), "doc_id")
+    excerpts = map_texts(chosen, cut, "doc_id bigint, start int, end int, text string")
+    return settle(excerpts.withColumns({"block": _block("start"), "hash": F.xxhash64("text")}), folder)
 
 
 def _stretches(rows: pa.RecordBatch, window: int) -> Sequence:
@@ -110,8 +113,20 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _with_sources(rows: DataFrame, how: str, folder: str) -> DataFrame:
+    """Join rows to the first document that has their ``hash``, if several do, and to the ``origin``: its start there."""
+    sources = rows.groupBy("hash").agg(
+        F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("origin"), F.max("doc_id").alias("last")
+    )
+    return attach(rows, settle(sources.where(F.col("source") < F.col("last")).drop("last"), folder), "hash", how=how)
+
+
 def _borrowed_runs(excerpts: DataFrame, window: int, folder: str) -> DataFrame:
-    """Which block borrows from which block of a ``source``, and at which windows there its runs open and close."""
+    """Which block borrows from which block of a ``source``, and at which windows there its runs open and close.
+
+    An excerpt that repeats an earlier one whole, as those of a copied document do, is a single run. Only the others
+    are traced window by window.
+    """
 
     def fingerprint(rows: pa.RecordBatch) -> Sequence:
         words = Words(rows["text"])
@@ -119,23 +134,23 @@ def _borrowed_runs(excerpts: DataFrame, window: int, folder: str) -> DataFrame:
         hashes = words.fingerprints(ranges(words.bounds[:-1], counts), window)
         return hashes, np.repeat(rows["doc_id"].to_numpy(), counts), ranges(rows["start"].to_numpy(), counts)
 
-    windows = map_texts(excerpts, fingerprint, "hash bigint, doc_id bigint, position int")
-    sources = windows.groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.min_by("position", "doc_id").alias("origin"), F.max("doc_id").alias("last")
+    borrows, source_block = (F.col("doc_id") > F.col("source")).eqNullSafe(True), _block("origin").alias("source_block")
+    excerpts = _with_sources(excerpts, "left", folder)
+    whole = excerpts.where(borrows).select(
+        "doc_id", "block", "source", source_block, F.array("origin"), F.array(F.expr("origin + `end` - start"))
     )
-    sources = settle(sources.where(F.col("source") < F.col("last")).drop("last"), folder)
+    windows = map_texts(excerpts.where(~borrows), fingerprint, "hash bigint, doc_id bigint, start int")
     following = F.transform("origins", lambda origin: origin + 1)
-    runs = (
-        attach(windows, sources, "hash")
-        .where(F.col("doc_id") > F.col("source"))
-        .select("doc_id", _block("position"), "source", F.col("position") - F.col("origin"), "origin")
-        .toDF("doc_id", "block", "source", "shift", "origin")
+    partial = (
+        _with_sources(windows, "inner", folder)
+        .where(borrows)
+        .select("doc_id", _block("start").alias("block"), "source", F.expr("start - origin AS shift"), "origin")
         .repartition("doc_id", "block")
-        .groupBy("doc_id", "block", "source", _block("origin").alias("source_block"), "shift")
+        .groupBy("doc_id", "block", "source", source_block, "shift")
         .agg(F.collect_list("origin").alias("origins"))
         .withColumns({"opens": F.array_except("origins", following), "closes": F.array_except(following, "origins")})
     )
-    return settle(runs.drop("shift", "origins"), folder)
+    return settle(partial.drop("shift", "origins").union(whole), folder)
 
 
 def _passages(excerpts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
@@ -169,12 +184,13 @@ def _passages(excerpts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
 
 
 def _locate(passages: DataFrame, excerpts: DataFrame, runs: DataFrame, shard_chars: int, folder: str) -> DataFrame:
-    """Stream the excerpts through the automata. A shard that many excerpts visit is compiled in several copies."""
+    """Stream the excerpts through the automata, and return the ``start`` and ``end`` of the words that they find."""
     width = shuffle_width(passages.sparkSession)
     passages, n_chars = measured(passages, F.sum(F.octet_length("text")), folder)
     shard = F.pmod(F.xxhash64("source", "source_block"), F.lit(max(width, math.ceil((n_chars or 0) / shard_chars))))
     visits = runs.select("doc_id", "block", shard.alias("shard")).distinct()
-    copies = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / _EXCERPTS_PER_COPY).alias("copies")), folder)
+    loads, mean_load = measured(visits.groupBy("shard").count(), F.avg("count"), folder)
+    copies = loads.select("shard", F.ceil(F.col("count") / (_MAX_LOAD * (mean_load or 1))).alias("copies"))
     compiled = attach(passages.withColumn("shard", shard), copies, "shard").select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "source", "text"
     )
