@@ -44,7 +44,8 @@ def borrowing_texts(window):
 
 @pytest.mark.parametrize("window", [50, 1])
 def test_exactly_the_words_in_earlier_windows_go(spark, window):
-    texts = numbered([*borrowing_texts(window), long_text(), long_text()[-9000:]])
+    blobs = " ".join(f"{number}{'語' * 20_000}" for number in range(60))
+    texts = numbered([*borrowing_texts(window), long_text(), long_text()[-9000:], blobs, f"{blobs}!"])
     result = passages.remove_repeated_passages(messy_frame(spark, texts), window)
     assert sorted(tuples(result)) == list(cleaned_one_by_one(texts, window))
 

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
 from triplake.llm.batches import map_batches, map_texts, ranges, text_slices
 from triplake.llm.documents import attach, document_texts, settle
@@ -32,6 +33,7 @@ from triplake.workspace import materialize, measured, scratch_folder, shuffle_wi
 _BLOCK_WINDOWS = 256
 # How many times the mean number of excerpts a shard may get before it is compiled in several copies.
 _MAX_LOAD = 1.5
+_MAX_WORD_BYTES = 32
 _ROWS_PER_BATCH = 8192
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -72,7 +74,7 @@ def _excerpts(texts: DataFrame, window: int, folder: str) -> DataFrame:
     def cut(rows: pa.RecordBatch) -> Sequence:
         excerpts = []
         for row in rows.to_pylist():
-            words = row["text"].encode().split()
+            words = _short_words(row["text"])
             for start, end in map(dict.values, row["spans"]):
                 excerpts.append((row["doc_id"], start, end, b" ".join(words[start : end + window - 1])))
         return [list(column) for column in zip(*excerpts)]
@@ -93,6 +95,14 @@ def _excerpts(texts: DataFrame, window: int, folder: str) -> DataFrame:
     return settle(excerpts.withColumns({"block": _block("start"), "hash": F.xxhash64("text")}), folder)
 
 
+def _short_words(text: str) -> list[bytes]:
+    """The words, with a 128-bit digest in place of each very long one, so that no passage outgrows its shard."""
+    words = text.encode().split()
+    if max(map(len, words)) <= _MAX_WORD_BYTES:
+        return words
+    return [word if len(word) <= _MAX_WORD_BYTES else b"#" + xxh3_128_hexdigest(word).encode() for word in words]
+
+
 def _stretches(rows: pa.RecordBatch, window: int) -> Sequence:
     """The runs of windows, from ``start`` to before ``end``, that have one ``anchor`` and lie in one block."""
     words, anchor_words = Words(rows["text"]), math.ceil(0.4 * window)
@@ -114,7 +124,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _with_sources(rows: DataFrame, how: str, folder: str) -> DataFrame:
-    """Join rows to the first document that has their ``hash``, if several do, and to the ``origin``: its start there."""
+    """Join rows to the first document that has their ``hash``, if several do, and to their ``origin`` there."""
     sources = rows.groupBy("hash").agg(
         F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("origin"), F.max("doc_id").alias("last")
     )
@@ -165,7 +175,8 @@ def _passages(excerpts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
                 if borrowers:
                     sources.append(row["doc_id"])
                     blocks.append(row["block"])
-                    passages.append(" ".join(words[here["at"] - row["start"] : after["at"] - row["start"] + window - 1]))
+                    first, last = here["at"] - row["start"], after["at"] - row["start"]
+                    passages.append(" ".join(words[first : last + window - 1]))
         return sources, blocks, passages
 
     def changes(edges: str, change: int) -> DataFrame:
