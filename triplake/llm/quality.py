@@ -34,7 +34,7 @@ _EMBEDDING = 8
 _FILTER_INPUTS = FILTER_WIDTH * _EMBEDDING
 _FILTERS = 32
 _HIDDEN = 32
-_CHUNKS_PER_BLOCK = 32
+_CHUNKS_PER_BLOCK = 128
 _EXCERPT_BYTES = (16, 32, 64, 128, 256)
 
 
@@ -65,14 +65,14 @@ class ByteConvNet:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """``score`` for an array of texts."""
         chunks = _Chunks(texts)
-        logits = [self._describe(self._convolve(block).max(2)) @ self.weights["output"] for block in chunks.blocks()]
+        logits = [self._describe(self._convolve(block).max(0)) @ self.weights["output"] for block in chunks.blocks()]
         return self._combine(np.concatenate(logits), chunks.counts)
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy. Only the window that won a filter's maximum has a part in it."""
         weights, chunks = self.weights, _Chunks(texts)
         blocks = list(chunks.blocks())
-        winners = np.concatenate([self._convolve(block).argmax(2) for block in blocks])
+        winners = np.concatenate([_first_maxima(self._convolve(block)) for block in blocks])
         rows = np.arange(len(winners))[:, None]
         symbols = sliding_window_view(np.concatenate(blocks), FILTER_WIDTH, axis=1)[rows, winners]
         windows = weights["embedding"].take(symbols, axis=0).reshape(*winners.shape, -1)
@@ -96,10 +96,10 @@ class ByteConvNet:
         }
 
     def _convolve(self, symbols: np.ndarray) -> np.ndarray:
-        """The responses by chunk, filter and position."""
+        """The responses by position, chunk and filter. One position's windows are a matrix that needs no copy."""
         embedded = self.weights["embedding"].take(symbols, axis=0).reshape(len(symbols), -1)
         windows = sliding_window_view(embedded, _FILTER_INPUTS, axis=1)[:, ::_EMBEDDING]
-        return self.weights["filters"] @ np.ascontiguousarray(windows).transpose(0, 2, 1)
+        return windows.transpose(1, 0, 2) @ np.ascontiguousarray(self.weights["filters"].T)
 
     def _describe(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
@@ -167,6 +167,12 @@ def _with_excerpts(texts: pa.Array, random: np.random.Generator) -> pa.Array:
     return pa.array([data[start:end].tobytes() for start, end in spans])
 
 
+def _first_maxima(responses: np.ndarray) -> np.ndarray:
+    """``argmax(0)`` of up to 255 positions, without the transposed copy that NumPy would make."""
+    remaining = np.arange(len(responses), 0, -1, dtype=np.uint8)[:, None, None]
+    return len(responses) - ((responses == responses.max(0)).view(np.uint8) * remaining).max(0)
+
+
 def _over_budget(sizes: list[tuple[int, int]], budget: int) -> list[int]:
     """The keys that don't fit in any more when their sizes are taken in order."""
     left_out = []
@@ -191,7 +197,7 @@ class _Chunks:
         self._from = sliding_window_view(np.concatenate([data, np.zeros(CHUNK_BYTES, np.uint8)]), CHUNK_BYTES)
 
     def blocks(self) -> Iterator[np.ndarray]:
-        """The chunks' symbols, as few rows at a time as fit into a processor's cache."""
+        """The chunks' symbols, in blocks of rows whose responses take two megabytes."""
         for first in range(0, len(self._starts), _CHUNKS_PER_BLOCK):
             some = slice(first, first + _CHUNKS_PER_BLOCK)
             symbols = _with_echoes(self._from[self._starts[some]])
@@ -201,10 +207,10 @@ class _Chunks:
 
 def _with_echoes(chunks: np.ndarray) -> np.ndarray:
     """Rows of bytes as symbols, with ``_ECHO`` at the end of any eight bytes that the row has just had already."""
-    eights = sliding_window_view(chunks, 8, axis=1).view(np.uint64)[..., 0].copy()
+    eights = sliding_window_view(chunks, 8, axis=1).view(np.uint64)[..., 0].T.copy()
     repeats = np.zeros(eights.shape, bool)
     for distance in _ECHO_DISTANCES:
-        repeats[:, distance:] |= eights[:, distance:] == eights[:, :-distance]
+        repeats[distance:] |= eights[distance:] == eights[:-distance]
     symbols = chunks.astype(np.intp)
-    symbols[:, 7:][repeats] = _ECHO
+    symbols[:, 7:][repeats.T] = _ECHO
     return symbols
