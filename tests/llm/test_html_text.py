@@ -24,6 +24,9 @@ CASES = {
         "<ul><li>a<ol start=9><li>b<li>c<br>d<li value=1>e</ol><li><p>f</ul>g",
         "- a\n  9. b\n  10. c\n      d\n  1. e\n\n- f\n\ng",
     ),
+    "letters": ("<ol type=A start=26><li>a<li>b<li value=0>c</ol>", "Z. a\nAA. b\n0. c"),
+    "roman numerals": ("<ol type=i start=1994><li>a<li value=4000>b</ol>", "mcmxciv. a\n4000. b"),
+    "countdown": ("<ol reversed><li>a<li hidden>x<li>b<li>c</ol>", "3. a\n2. b\n1. c"),
     "hidden and empty items": ("<ol><li hidden>a<li>b<li></li></ol>c", "1. b\n\nc"),
     "indented blocks": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e</blockquote>", "a\n  b\nc\n\n  d\n  e"),
     "table": (
@@ -43,6 +46,22 @@ CASES = {
         'a<p style="color:red; DISPLAY : none">x<b style="display:block">x</b></p><i style=display:block>b',
         "a\nb",
     ),
+    "sheets": (
+        "<p class='a off'>x<p id=gone>x<p class=Off>a<b>x</b><style>/* p{ */ .off, #gone, B {display:none}</style>",
+        "a",
+    ),
+    "cascade": (
+        "<style>p.on{display:block} .on,.off{display:none} .never{display:none !important}</style>"
+        "<p class=on>a<i class=on>x</i><p class=off style=display:block>b<p class=never style=display:block>x",
+        "a\n\nb",
+    ),
+    "layout by sheet": ("<style>@import 'x'; i{display:block; white-space:pre}</style>a<i>b  c</i>", "a\nb  c"),
+    "rules that may not hold": (
+        "<style>@media print{p{display:none}} nav p, p:empty{display:none} .menu{display:none}"
+        ".open > .menu{display:block}</style><style media=print>p{display:none}</style>"
+        "<template><style>p{display:none}</style></template><p>a<p class=menu>b",
+        "a\n\nb",
+    ),
     "visibility": ("<div style=visibility:hidden>x<b>x</b><b style=visibility:visible>a</b></div>", "a"),
     "details": ("<details>x<summary>a</summary><p>x</details><details open><summary>b</summary>c", "a\nb\nc"),
     "attributes": ("<a title='>' href=\"a>b\" data-hidden class=hidden>a</a>", "a"),

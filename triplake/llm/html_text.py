@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,8 +23,11 @@ _PREFORMATTED = {"listing", "pre", "textarea", "xmp"}
 _INDENTED = {"blockquote", "dd"}
 _SPACE_RUNS = re.compile("  +")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+_BULLET = "- "
 _COLUMN_GAP = 2
 _MAX_SPAN = 64
+# The values of the Roman numerals, which reach up to 3,999.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 Cell = tuple[int, int, list[str]]
 
@@ -32,9 +36,10 @@ def visible_text(html: Column | str) -> Column:
     """The whole page as plain text; empty if it is null or shows nothing.
 
     Paragraphs, headings, lists and tables stand apart by an empty line, and other blocks start a new one. List items
-    get a dash or their number and are indented by level. Table cells are padded into columns, for which a line counts
+    get a dash, number or letter and are indented by level. Table cells are padded into columns, for which a line counts
     up to ``MAX_ALIGNED_WIDTH``. White space collapses except in preformatted text. Scripts, templates and whatever an
-    attribute or inline style hides are left out; style sheets aren't applied. Broken markup is never an error.
+    attribute, an inline style or one of the page's own style sheets surely hides are left out; linked sheets aren't
+    fetched. Broken markup is never an error.
     """
     return text_column(html, lambda pages: pa.array(map(render, python_strings(pages)), pa.string()), "string")
 
@@ -57,7 +62,7 @@ class _Flow:
         self._lines: list[list[str]] = []
         self._breaks, self._space = 1, False
         self._indent, self._marker = "", ""
-        self._counters: list[int | None] = []
+        self._lists: list[_Markers] = []
 
     def finish(self) -> list[str]:
         return ["".join(parts).rstrip(" ") for parts in self._lines]
@@ -85,9 +90,9 @@ class _Flow:
         elif tag == "table":
             self._verbatim(_table_lines(element))
         elif tag in LISTS:
-            self._counters.append(_number(element, "start", 1) if tag == "ol" else None)
+            self._lists.append(_Markers(element))
             self.add(element.children, preformatted)
-            self._counters.pop()
+            self._lists.pop()
         elif margin and (tag == "li" or tag in _INDENTED):
             self._hanging(element, self._next_marker(element) if tag == "li" else "  ", preformatted)
         else:
@@ -100,15 +105,11 @@ class _Flow:
         if display.startswith("inline") and element.tag != "table":
             return 0
         if element.tag in _SPACED:
-            return 1 if element.tag in LISTS and self._counters else 2
+            return 1 if element.tag in LISTS and self._lists else 2
         return int(element.tag in _LINES or display in ("block", "flex", "grid", "list-item"))
 
     def _next_marker(self, item: Element) -> str:
-        if not self._counters or self._counters[-1] is None:
-            return "- "
-        number = _number(item, "value", self._counters[-1])
-        self._counters[-1] = number + 1
-        return f"{number}. "
+        return self._lists[-1].take(item) if self._lists else _BULLET
 
     def _hanging(self, element: Element, marker: str, preformatted: bool) -> None:
         """Indent an element's lines, with the marker before the first."""
@@ -141,6 +142,38 @@ class _Flow:
         self._breaks, self._space, self._marker = 0, False, ""
 
 
+class _Markers:
+    """The markers of one list's items, in the direction and the numerals that the list asks for."""
+
+    def __init__(self, items: Element):
+        self._numerals = items.attributes.get("type", "1") if items.tag == "ol" else None
+        self._step, first = 1, 1
+        if "reversed" in items.attributes:
+            self._step, first = -1, sum(not isinstance(node, str) and node.tag == "li" for node in items.children)
+        self._next = _number(items, "start", first)
+
+    def take(self, item: Element) -> str:
+        if self._numerals is None:
+            return _BULLET
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{_numeral(number, self._numerals)}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """The number in letters (``a``, ``A``) or Roman numerals (``i``, ``I``) if those can spell it, else in digits."""
+    spelled = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelled = string.ascii_lowercase[letter] + spelled
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for signs, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            spelled += signs * times
+    return (spelled.upper() if kind.isupper() else spelled) or str(number)
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default

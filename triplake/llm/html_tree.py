@@ -7,6 +7,8 @@ from collections import Counter
 from collections.abc import Collection
 from html import unescape
 
+from triplake.llm.html_styles import Styles
+
 # Groups of elements as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -38,7 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([^\s;!]*)")
+_NO_SHEETS = Styles()
+_EVERY_SCREEN = {"", "all", "screen"}
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 _MAX_DEPTH = 100
@@ -46,17 +49,16 @@ _MAX_LOOKBACK = 512
 
 
 class Element:
-    """A tag with its ``attributes``, the declarations of its inline ``style``, and ``children``: elements and text."""
+    """A tag with its ``attributes``, the ``style`` that applies to it, and ``children``: elements and text."""
 
     __slots__ = ("attributes", "children", "style", "tag", "visible")
 
-    def __init__(self, tag: str, markup: str = "", visible: bool = True):
-        self.tag, self.children, self.attributes, self.style, self.visible = tag, [], {}, {}, visible
+    def __init__(self, tag: str, markup: str = "", visible: bool = True, styles: Styles = _NO_SHEETS):
+        self.tag, self.children, self.attributes = tag, [], {}
         if markup:
             self.attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
-        if "style" in self.attributes:
-            self.style = dict(_DECLARATION.findall(self.attributes["style"].lower()))
-            self.visible = _VISIBILITY.get(self.style.get("visibility"), visible)
+        self.style = styles.of(tag, self.attributes)
+        self.visible = _VISIBILITY.get(self.style.get("visibility"), visible)
 
     def is_shown_in(self, parent: Element) -> bool:
         """Whether the element takes any room. Unlike ``visible``, nothing inside it can overrule this."""
@@ -72,9 +74,18 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The tree of a page's shown elements and visible text. No markup is an error."""
+    """The tree of a page's shown elements and visible text. No markup is an error.
+
+    A style sheet also holds for what stands before it, so a page whose sheets bear on its text is read twice.
+    """
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, position = _TreeBuilder(), 0
+    plain = _read(html, _NO_SHEETS)
+    styles = Styles(plain.sheets)
+    return (_read(html, styles) if styles else plain).root
+
+
+def _read(html: str, styles: Styles) -> _TreeBuilder:
+    builder, position = _TreeBuilder(styles), 0
     while token := _MARKUP.search(html, position):
         builder.text(_decoded(html[position : token.start()]))
         position, (closing, name, markup) = token.end(), token.groups()
@@ -88,7 +99,7 @@ def parse(html: str) -> Element:
             raw, position = html[position : closer.start()], closer.start()
             builder.text(_decoded(raw) if tag == "textarea" else raw)
     builder.text(_decoded(html[position:]))
-    return builder.root
+    return builder
 
 
 def _decoded(text: str) -> str:
@@ -99,14 +110,19 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     """Keeps the stack of open elements. One that isn't shown is on the stack but never joins the tree."""
 
-    def __init__(self):
+    def __init__(self, styles: Styles):
         self.root = Element("html")
+        self.sheets: list[str] = []
+        self._styles = styles
         self._stack = [self.root]
         self._open: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
         parent = self._stack[-1]
-        if text and parent.visible and not parent.is_folded():
+        if parent.tag == "style":
+            if not self._open["template"] and parent.attributes.get("media", "").lower() in _EVERY_SCREEN:
+                self.sheets.append(text)
+        elif text and parent.visible and not parent.is_folded():
             parent.children.append(text)
 
     def start(self, tag: str, markup: str = "") -> bool:
@@ -117,7 +133,7 @@ class _TreeBuilder:
             self._close({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        self._push(Element(tag, markup, self._stack[-1].visible))
+        self._push(Element(tag, markup, self._stack[-1].visible, self._styles))
         if tag in _VOID or (markup.endswith("/") and (self._open["svg"] or self._open["math"])):
             self._pop_to(len(self._stack) - 1)
             return False
