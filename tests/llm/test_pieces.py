@@ -1,10 +1,12 @@
 """Streaming Viterbi search against exhaustive search, and the codec against the SentencePiece package."""
 
+import struct
 from functools import cache
 from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -18,6 +20,9 @@ from triplake.llm.queries import PIECE_VOCABULARY
 from triplake.llm.viterbi import MergeViterbi, UnigramViterbi
 
 FRAGMENTS = [*"aeltsé1.=-\n\t▁語🙂\U000e0041", " ", "   ", " the", "tion", "<s>", "<0x41>"]
+# The codes that a model file has for kinds of pieces and of models.
+NORMAL, UNKNOWN = 1, 2
+MODEL_TYPES = {"unigram": 1, "byte pairs": 2}
 VOCABULARIES = st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-9, -1)).map(
     lambda longer: {"a": -4, "b": -5, **longer}
 )
@@ -29,6 +34,19 @@ def codecs():
     return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
 
+def model_file(scores, model_type):
+    """A made-up model in the package's protocol buffer format: the unknown piece and these, without byte pieces."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    pieces = [piece("<unk>", 0, UNKNOWN), *(piece(text, score, NORMAL) for text, score in scores.items())]
+    return b"".join(pieces) + field(2, bytes([3 << 3, model_type])) + field(3, field(1, b"identity"))
+
+
 def best_total(text, scores):
     totals = [0]
     for end in range(1, len(text) + 1):
@@ -69,6 +87,17 @@ def test_ids_and_decoded_texts_are_the_packages(texts):
     assert codec.decode(ids).to_pylist() == list(map(package.decode, ids.to_pylist()))
 
 
+@pytest.mark.parametrize("kind", MODEL_TYPES)
+@examples(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(VOCABULARIES, st.lists(st.text("ab ?語", max_size=90), min_size=1))
+def test_models_without_byte_pieces_give_the_packages_ids(kind, scores, texts):
+    model = model_file({"▁": -3, "▁a": -6, **scores}, MODEL_TYPES[kind])
+    codec, package = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(package.encode, texts))
+    assert codec.decode(ids).to_pylist() == list(map(package.decode, ids.to_pylist()))
+
+
 def test_every_row_makes_the_round_trip(spark):
     texts = numbered([*ODD_TEXTS, " " * 100, "A made-up line of text.\n" * 100_000])
     docs, tokenizer = messy_frame(spark, texts), PieceTokenizer(segments.tokenizer_path(PIECE_VOCABULARY))

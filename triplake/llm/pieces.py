@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from triplake.llm.batches import arrow_column, per_worker, python_strings, text_column, utf8_bytes
+from triplake.llm.batches import arrow_column, bounds_of, lists_of, per_worker, python_strings, text_column, utf8_bytes
 from triplake.llm.segments import SegmentEncoder
 from triplake.llm.viterbi import MergeViterbi, UnigramViterbi
 
@@ -31,8 +31,8 @@ _LISTS_PER_SLICE = 256
 class PieceTokenizer:
     """Column functions for one unigram or byte-pair model. They give every row a value, and read no other column.
 
-    User-defined symbols count as ordinary pieces. In a model without byte pieces each unknown character gets the
-    unknown id, where the package gives it to a whole run of them once.
+    User-defined symbols count as ordinary pieces. In a model without byte pieces, a run of unknown characters gets the
+    unknown id once.
     """
 
     def __init__(self, model_file: str):
@@ -101,7 +101,8 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         normalized = [self._model.normalize(text) for text in python_strings(texts)]
-        return self._by_segment.encode(pa.array(normalized, pa.large_string()))
+        ids = self._by_segment.encode(pa.array(normalized, pa.large_string()))
+        return ids if self._byte_ids else _without_repeats_of(self._model.unk_id(), ids)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -125,6 +126,15 @@ class PieceCodec:
         return [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._model.unk_id()]
 
 
+def _without_repeats_of(number: int, lists: pa.ListArray) -> pa.ListArray:
+    """The lists with each run of this id cut down to one."""
+    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    kept = np.ones(len(ids) + 1, bool)
+    kept[1:-1] = (ids[1:] != number) | (ids[:-1] != number)
+    kept[bounds] = True
+    return lists_of(ids[kept[:-1]], bounds_of(kept)[bounds])
+
+
 def _is_unigram(model: SentencePieceProcessor) -> bool:
     """The package doesn't tell a model's type, but only a unigram model can rank several encodings."""
     try:
