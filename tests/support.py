@@ -154,6 +154,8 @@ class Work(NamedTuple):
     shuffled_bytes: int
     written_rows: int
     plans: list[str]
+    most_rows_shuffled_to_a_task: int
+    most_memory_of_a_writing_task: int
 
 
 def logged_work(event_log):
@@ -165,6 +167,8 @@ def logged_work(event_log):
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         [event["physicalPlanDescription"] for event in events if "physicalPlanDescription" in event],
+        max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
+        max((task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]), default=0),
     )
 
 

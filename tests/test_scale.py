@@ -13,8 +13,11 @@ from triplake.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup,
 from triplake.plans import maintenance
 from triplake.queries import audit, common, discovery, links, loading, quality, revenue, routes
 from triplake.sources import storage
+from triplake.sources.tables import Table
 from triplake.workspace import concurrently, materialize, temporary_results, work_root
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def final_plan(rows):
     """The physical plan that was really run."""
@@ -38,6 +41,14 @@ def no_broadcasts(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def mixed_months(spark, settings):
+    """Rows of two years in no order, in a session that sorts partitioned writes as Spark does by default."""
+    settings(OPEN_FILES, "0")
+    month = "date_format(add_months(DATE '2023-01-01', int(id % 24)), 'yyyy-MM') AS partition_dt"
+    return spark.range(480, numPartitions=2).selectExpr("id", month)
+
+
 def test_trusting_trips_takes_one_broadcast_and_no_shuffle(spark, small_dir, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = final_plan(common.trusted(spark, small_dir))
@@ -104,6 +115,43 @@ def test_compaction_shuffles_and_writes_each_row_once(lake, folders, work_of):
     assert work.shuffled_rows < 1.01 * n_trips and work.written_rows == table.read().count()
 
 
+def test_compaction_groups_a_large_month_in_slices_and_still_writes_one_file(spark, lake, work_of):
+    table = lake.trusted.table("large")
+    amount = "CASE id % 3 WHEN 0 THEN if(id < 600000, 0D, -0D) WHEN 1 THEN double('NaN') END AS amount"
+    table.append(spark.range(600_300).selectExpr("id % 600000 AS trip", amount, "'2024-01' AS partition_dt"))
+    work = work_of(lambda: assert_same_rows(maintenance.deduplicate(table), [("2024-01", 600_300, 600_000, 2)]))
+    assert work.most_rows_shuffled_to_a_task < 260_000
+    assert work.most_memory_of_a_writing_task == 0
+    assert work.shuffled_rows < 1.01 * 600_300 and len(table.read().inputFiles()) == 1
+
+
+def test_an_append_neither_sorts_nor_shuffles(lake, mixed_months, work_of):
+    table = lake.trusted.table("mixed")
+    work = work_of(lambda: table.append(mixed_months))
+    assert (work.most_memory_of_a_writing_task, work.shuffled_rows) == (0, 0)
+    assert_same_rows(table.read(), mixed_months)
+
+
+def test_a_write_follows_the_session_and_leaves_its_settings_and_cache_alone(spark, lake, mixed_months, settings):
+    settings("spark.sql.files.maxRecordsPerFile", "5")
+    table, rows, before = lake.trusted.table("mixed"), mixed_months.persist(), spark.conf.getAll
+    for n_appends in (1, 2):
+        table.append(rows)
+        assert spark.table(table.catalog_name).count() == 480 * n_appends
+    assert len(table.read().inputFiles()) == 960 / 5
+    assert spark.conf.getAll == before and rows.storageLevel.useMemory
+    rows.unpersist()
+
+
+def test_a_write_reaches_a_table_that_was_dropped_and_made_again_elsewhere(spark, lake, mixed_months):
+    old = lake.trusted.table("mixed")
+    old.append(mixed_months)
+    spark.sql(f"DROP TABLE {old.catalog_name}")
+    new = Table(spark, lake.analytics.root, old.database, old.name)
+    new.append(mixed_months)
+    assert spark.read.parquet(old.path).count() == spark.read.parquet(new.path).count() == 480
+
+
 @pytest.mark.parametrize(("limit", "most_rows"), [("1000000", 210), ("640", 20_000), ("0", 20_000)])
 def test_a_sieve_of_any_size_lets_all_wanted_rows_through(spark, settings, limit, most_rows):
     settings(BROADCAST_LIMIT_SETTING, limit)

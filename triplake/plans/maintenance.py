@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.functions.values import fingerprint
 from triplake.operators.changes import is_refiled, refile
 from triplake.operators.joins import lookup
 from triplake.operators.quality import FAILED_RULES, RuleSet, mark_failures
@@ -15,6 +16,8 @@ from triplake.schemas import SOURCE_MONTH, TRIP_IDENTITY
 from triplake.sources.tables import Table
 from triplake.workspace import concurrently
 
+_ROWS_PER_SLICE = 250_000
+
 
 def quarantine(trusted: DataFrame, ruleset: RuleSet, clean: Table, rejected: Table, months: Iterable[str] = ()) -> None:
     """Store each trip in exactly one of two tables: ``clean``, or ``rejected`` with its ``failed_rules``.
@@ -33,21 +36,24 @@ def deduplicate(table: Table, months: Iterable[str] | None = None, rows_per_file
     """Keep one of each set of equal rows, and merge each month's small files, in some months or all.
 
     Returns per month ``n_before``, ``n_after`` and the ``max_copies`` of any one row. A stop loses no row. Each month
-    is a job of its own, so that the one shuffle that brings equal rows together also lays them out in large files.
+    is a job of its own. One shuffle brings its equal rows together in slices of bounded size, and the finished slices
+    are then streamed into large files, so no task has to hold a file's rows.
     """
     table.finish_rewrites()
     months, month = None if months is None else list(months), F.col(table.partition_by)
     stored = table.read(months)
     sizes = dict(stored.groupBy(month).count().collect())
-    counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies"))
     with table.rewriting() as stage:
 
         def compact(value: str | None) -> tuple[str | None, int, int]:
             n_files = math.ceil(sizes[value] / rows_per_file)
-            distinct = counted.where(month.eqNullSafe(value)).coalesce(n_files).persist()
+            n_slices = max(n_files, math.ceil(sizes[value] / _ROWS_PER_SLICE))
+            distinct = _count_copies(stored.where(month.eqNullSafe(value)), n_slices).persist()
             try:
-                stage(distinct.drop("_copies"))
-                return value, sizes[value], distinct.agg(F.max("_copies")).first()[0]
+                # This comes first, so that each slice is computed by a task of its own and not by the few that write.
+                max_copies = distinct.agg(F.max("_copies")).first()[0]
+                stage(distinct.drop("_copies").coalesce(n_files))
+                return value, sizes[value], max_copies
             finally:
                 distinct.unpersist()
 
@@ -82,3 +88,13 @@ def merge_corrections(reissues: DataFrame, table: Table) -> None:
         if not newer.isEmpty():
             rows = lookup(rows, newer.distinct(), TRIP_IDENTITY, "left_anti", match_nulls=True)
         table.upsert(rows, TRIP_IDENTITY)
+
+
+def _count_copies(rows: DataFrame, n_slices: int) -> DataFrame:
+    """The distinct rows with their number of ``_copies``, in ``n_slices`` partitions.
+
+    Rows are dealt out before they are grouped: nearly all are distinct, so grouping first would hold a whole input
+    split in memory and save nothing.
+    """
+    dealt = rows.withColumn("_hash", fingerprint(*map(F.col, rows.columns))).repartition(n_slices, "_hash")
+    return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("_copies")).drop("_hash")
