@@ -155,6 +155,7 @@ class Work(NamedTuple):
     written_rows: int
     plans: list[str]
     most_rows_shuffled_to_a_task: int
+    most_rows_written_by_a_task: int
     most_memory_of_a_writing_task: int
 
 
@@ -168,6 +169,7 @@ def logged_work(event_log):
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         [event["physicalPlanDescription"] for event in events if "physicalPlanDescription" in event],
         max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
+        max((task["Output Metrics"]["Records Written"] for task in tasks), default=0),
         max((task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]), default=0),
     )
 
