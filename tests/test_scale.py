@@ -132,6 +132,15 @@ def test_an_append_neither_sorts_nor_shuffles(lake, mixed_months, work_of):
     assert_same_rows(table.read(), mixed_months)
 
 
+def test_refiling_sorts_nothing_and_shuffles_only_the_strays(lake, mixed_months, work_of):
+    table = lake.trusted.table("by_pickup")
+    pickup = F.expr("CAST(add_months(to_date(partition_dt), if(id < 24, -1, 0)) AS TIMESTAMP_NTZ)")
+    work = work_of(lambda: maintenance.refile_trips(mixed_months.withColumn("pickup_datetime", pickup), table))
+    assert (work.most_memory_of_a_writing_task, work.shuffled_rows) == (0, 24)
+    by_pickup = mixed_months.select("id", F.date_format(pickup, "yyyy-MM").alias("partition_dt"))
+    assert_same_rows(table.read().select("id", "partition_dt"), by_pickup)
+
+
 def test_a_write_follows_the_session_and_leaves_its_settings_and_cache_alone(spark, lake, mixed_months, settings):
     settings("spark.sql.files.maxRecordsPerFile", "5")
     table, rows, before = lake.trusted.table("mixed"), mixed_months.persist(), spark.conf.getAll
