@@ -141,6 +141,14 @@ def test_refiling_sorts_nothing_and_shuffles_only_the_strays(lake, mixed_months,
     assert_same_rows(table.read().select("id", "partition_dt"), by_pickup)
 
 
+def test_a_backfill_sorts_neither_the_raw_months_nor_the_trusted_ones(spark, small_dir, settings, work_of):
+    settings(OPEN_FILES, "0")
+    work = work_of(lambda: loading.trusted_backfill_restart(spark, small_dir))
+    writes = [plan for plan in work.plans if "WriteFiles" in plan and "fare_amount" in plan]
+    assert {"trusted" if "pickup_zone" in plan else "raw" for plan in writes} == {"raw", "trusted"}
+    assert not any("Sort" in plan for plan in writes)
+
+
 def test_a_write_follows_the_session_and_leaves_its_settings_and_cache_alone(spark, lake, mixed_months, settings):
     settings("spark.sql.files.maxRecordsPerFile", "5")
     table, rows, before = lake.trusted.table("mixed"), mixed_months.persist(), spark.conf.getAll

@@ -14,6 +14,7 @@ from triplake.functions.clock import check_month, is_month
 from triplake.operators.conform import conform, widest_fields
 from triplake.schemas import SOURCE_MONTH, Field, ddl
 from triplake.sources import storage
+from triplake.sources.partitioned import without_sort
 from triplake.workspace import concurrently
 
 _SUFFIX = ".parquet"
@@ -66,7 +67,7 @@ def read_dataset(
 
 
 def write_months(trips: DataFrame, folder: str, months: Iterable[str] | None = None) -> None:
-    """Split a table by its ``source_month`` into monthly deliveries, in one pass and without a shuffle.
+    """Split a table by its ``source_month`` into monthly deliveries, in one pass and without a shuffle or sort.
 
     If ``months`` are given, just those are delivered, also any without trips. No existing delivery is replaced.
     """
@@ -74,7 +75,8 @@ def write_months(trips: DataFrame, folder: str, months: Iterable[str] | None = N
     wanted = None if months is None else {check_month(month) for month in months}
     chosen = trips if wanted is None else trips.where(F.col(SOURCE_MONTH).isin(sorted(wanted)))
     with storage.staging_folder(spark, f"{folder}/_incoming") as staging:
-        chosen.write.partitionBy(SOURCE_MONTH).parquet(f"{staging}/months")
+        with without_sort(spark, chosen) as streamed:
+            streamed.write.partitionBy(SOURCE_MONTH).parquet(f"{staging}/months")
         names = storage.children(spark, f"{staging}/months")
         filled = {name.partition("=")[2] for name in names if name.startswith(f"{SOURCE_MONTH}=")}
         for month in sorted(filled if wanted is None else wanted):
