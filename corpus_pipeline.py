@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before has kept, and t
 last return the rows they keep with all columns unchanged, whatever those are called. A null text counts as empty, long
 texts are read whole, and an empty table stays empty. The stages that compare documents drop rows without a ``doc_id``
 and keep one of the rows that share one.
+
+Texts go to Python ``in_small_batches``, so the rows that the first and the last stage return may belong to a sibling of
+the caller's session. The result of ``run`` belongs to the caller's.
 """
 
 from __future__ import annotations
@@ -11,28 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.batches import in_small_batches
 from triplake.llm.decontamination import PositionalIndex, contamination
 from triplake.llm.documents import attach, settle, unique_documents
 from triplake.llm.exact_dedup import find_copies
 from triplake.llm.jaccard import similarity_classes
 from triplake.llm.queries import encoded_documents, quality_model
+from triplake.session import handed_to
 from triplake.sources.inputs import read_input
 from triplake.workspace import scratch_folder, temporary_results
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier, trained on the folder's labelled documents, scores below 0.5."""
-    return docs.where(quality_model(spark, sf_dir).score("text") >= 0.5)
+    return in_small_batches(docs).where(quality_model(spark, sf_dir).score("text") >= 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the texts that are equal but for the case of A to Z, keep the one with the largest id."""
-    return _only(docs, find_copies(docs).where("kept"))
+    return _only(docs, find_copies(in_small_batches(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a Jaccard similarity of 0.8 or more in five-word shingles, keep the smallest id."""
-    classes = similarity_classes(docs, n=5, threshold=0.8)
+    classes = similarity_classes(in_small_batches(docs), n=5, threshold=0.8)
     return _only(docs, classes.where(F.col("doc_id") == F.col("component_id")))
 
 
@@ -45,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, its SentencePiece ``ids``, ``n_tokens``, and whether the ids are ``lossless``."""
-    return encoded_documents(docs)
+    return encoded_documents(in_small_batches(docs))
 
 
 STAGES = [
@@ -64,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_results(spark) as keep:
         for stage in filters:
             docs = settle(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        with handed_to(spark, keep(last(spark, docs, sf_dir))) as encoded:
+            return encoded
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:

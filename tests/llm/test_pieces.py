@@ -1,10 +1,13 @@
 """Streaming Viterbi search against exhaustive search, and the codec against the SentencePiece package."""
 
+import random
 import struct
+import tracemalloc
 from functools import cache
 from pathlib import Path
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -14,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, messy_frame, numbered
 from tests.support import tuples
-from triplake.llm import segments
+from triplake.llm import segments, viterbi
 from triplake.llm.pieces import PieceCodec, PieceTokenizer
 from triplake.llm.queries import PIECE_VOCABULARY
 from triplake.llm.viterbi import MergeViterbi, UnigramViterbi
@@ -98,6 +101,34 @@ def test_models_without_byte_pieces_give_the_packages_ids(kind, scores, texts):
     assert codec.decode(ids).to_pylist() == list(map(package.decode, ids.to_pylist()))
 
 
+@examples(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(VOCABULARIES, st.text("ab", max_size=60))
+def test_pairs_that_share_a_slot_get_their_own_verdicts(scores, text):
+    with mock.patch.object(viterbi, "_PAIR_SLOTS", 2):
+        assert list(MergeViterbi(scores).pieces(text)) == merged_greedily(text, scores)
+
+
+def test_the_search_does_not_grow_with_the_pairs_it_has_met():
+    letters = [chr(0x4E00 + number) for number in range(300)]
+    search, text = MergeViterbi(dict.fromkeys(letters, 0)), random.Random(0).choices(letters, k=30_000)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in search.pieces(text)) == len(text)
+        assert tracemalloc.get_traced_memory()[1] < 200_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_new_segments_are_remembered_without_copying_the_earlier_ones():
+    before_space = np.tile(np.arange(256) == ord(" "), (256, 1))
+    encoder = segments.SegmentEncoder(before_space, lambda words: ([int(word)] for word in words))
+    encoder.encode(pa.array([f" {number:099}" for number in range(10_000)]))
+    allocated = pa.default_memory_pool().total_bytes_allocated()
+    for number in range(10_000, 10_020):
+        assert encoder.encode(pa.array([f" {number} {7:099}"])).to_pylist() == [[number, 7]]
+    assert pa.default_memory_pool().total_bytes_allocated() - allocated < 1_000_000
+
+
 def test_every_row_makes_the_round_trip(spark):
     texts = numbered([*ODD_TEXTS, " " * 100, "A made-up line of text.\n" * 100_000])
     docs, tokenizer = messy_frame(spark, texts), PieceTokenizer(segments.tokenizer_path(PIECE_VOCABULARY))

@@ -24,12 +24,12 @@ class SegmentEncoder:
     """Gives texts the ids that ``encode`` would, and remembers those of a bounded amount of segments.
 
     ``can_cut[a, b]`` promises that cutting a text between the bytes ``a`` and ``b`` doesn't change its ids. What is
-    remembered lies in two Arrow arrays with an index of ascending hashes, a third of the size of a dictionary.
+    remembered lies in arrays that grow in place, with an index of ascending hashes: a third of a dictionary's size.
     """
 
     def __init__(self, can_cut: np.ndarray, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._can_cut, self._encode = can_cut.ravel(), encode
-        self._segments, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.int32()))
+        self._segments, self._ids = _Runs(np.uint8, np.int64), _Runs(np.int32, np.int32)
         self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array, uncut: Iterable[int] = ()) -> pa.ListArray:
@@ -43,7 +43,7 @@ class SegmentEncoder:
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(strings_between(data, cuts))
         rows = self._rows_of(segments.dictionary)
-        ids = self._ids.take(rows[segments.indices.to_numpy()])
+        ids = lists_of(*self._ids.view()).take(rows[segments.indices.to_numpy()])
         self._forget_latest()
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
@@ -55,22 +55,52 @@ class SegmentEncoder:
         places = np.searchsorted(self._hashes, hashes[by_hash], "right")
         rows = np.empty(len(segments), np.int64)
         rows[by_hash] = self._rows[places - 1]
-        is_new = pc.not_equal(self._segments.take(rows), segments).to_numpy(zero_copy_only=False)[by_hash]
+        remembered = strings_between(*self._segments.view()).take(rows)
+        is_new = pc.not_equal(remembered, segments).to_numpy(zero_copy_only=False)[by_hash]
         new = by_hash[is_new]
-        rows[new] = len(self._segments) + np.arange(len(new))
+        rows[new] = self._segments.count + np.arange(len(new))
         self._append(segments.take(new))
         self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
         self._rows = np.insert(self._rows, places[is_new], rows[new])
         return rows
 
     def _append(self, segments: pa.Array) -> None:
-        ids = pa.array(self._encode(python_strings(segments)), self._ids.type)
-        self._segments, self._ids = pa.concat_arrays([self._segments, segments]), pa.concat_arrays([self._ids, ids])
+        ids = pa.array(self._encode(python_strings(segments)), pa.list_(pa.int32()))
+        self._segments.extend(*utf8_bytes(segments))
+        self._ids.extend(ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def _forget_latest(self) -> None:
         """Make room at the cost of the segments that took longest to turn up, which tend to be the rarest."""
-        _, offsets = utf8_bytes(self._segments)
+        _, offsets = self._segments.view()
         if offsets[-1] > _MAX_REMEMBERED_BYTES:
             n_kept = np.searchsorted(offsets, 0.9 * _MAX_REMEMBERED_BYTES, "right") - 1
-            self._segments, self._ids = self._segments[:n_kept], self._ids[:n_kept]
+            self._segments.count = self._ids.count = n_kept
             self._hashes, self._rows = self._hashes[self._rows < n_kept], self._rows[self._rows < n_kept]
+
+
+class _Runs:
+    """So many runs of values as ``count`` says, end to end; the first is empty. More are added in the room behind."""
+
+    def __init__(self, value_type: type, bound_type: type):
+        self._values, self._bounds, self.count = np.empty(0, value_type), np.zeros(2, bound_type), 1
+
+    def view(self) -> tuple[np.ndarray, np.ndarray]:
+        """The values and the bounds between the runs, without a copy."""
+        return self._values[: self._bounds[self.count]], self._bounds[: self.count + 1]
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        """Add the runs between these bounds, which start at 0."""
+        end = self._bounds[self.count]
+        self._values = _written(self._values, int(end), values)
+        self._bounds = _written(self._bounds, self.count, end + bounds)
+        self.count += len(bounds) - 1
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with the values from ``start`` on. If they don't fit, it moves to one with as much room again."""
+    end = start + len(values)
+    if end > len(buffer):
+        before, buffer = buffer[:start], np.empty(2 * end, buffer.dtype)
+        buffer[:start] = before
+    buffer[start:end] = values
+    return buffer

@@ -9,10 +9,12 @@ boundary, the pieces before it are final: they are emitted and forgotten.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 _UNKNOWN_PENALTY = 10.0
-_MAX_PAIRS = 400_000
+# A prime, so that the numbers of pairs spread over all slots.
+_PAIR_SLOTS = 524_287
 
 # For each boundary since the last commit: the last piece of the best path to it, and what the next step needs to know.
 Step = tuple[str, float]
@@ -61,24 +63,26 @@ class MergeViterbi(UnigramViterbi):
     Those scores are ranks, and their sum means nothing. But pieces are the encoding of their text exactly if every two
     neighbours are the encoding of theirs (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So a step
     between such neighbours is free, any other is impossible, and one path survives to each boundary.
+
+    Verdicts are remembered in a table of fixed size. A slot holds the number of the latest pair that fell into it,
+    negated if that pair is impossible.
     """
 
     def __init__(self, scores: Mapping[str, float]):
         super().__init__(scores)
         self._numbers = {piece: number for number, piece in enumerate(scores, 1)}
-        self._stable: dict[float, bool] = {}
+        self._verdicts = array("q", [0]) * _PAIR_SLOTS
 
     def _arrive(self, trail: Trail, candidates: Sequence[str], character: str) -> Step:
         """The one piece that can follow its path, and the number from which its own pairs are counted."""
-        numbers, stable = self._numbers, self._stable
+        numbers, verdicts = self._numbers, self._verdicts
         for piece in candidates:
             before, first_pair = trail[-len(piece)]
-            fits = stable.get(first_pair + numbers[piece])
-            if fits is None:
-                if len(stable) >= _MAX_PAIRS:
-                    stable.clear()
-                fits = stable[first_pair + numbers[piece]] = self._merged(before + piece)[-1] == piece
-            if fits:
+            pair = first_pair + numbers[piece]
+            verdict = verdicts[pair % _PAIR_SLOTS]
+            if abs(verdict) != pair:
+                verdict = verdicts[pair % _PAIR_SLOTS] = pair if self._merged(before + piece)[-1] == piece else -pair
+            if verdict > 0:
                 return piece, numbers[piece] * len(numbers)
         return character, 0
 
