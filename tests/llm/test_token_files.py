@@ -1,7 +1,9 @@
 """Token stores hold exactly the tokenizer's ids, in order, and in ORC files that can be split and pruned."""
 
+import json
+import sys
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,12 +14,14 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tests.llm.corpora import ODD_TEXTS, long_text, messy_frame, numbered
 from tests.support import tuples
 from triplake.llm.queries import BYTE_LEVEL_VOCABULARY
 from triplake.llm.segments import tokenizer_path
 from triplake.llm.token_files import TextEncoder, read_token_files, write_token_files
+from triplake.workspace import shuffle_width
 
 FRAGMENTS = [*"aZé1.'\n\t\r\x1c\x85\xa0\u2003\u3000à…語", " ", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
@@ -41,6 +45,61 @@ def test_encoding_by_segments_changes_no_id(name, special_as_text, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def tokenizer_calls(texts):
+    """How often a new encoder calls the tokenizer or its model to give the texts the right ids."""
+    tokenizer, calls = encoders(BYTE_LEVEL_VOCABULARY)[1], []
+    encoder, profiler = TextEncoder(tokenizer.to_str()), sys.getprofile()
+    sys.setprofile(lambda frame, event, called: event == "c_call" and calls.append(called.__self__))
+    try:
+        ids = encoder.encode(pa.array(texts))
+    finally:
+        sys.setprofile(profiler)
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    return sum(isinstance(owner, (Tokenizer, Model)) for owner in calls)
+
+
+@pytest.mark.parametrize("letters", ["thens", "éàñßq", "стрλό"])
+def test_new_words_reach_the_tokenizer_many_at_a_time(letters):
+    words = list(map("".join, product(letters, repeat=5)))
+    assert 0 < tokenizer_calls([" ".join(words), "\n".join(words)]) < len(words) / 10
+
+
+def test_words_that_end_in_an_accent_are_not_encoded_again_with_each_neighbour():
+    words = [f"{stem}{accent}" for stem in ("caf", "voil", "pass", "l") for accent in "éèà"]
+    phrases = list(map("".join, product(words, [" ", ", ", ".\n"], words)))
+    assert 0 < tokenizer_calls(phrases) < len(words)
+
+
+def test_every_short_character_keeps_its_ids_in_and_after_a_word():
+    encoder, tokenizer = encoders(BYTE_LEVEL_VOCABULARY)
+    texts = ["{0} a{0}'s {0}{0}.\n{0}b\n {0}1 {0}  {0}".format(chr(code)) for code in range(0x900)]
+    texts += ["", "é<|endoftext|> é,", "", "é"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize(
+    ("tokens", "model"),
+    [
+        (["ÿ", "ab", "Ċa"], {"merges": [["Ċ", "a"], ["a", "b"]]}),
+        (["ÿ", "?"], {"unk_token": "?", "fuse_unk": True}),
+        (["ab"], {"merges": [["a", "b"]]}),
+        (["ÿ", "ÿa"], {"merges": [["ÿ", "a"]]}),
+        (["ÿ", "ab"], {"ignore_merges": True}),
+        (["ÿ", "##a", "##b"], {"continuing_subword_prefix": "##"}),
+        (["ÿ", "a</w>", "b</w>"], {"end_of_word_suffix": "</w>"}),
+        (["ÿ", "ab", "?"], {"type": "WordLevel", "unk_token": "?"}),
+    ],
+)
+def test_no_vocabulary_joins_words_that_are_encoded_together(tokens, model):
+    vocabulary = {token: number for number, token in enumerate([*"abĠĊ", *tokens])}
+    splitter = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    model = {"type": "BPE", "vocab": vocabulary, "merges": [], **model}
+    definition, texts = json.dumps({"pre_tokenizer": splitter, "model": model}), ["ab ba\nab abab", "a", "zz", "zabz"]
+    expected = [Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids for text in texts]
+    assert TextEncoder(definition).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_store_reads_back_as_the_stream_of_all_documents_in_order(spark, tmp_path):
     texts, (_, tokenizer) = numbered([*ODD_TEXTS, *FRAGMENTS, long_text()]), encoders(BYTE_LEVEL_VOCABULARY)
     write_token_files(messy_frame(spark, texts), str(tmp_path), tokenizer_path(BYTE_LEVEL_VOCABULARY), end_id=2)
@@ -51,6 +110,28 @@ def test_a_store_reads_back_as_the_stream_of_all_documents_in_order(spark, tmp_p
     assert [doc_id for file in files for doc_id in orc.read_table(file)["doc_id"].to_pylist()] == sorted(texts)
 
 
+def test_each_text_is_read_once_and_the_shards_are_even(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def text_of(doc_id):
+        reads.add(1)
+        return f"page {doc_id}"
+
+    docs = spark.range(800).select((F.col("id") * F.col("id")).alias("doc_id"), F.udf(text_of)("id").alias("text"))
+    write_token_files(docs, str(tmp_path), tokenizer_path(BYTE_LEVEL_VOCABULARY), end_id=2)
+    assert reads.value == 800
+    sizes = [orc.ORCFile(file).nrows for file in tmp_path.glob("ids/*.orc")]
+    assert len(sizes) == shuffle_width(spark) and max(sizes) < 2 * min(sizes)
+
+
+@pytest.mark.parametrize("ids", [[], [7], [*range(-(2**63), -(2**63) + 4000, 100), *range(2**63 - 4001, 2**63, 100)]])
+def test_the_stream_is_in_order_for_few_ids_and_for_those_that_a_double_cannot_tell_apart(spark, tmp_path, ids):
+    docs = messy_frame(spark, dict.fromkeys(reversed(ids), "page"))
+    write_token_files(docs, str(tmp_path), tokenizer_path(BYTE_LEVEL_VOCABULARY), end_id=2)
+    starts = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert sorted(tuples(starts)) == [(doc_id, 2 * number) for number, doc_id in enumerate(ids)]
+
+
 def test_stripes_are_read_in_parallel_and_a_lookup_skips_what_the_index_rules_out(spark, settings, tmp_path):
     docs = spark.range(0, 160_000, 2).select(F.col("id").alias("doc_id"), F.concat(F.lit("page "), "id").alias("text"))
     write_token_files(docs, str(tmp_path), tokenizer_path(BYTE_LEVEL_VOCABULARY), end_id=2, stripe_bytes=4096)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,7 +93,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in rows["ids"]]
+            ids, bounds = rows["ids"].values.to_numpy(), rows["ids"].offsets.to_numpy().tolist()
+            sums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(bounds)]
             yield rows["doc_id"], rows["start"], rows["n_tokens"], sums
 
     store, docs = new_folder(spark, "tokens"), read_input(spark, data_dir, "documents")

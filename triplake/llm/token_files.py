@@ -12,27 +12,46 @@ import json
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from triplake.llm.batches import bounds_of, lists_of, map_batches, per_worker, python_strings, text_slices
+from tokenizers.models import BPE
+
+from triplake.llm.batches import (
+    bounds_of,
+    lists_of,
+    map_batches,
+    per_worker,
+    python_strings,
+    strings_between,
+    text_slices,
+    utf8_bytes,
+)
 from triplake.llm.documents import attach, document_texts
 from triplake.llm.segments import SegmentEncoder
 from triplake.workspace import shuffle_width
 
 _IDS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS_SCHEMA = "shard int, shard_tokens bigint, shard_start bigint"
-_PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)")
+# Latin, Greek and Cyrillic letters, none longer than two bytes. All others are left to the tokenizer's split pattern.
+_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]")
+_IS_LETTER = np.array([bool(_LETTER.match(chr(code))) for code in range(0x800)])
+_PLAIN_WORD = rf"\A\n? ?{_LETTER.pattern}+\z"
 # A byte-level vocabulary writes each byte as its Latin-1 character, and the invisible ones as those from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SYMBOLS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+_BYTE_SYMBOLS = np.array([256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2")
+# No UTF-8 text has this byte.
+_SEPARATOR = 0xFF
+# Enough to spread the cost of a call. Merging slows down again in longer runs.
+_WORDS_PER_CALL = 32
 
 
 def write_token_files(
@@ -64,7 +83,7 @@ def write_token_files(
             yield rows["doc_id"], [shard] * len(rows), written + bounds[:-1], np.diff(bounds), lists_of(ended, bounds)
             written += len(ended)
 
-    in_order = document_texts(docs).repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id")
+    in_order = _by_id_range(document_texts(docs), shuffle_width(spark)).sortWithinPartitions("doc_id")
     layout = {
         "compression": "zstd",
         "orc.compression.zstd.level": 1,
@@ -89,6 +108,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
+def _by_id_range(texts: DataFrame, n_shards: int) -> DataFrame:
+    """The rows in about so many ascending ranges of ids. Sampling whole rows for those would read all texts twice."""
+    ranges = texts.select("doc_id").repartitionByRange(n_shards, "doc_id").withColumn("shard", F.spark_partition_id())
+    firsts = ranges.groupBy("shard").agg(F.min("doc_id").cast("double")).collect()
+    bounds = sorted({first for _, first in firsts})[1:] or [0.0]
+    sharded = Bucketizer(splits=[-np.inf, *bounds, np.inf], inputCol="doc_id", outputCol="shard").transform(texts)
+    return sharded.repartitionById(len(bounds) + 1, F.col("shard").cast("int")).drop("shard")
+
+
 def _shards(rows: DataFrame) -> DataFrame:
     """The table of shards. It has a row per writing task, so its running total is taken locally."""
     totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens")).toArrow().sort_by("shard")
@@ -107,6 +135,7 @@ class TextEncoder:
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         plain = _is_plain_byte_level(self._tokenizer)
         self._by_segment = SegmentEncoder(_byte_level_cuts(), self._encode_segments) if plain else None
+        self._separator_id = _separator_id(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -116,17 +145,48 @@ class TextEncoder:
         with_added = np.zeros(len(texts), bool)
         for token in self._added:
             with_added |= pc.match_substring_regex(texts, rf"\Q{token}\E").to_numpy(zero_copy_only=False)
-        return self._by_segment.encode(texts, uncut=np.flatnonzero(with_added))
-
-    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
-        """A plain word needs no splitting and goes straight to the tokenizer's model, which halves its cost."""
-        tokenize = self._tokenizer.model.tokenize
-        for segment in segments:
-            if plain := _PLAIN_WORD.fullmatch(segment):
-                spelled = [part.encode().decode("latin-1").translate(_BYTE_SYMBOLS) for part in plain.groups() if part]
-                yield [token.id for part in spelled for token in tokenize(part)]
-            else:
-                yield self._tokenizer.encode(segment, add_special_tokens=False).ids
+        data, offsets = utf8_bytes(texts)
+        ends = _ends_after_two_byte_letters(data)
+        cuts = _merged(offsets, ends[~with_added[np.searchsorted(offsets, ends, "right") - 1]])
+        firsts = np.searchsorted(cuts, offsets)
+        ids = self._by_segment.encode(strings_between(data, cuts), uncut=firsts[:-1][with_added])
+        return lists_of(ids.values, ids.offsets.to_numpy()[firsts])
+
+    def _encode_segments(self, segments: list[str]) -> pa.ListArray:
+        """The ids of each segment. A plain word needs no splitting and goes straight to the tokenizer's model."""
+        if self._separator_id is None:
+            return self._encode_each(segments)
+        strings = pa.array(segments, pa.large_string())
+        plain = pc.match_substring_regex(strings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = self._encode_each(python_strings(strings.filter(~plain)))
+        ids = pa.concat_arrays([others, self._encode_words(strings.filter(plain))])
+        return ids.take(np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1)
+
+    def _encode_each(self, segments: list[str]) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(segment, add_special_tokens=False) for segment in segments)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of plain words. The model gets many at once, with a separator around each word and line break."""
+        data, offsets = utf8_bytes(words)
+        cuts = _merged(offsets, np.flatnonzero(data == ord("\n")) + 1)
+        spelled = _BYTE_SYMBOLS[np.insert(data, cuts, _SEPARATOR)].tobytes().decode("utf-16-le")
+        separators_before, tokenize = np.arange(len(cuts)), self._tokenizer.model.tokenize
+        runs = pairwise([*(cuts + separators_before)[::_WORDS_PER_CALL].tolist(), len(spelled)])
+        ids = np.array([token.id for start, end in runs for token in tokenize(spelled[start:end])], np.int32)
+        is_separator = ids == self._separator_id
+        bounds = np.flatnonzero(is_separator) - separators_before
+        return lists_of(ids[~is_separator], bounds[np.searchsorted(cuts, offsets)])
+
+
+def _separator_id(tokenizer: Tokenizer) -> int | None:
+    """The separator's id, if the model encodes the words on either side of it as it would each alone."""
+    model, symbol = tokenizer.model, chr(_BYTE_SYMBOLS[_SEPARATOR])
+    if not isinstance(model, BPE) or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    if any(symbol in token and token != symbol for token in tokenizer.get_vocab(with_added_tokens=False)):
+        return None
+    return model.token_to_id(symbol)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -147,3 +207,16 @@ def _byte_level_cuts() -> np.ndarray:
     space = np.isin(codes, list(string.whitespace.encode()))
     space_endings = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
     return np.outer(letter, ~letter & (codes < 128)) | np.outer(~np.isin(codes, space_endings), space)
+
+
+def _ends_after_two_byte_letters(data: np.ndarray) -> np.ndarray:
+    """Where a word ends as in "café," or "café au". One pair of bytes can't tell such a letter from a wide space."""
+    leads = np.flatnonzero((data[:-2] >= 0xC0) & (data[2:] < 0x80))
+    codes = (data[leads].astype(np.uint16) & 0x1F) << 6 | data[leads + 1] & 0x3F
+    return leads[_IS_LETTER[codes] & ~_IS_LETTER[data[leads + 2]]] + 2
+
+
+def _merged(places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distinct places of two ascending arrays, in order. Merging them is quicker than ``union1d``."""
+    both = np.sort(np.concatenate([places, others]), kind="stable")
+    return both[np.diff(both, prepend=-1) > 0]
