@@ -5,6 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpora import ODD_TEXTS, long_text, messy_frame, numbered, words
 from tests.support import assert_same_rows, frame, local, tuples
@@ -100,3 +101,39 @@ def test_the_report_counts_each_hit_word_once(spark, index):
 def test_without_items_all_documents_are_clean(spark, index):
     report = contamination(index, items_frame(spark, []))
     assert tuples(report.select("contaminated", "n_hit", "item_ids")) == [(False, 0, [])] * len(TEXTS)
+
+
+@pytest.mark.parametrize("slop", [0, 1])
+def test_a_search_shuffles_neither_postings_nor_likely_starts(spark, settings, tmp_path, work_of, slop):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = numbered(["green green green red red red " * 200 + "stop red green blue " + "blue " * 900] * 20)
+    index = PositionalIndex.build(messy_frame(spark, texts), str(tmp_path), segments=3)
+    items = items_frame(spark, [(1, "blue green red"), (2, "stop red green")])
+    expected = [(doc_id, 2, 1200, 1203, 0) for doc_id in texts]
+    work = work_of(lambda: assert_same_rows(find_matches(index, items, slop=slop), expected))
+    assert work.shuffled_rows < 0.01 * index.postings.count()
+
+
+def test_an_index_stored_without_its_layout_gives_the_same_matches(spark, tmp_path, index):
+    index.postings.repartition(3).write.parquet(f"{tmp_path}/postings")
+    index.lengths.write.parquet(f"{tmp_path}/lengths")
+    plain = PositionalIndex.open(spark, str(tmp_path))
+    assert_same_rows(find_matches(plain, items_frame(spark, ITEMS)), scanned(10, 0))
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: "", 3: "?!"}], ids=["no documents", "no words"])
+def test_an_index_without_postings_finds_nothing_and_leaves_the_session_alone(spark, tmp_path, texts):
+    before = (spark.conf.getAll, spark.catalog.listTables())
+    index = PositionalIndex.build(messy_frame(spark, texts), f"{tmp_path}/100% odd name")
+    matches, report = (search(index, items_frame(spark, ITEMS)) for search in (find_matches, contamination))
+    assert matches.isEmpty() and matches.sparkSession is report.sparkSession is spark
+    assert_same_rows(report.select("doc_id", "n_words", "contaminated"), [(doc_id, 0, False) for doc_id in texts])
+    assert (spark.conf.getAll, spark.catalog.listTables()) == before
+
+
+def test_a_stored_index_is_not_built_over(spark, tmp_path):
+    PositionalIndex.build(messy_frame(spark, {1: "one two"}), str(tmp_path))
+    with pytest.raises(AnalysisException):
+        PositionalIndex.build(messy_frame(spark, {2: "three"}), str(tmp_path))
+    postings = PositionalIndex.open(spark, str(tmp_path)).postings
+    assert_same_rows(postings.select("doc_id", "position"), [(1, 0), (1, 1)])

@@ -1,8 +1,9 @@
 """Benchmark decontamination with a positional inverted index, in DataFrame operations alone.
 
 The index is partitioned by document, as search engines do it: each task sorts the postings of its own documents by
-term and stores them as a segment. So postings are never shuffled, and the list of a very common word is spread over all
-segments. The index is built once and serves any number of benchmarks.
+term and stores them as a segment. The segments are buckets of ``doc_id``, and each is searched on its own. So postings
+are never shuffled, and the list of a very common word is spread over all segments. The index is built once and serves
+any number of benchmarks.
 
 A phrase is looked up from its rarest term. That term's postings, less its offset in the phrase, are the only places
 where the phrase can start. They are intersected with the second rarest term's, and the long lists of the remaining
@@ -21,18 +22,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.documents import attach, document_texts, text_or_empty
+from triplake.sources import storage
+from triplake.sources.bucketed import materialize_by_bucket, read_buckets, write_buckets
 from triplake.workspace import materialize, scratch_folder, shuffle_width
 
 _SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]+"
 _SEGMENTS_PER_PARTITION = 2
+_POSTING_COLUMNS = "term bigint, doc_id bigint, position int"
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The ``postings`` (term, doc_id, position) of a corpus and the ``lengths`` (doc_id, n_words) of its documents."""
+    """The ``postings`` (term, doc_id, position) of a corpus and the ``lengths`` (doc_id, n_words) of its documents.
+
+    The postings lie in so many ``segments``. An index that doesn't know that number has to shuffle them in a search.
+    """
 
     postings: DataFrame
     lengths: DataFrame
+    segments: int | None = None
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, segments: int | None = None) -> PositionalIndex:
@@ -45,11 +53,13 @@ class PositionalIndex:
         share one count once, other columns are ignored, and an empty table gives an empty index.
         """
         spark, texts = docs.sparkSession, document_texts(docs)
-        dealt = texts.repartition(segments or _SEGMENTS_PER_PARTITION * shuffle_width(spark), "doc_id")
+        segments = segments or _SEGMENTS_PER_PARTITION * shuffle_width(spark)
+        dealt = texts.repartition(segments, "doc_id")
         words = dealt.select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
         postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-        postings.sortWithinPartitions("term").write.parquet(f"{path}/postings")
-        counts = _read_postings(spark, path).groupBy("doc_id").agg(F.count("*").alias("n_words"))
+        write_buckets(postings.sortWithinPartitions("term"), f"{path}/postings", "doc_id", segments)
+        spark.range(1, numPartitions=1).select(F.lit(segments).alias("segments")).write.parquet(f"{path}/layout")
+        counts = _read_postings(spark, path, segments).groupBy("doc_id").agg(F.count("*").alias("n_words"))
         texts.select("doc_id").join(counts, "doc_id", "left").fillna(0, "n_words").write.parquet(f"{path}/lengths")
         return cls.open(spark, path)
 
@@ -57,7 +67,10 @@ class PositionalIndex:
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
         """The index that ``build`` has stored at ``path``."""
         lengths = spark.read.schema("doc_id bigint, n_words bigint").parquet(f"{path}/lengths")
-        return cls(_read_postings(spark, path), lengths)
+        segments = None
+        if storage.exists(spark, f"{path}/layout"):
+            segments = spark.read.schema("segments int").parquet(f"{path}/layout").first()[0]
+        return cls(_read_postings(spark, path, segments), lengths, segments)
 
 
 def find_matches(index: PositionalIndex, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -107,8 +120,10 @@ def contamination(index: PositionalIndex, items: DataFrame, window: int = 10, sl
         )
 
 
-def _read_postings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("term bigint, doc_id bigint, position int").parquet(f"{path}/postings")
+def _read_postings(spark: SparkSession, path: str, segments: int | None) -> DataFrame:
+    if segments is None:
+        return spark.read.schema(_POSTING_COLUMNS).parquet(f"{path}/postings")
+    return read_buckets(spark, f"{path}/postings", _POSTING_COLUMNS, "doc_id", segments)
 
 
 def _words(text: Column | str) -> Column:
@@ -126,12 +141,19 @@ def _matches(index: PositionalIndex, items: DataFrame, window: int, slop: int, f
         raise ValueError("window must be positive and slop must not be negative")
     windows = materialize(_windows(items, window), folder)
     slots = materialize(_slots_by_rarity(index.postings, windows), folder)
-    starts = materialize(_likely_starts(index.postings, slots, slop), folder)
-    occurrences = materialize(_occurrences(index.postings, slots, starts, slop), folder)
+    starts = _by_segment(index, _likely_starts(index.postings, slots, slop), folder)
+    occurrences = _by_segment(index, _occurrences(index.postings, slots, starts, slop), folder)
     named = attach(occurrences, windows.select("phrase", "item_id"), "phrase")
     return named.select("doc_id", "item_id", "start", "end", "n_gaps").distinct()
 
 
+def _by_segment(index: PositionalIndex, rows: DataFrame, folder: str) -> DataFrame:
+    """Store what was found in the index in the same segments, so that the next step needs no shuffle either."""
+    if index.segments is None:
+        return materialize(rows, folder)
+    return materialize_by_bucket(rows, folder, "doc_id", index.segments)
+
+
 def _windows(items: DataFrame, window: int) -> DataFrame:
     """The ``terms`` of each item's windows. Equal windows are one ``phrase``, which is looked up once."""
     sequences = items.select("item_id", F.transform(_words(text_or_empty("text")), _term).alias("terms"))
@@ -186,7 +208,8 @@ def _likely_starts(postings: DataFrame, slots: DataFrame, slop: int) -> DataFram
 
 def _occurrences(postings: DataFrame, slots: DataFrame, starts: DataFrame, slop: int) -> DataFrame:
     """The starts from which all of a phrase's terms follow in order, each taken as early as it can be."""
-    nearby = attach(postings, starts.select("doc_id").distinct(), "doc_id", how="semi")
+    # These ids grow with the corpus, so they aren't broadcast. A task holds only those of its own segment.
+    nearby = postings.join(starts.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "semi")
     found = (
         attach(starts, slots, "phrase")
         .withColumn("shift", _shifts("offset", slop))
