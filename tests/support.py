@@ -148,8 +148,9 @@ def data_files(table, partition):
 
 
 class Work(NamedTuple):
-    """What some jobs shuffled and wrote, and the plans they ran."""
+    """What some jobs read, shuffled and wrote, and the plans they ran."""
 
+    read_rows: int
     shuffled_rows: int
     shuffled_bytes: int
     written_rows: int
@@ -164,6 +165,7 @@ def logged_work(event_log):
     events = [json.loads(line) for line in event_log.read_bytes().splitlines()]
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),

@@ -75,6 +75,27 @@ def test_deduplication_merges_files_and_a_second_run_removes_nothing(spark, tabl
     assert_same_rows(maintenance.deduplicate(table, MONTHS[:1]), [("2024-01", 2, 2, 1)])
 
 
+def test_deduplication_takes_null_and_nan_as_values_and_keeps_rows_without_a_month(spark, lake):
+    odd, nan = lake.trusted.table("odd"), float("nan")
+    distinct = [(None, "2024-01"), (nan, "2024-01"), (nan, "2024-02"), (1.0, None)]
+    odd.append(frame(spark, distinct * 2, amount="double", partition_dt="string"))
+    assert_same_rows(maintenance.deduplicate(odd), [("2024-01", 4, 2, 2), ("2024-02", 2, 1, 2)])
+    assert_same_rows(odd.read(), distinct)
+
+
+def test_row_counts_follow_the_catalog_and_skip_a_partition_without_rows(spark, lake, tmp_path):
+    counted = lake.trusted.table("counted")
+    counted.append(frame(spark, [(1, "listed")], id="bigint", partition_dt="string"))
+    spark.range(2).write.parquet(f"{counted.path}/partition_dt=unlisted")
+    spark.range(0).write.parquet(f"{counted.path}/partition_dt=empty")
+    spark.sql(f"ALTER TABLE {counted.catalog_name} ADD PARTITION (partition_dt = 'empty')")
+    assert_same_rows(counted.row_counts(), [("listed", 1)])
+
+    spark.range(3).write.parquet(f"{tmp_path}/away")
+    spark.sql(f"ALTER TABLE {counted.catalog_name} ADD PARTITION (partition_dt = 'away') LOCATION '{tmp_path}/away'")
+    assert_same_rows(counted.row_counts(), [("listed", 1), ("away", 3)])
+
+
 @pytest.mark.parametrize(("owner", "step"), [(Table, "_empty"), (Table, "_move_in"), (storage, "publish")])
 def test_a_rewrite_stopped_between_removing_and_adding_files_is_finished_by_the_next_run(spark, table, owner, step):
     with stopped_at(owner, step, call=2):

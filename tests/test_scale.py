@@ -125,6 +125,28 @@ def test_compaction_groups_a_large_month_in_slices_and_still_writes_one_file(spa
     assert work.shuffled_rows < 1.01 * 600_300 and len(table.read().inputFiles()) == 1
 
 
+def test_compaction_reads_rows_once_and_small_months_share_jobs_but_no_task(spark, lake, work_of):
+    table = lake.trusted.table("small_months")
+    rows = spark.range(12_012, numPartitions=2).selectExpr("id % 12000 AS trip", "string(id % 12) AS partition_dt")
+    table.append(rows)
+    expected = [(str(month), 1001, 1000, 2) for month in range(12)]
+    work = work_of(lambda: assert_same_rows(maintenance.deduplicate(table), expected))
+    assert work.read_rows < 1.01 * 12_012 and work.shuffled_rows < 1.01 * 12_012
+    assert (work.most_rows_shuffled_to_a_task, work.most_rows_written_by_a_task) == (1001, 1000)
+    staged = {folder for plan in work.plans for folder in re.findall(r"/rows/[0-9a-f]{32}", plan)}
+    assert len(staged) == 2 and len(table.read().inputFiles()) == 12
+
+
+def test_rows_are_counted_from_footers_whatever_their_partition_is_called(spark, lake, settings, work_of):
+    settings("spark.sql.files.maxPartitionBytes", "1k")
+    table, values = lake.trusted.table("counted"), ["01", "1", "a b/c%20[*]", "", None]
+    table.append(spark.range(1000, numPartitions=1).select("id", F.explode(F.lit(values)).alias("partition_dt")))
+    expected = [("01", 1000), ("1", 1000), ("a b/c%20[*]", 1000), (None, 2000)]
+    assert work_of(lambda: assert_same_rows(table.row_counts(), expected)).read_rows <= 4
+    assert_same_rows(table.row_counts(["01", "absent"]), expected[:1])
+    assert table.row_counts([]).isEmpty() and table.row_counts().sparkSession is spark
+
+
 def test_an_append_neither_sorts_nor_shuffles(lake, mixed_months, work_of):
     table = lake.trusted.table("mixed")
     work = work_of(lambda: table.append(mixed_months))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.values import fingerprint
@@ -17,6 +18,7 @@ from triplake.sources.tables import Table
 from triplake.workspace import concurrently
 
 _ROWS_PER_SLICE = 250_000
+_SMALL_MONTHS_PER_JOB = 8
 
 
 def quarantine(trusted: DataFrame, ruleset: RuleSet, clean: Table, rejected: Table, months: Iterable[str] = ()) -> None:
@@ -35,31 +37,42 @@ def quarantine(trusted: DataFrame, ruleset: RuleSet, clean: Table, rejected: Tab
 def deduplicate(table: Table, months: Iterable[str] | None = None, rows_per_file: int = 5_000_000) -> DataFrame:
     """Keep one of each set of equal rows, and merge each month's small files, in some months or all.
 
-    Returns per month ``n_before``, ``n_after`` and the ``max_copies`` of any one row. A stop loses no row. Each month
-    is a job of its own. One shuffle brings its equal rows together in slices of bounded size, and the finished slices
-    are then streamed into large files, so no task has to hold a file's rows.
+    Returns per month ``n_before``, ``n_after`` and the ``max_copies`` of any one row. A stop loses no row. The rows are
+    read once, as the files' footers give the counts. One shuffle brings equal rows together in slices of bounded size,
+    and the finished slices are then streamed into large files, so no task has to hold a file's rows. A large month is
+    a job of its own, and months that fit into one slice each share jobs.
     """
     table.finish_rewrites()
     months, month = None if months is None else list(months), F.col(table.partition_by)
     stored = table.read(months)
-    sizes = dict(stored.groupBy(month).count().collect())
+    sizes = dict(table.row_counts(months).collect())
+    one_slice = min(_ROWS_PER_SLICE, rows_per_file)
+    small = sorted(value for value, size in sizes.items() if value is not None and size <= one_slice)
     with table.rewriting() as stage:
 
-        def compact(value: str | None) -> tuple[str | None, int, int]:
-            n_files = math.ceil(sizes[value] / rows_per_file)
-            n_slices = max(n_files, math.ceil(sizes[value] / _ROWS_PER_SLICE))
-            distinct = _count_copies(stored.where(month.eqNullSafe(value)), n_slices).persist()
+        def compact(values: list[str | None]) -> list[tuple[str | None, int, int]]:
+            n_files = sum(math.ceil(sizes[value] / rows_per_file) for value in values)
+            if len(values) > 1:
+                dealt = _slice_by_month(stored, month, values)
+            else:
+                n_slices = max(n_files, math.ceil(sizes[values[0]] / _ROWS_PER_SLICE))
+                dealt = _slice_by_hash(stored.where(month.eqNullSafe(values[0])), n_slices)
+            distinct = _count_copies(dealt).persist()
             try:
                 # This comes first, so that each slice is computed by a task of its own and not by the few that write.
-                max_copies = distinct.agg(F.max("_copies")).first()[0]
+                max_copies = distinct.groupBy(month).agg(F.max("_copies")).collect()
                 stage(distinct.drop("_copies").coalesce(n_files))
-                return value, sizes[value], max_copies
+                return [(value, sizes[value], most) for value, most in max_copies]
             finally:
                 distinct.unpersist()
 
-        figures = concurrently(table.spark, compact, sizes)
+        alone = [[value] for value in sizes if value not in small]
+        figures = list(chain.from_iterable(concurrently(table.spark, compact, alone)))
+        # Shared jobs take turns, so that only a few months are cached at once.
+        for start in range(0, len(small), _SMALL_MONTHS_PER_JOB):
+            figures += compact(small[start : start + _SMALL_MONTHS_PER_JOB])
     before = table.spark.createDataFrame(figures, f"{table.partition_by} string, n_before bigint, max_copies bigint")
-    after = table.read(months).groupBy(month).agg(F.count("*").alias("n_after"))
+    after = table.row_counts(months).withColumnRenamed("count", "n_after")
     return before.join(after, table.partition_by).select(month, "n_before", "n_after", "max_copies")
 
 
@@ -90,11 +103,20 @@ def merge_corrections(reissues: DataFrame, table: Table) -> None:
         table.upsert(rows, TRIP_IDENTITY)
 
 
-def _count_copies(rows: DataFrame, n_slices: int) -> DataFrame:
-    """The distinct rows with their number of ``_copies``, in ``n_slices`` partitions.
+def _slice_by_month(rows: DataFrame, month: Column, values: list[str]) -> DataFrame:
+    """The rows of these months, each month in a partition of its own. A hash would put several into one."""
+    numbered = rows.where(month.isin(values)).withColumn("_slice", F.array_position(F.lit(values), month).cast("int"))
+    return numbered.repartitionById(len(values), "_slice")
+
+
+def _slice_by_hash(rows: DataFrame, n_slices: int) -> DataFrame:
+    return rows.withColumn("_slice", fingerprint(*map(F.col, rows.columns))).repartition(n_slices, "_slice")
+
+
+def _count_copies(dealt: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``_copies``, in the partitions to which their ``_slice`` has sent them.
 
     Rows are dealt out before they are grouped: nearly all are distinct, so grouping first would hold a whole input
     split in memory and save nothing.
     """
-    dealt = rows.withColumn("_hash", fingerprint(*map(F.col, rows.columns))).repartition(n_slices, "_hash")
-    return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("_copies")).drop("_hash")
+    return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("_copies")).drop("_slice")
