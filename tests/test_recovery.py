@@ -148,6 +148,30 @@ def test_a_zone_correction_restates_only_its_months_also_after_a_stop(spark, lak
     assert delivery.stale_months(trusted_trips(raw, new), lake.analytics).isEmpty()
 
 
+def test_swapped_labels_restate_just_the_months_whose_rows_change(spark, lake):
+    same = [(3, None, None, None), (None, "West", "Gate", "Outer")]
+    old = zones_frame(spark, [*TWO_ZONES, *same, *[(4, "East", None, "Outer")] * 2])
+    new = zones_frame(spark, [(2, *TWO_ZONES[0][1:]), (1, *TWO_ZONES[1][1:]), *same, (4, "East", None, "Outer")])
+    routes_and_tips = {
+        "2024-01": [(1, 3, float("nan")), (2, 3, float("nan"))],
+        "2024-02": [(1, 3, 1.0), (2, 3, None)],
+        "2024-03": [(1, 3, 1.0), (1, 3, 1.0), (2, 3, 1.0)],
+        "2024-04": [(1, None, 1.0), (99, 2, 1.0), (3, 3, 1.0)],
+        "2024-05": [(4, 4, 1.0)],
+    }
+    trips = [
+        trip(month=month, pulocationid=origin, dolocationid=destination, tip_amount=tip)
+        for month, rows in routes_and_tips.items()
+        for origin, destination, tip in rows
+    ]
+    raw, stored = trips_frame(spark, trips), lake.trusted.table(YELLOW)
+    zones = lake.trusted.table("zones", partition_by=None)
+    zones.replace(old)
+    trusted.load_trips(raw, old, stored)
+    assert restate_zones(raw, new, zones, stored, lake.analytics) == ["2024-02", "2024-03", "2024-05"]
+    assert_same_rows(stored.read(), trusted_trips(raw, new))
+
+
 def test_quality_reports_are_numbered_per_table_and_earlier_ones_stay(spark, lake, table):
     lake.trusted.table("other").append(table.read())
     checks, other = QualityChecks(lake, YELLOW, [ANOMALIES]), QualityChecks(lake, "other", [ANOMALIES])

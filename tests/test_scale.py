@@ -12,6 +12,7 @@ from triplake.operators import marts
 from triplake.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup, sieve
 from triplake.plans import maintenance
 from triplake.queries import audit, common, discovery, links, loading, quality, revenue, routes
+from triplake.queries.marts import ZONE_CORRECTION_RESTATE_SQL, zone_correction_restate
 from triplake.sources import storage
 from triplake.sources.tables import Table
 from triplake.workspace import concurrently, materialize, temporary_results, work_root
@@ -147,6 +148,13 @@ def test_rows_are_counted_from_footers_whatever_their_partition_is_called(spark,
     assert table.row_counts([]).isEmpty() and table.row_counts().sparkSession is spark
 
 
+def test_a_zone_correction_finds_its_months_in_one_scan_and_counts_rows_in_none(spark, folders, work_of):
+    folder, sql = folders["sf0.1"], ZONE_CORRECTION_RESTATE_SQL
+    work = work_of(lambda: assert_matches_sql(zone_correction_restate(spark, folder), folder, sql))
+    # Each of the two builds reads the trips three times: to load them, for the cost mart and for the peak marts.
+    assert work.read_rows // common.yellow(spark, folder).count() == 2 * 3 + 1
+
+
 def test_an_append_neither_sorts_nor_shuffles(lake, mixed_months, work_of):
     table = lake.trusted.table("mixed")
     work = work_of(lambda: table.append(mixed_months))

zone_correction_restate: use counts instead of rereading the trips

Symptom: Building the lake and carrying a corrected lookup through it went over the trips ten times.
Evidence: 25,832,499 rows were read for 2.5 million trips. Finding the changed months read all columns of the raw trips twice (5,097,558 rows), and the report scanned the trusted table twice just to count it.
Fix: Count the affected trips per month and route in one scan of three columns and apply both lookups to those counts. Whole rows are still compared for months whose counts by label balance, so swapped labels are judged exactly. The report takes its row counts from the written files' footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 828 -> 679 s, shuffle 0.10 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.22 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2393 -> 2201 s, shuffle 0.45 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 13.23 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 786 -> 633 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.21 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from triplake.lake import Layer
 from triplake.operators.changes import imbalance
-from triplake.operators.conform import trusted_trips
-from triplake.operators.joins import lookup
+from triplake.operators.conform import conform, trusted_trips
+from triplake.operators.joins import is_small, lookup
 from triplake.operators.trips import ROUTE
-from triplake.operators.zones import typed_zones
+from triplake.operators.zones import attach_zones, typed_zones
 from triplake.plans.delivery import publish_marts
-from triplake.schemas import MONTH, SOURCE_MONTH
+from triplake.schemas import DROPOFF_LABELS, MONTH, PICKUP_LABELS, SOURCE_MONTH, YELLOW_FIELDS
 from triplake.sources.tables import REPLACE, Table
 from triplake.workspace import materialize, temporary_results
 
@@ -36,10 +36,32 @@ def restate_zones(
 
 
 def _changed_months(raw_trips: DataFrame, old: DataFrame, new: DataFrame) -> list[str]:
-    """The months whose trusted rows differ in number or value. Only trips at a changed location are compared."""
+    """The months whose trusted rows differ in number or value. Only trips at a changed location are compared.
+
+    Counts by label nearly always decide that. Whole rows are read only for the months whose counts balance, as they
+    can when two ids swap their labels.
+    """
     changed = materialize(imbalance(old, new).select("locationid", F.lit(True)).distinct())
+    small = is_small(changed)
     for end in ROUTE:
-        raw_trips = lookup(raw_trips, changed.toDF(end, f"{end}_changed"), [end], "left")
+        raw_trips = lookup(raw_trips, changed.toDF(end, f"{end}_changed"), [end], "left", small=small)
     touched = raw_trips.where(F.coalesce(*(f"{end}_changed" for end in ROUTE)))
-    differences = imbalance(trusted_trips(touched, old), trusted_trips(touched, new))
-    return sorted(row[0] for row in differences.select(MONTH).distinct().collect())
+    counts_differ = _label_counts_differ(touched, old, new)
+    months = [month for month, differ in counts_differ.items() if differ]
+    if balanced := [month for month, differ in counts_differ.items() if not differ]:
+        touched = touched.where(F.col(SOURCE_MONTH).isin(balanced))
+        differences = imbalance(trusted_trips(touched, old), trusted_trips(touched, new))
+        months += [row[0] for row in differences.select(MONTH).distinct().collect()]
+    return sorted(months)
+
+
+def _label_counts_differ(raw_trips: DataFrame, old: DataFrame, new: DataFrame) -> dict[str, bool]:
+    """Per month that has trusted rows by either lookup, whether any pair of labels gets another number of them.
+
+    Both lookups are applied to the same counts per route, which take one scan of three columns.
+    """
+    trips = conform(raw_trips, YELLOW_FIELDS, keep=[SOURCE_MONTH])
+    routes = trips.groupBy(SOURCE_MONTH, *ROUTE).agg(F.count("*").alias("n_trips"))
+    signed = attach_zones(routes, old).unionByName(attach_zones(routes, new).withColumn("n_trips", -F.col("n_trips")))
+    balances = signed.groupBy(SOURCE_MONTH, *PICKUP_LABELS, *DROPOFF_LABELS).agg(F.sum("n_trips").alias("balance"))
+    return dict(balances.groupBy(SOURCE_MONTH).agg(F.bool_or(F.col("balance") != 0)).collect())

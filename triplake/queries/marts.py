@@ -167,11 +167,11 @@ def zone_correction_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     zone_table, table = lake.trusted.table(ZONE_LOOKUP, partition_by=None), stored_trusted(lake, data_dir)
     zone_table.replace(zones(spark, data_dir))
     deliver(table, lake.analytics)
-    before = materialize(table.read().groupBy(MONTH).agg(F.count("*").alias("n_before")))
+    before = materialize(table.row_counts().withColumnRenamed("count", "n_before"))
     months = restate_zones(yellow(spark, data_dir), tidy_zones(zone_table.read()), zone_table, table, lake.analytics)
     zone_rows = lake.analytics.table(PEAK_ZONES).read().groupBy(MONTH).agg(F.count("*").alias("n_zone_rows"))
     return (
-        before.join(table.read().groupBy(MONTH).agg(F.count("*").alias("n_after")), MONTH, "full")
+        before.join(table.row_counts().withColumnRenamed("count", "n_after"), MONTH, "full")
         .join(lake.analytics.table(COST).read(), MONTH, "left")
         .join(zone_rows, MONTH, "left")
         .withColumn("restated", F.col(MONTH).isin(months))
